@@ -16,7 +16,7 @@ from stridebook.operators.keyed import union_all
 from stridebook.parameters import PARAMETER_TYPES, Parameters
 from stridebook.plans.gold import in_counting_period, period_start, with_bonus
 
-WHAT_IF_RATES = tuple(Decimal(percent).scaleb(-2) for percent in range(1, 21))
+WHAT_IF_PERCENTAGES = range(1, 21)
 
 # Scenarios priced by one pass over the tables; more would outgrow what Spark compiles into a single stage.
 SCENARIOS_PER_PASS = 16
@@ -26,7 +26,7 @@ _READABLE = {int: r"\d+", float: r"\d+(?:\.\d+)?", Decimal: r"\d+(?:\.\d+)?"}
 _LARGEST_COUNT = 2**63 - 1
 
 
-def price_rates(employees: DataFrame, params: Parameters, rates: Sequence[Decimal] = WHAT_IF_RATES) -> DataFrame:
+def price_rates(employees: DataFrame, params: Parameters, percentages: Sequence[int] = WHAT_IF_PERCENTAGES) -> DataFrame:
     """Per unit and rate: what the eligible staff would cost, against today. Rates meet unit totals, not people."""
     units = (
         with_bonus(employees.where("eligible_prime"), params)
@@ -38,7 +38,8 @@ def price_rates(employees: DataFrame, params: Parameters, rates: Sequence[Decima
         )
     )
     simulated = share_of_pay(F.col("payroll"), F.col("taux")).cast(TOTAL_AMOUNT)
-    return units.withColumn("taux", F.explode(F.lit(list(rates)))).select(
+    rates = F.lit([Decimal(percent).scaleb(-2) for percent in percentages]).cast("array<decimal(3,2)>")
+    return units.withColumn("taux", F.explode(rates)).select(
         "bu",
         "taux",
         "nb_eligibles",

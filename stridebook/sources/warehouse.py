@@ -34,13 +34,14 @@ class Warehouse:
 
     def branch(self, folder: str) -> "Warehouse":
         """Open a working copy in `folder`: it reads this warehouse's tables and keeps its own writes to itself."""
-        folder = files.qualified(self.spark, str(folder))
-        parent = files.read_text(self.spark, f"{folder}/{_PARENT_FILE}")
-        if folder in self._lineage or parent not in (None, self.folder):
-            raise ConfigurationError(f"{folder} cannot become a working copy of {self.folder}")
-        if parent is None:
-            files.create(self.spark, f"{folder}/{_PARENT_FILE}", self.folder.encode())
-        return Warehouse(self.spark, folder)
+        child = Warehouse(self.spark, folder, self.dry_run)
+        ancestors = child._lineage[:-1]
+        if child.folder in self._lineage or ancestors not in ([], self._lineage):
+            raise ConfigurationError(f"{child.folder} cannot become a working copy of {self.folder}")
+        if not (ancestors or self.dry_run):
+            files.create(self.spark, f"{child.folder}/{_PARENT_FILE}", self.folder.encode())
+        child._lineage = [*self._lineage, child.folder]
+        return child
 
     def sandbox(self) -> "Warehouse":
         """A working copy in the cluster's scratch space, to try a job out. It is gone when the application ends."""

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from stridebook.errors import InputError
 from stridebook.functions.times import instant
 from stridebook.jobs.benefits import publish_benefits
 from stridebook.jobs.run_log import SKIPPED, Run, logged_run
@@ -69,14 +70,17 @@ def publish_behind_gate(
         warehouse.table("gate_report").write_records(report, REPLACE)
 
         blocking = [line["regle"] for line in report if line["suite"] == "all" and line["statut"] == BLOCKING]
-        publish = not (blocking and fail_fast)
-        run.rows, run.details = len(judged), {"blocking_rules": blocking, "published": publish}
-        if not publish:
+        run.rows, run.details = len(judged), {"blocking_rules": blocking, "published": False}
+        if blocking and fail_fast:
             run.fail(f"benefits not published; blocking rule failed: {blocking[0]}")
             return run
         if blocking:
             logger.warning("publishing benefits although blocking rules failed: %s", ", ".join(blocking))
-        publish_benefits(warehouse, run_time.date(), run_id=run.run_id)
+        try:
+            publish_benefits(warehouse, run_time.date(), run_id=run.run_id)
+            run.details["published"] = True
+        except InputError as error:
+            run.fail(f"benefits not published; {error}")
     return run
 
 

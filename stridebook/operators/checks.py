@@ -5,7 +5,7 @@ list of checks can be kept in a JSON file (`checks_from_declarations`). A null m
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +62,7 @@ class RowCount(Check):
 class ColumnCheck(Check):
     """A check on the known values of one column."""
 
-    column: str
+    column: str = field()
 
     def population(self) -> Column:
         return F.col(self.column).isNotNull()

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridebook.session import shuffle_partitions
+
 # Keys above this share of the rows are salted. Lesser skew is left to Spark's adaptive skew join.
 HOT_KEY_SHARE = 0.01
+# Salts are hashed onto partitions; with several for each, the collisions even out.
+SALTS_PER_PARTITION = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -18,7 +22,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataF
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     frequent = rows.freqItems([key], HOT_KEY_SHARE).first()[0]
     is_hot = F.col(key).isin([value for value in frequent if value is not None])
     row_salt = F.when(F.col(key).isNull() | is_hot, F.pmod(F.hash(spread_by), salts)).otherwise(0)

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridebook.session import materialize
+from stridebook.session import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -71,7 +71,8 @@ def _running(
         .select(F.struct("_slice", *group).alias("_continued"), "_carried")
     )
     return (
-        sliced.withColumn("_local", aggregate(value).over(earlier_rows))
+        sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        .withColumn("_local", aggregate(value).over(earlier_rows))
         .join(F.broadcast(carried), F.struct("_slice", *group) == F.col("_continued"), "left")
         .select(*rows.columns, combine(F.col("_carried"), F.col("_local")).alias(result))
     )

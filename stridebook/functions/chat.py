@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stridebook.functions.text import fill, first_case, or_empty, recode, strip
+from stridebook.functions.text import fill, literal_map, or_empty, strip
 
 # The emoji that opens a congratulation, by sport.
 SPORT_EMOJIS = {
@@ -30,24 +30,25 @@ SPORT_EMOJIS = {
 DEFAULT_EMOJI = "💪"
 UNKNOWN_NAME = "Salarié"
 
-# Sentences for sports that are measured by distance, and for any session without one.
+# Sentences for sports that are measured by distance, where {what} is that distance.
 DISTANCE_SENTENCES = {
-    "Running": ("Foulée après foulée, {distance} bouclés en {duration}.", "Chrono arrêté à {duration} sur {distance}."),
-    "Randonnée": ("Grand bol d'air : {duration} de marche sur {distance}.", "Sac posé après {distance} et {duration}."),
-    "Natation": ("De longueur en longueur, {distance} en {duration}.", "{duration} de brasses, soit {distance}."),
-    "Vélo": ("Le compteur affiche {distance} après {duration}.", "{duration} en selle pour {distance} de route."),
+    "Running": ["Foulée après foulée, {what} bouclés en {duration}.", "Chrono arrêté à {duration} sur {what}."],
+    "Randonnée": ["Grand bol d'air : {duration} de marche sur {what}.", "Sac posé après {what} et {duration}."],
+    "Natation": ["De longueur en longueur, {what} en {duration}.", "{duration} de brasses, soit {what}."],
+    "Vélo": ["Le compteur affiche {what} après {duration}.", "{duration} en selle pour {what} de route."],
 }
-SESSION_SENTENCES = (
-    "Au programme du jour : {sport}, durée {duration}.",
-    "Une ligne de plus au carnet : {sport} ({duration}).",
-    "Pause {sport} bien méritée, {duration} au chrono.",
-)
+# Sentences for any other session, where {what} is the sport.
+SESSION_SENTENCES = [
+    "Au programme du jour : {what}, durée {duration}.",
+    "Une ligne de plus au carnet : {what} ({duration}).",
+    "Pause {what} bien méritée, {duration} au chrono.",
+]
 FOOTER = "{emoji} *{sport}* · Carnet sportif"
 
 
 def sport_emoji(sport: Column) -> Column:
     """The emoji of a trimmed sport name."""
-    return recode(sport, SPORT_EMOJIS, default=DEFAULT_EMOJI)
+    return F.coalesce(literal_map(SPORT_EMOJIS)[sport], F.lit(DEFAULT_EMOJI))
 
 
 def greeting(emoji: Column, first_name: Column, last_name: Column) -> Column:
@@ -58,13 +59,12 @@ def greeting(emoji: Column, first_name: Column, last_name: Column) -> Column:
 
 def sentence(activity_id: Column, sport: Column, distance: Column, duration: Column) -> Column:
     """A sentence about the session. The id picks it, so a replayed activity is worded the same way."""
-
-    def pick(templates: Sequence[str]) -> Column:
-        worded = [fill(template, sport=sport, distance=distance, duration=duration) for template in templates]
-        return F.elt(F.pmod(F.hash(activity_id), len(templates)) + 1, *worded)
-
-    measured = [((sport == name) & (distance != ""), pick(own)) for name, own in DISTANCE_SENTENCES.items()]
-    return first_case(measured, default=pick(SESSION_SENTENCES))
+    measured = sport.isin(*DISTANCE_SENTENCES) & (distance != "")
+    choices = F.when(measured, literal_map(DISTANCE_SENTENCES)[sport]).otherwise(F.lit(SESSION_SENTENCES))
+    template = F.get(choices, F.pmod(F.hash(activity_id), F.size(choices)))
+    # The sport is free text, so it goes in last, where nothing in it can be taken for a placeholder.
+    timed = F.replace(template, F.lit("{duration}"), duration)
+    return F.replace(timed, F.lit("{what}"), F.when(measured, distance).otherwise(sport))
 
 
 def quoted_comment(comment: Column) -> Column:

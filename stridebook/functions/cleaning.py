@@ -27,6 +27,7 @@ COMMUTE_SPELLINGS = {
 # Known misspellings of sports, in lower case.
 SPORT_TYPOS = {"runing": "Running"}
 
+_PLAIN_STAFF_NUMBER = r"[+-]?0*\d{1,15}(?:\.\d*)?"
 _YEAR = r"(?!0000)\d{4}"
 _TIME_OF_DAY = r"(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
 _ISO_DATE = rf"{_YEAR}-\d\d?-\d\d?(?: {_TIME_OF_DAY})?"
@@ -38,10 +39,9 @@ def clean_staff_number(raw: Column) -> Column:
 
     Numbers below 10^15 give their whole part; other text, such as 'EXT-12', is only trimmed; blanks give null.
     """
-    text = strip(raw)
-    whole_part = F.when(
-        matches(text, r"[+-]?0*\d{1,15}(?:\.\d*)?"), F.substring_index(text, ".", 1).try_cast("bigint")
-    ).otherwise(parse_decimal(text, "decimal(38,23)").try_cast("bigint"))
+    whole_part = F.when(matches(raw, _PLAIN_STAFF_NUMBER), _before_point(raw).try_cast("bigint")).otherwise(
+        parse_decimal(raw, "decimal(38,23)").try_cast("bigint")
+    )
     return F.coalesce(whole_part.cast("string"), non_blank(raw))
 
 
@@ -53,11 +53,11 @@ def clean_date(raw: Column) -> Column:
     text = strip(raw)
     day_first = F.regexp_replace(text, _SLASHED_DATE, "$3-$2-$1").try_cast("date")
     month_first = F.regexp_replace(text, _SLASHED_DATE, "$3-$1-$2").try_cast("date")
-    serial = parse_decimal(text, "decimal(38,30)")
+    serial = parse_decimal(raw, "decimal(38,30)")
     lowest, highest = SERIAL_RANGE
     return (
-        F.when(matches(text, _ISO_DATE), F.substring_index(text, " ", 1).try_cast("date"))
-        .when(matches(text, _SLASHED_DATE), F.coalesce(day_first, month_first))
+        F.when(matches(raw, _ISO_DATE), F.substring_index(text, " ", 1).try_cast("date"))
+        .when(matches(raw, _SLASHED_DATE), F.coalesce(day_first, month_first))
         .when((serial > lowest) & (serial < highest), F.date_add(F.lit(SERIAL_EPOCH), serial.try_cast("int")))
     )
 
@@ -69,13 +69,12 @@ def is_unreadable_date(raw: Column, cleaned: Column) -> Column:
 
 def clean_salary(raw: Column) -> Column:
     """An amount in cents; null for decimal commas, units, words and amounts beyond ten digits."""
-    return parse_decimal(strip(raw), AMOUNT)
+    return parse_decimal(raw, AMOUNT)
 
 
 def clean_leave_days(raw: Column) -> Column:
     """The whole number before the first point: '27.5' gives 27."""
-    whole_part = F.substring_index(strip(raw), ".", 1)
-    return F.when(matches(whole_part, WHOLE_NUMBER), whole_part.try_cast("int"))
+    return F.when(matches(raw, rf"{WHOLE_NUMBER}(?s:\..*)?"), _before_point(raw).try_cast("int"))
 
 
 def clean_commute(raw: Column) -> Column:
@@ -93,3 +92,7 @@ def clean_sport(raw: Column) -> Column:
     text = strip(raw)
     capitalised = F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))
     return F.when(is_filled(raw), recode(F.lower(text), SPORT_TYPOS, default=capitalised))
+
+
+def _before_point(raw: Column) -> Column:
+    return F.substring_index(strip(raw), ".", 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stridebook.functions.text import fill, first_case, recode, strip
+from stridebook.functions.text import fill, literal_map, recode, strip
 
 ON_FOOT = "marche_running"
 BICYCLE = "velo_trottinette"
@@ -17,13 +17,14 @@ TRANSPORTS = {ON_FOOT: "walking", BICYCLE: "bicycling", PUBLIC_TRANSPORT: "trans
 ACTIVE_TRANSPORTS = tuple(TRANSPORTS[commute] for commute in ACTIVE_COMMUTES)
 MOTORISED_TRANSPORTS = tuple(TRANSPORTS[commute] for commute in MOTORISED_COMMUTES)
 
-# How far people live, by transport: (from km, to km, chance).
+# How far people live, by transport: (from km, to km, chance in whole percent steps).
 DISTANCE_BANDS = {
     "walking": ((0, 2, 0.4), (2, 8, 0.3), (8, 20, 0.2), (20, 60, 0.1)),
     "bicycling": ((0, 10, 0.3), (10, 25, 0.3), (25, 50, 0.25), (50, 100, 0.15)),
     "transit": ((0, 15, 0.25), (15, 40, 0.35), (40, 80, 0.3), (80, 120, 0.1)),
     "driving": ((0, 20, 0.2), (20, 50, 0.35), (50, 100, 0.3), (100, 200, 0.15)),
 }
+_LOTS = 100
 
 # The area, in degrees, over which homes of unknown position are spread.
 LATITUDES = (43.3, 44.1)
@@ -43,9 +44,9 @@ def route_key(home: Column, office: Column, transport: Column) -> Column:
 
 def estimated_distance_km(home: Column, transport: Column) -> Column:
     """A plausible distance, drawn from the transport's bands. The same home always gets the same one."""
-    draw = _draw(home, "distance")
-    by_transport = {name: _distance_at(draw, bands) for name, bands in DISTANCE_BANDS.items()}
-    return F.round(recode(transport, by_transport), 1)
+    lots = literal_map({name: _lots(bands) for name, bands in DISTANCE_BANDS.items()})[transport]
+    band = F.get(lots, (_draw(home, "band") * _LOTS).cast("int"))
+    return F.round(band[0] + _draw(home, "distance") * (band[1] - band[0]), 1)
 
 
 def estimated_latitude(home: Column) -> Column:
@@ -67,13 +68,9 @@ def _draw(home: Column, purpose: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), _address(home)), 11) / float(2**53)
 
 
-def _distance_at(draw: Column, bands: tuple[tuple[int, int, float], ...]) -> Column:
-    """The inverse of the bands' distribution function, which is linear within each band."""
-    cases, below = [], 0.0
-    for near, far, chance in bands:
-        cases.append((draw < below + chance, near + (draw - below) * ((far - near) / chance)))
-        below += chance
-    return first_case(cases, default=float(bands[-1][1]))
+def _lots(bands: tuple[tuple[int, int, float], ...]) -> Column:
+    """An array to draw from, which holds each band's ends in proportion to its chance."""
+    return F.concat(*[F.array_repeat(F.lit([near, far]), round(chance * _LOTS)) for near, far, chance in bands])
 
 
 def _degrees_at(draw: Column, low: float, high: float) -> Column:

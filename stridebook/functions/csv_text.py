@@ -26,12 +26,12 @@ def first_record(text: Column) -> Column:
 
 
 def cells(record: Column) -> Column:
-    """The cells of a record as an array, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    """The cells of a record as an array of the texts they stand for."""
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
 
 
-def unquote(cell: Column) -> Column:
-    """The text that a cell stands for."""
+def _unquoted(cell: Column) -> Column:
     unwrapped = F.regexp_replace(cell, rf'\A"({_QUOTED_CONTENT})"?+', "$1")
     return F.when(cell.startswith('"'), F.replace(unwrapped, F.lit('""'), F.lit('"'))).otherwise(cell)
 

@@ -3,29 +3,32 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stridebook.functions.text import matches
+from stridebook.functions.text import matches, strip
 
 WHOLE_NUMBER = r"[+-]?[0-9]+"
-DECIMAL_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_MANTISSA = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+DECIMAL_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?[0-9]+)?"
 INT_RANGE = range(-(2**31), 2**31)
 
 AMOUNT = "decimal(12,2)"
 TOTAL_AMOUNT = "decimal(22,2)"
 
+_SHORT_LIMIT = 1e9
 _PRINTED = "decimal(38,18)"
-_PRINTED_LIMIT = 1e20
+_PRINTED_LIMIT = 1e15
 
 
 def parse_double(text: Column) -> Column:
-    """A decimal number as a double. Null for what only a cast would accept, such as 'inf', 'NaN' or '12D'."""
-    return F.when(matches(text, DECIMAL_NUMBER), text.try_cast("double"))
+    """A decimal number, padded or not, as a double. Null for what only a cast would accept, such as 'inf' or '12D'."""
+    return F.when(matches(text, DECIMAL_NUMBER), strip(text).try_cast("double"))
 
 
 def parse_decimal(text: Column, decimal_type: str) -> Column:
     """A decimal number, exactly, rounded half away from zero to the type's scale. Null if it does not fit."""
-    # Exponents like 1e-999999999 must not reach the decimal cast, which would compute all their digits.
-    size = F.abs(parse_double(text))
-    return F.when(size < 1e38, F.when(size < 1e-38, "0").otherwise(text)).try_cast(decimal_type)
+    # Exponents like 1e-999999999 must not reach the cast, which would compute all their digits.
+    ordinary = matches(text, _MANTISSA + r"(?:[eE][+-]?0*\d{1,3})?")
+    vanishing = matches(text, rf"(?=.*[eE]-|[^1-9]*[eE]){DECIMAL_NUMBER}")
+    return F.when(ordinary, strip(text)).when(vanishing, "0").try_cast(decimal_type)
 
 
 def total_amount(amount: Column) -> Column:
@@ -44,8 +47,14 @@ def total_count(number: Column) -> Column:
 
 
 def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
-    """The exact ratio of two whole numbers, rounded half away from zero; null if the denominator is 0."""
-    return F.round(F.try_divide(numerator.cast("decimal(20,0)"), denominator), digits).cast("double")
+    """The ratio of two whole numbers, rounded half away from zero; null if the denominator is 0.
+
+    Scaling before dividing puts every tie on a half, which a double holds exactly.
+    """
+    scale = float(10**digits)
+    scaled = F.try_divide(numerator * scale, denominator)
+    beyond_half = scaled + F.signum(scaled) / 2
+    return (beyond_half - beyond_half % 1) / scale
 
 
 def percentage(part: Column, whole: Column) -> Column:
@@ -71,8 +80,16 @@ def rounded_mean(measure: Column, digits: int, unit: int = 1) -> Column:
 def _rounded_share(measure: Column, divisor: Column, digits: int) -> Column:
     """Add doubles as the decimals they print as, so a result on a tie rounds the same way in every run.
 
-    A group with a value that no decimal can hold is added in floating point instead.
+    Values with up to three decimals, which is nearly all, are added as whole thousandths. Only the others pay for
+    decimal arithmetic, and a group with a value that no decimal can hold is added in floating point.
     """
-    exact = F.round(F.try_divide(F.try_sum(measure.try_cast(_PRINTED)), divisor), digits).cast("double")
-    floating = F.round(F.try_divide(F.sum(measure), divisor), digits)
-    return F.coalesce(F.when(F.max(F.abs(measure)) < _PRINTED_LIMIT, exact), floating)
+    thousandths = F.rint(measure * 1000)
+    is_short = (thousandths / 1000 == measure) & (F.abs(measure) < _SHORT_LIMIT)
+    short_sum, other = F.sum(F.when(is_short, thousandths)), F.when(~is_short, measure)
+    largest_other = F.max(F.abs(other))
+    exact_sum = F.try_sum(other.try_cast(_PRINTED)) + (F.coalesce(short_sum, F.lit(0)) / 1000).try_cast(_PRINTED)
+    return (
+        F.when(largest_other.isNull(), rounded_ratio(short_sum, divisor * 1000.0, digits))
+        .when(largest_other < _PRINTED_LIMIT, F.round(exact_sum / divisor, digits).cast("double"))
+        .otherwise(F.round(F.sum(measure) / divisor, digits))
+    )

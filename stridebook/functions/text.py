@@ -11,6 +11,7 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_PADDING = r"\p{IsWhite_Space}*+"
 BYTE_ORDER_MARK = "\ufeff"
 
 # What spreadsheet exports write into an empty cell, in lower case.
@@ -23,13 +24,13 @@ def strip(text: Column) -> Column:
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Whether the whole text fits a regular expression."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    """Whether the whole text, padding aside, fits a regular expression. Cheaper than stripping it first."""
+    return text.rlike(rf"\A{_PADDING}(?:{pattern}){_PADDING}\z")
 
 
 def is_filled(text: Column, null_words: Sequence[str] = NULL_WORDS) -> Column:
     """Whether the text is more than padding or a word for "no value". Never null."""
-    return text.isNotNull() & ~matches(strip(text), f"(?i){'|'.join(null_words)}")
+    return text.isNotNull() & ~matches(text, f"(?i){'|'.join(null_words)}")
 
 
 def non_blank(text: Column) -> Column:
@@ -55,6 +56,11 @@ def recode(key: Column, table: Mapping[object, object], default: object = None)
     return first_case([(key == known, value) for known, value in table.items()], default)
 
 
+def literal_map(table: Mapping[str, object]) -> Column:
+    """A map to index with a column; an absent key gives null. Unlike `recode`, its code does not grow with it."""
+    return F.create_map(*[F.lit(part) for entry in table.items() for part in entry])
+
+
 def fill(template: str, **fields: Column) -> Column:
     """Fill the `{name}` places of a template. Braces within the values are left alone; a null value gives null."""
     pieces = []

@@ -43,17 +43,17 @@ def check_headers(warehouse: Warehouse) -> Run:
 def load_sheets(warehouse: Warehouse, kind: str | None = None, run_id: str | None = None) -> Run:
     """Replace the raw tables with the records of the delivered sheets, or only the table of one `kind`.
 
-    Ids and stamps come from the files, not from the clock, so a rerun writes exactly the same rows. Records of
-    sheets of any other kind are counted in the log and not loaded.
+    Ids and stamps come from the files, not from the clock, so a rerun writes exactly the same rows. Every row
+    keeps its `file_id` and `row_no`, to trace it back. Sheets of any other kind go to `unrouted_records`.
     """
     with logged_run(warehouse, "ingest_sheets", "reload raw", run_id) as run:
         kinds = [_known_kind(kind)] if kind else [*RAW_TABLES, "other"]
         files = sheets.with_load_order(warehouse.read("sheet_files"))
 
         def load(kind: str) -> int:
-            if kind not in RAW_TABLES:
-                return sheets.sheet_records(files.where(~F.col("sheet_kind").isin(*RAW_TABLES))).count()
-            return warehouse.table(RAW_TABLES[kind]).replace(sheets.raw_rows(files.where(F.col("sheet_kind") == kind)))
+            of_kind = F.col("sheet_kind") == kind if kind in RAW_TABLES else ~F.col("sheet_kind").isin(*RAW_TABLES)
+            table = warehouse.table(RAW_TABLES.get(kind, "unrouted_records"))
+            return table.copy_from(sheets.raw_rows(files.where(of_kind)), REPLACE)
 
         counts = concurrently(warehouse.spark, load, kinds)
         run.rows = sum(counts)

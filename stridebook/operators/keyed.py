@@ -31,6 +31,15 @@ def with_presence(rows: DataFrame, others: DataFrame, key: str, flag: str) -> Da
     return rows.join(present, key, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def within_range_of(rows: DataFrame, key: str) -> Column:
+    """The condition that `key` lies between its extremes in `rows`, which are measured now.
+
+    Parquet can check such a literal range against its statistics, and so skip most of a table whose ids grow
+    over time.
+    """
+    return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+
+
 def change_kind(was_stored: Column, was_delivered: Column) -> Column:
     """What an upsert did with a key: 'updated', 'inserted' or 'kept'."""
     return F.when(~was_delivered, "kept").when(was_stored, "updated").otherwise("inserted")

@@ -60,7 +60,7 @@ def _running(
     sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
     earlier = (Window.unboundedPreceding, -1)
     earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(*earlier)
 
     # Only the first group of a slice can have begun earlier, which bounds this table by the number of slices.
     carried = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stridebook.functions import display
 from stridebook.functions.numbers import rounded_mean, rounded_ratio, rounded_sum, total_count
 from stridebook.functions.times import instant, month_of
-from stridebook.operators.ordering import top
+from stridebook.operators.ordering import Order, top
 from stridebook.plans.intake import MANUAL_SOURCE
 
 BULK_SOURCE = "generator"
@@ -94,12 +94,11 @@ def frequent_athletes(activities: DataFrame, year: int, more_than: int = 15) ->
 
 def recent_activities(activities: DataFrame, employees: DataFrame, count: int = 10) -> DataFrame:
     """The most recently recorded activities, formatted for the entry page."""
-    recent = top(activities, count, [F.desc_nulls_last("created_at"), F.desc("id")], "rang")
-    # An outer join cannot broadcast its outer side, so the staff table is first cut down to these few people.
-    their_people = employees.select(F.col("id").alias("employee_id"), "nom", "prenom").join(
-        F.broadcast(recent.select("employee_id")), "employee_id", "left_semi"
-    )
-    return recent.join(F.broadcast(their_people), "employee_id", "left").select(
+    order = [F.desc_nulls_last("created_at"), F.desc("id")]
+    ids, staff_numbers = _first_keys(activities, order, count, "id", "employee_id")
+    recent = top(activities.where(F.col("id").isin(ids)), count, order, "rang")
+    people = employees.where(F.col("id").isin(staff_numbers)).select(F.col("id").alias("employee_id"), "nom", "prenom")
+    return recent.join(F.broadcast(people), "employee_id", "left").select(
         "rang",
         F.col("id").alias("activity_id"),
         "employee_id",
@@ -152,13 +151,9 @@ def unit_month_heatmap(activities: DataFrame, employees: DataFrame) -> DataFrame
 
 
 def spot_check(activities: DataFrame, size: int = 100, seed: int = 42) -> DataFrame:
-    """A uniform sample of whole rows that depends on the seed and the ids only, not on how the log is stored.
-
-    The draw reads nothing but the id column. The drawn ids are then pushed into a second scan, which skips the
-    wide columns of nearly all of a large table.
-    """
-    drawn = activities.select("id").orderBy(F.xxhash64(F.lit(seed), "id"), "id").take(size)
-    return activities.where(F.col("id").isin([row.id for row in drawn]))
+    """A uniform sample of whole rows that depends on the seed and the ids only, not on how the log is stored."""
+    (ids,) = _first_keys(activities, [F.xxhash64(F.lit(seed), "id"), "id"], size, "id")
+    return activities.where(F.col("id").isin(ids))
 
 
 def approx_active_athletes(activities: DataFrame) -> DataFrame:
@@ -193,6 +188,15 @@ def approx_duration_quantiles(activities: DataFrame) -> DataFrame:
     )
 
 
+def _first_keys(activities: DataFrame, order: Order, count: int, *keys: str) -> list[list]:
+    """The values of each key column in the first `count` rows.
+
+    Choosing rows from narrow columns and then fetching them by id spares nearly all of the wide columns.
+    """
+    chosen = activities.orderBy(*order).select(*keys).take(count)
+    return [[row[key] for row in chosen] for key in keys]
+
+
 def _per_person(activities: DataFrame) -> DataFrame:
     return activities.groupBy("employee_id").agg(F.count("*").alias("nb_activites"))
 

@@ -9,6 +9,7 @@ from stridebook.functions.json_fields import json_fields, token_double, token_te
 from stridebook.functions.numbers import parse_decimal, parse_double, total_count
 from stridebook.functions.text import or_empty, strip
 from stridebook.functions.times import seconds
+from stridebook.operators.keyed import union_all
 from stridebook.sources.schemas import layout_of
 
 MANUAL_SOURCE = "manual"
@@ -21,6 +22,16 @@ INVALID_NUMBER = "invalid_number"
 FORM_ID_BIT = 1 << 62
 
 _FORM_FIELDS = ("employee_id", "sport_type", "duree_min", "distance_km", "commentaire")
+_ACTIVITY_COLUMNS = (
+    "employee_id",
+    "sport_type",
+    "date_debut",
+    "date_fin",
+    "duree_s",
+    "distance_m",
+    "commentaire",
+    "source",
+)
 
 
 def review_requests(submissions: DataFrame) -> DataFrame:
@@ -40,25 +51,25 @@ def review_requests(submissions: DataFrame) -> DataFrame:
         {
             "employee_id": strip(F.col("employee_id")),
             "sport_type": strip(F.col("sport_type")),
-            "duree_s": _whole_minutes_in_seconds(strip(F.col("duree_min"))),
-            "km": parse_double(strip(F.col("distance_km"))),
+            "duree_s": _whole_minutes_in_seconds(F.col("duree_min")),
+            "km": parse_double(F.col("distance_km")),
         }
     )
     missing = F.lit("").isin(F.col("employee_id"), F.col("sport_type"), F.col("duree_min")) | F.col("zero_duration")
     numbers_valid = F.col("duree_s").isNotNull() & ((F.col("distance_km") == "") | (F.abs("km") < math.inf))
     reason = F.when(missing, MISSING_FIELD).when(numbers_valid, None).otherwise(INVALID_NUMBER)
-    activity = {
-        "employee_id": F.col("employee_id"),
-        "sport_type": F.col("sport_type"),
-        "date_debut": F.col("received_at"),
-        "date_fin": F.col("received_at") + seconds(F.col("duree_s")),
-        "duree_s": F.col("duree_s"),
-        "distance_m": F.when(F.col("km") > 0, _metres(strip(F.col("distance_km")), F.col("km"))),
-        "commentaire": F.nullif("commentaire", F.lit("")),
-        "source": F.lit(MANUAL_SOURCE),
-    }
-    if_accepted = [F.when(F.col("reject_reason").isNull(), value).alias(name) for name, value in activity.items()]
-    return values.withColumn("reject_reason", reason).select(*submissions.columns, "reject_reason", *if_accepted)
+    converted = values.withColumns(
+        {
+            "reject_reason": reason,
+            "date_debut": F.col("received_at"),
+            "date_fin": F.col("received_at") + seconds(F.col("duree_s")),
+            "distance_m": F.when(F.col("km") > 0, _metres(F.col("distance_km"), F.col("km"))),
+            "commentaire": F.nullif("commentaire", F.lit("")),
+            "source": F.lit(MANUAL_SOURCE),
+        }
+    )
+    if_accepted = [F.when(F.col("reject_reason").isNull(), F.col(name)).alias(name) for name in _ACTIVITY_COLUMNS]
+    return converted.select(*submissions.columns, "reject_reason", *if_accepted)
 
 
 def accepted_activities(reviewed: DataFrame) -> DataFrame:
@@ -74,18 +85,17 @@ def rejected_requests(reviewed: DataFrame) -> DataFrame:
     return rejected.select("request_id", "received_at", "body_json", "reject_reason")
 
 
-def stored_outcomes(activities: DataFrame, rejected: DataFrame) -> DataFrame:
-    """One row per request that was taken in, with its `received_at` and `outcome`, from the two written tables."""
-    accepted = activities.where((F.col("source") == MANUAL_SOURCE) & F.col("request_id").isNotNull()).select(
-        F.col("created_at").alias("received_at"), F.lit(ACCEPTED).alias("outcome"), "employee_id", "duree_s"
-    )
-    refused = rejected.select("received_at", F.col("reject_reason").alias("outcome"))
-    return accepted.unionByName(refused, allowMissingColumns=True)
+def stored_requests(activities: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The requests that were taken in, from the two written tables: the inverse of splitting `review_requests`."""
+    from_form = activities.where((F.col("source") == MANUAL_SOURCE) & F.col("request_id").isNotNull())
+    accepted = from_form.withColumnRenamed("created_at", "received_at")
+    return union_all([accepted, rejected]).select("request_id", "received_at", "reject_reason", *_ACTIVITY_COLUMNS)
 
 
-def daily_counts(outcomes: DataFrame) -> DataFrame:
-    """Requests, distinct people and logged seconds per day and outcome."""
-    return outcomes.groupBy(F.col("received_at").cast("date").alias("jour"), "outcome").agg(
+def daily_counts(requests: DataFrame) -> DataFrame:
+    """Reviewed or stored requests, distinct people and logged seconds, per day and outcome."""
+    day, outcome = F.col("received_at").cast("date"), F.coalesce("reject_reason", F.lit(ACCEPTED))
+    return requests.groupBy(day.alias("jour"), outcome.alias("outcome")).agg(
         F.count("*").alias("nb_requests"),
         F.count_distinct("employee_id").alias("nb_athletes"),
         total_count(F.col("duree_s")).alias("total_duree_s"),

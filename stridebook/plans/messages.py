@@ -27,10 +27,16 @@ def manual_entries(activities: DataFrame) -> DataFrame:
 
 
 def polled_entries(activities: DataFrame, poll_time: datetime | None, lookback_minutes: int) -> DataFrame:
-    """Manual activities recorded since `lookback_minutes` before the poll, or before the newest record if None."""
+    """Manual activities recorded since `lookback_minutes` before the poll, or before the newest record if None.
+
+    Spark cannot skip Parquet row groups by a timestamp without zone. The entries' ids are therefore located first,
+    from narrow columns, and everything that follows reads only that stretch of the log.
+    """
     lookback = minutes(F.lit(lookback_minutes))
     since = instant(poll_time) - lookback if poll_time else activities.agg(F.max("created_at") - lookback).scalar()
-    return manual_entries(activities).where(F.col("created_at") >= since)
+    entries, recorded = manual_entries(activities), F.col("created_at")
+    first, last, oldest = entries.where(recorded >= since).agg(F.min("id"), F.max("id"), F.min(recorded)).first()
+    return entries.where(F.col("id").between(first, last) & (recorded >= instant(oldest))) if oldest else entries.limit(0)
 
 
 def congratulations(activities: DataFrame, employees: DataFrame) -> DataFrame:
@@ -66,10 +72,11 @@ def congratulations(activities: DataFrame, employees: DataFrame) -> DataFrame:
     )
 
 
-def poll_listing(entries: DataFrame, employees: DataFrame) -> DataFrame:
-    """The congratulations of one poll, numbered oldest first, with the names as the page shows them."""
-    worded = congratulations(entries, employees).select(
+def poll_listing(queued: DataFrame) -> DataFrame:
+    """Outbox rows numbered oldest first, with the names as the page shows them."""
+    return number_rows(queued.drop("payload"), ["created_at", "activity_id"], "rang").select(
         "activity_id",
+        "rang",
         "employee_id",
         "created_at",
         or_empty(F.col("prenom")).alias("prenom"),
@@ -78,7 +85,6 @@ def poll_listing(entries: DataFrame, employees: DataFrame) -> DataFrame:
         "greeting",
         "message",
     )
-    return number_rows(worded, ["created_at", "activity_id"], "rang").select("activity_id", "rang", *worded.columns[1:])
 
 
 def failed_announcements(flow_runs: DataFrame) -> DataFrame:

@@ -44,9 +44,9 @@ def sheet_records(sheet_files: DataFrame) -> DataFrame:
         .where(F.col("row_no") > 0)
         .withColumn("cells", csv_text.cells(F.col("record")))
     )
-    picked = {name: F.try_element_at("cells", F.col("places")[index]) for index, name in enumerate(SHEET_HEADERS)}
-    texts = [F.when(~F.col(name).isin("", '""'), csv_text.unquote(F.col(name))).alias(name) for name in picked]
-    return split.withColumns(picked).select(*file_columns, "row_no", *texts)
+    cells = [F.try_element_at("cells", F.col("places")[index]) for index in range(len(SHEET_HEADERS))]
+    texts = [F.when(cell != "", cell).alias(name) for name, cell in zip(SHEET_HEADERS, cells)]
+    return split.select(*file_columns, "row_no", *texts)
 
 
 def with_load_order(sheet_files: DataFrame) -> DataFrame:
@@ -64,13 +64,8 @@ def with_load_order(sheet_files: DataFrame) -> DataFrame:
 
 def raw_rows(ordered_files: DataFrame) -> DataFrame:
     """The records of files from `with_load_order`, with the id and load stamp that the raw tables carry."""
-    return sheet_records(ordered_files).withColumns(
-        {
-            "id": F.col("first_id") + F.col("row_no"),
-            "inserted_at": F.col("received_at"),
-            "source_file": F.col("file_name"),
-        }
-    )
+    records = sheet_records(ordered_files).withColumnsRenamed({"received_at": "inserted_at", "file_name": "source_file"})
+    return records.withColumn("id", F.col("first_id") + F.col("row_no")).drop("first_id")
 
 
 def stamped(text_rows: DataFrame, load_time: datetime) -> DataFrame:
@@ -124,7 +119,7 @@ def _name_folder() -> Callable[[str], str]:
 
 
 def _headers(text: Column) -> Column:
-    return F.transform(csv_text.cells(csv_text.first_record(text)), lambda cell: strip(csv_text.unquote(cell)))
+    return F.transform(csv_text.cells(csv_text.first_record(text)), strip)
 
 
 def _leftmost(headers: Column, name: str, label: str) -> Column:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from stridebook.jobs import ingest
 from stridebook.jobs.intake import take_in_submissions
+from stridebook.operators.keyed import union_all
 from stridebook.plans import activity_reports, intake, sheets, silver
+from stridebook.sources.schemas import LONG, layout_of
 from stridebook.sources.warehouse import Warehouse
 
 
@@ -13,8 +15,9 @@ def ingest_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Load the sites' spreadsheets into the raw tables, and list every record that they hold."""
     trial = Warehouse(spark, folder).sandbox()
     ingest.load_sheets(trial)
-    records = sheets.sheet_records(trial.read("sheet_files")).withColumnRenamed("file_name", "source_file")
-    return records.select("file_id", "row_no", "sheet_kind", "source_file", *sheets.SHEET_HEADERS)
+    columns = layout_of("unrouted_records").columns
+    written = [trial.table(name).read(**columns) for name in (*ingest.RAW_TABLES.values(), "unrouted_records")]
+    return union_all(written).select(*columns)
 
 
 def resolve_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +46,8 @@ def bronze_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def submission_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """Take in the entry form's requests, and show each with its activity or the reason for rejecting it."""
+    """Take in the entry form's new requests, and show each with its activity or the reason for rejecting it."""
     trial = Warehouse(spark, folder).sandbox()
     take_in_submissions(trial)
-    return intake.review_requests(trial.read("submissions")).drop("received_at", "body_json")
+    accepted = trial.table("activities").read_last_write(request_id=LONG)
+    return intake.stored_requests(accepted, trial.table("rejected_submissions").read_last_write()).drop("received_at")

@@ -29,11 +29,10 @@ def notify_poll(
     poll_time: datetime | None = None,
     lookback_minutes: int = notify.POLL_LOOKBACK_MINUTES,
 ) -> DataFrame:
-    """Poll once, by default at the time of the newest record, and list the messages found, oldest first."""
+    """Poll once, by default at the time of the newest record, and list the messages queued, oldest first."""
     trial = Warehouse(spark, folder).sandbox()
     notify.poll(trial, poll_time, lookback_minutes)
-    entries = messages.polled_entries(trial.read("activities"), poll_time, lookback_minutes)
-    return messages.poll_listing(entries, trial.read("employees"))
+    return messages.poll_listing(trial.table("outbox").read_last_write())
 
 
 def notify_resend(spark: SparkSession, folder: str) -> DataFrame:

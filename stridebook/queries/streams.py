@@ -14,7 +14,7 @@ from stridebook.streaming import copies, declarations, monitor, progress, submis
 def notify_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The outbox once every manual activity has been announced, exactly once each."""
     outbox = _drained(spark, folder, copies.announce_entries).table("outbox").read_or_empty()
-    return outbox.drop("occasion", "payload")
+    return outbox.select("activity_id", "employee_id", "created_at", "known", "bu", "greeting", "message")
 
 
 def stream_bronze_append(spark: SparkSession, folder: str) -> DataFrame:

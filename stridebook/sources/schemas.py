@@ -95,6 +95,11 @@ LAYOUTS = {
     ),
     "raw_rh": _RAW_HR,
     "raw_sport": Layout(("id",), {"id": LONG, **dict.fromkeys(SPORT_HEADERS, TEXT), **_LOAD_STAMP}),
+    "unrouted_records": Layout(
+        ("file_id", "row_no"),
+        {"file_id": LONG, "row_no": INT, "sheet_kind": TEXT, "source_file": TEXT}
+        | dict.fromkeys(HR_HEADERS | SPORT_HEADERS, TEXT),
+    ),
     "submissions": Layout(("request_id",), {"request_id": LONG, "received_at": TIME, "body_json": TEXT}),
     "rejected_submissions": Layout(
         ("request_id",), {"request_id": LONG, "received_at": TIME, "body_json": TEXT, "reject_reason": TEXT}
@@ -210,6 +215,8 @@ LAYOUTS = {
             "employee_id": TEXT,
             "created_at": TIME,
             "known": FLAG,
+            "prenom": TEXT,
+            "nom": TEXT,
             "bu": TEXT,
             "greeting": TEXT,
             "message": TEXT,

@@ -10,13 +10,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType
 
 from stridebook.errors import InputError
-from stridebook.operators.keyed import latest_per_key, union_all, upsert
+from stridebook.operators.keyed import latest_per_key, union_all, upsert, within_range_of
 from stridebook.sources import files
 from stridebook.sources.commits import APPEND, MARKER, MERGE, REPLACE, Commit, list_commits, marking_writer, next_path
-from stridebook.sources.schemas import layout_of
+from stridebook.sources.schemas import Layout, layout_of
 
 Note = Mapping[str, object]
 Record = Mapping[str, object]
@@ -51,8 +51,7 @@ class Table:
 
         `undeclared` adds columns that only some writes have; they are null in the other rows.
         """
-        schema = StructType(self.layout.schema.fields + [StructField(*column) for column in undeclared.items()])
-        return self._read(self.spark.read.schema(schema))
+        return self._read(self._reader(undeclared))
 
     def read_or_empty(self) -> DataFrame:
         """Like `read`, with no rows for a table that does not exist yet."""
@@ -62,9 +61,9 @@ class Table:
         """The current rows with the columns that the files really have."""
         return self._read(self.spark.read)
 
-    def read_last_write(self) -> DataFrame:
-        """Only the rows of the latest write."""
-        return self.spark.read.schema(self.layout.schema).parquet(self._history()[-1].path)
+    def read_last_write(self, **undeclared: DataType) -> DataFrame:
+        """Like `read`, for only the rows of the latest write."""
+        return self._reader(undeclared).parquet(self._history()[-1].path)
 
     def read_stream(self, max_files_per_batch: int) -> DataFrame:
         """The delivered and the appended rows as a stream, under the declared schema."""
@@ -78,12 +77,7 @@ class Table:
         Only stored keys within the range of the new ones are read. With ids that grow over time, Parquet's
         statistics then rule out nearly all of a large table.
         """
-        if not self.exists():
-            return rows
-        key = list(self.layout.key)
-        lowest, highest = rows.agg(F.min(key[0]), F.max(key[0])).first()
-        stored_keys = self.read().where(F.col(key[0]).between(lowest, highest)).select(*key)
-        return rows.join(stored_keys, key, "left_anti")
+        return rows.join(self._keys_around(rows), list(self.layout.key), "left_anti") if self.exists() else rows
 
     def note(self) -> Note:
         """The note of the latest write; empty if that write had none."""
@@ -117,6 +111,14 @@ class Table:
         """Add one row for each key that is not stored yet; stored rows are never touched."""
         return self.append(self.absent(rows).dropDuplicates(list(self.layout.key)))
 
+    def insert_mostly_new(self, rows: DataFrame) -> int:
+        """`insert_absent` for wide rows that seldom repeat: if their keys alone show no clash, nothing is shuffled."""
+        keys = rows.select(*self.layout.key)
+        if self.exists():
+            keys = keys.union(self._keys_around(rows))
+        clashes = keys.groupBy(*self.layout.key).count().where(F.col("count") > 1)
+        return self.append(rows) if clashes.isEmpty() else self.insert_absent(rows)
+
     def merge(self, changes: DataFrame, note: Note | None = None) -> int:
         """Upsert `changes`, which hold each key at most once, by writing only them. Returns their number."""
         current = self._current()
@@ -145,6 +147,12 @@ class Table:
         marking_writer(rows.observe(written, F.count("*").alias("rows"))).parquet(path)
         return written.get["rows"]
 
+    def _keys_around(self, rows: DataFrame) -> DataFrame:
+        return self.read().where(within_range_of(rows, self.layout.key[0])).select(*self.layout.key)
+
+    def _reader(self, undeclared: Mapping[str, DataType]) -> DataFrameReader:
+        return self.spark.read.schema(Layout(self.layout.key, self.layout.columns | undeclared).schema)
+
     def _read(self, reader: DataFrameReader) -> DataFrame:
         current = self._current()
         if not current:

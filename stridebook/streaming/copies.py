@@ -14,7 +14,7 @@ def append_to_bronze(warehouse: Warehouse, schedule: Schedule = DRAIN) -> Stream
     """Append arriving activities, unchanged, to `bronze_activities`. An id delivered again is stored once."""
     bronze = warehouse.table("bronze_activities")
     arriving = follow(warehouse, "activities", schedule)
-    return start(warehouse, "bronze_append", arriving, lambda batch, _: bronze.insert_absent(batch), schedule)
+    return start(warehouse, "bronze_append", arriving, lambda batch, _: bronze.insert_mostly_new(batch), schedule)
 
 
 def announce_entries(warehouse: Warehouse, schedule: Schedule = DRAIN, stale_after: str | None = None) -> StreamingQuery:

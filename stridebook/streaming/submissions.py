@@ -5,11 +5,11 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType
 
 from stridebook.functions.times import instant
 from stridebook.jobs.intake import store_requests
 from stridebook.plans import intake
+from stridebook.sources.schemas import LONG
 from stridebook.sources.warehouse import Warehouse
 from stridebook.streaming.runner import DRAIN, Schedule, follow, start
 
@@ -26,10 +26,10 @@ def take_in_submissions(warehouse: Warehouse, schedule: Schedule = DRAIN) -> Str
         if first is None:
             return
         store_requests(warehouse, batch)
-        activities = warehouse.table("activities").read(request_id=LongType())
-        outcomes = intake.stored_outcomes(activities, warehouse.read("rejected_submissions"))
+        activities = warehouse.table("activities").read(request_id=LONG)
+        stored = intake.stored_requests(activities, warehouse.read("rejected_submissions"))
         since, until = (instant(datetime.combine(day, time())) for day in (first, last + timedelta(days=1)))
-        spanned = outcomes.where((F.col("received_at") >= since) & (F.col("received_at") < until))
+        spanned = stored.where((F.col("received_at") >= since) & (F.col("received_at") < until))
         warehouse.table("submission_counts").merge(intake.daily_counts(spanned))
 
     return start(warehouse, "submission_intake", follow(warehouse, "submissions", schedule), store, schedule)

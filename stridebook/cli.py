@@ -132,7 +132,7 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 COMMANDS = {
     "collect-sheets": Command(
-        "read the CSV files in FOLDER/rh and FOLDER/sport into sheet_files",
+        "read the CSV and XLSX files in FOLDER/rh and FOLDER/sport into sheet_files",
         lambda warehouse, args: ingest.collect_sheets(warehouse, args.folder),
         ["folder"],
     ),
@@ -242,7 +242,9 @@ COMMANDS = {
         ["--activity-id"],
         ["employees", "activities"],
     ),
-    "deliver": Command("post queued messages to the chat webhook", _deliver, ["--url-file", "--mailbox", "--connections"]),
+    "deliver": Command(
+        "post queued messages to the chat webhook", _deliver, ["--url-file", "--mailbox", "--connections"]
+    ),
     "set": Command(
         "set parameters",
         lambda warehouse, args: settings.set_parameters(warehouse, dict(args.values), args.at),

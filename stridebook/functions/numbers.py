@@ -31,6 +31,11 @@ def parse_decimal(text: Column, decimal_type: str) -> Column:
     return F.when(ordinary, strip(text)).when(vanishing, "0").try_cast(decimal_type)
 
 
+def nan_as_null(measure: Column) -> Column:
+    """Null for NaN, which Spark would otherwise take for a known value greater than any other."""
+    return F.nanvl(measure, F.lit(None).cast("double"))
+
+
 def total_amount(amount: Column) -> Column:
     """Aggregate: the sum of amounts of money, 0 over nothing."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL_AMOUNT)

@@ -1,0 +1,60 @@
+"""Reading the first sheet of an XLSX workbook (Office Open XML, ECMA-376), for which Spark has no reader."""
+
+import csv
+import io
+import posixpath
+import zipfile
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_RELATIONSHIP_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+
+
+def first_sheet_as_csv(name: Column, content: Column) -> Column:
+    """The first sheet of each workbook as CSV text, with cells as they are stored: a date is its day serial.
+
+    Workbooks are converted in parallel, one per call; the format limits a sheet to about a million rows. One that
+    cannot be read fails the job under its `name`, since dropping it would silently drop a site's staff.
+    """
+
+    def text_of(item: ElementTree.Element) -> str:
+        return "".join(part.text or "" for part in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+
+    def cells_of(row: ElementTree.Element, shared: list[str]) -> list[str]:
+        cells = []
+        for cell in row.findall("{*}c"):
+            column = 0
+            for letter in filter(str.isalpha, cell.get("r", "")):
+                column = column * 26 + ord(letter) - ord("A") + 1
+            cells += [""] * (column - 1 - len(cells))
+            stored = cell.findtext("{*}v") or "".join(map(text_of, cell.findall("{*}is")))
+            cells.append(shared[int(stored)] if cell.get("t") == "s" else stored)
+        return cells
+
+    def as_csv(workbook: zipfile.ZipFile) -> str:
+        def part(target: str) -> ElementTree.Element:
+            return ElementTree.fromstring(workbook.read(posixpath.join("/xl", target).lstrip("/")))
+
+        links = part("_rels/workbook.xml.rels")
+        sheet_id = part("workbook.xml").find("{*}sheets/{*}sheet").get(_RELATIONSHIP_ID)
+        sheet = part(links.find(f"*[@Id='{sheet_id}']").get("Target"))
+        string_tables = [link.get("Target") for link in links if link.get("Type").endswith("/sharedStrings")]
+        shared = [text_of(item) for target in string_tables for item in part(target)]
+        text = io.StringIO()
+        csv.writer(text).writerows(filter(any, (cells_of(row, shared) for row in sheet.find("{*}sheetData"))))
+        return text.getvalue()
+
+    @F.arrow_udf("string")
+    def convert(names: pa.Array, contents: pa.Array) -> pa.Array:
+        texts = []
+        for file_name, file_content in zip(names, contents):
+            try:
+                texts.append(as_csv(zipfile.ZipFile(io.BytesIO(file_content.as_py()))))
+            except (zipfile.BadZipFile, ElementTree.ParseError, LookupError, AttributeError) as error:
+                raise ValueError(f"{file_name} is not a readable workbook") from error
+        return pa.array(texts, pa.string())
+
+    return convert(name, content)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stridebook.jobs.run_log import Run, logged_run
 from stridebook.operators.keyed import union_all
 from stridebook.plans import activity_reports, gold, quality_reports, run_reports, settings, staff_reports
-from stridebook.session import cached, concurrently
+from stridebook.session import concurrently
 from stridebook.sources import csv_files
 from stridebook.sources.warehouse import Warehouse
 
@@ -19,8 +19,8 @@ def export_dashboards(warehouse: Warehouse, folder: str, run_date: date) -> Run:
     The run's details give the path of each new export; in a dry run, the rows that it would hold.
     """
     with logged_run(warehouse, "export_bi", "csv") as run:
-        employees, activities = warehouse.read("employees"), warehouse.read("activities")
-        with cached(gold.with_benefits(employees.drop("adresse_domicile"), activities, warehouse.parameters())) as staff:
+        employees, activities = warehouse.read("employees").drop("adresse_domicile"), warehouse.read("activities")
+        with warehouse.staged(gold.with_benefits(employees, activities, warehouse.parameters())) as staff:
             datasets = {
                 "vue_globale": staff_reports.unit_overview(staff, run_date),
                 "primes_sportives": staff_reports.bonus_detail(staff),

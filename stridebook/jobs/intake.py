@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from stridebook.jobs.run_log import Run, logged_run
 from stridebook.plans import intake
-from stridebook.session import cached, concurrently
+from stridebook.session import concurrently
 from stridebook.sources.commits import APPEND
 from stridebook.sources.warehouse import Warehouse
 
@@ -12,24 +12,24 @@ from stridebook.sources.warehouse import Warehouse
 def take_in_submissions(warehouse: Warehouse) -> Run:
     """Append the valid `submissions` to `activities`, and the others to `rejected_submissions`."""
     with logged_run(warehouse, "manual_entry", "intake") as run:
-        accepted, rejected = store_requests(warehouse, warehouse.read("submissions"))
+        with warehouse.staged(intake.review_requests(warehouse.read("submissions"))) as reviewed:
+            accepted, rejected = store_requests(warehouse, reviewed)
         run.rows, run.details = accepted, {"nb_accepted": accepted, "nb_rejected": rejected}
     return run
 
 
-def store_requests(warehouse: Warehouse, submissions: DataFrame) -> list[int]:
-    """Store the requests that are not stored yet; returns how many were accepted and how many rejected.
+def store_requests(warehouse: Warehouse, reviewed: DataFrame) -> list[int]:
+    """Store the reviewed requests that are not stored yet; returns how many were accepted and how many rejected.
 
     Each table is checked for itself, so a stop between the two writes is made good by the next run.
     """
-    with cached(intake.review_requests(submissions)) as reviewed:
-        outputs = {
-            "activities": intake.accepted_activities(reviewed),
-            "rejected_submissions": intake.rejected_requests(reviewed),
-        }
+    outputs = {
+        "activities": intake.accepted_activities(reviewed),
+        "rejected_submissions": intake.rejected_requests(reviewed),
+    }
 
-        def store(name: str) -> int:
-            table = warehouse.table(name)
-            return table.copy_from(table.absent(outputs[name]), APPEND)
+    def store(name: str) -> int:
+        table = warehouse.table(name)
+        return table.copy_from(table.absent(outputs[name]), APPEND)
 
-        return concurrently(warehouse.spark, store, outputs)
+    return concurrently(warehouse.spark, store, outputs)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridebook.errors import ConfigurationError
+from stridebook.functions.text import literal_map
 from stridebook.functions.times import instant
 from stridebook.jobs.run_log import Run, logged_run
 from stridebook.parameters import PARAMETER_TYPES, Parameters
@@ -27,9 +28,10 @@ def set_parameters(warehouse: Warehouse, values: Mapping[str, str], run_time: da
         if unknown := set(values) - set(PARAMETER_TYPES):
             raise ConfigurationError(f"unknown parameters {sorted(unknown)}; choose from {list(PARAMETER_TYPES)}")
         Parameters.parse(values)
-        pairs = F.create_map(*[F.lit(text) for pair in values.items() for text in pair])
         changes = warehouse.spark.range(1, numPartitions=1).select(
-            F.col("id").alias("change_id"), F.explode(pairs).alias("cle", "valeur"), instant(run_time).alias("requested_at")
+            F.col("id").alias("change_id"),
+            F.explode(literal_map(values)).alias("cle", "valeur"),
+            instant(run_time).alias("requested_at"),
         )
         run.rows, run.details = _apply(warehouse, changes), dict(values)
     return run

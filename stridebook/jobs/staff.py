@@ -39,6 +39,7 @@ def merge_staff(warehouse: Warehouse, run_time: datetime, run_id: str | None = N
     """
     with logged_run(warehouse, "etl_silver", "upsert", run_id) as run:
         staff = warehouse.table("employees")
-        run.rows = staff.replace(silver.merged_staff(staff.read_or_empty(), warehouse.read("silver_employees"), run_time))
+        merged = silver.merged_staff(staff.read_or_empty(), warehouse.read("silver_employees"), run_time)
+        run.rows = staff.replace(merged)
         run.details["updated_at"] = run_time
     return run

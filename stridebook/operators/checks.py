@@ -128,11 +128,13 @@ class KnownKey(ColumnCheck):
         parents = tables[self.parent_table].select(F.col(self.parent_column).alias(self.column))
         return with_presence(tables[self.table].select(self.column).distinct(), parents, self.column, "_has_parent")
 
-    def mark_rows(self, rows: DataFrame, parents: DataFrame, row_id: str) -> DataFrame:
-        """Prepare `rows` so that `fails` can be asked of each of them. `parents` must hold each key once."""
-        present = parents.select(F.col(self.parent_column).alias(self.column), F.lit(True).alias("_has_parent"))
-        marked = lookup(rows, present, self.column, spread_by=row_id)
-        return marked.withColumn("_has_parent", F.col("_has_parent").isNotNull())
+    def unknown_keys(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """The values that fail."""
+        return self.distinct_keys(tables).where(self.fails())
+
+    def mark_rows(self, rows: DataFrame, unknown_keys: DataFrame, row_id: str) -> DataFrame:
+        """Prepare `rows` so that `fails` can be asked of each. Unknown keys are usually few enough to broadcast."""
+        return lookup(rows, unknown_keys, self.column, spread_by=row_id)
 
 
 CHECK_KINDS = {

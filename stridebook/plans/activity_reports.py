@@ -64,10 +64,9 @@ def monthly_activity(activities: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def sport_stats(activities: DataFrame) -> DataFrame:
-    """Per sport, over the sessions with a measured distance: sessions, people, mean distance and duration."""
+    """Per sport: sessions, people, and the mean known distance and duration; most practised first."""
     return (
-        activities.where(F.col("distance_m").isNotNull())
-        .groupBy("sport_type")
+        activities.groupBy("sport_type")
         .agg(
             F.count("*").alias("nb_activites"),
             F.count_distinct("employee_id").alias("nb_athletes"),

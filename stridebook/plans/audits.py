@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridebook.functions.benefits import earns_days, wellbeing_days
+from stridebook.functions.benefits import bonus, earns_bonus, earns_days, is_true, wellbeing_days
 from stridebook.functions.cleaning import clean_date, clean_staff_number
 from stridebook.functions.commutes import ACTIVE_TRANSPORTS, MOTORISED_COMMUTES
 from stridebook.functions.json_fields import json_fields, token_is, token_whole
@@ -12,7 +12,7 @@ from stridebook.functions.times import minutes, seconds_between
 from stridebook.operators.components import connected_components
 from stridebook.operators.keyed import union_all
 from stridebook.operators.lookup import lookup
-from stridebook.operators.ordering import max_before, sum_before
+from stridebook.operators.ordering import max_before, previous_value, sum_before
 from stridebook.parameters import Parameters
 from stridebook.plans import quality_reports, rules
 from stridebook.plans.activity_reports import BULK_SOURCE
@@ -82,6 +82,51 @@ def orphan_staff_numbers(activities: DataFrame, employees: DataFrame, raw_rh: Da
     return explained.select(*logged.columns, F.coalesce("cause", F.lit("unknown")).alias("cause"))
 
 
+def stale_eligibility(employees: DataFrame, params: Parameters) -> DataFrame:
+    """Employees whose stored bonus flag is not what the limits in force give, and what correcting it would cost.
+
+    The quality rules only catch people who are paid against the rules; this also finds those who are owed.
+    """
+    stored, due = F.col("eligible_stored"), F.col("eligible_by_rules")
+    judged = employees.withColumns(
+        {
+            "eligible_stored": is_true(F.col("eligible_prime")),
+            "eligible_by_rules": earns_bonus(F.col("mode_deplacement"), F.col("distance_bureau_km"), params),
+        }
+    )
+    amount = bonus(F.col("salaire_brut"), F.lit(True), params.taux_prime)
+    return judged.where(stored != due).select(
+        F.col("id").alias("employee_id"),
+        "mode_deplacement",
+        "distance_bureau_km",
+        stored,
+        due,
+        F.when(due, amount).otherwise(-amount).alias("ecart"),
+    )
+
+
+def double_submissions(submissions: DataFrame, within_minutes: int) -> DataFrame:
+    """Requests that repeat the body of another request shortly before, as when a form is sent twice.
+
+    Both have ids of their own, so the intake takes them for two sessions. Bodies are compared by their digest,
+    which keeps long comments out of the sort.
+    """
+    digest = F.sha2("body_json", 256).alias("body")
+    sent = submissions.dropna(subset=["body_json"]).select("request_id", "received_at", digest)
+    requests = sent.distinct().withColumn("request", F.struct("request_id", "received_at"))
+    received, earlier = F.col("received_at"), F.col("previous.received_at")
+    return (
+        previous_value(requests, ["body"], ["received_at", "request_id"], "request", "previous")
+        .where(received <= earlier + minutes(F.lit(within_minutes)))
+        .select(
+            "request_id",
+            received,
+            F.col("previous.request_id").alias("repeats_request_id"),
+            seconds_between(earlier, received).alias("seconds_later"),
+        )
+    )
+
+
 def repeated_sessions(activities: DataFrame, employees: DataFrame, params: Parameters) -> DataFrame:
     """Employees who logged a session (same start and sport) more than once, and the days they owe to that."""
     rows, sessions = F.col("nb_rows"), F.col("nb_sessions")
@@ -91,7 +136,6 @@ def repeated_sessions(activities: DataFrame, employees: DataFrame, params: Param
         .agg(F.count("*").alias("nb_rows"), F.count_distinct("date_debut", "sport_type").alias("nb_sessions"))
         .where(rows > sessions)
     )
-    # An inner join on the unique id: Spark would move a semi join below the aggregation, onto the skewed rows.
     return inflated.join(employees.select(F.col("id").alias("employee_id")), "employee_id").withColumns(
         {
             "eligible_as_logged": earns_days(rows, params),

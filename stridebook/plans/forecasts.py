@@ -39,7 +39,7 @@ def goal_forecast(activities: DataFrame, year: int, goal: int = 15) -> DataFrame
         .select("people", "successes", *features)
         .collect()
     )
-    table = np.array(examples, dtype=float).reshape(-1, 2 + len(features))
+    table = np.array(sorted(examples), dtype=float).reshape(-1, 2 + len(features))
     weights = _fit_logistic(table[:, 2:], trials=table[:, 0], successes=table[:, 1])
 
     score = sum(feature * float(weight) for feature, weight in zip(features, weights))
@@ -58,7 +58,8 @@ def fit_durations(activities: DataFrame) -> DataFrame:
     """
     duration, distance = F.col("duree_s"), F.col("distance_m")
     measures = {"duration": duration, "distance": distance, "pace": F.try_divide(duration, distance)}
-    binned = activities.where(duration > 0).select("sport_type", *[log_bin(measures[name]).alias(name) for name in measures])
+    bins = [log_bin(measure).alias(name) for name, measure in measures.items()]
+    binned = activities.where(duration > 0).select("sport_type", *bins)
     histogram = (
         binned.unpivot("sport_type", list(measures), "measure", "bin")
         .groupBy("sport_type", "measure", "bin")
@@ -97,6 +98,19 @@ def expected_durations(activities: DataFrame, since: datetime) -> DataFrame:
     return predicted.select(F.col("id").alias("activity_id"), "sport_type", "duree_s", "predicted_s")
 
 
+def implausible_durations(activities: DataFrame, factor: float = 4.0) -> DataFrame:
+    """Activities with a duration that is 'missing', or `factor` times 'too_short' or 'too_long' for the whole log."""
+    duration, expected = F.col("duree_s"), F.col("predicted_s")
+    problem = (
+        F.when(duration.isNull() | (duration <= 0), "missing")
+        .when(duration < expected / factor, "too_short")
+        .when(duration > expected * factor, "too_long")
+    )
+    predicted = predict_durations(activities, materialize(fit_durations(activities)))
+    shown = (F.col("id").alias("activity_id"), "employee_id", "sport_type", "distance_m", duration, expected)
+    return predicted.select(*shown, problem.alias("problem")).dropna(subset=["problem"])
+
+
 def _half_year_counts(activities: DataFrame, year: int, goal: int) -> DataFrame:
     start = F.col("date_debut")
     january, april, july = (instant(datetime(year, month, 1)) for month in (1, 4, 7))

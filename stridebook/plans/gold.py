@@ -20,7 +20,7 @@ def period_start(activities: DataFrame, period_days: int) -> Column:
     """The first instant of the counting period.
 
     The period ends at the newest activity, not today, so the same log always gives the same benefits. As a scalar
-    subquery the bound is computed once and then pushed into the scan like a literal.
+    subquery the bound is computed once and then filters the scan like a literal.
     """
     return activities.agg(F.max("date_debut") - days(period_days)).scalar()
 
@@ -69,8 +69,8 @@ def count_changes(
 ) -> DataFrame:
     """By how much each person's activity count has moved since a closing, as `change`.
 
-    Only two ranges of the log are read: what was recorded since the closing, and what the period has left behind
-    as its end moved from `newest_before` to `newest_now`.
+    Only two ranges of the log get past the scan: what was recorded since the closing, and what the period has left
+    behind as its end moved from `newest_before` to `newest_now`.
     """
     start = F.col("date_debut")
     old_start, new_start = instant(newest_before) - days(period_days), instant(newest_now) - days(period_days)

@@ -85,17 +85,20 @@ def rejected_requests(reviewed: DataFrame) -> DataFrame:
     return rejected.select("request_id", "received_at", "body_json", "reject_reason")
 
 
-def stored_requests(activities: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The requests that were taken in, from the two written tables: the inverse of splitting `review_requests`."""
-    from_form = activities.where((F.col("source") == MANUAL_SOURCE) & F.col("request_id").isNotNull())
-    accepted = from_form.withColumnRenamed("created_at", "received_at")
-    return union_all([accepted, rejected]).select("request_id", "received_at", "reject_reason", *_ACTIVITY_COLUMNS)
+def stored_requests(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of `accepted_activities` and `rejected_requests` as one list again."""
+    return union_all([accepted, rejected]).select("request_id", "reject_reason", *_ACTIVITY_COLUMNS)
 
 
-def daily_counts(requests: DataFrame) -> DataFrame:
-    """Reviewed or stored requests, distinct people and logged seconds, per day and outcome."""
+def request_outcomes(reviewed: DataFrame) -> DataFrame:
+    """What became of each request, and on which day it was received."""
     day, outcome = F.col("received_at").cast("date"), F.coalesce("reject_reason", F.lit(ACCEPTED))
-    return requests.groupBy(day.alias("jour"), outcome.alias("outcome")).agg(
+    return reviewed.select("request_id", day.alias("jour"), outcome.alias("outcome"), "employee_id", "duree_s")
+
+
+def daily_counts(outcomes: DataFrame) -> DataFrame:
+    """Requests, distinct people and logged seconds per day and outcome."""
+    return outcomes.groupBy("jour", "outcome").agg(
         F.count("*").alias("nb_requests"),
         F.count_distinct("employee_id").alias("nb_athletes"),
         total_count(F.col("duree_s")).alias("total_duree_s"),

@@ -36,7 +36,9 @@ def polled_entries(activities: DataFrame, poll_time: datetime | None, lookback_m
     since = instant(poll_time) - lookback if poll_time else activities.agg(F.max("created_at") - lookback).scalar()
     entries, recorded = manual_entries(activities), F.col("created_at")
     first, last, oldest = entries.where(recorded >= since).agg(F.min("id"), F.max("id"), F.min(recorded)).first()
-    return entries.where(F.col("id").between(first, last) & (recorded >= instant(oldest))) if oldest else entries.limit(0)
+    if first is None:
+        return entries.limit(0)
+    return entries.where(F.col("id").between(first, last) & (recorded >= instant(oldest)))
 
 
 def congratulations(activities: DataFrame, employees: DataFrame) -> DataFrame:

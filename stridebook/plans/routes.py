@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stridebook.functions import commutes
 from stridebook.functions.cleaning import clean_commute
+from stridebook.functions.numbers import nan_as_null
 from stridebook.functions.text import is_filled, strip
 from stridebook.functions.times import instant
 from stridebook.operators.keyed import earliest_per_key
@@ -26,8 +27,9 @@ def with_cached_distance(people: DataFrame, route_cache: DataFrame, office: str)
     Only walkers and cyclists can earn the bonus, so nobody else is looked up: their status is 'skipped'. The
     others have 'no_address', 'miss' or 'hit'. `people` needs `id`, `adresse_domicile` and a cleaned commute.
     """
-    first_answers = earliest_per_key(route_cache.select("id", "adresse_hash", *DISTANCE_COLUMNS), ["adresse_hash"], "id")
-    routes = first_answers.withColumnsRenamed({"id": "route_id", **DISTANCE_COLUMNS})
+    figures = [nan_as_null(F.col(cached)).alias(name) for cached, name in DISTANCE_COLUMNS.items()]
+    answers = route_cache.select(F.col("id").alias("route_id"), "adresse_hash", *figures)
+    routes = earliest_per_key(answers, ["adresse_hash"], "route_id")
     status = (
         F.when(F.col("route_id").isNotNull(), "hit")
         .when(F.col("adresse_hash").isNotNull(), "miss")
@@ -57,7 +59,8 @@ def cache_entries(routes: DataFrame, cached_at: datetime) -> DataFrame:
         "lat_origine": commutes.estimated_latitude(home),
         "lng_origine": commutes.estimated_longitude(home),
     }
-    figures = {name: F.coalesce(name, guess) if name in routes.columns else guess for name, guess in estimates.items()}
+    given = [name for name in estimates if name in routes.columns]
+    figures = estimates | {name: F.coalesce(nan_as_null(F.col(name)), estimates[name]) for name in given}
     # The hash is the key; the id is derived from it so that no counter has to be shared between tasks or runs.
     stamps = {"id": F.shiftrightunsigned(F.xxhash64("adresse_hash"), 1), "cached_at": instant(cached_at)}
     return routes.withColumns(figures | stamps)

@@ -40,14 +40,12 @@ def latest_runs(flow_runs: DataFrame, count: int = 200) -> DataFrame:
 
 def last_successes(flow_runs: DataFrame) -> DataFrame:
     """Each flow's last successful run with the figures from its details; null where absent or of another type."""
-    successes = flow_runs.where(F.col("statut") == "SUCCESS").select("flow_name", "id", "debut", "nb_lignes", "metadata")
+    shown = ("flow_name", "id", "debut", "nb_lignes")
+    successes = flow_runs.where(F.col("statut") == "SUCCESS").select(*shown, "metadata")
     last = latest_per_key(successes, ["flow_name"], "id")
     details = F.col("details")
     return last.withColumn("details", json_fields(F.col("metadata"), list(_DETAIL_READERS))).select(
-        "flow_name",
-        "id",
-        "debut",
-        "nb_lignes",
+        *shown,
         F.when(details.isNotNull(), F.size(F.json_object_keys("metadata"))).otherwise(0).alias("nb_keys"),
         *[read(details[name]).alias(name) for name, read in _DETAIL_READERS.items()],
     )

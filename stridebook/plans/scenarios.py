@@ -26,7 +26,9 @@ _READABLE = {int: r"\d+", float: r"\d+(?:\.\d+)?", Decimal: r"\d+(?:\.\d+)?"}
 _LARGEST_COUNT = 2**63 - 1
 
 
-def price_rates(employees: DataFrame, params: Parameters, percentages: Sequence[int] = WHAT_IF_PERCENTAGES) -> DataFrame:
+def price_rates(
+    employees: DataFrame, params: Parameters, percentages: Sequence[int] = WHAT_IF_PERCENTAGES
+) -> DataFrame:
     """Per unit and rate: what the eligible staff would cost, against today. Rates meet unit totals, not people."""
     units = (
         with_bonus(employees.where("eligible_prime"), params)
@@ -83,7 +85,9 @@ def replay_months(employees: DataFrame, activities: DataFrame, params: Parameter
     """
     start = F.col("date_debut")
     enters, leaves = month_of(start), month_of(start + days(max(params.fenetre_activites_j, 0)))
-    moves = F.array(*[F.struct(month.alias("mois"), F.lit(by).alias("by")) for month, by in ((enters, 1), (leaves, -1))])
+    moves = F.array(
+        F.struct(enters.alias("mois"), F.lit(1).alias("by")), F.struct(leaves.alias("mois"), F.lit(-1).alias("by"))
+    )
     per_person = (
         activities.select(F.col("employee_id").alias("id"), F.inline(moves))
         .groupBy("id", "mois")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridebook.functions import csv_text
+from stridebook.functions.numbers import whole_quotient
 from stridebook.functions.text import recode, strip
 from stridebook.functions.times import instant
 from stridebook.operators.ordering import number_rows
@@ -25,6 +26,7 @@ CANDIDATE_NAMES = {
     "sport_type": ("Pratique d'un sport", "sport_type", "sport"),
 }
 
+_RECORDS_PER_RUN = 2000
 _ROW_NO_BITS = 31
 _FIRST_ASSIGNED_ID = 1 << 62
 
@@ -33,7 +35,10 @@ def sheet_records(sheet_files: DataFrame) -> DataFrame:
     """One row per data record: the file's own columns, `row_no` from 1, and the cells of `SHEET_HEADERS`.
 
     A header must equal a column's name or label, padding aside; the leftmost match counts. Cells stay verbatim
-    text. Empty cells, missing cells and absent columns are null. Files are split where they lie, without a shuffle.
+    text. Empty cells, missing cells and absent columns are null.
+
+    Files are only cut into records where they lie. The records are then dealt out in runs, so the costlier work on
+    the cells of one very large file is shared by many tasks.
     """
     file_columns = [name for name in sheet_files.columns if name != "csv_text"]
     places = F.array(*[_leftmost(F.col("headers"), name, label) for name, label in SHEET_HEADERS.items()])
@@ -42,6 +47,7 @@ def sheet_records(sheet_files: DataFrame) -> DataFrame:
         .withColumn("places", places)
         .select(*file_columns, "places", F.posexplode(csv_text.records(F.col("csv_text"))).alias("row_no", "record"))
         .where(F.col("row_no") > 0)
+        .repartition("file_id", whole_quotient(F.col("row_no"), _RECORDS_PER_RUN))
         .withColumn("cells", csv_text.cells(F.col("record")))
     )
     cells = [F.try_element_at("cells", F.col("places")[index]) for index in range(len(SHEET_HEADERS))]
@@ -64,7 +70,8 @@ def with_load_order(sheet_files: DataFrame) -> DataFrame:
 
 def raw_rows(ordered_files: DataFrame) -> DataFrame:
     """The records of files from `with_load_order`, with the id and load stamp that the raw tables carry."""
-    records = sheet_records(ordered_files).withColumnsRenamed({"received_at": "inserted_at", "file_name": "source_file"})
+    stamps = {"received_at": "inserted_at", "file_name": "source_file"}
+    records = sheet_records(ordered_files).withColumnsRenamed(stamps)
     return records.withColumn("id", F.col("first_id") + F.col("row_no")).drop("first_id")
 
 

@@ -14,6 +14,15 @@ from stridebook.parameters import Parameters
 from stridebook.plans.routes import DISTANCE_COLUMNS, with_cached_distance
 from stridebook.sources.schemas import layout_of
 
+# The raw HR columns that get a type or a fixed set of values; the others are kept as they are.
+HR_CLEANERS = {
+    "date_naissance": cleaning.clean_date,
+    "date_embauche": cleaning.clean_date,
+    "salaire_brut": cleaning.clean_salary,
+    "nb_jours_cp": cleaning.clean_leave_days,
+    "mode_deplacement": cleaning.clean_commute,
+}
+
 
 def latest_declarations(raw_sport: DataFrame) -> DataFrame:
     """Each person's most recent declared sport. Blank rows are ignored, so they never erase an earlier answer."""
@@ -43,14 +52,7 @@ def without_staff_number(raw_rh: DataFrame) -> DataFrame:
 
 def delivered_people(raw_rh: DataFrame, route_cache: DataFrame | None, params: Parameters) -> DataFrame:
     """One typed row per person of an HR delivery, with distance and eligibility. No cache means no distances."""
-    cleaners = {
-        "date_naissance": cleaning.clean_date,
-        "date_embauche": cleaning.clean_date,
-        "salaire_brut": cleaning.clean_salary,
-        "nb_jours_cp": cleaning.clean_leave_days,
-        "mode_deplacement": cleaning.clean_commute,
-    }
-    typed = {name: clean(F.col(name)) for name, clean in cleaners.items()}
+    typed = {name: clean(F.col(name)) for name, clean in HR_CLEANERS.items()}
     people = latest_hr_records(raw_rh).withColumns({"id": F.col("employee_id"), **typed}).drop("employee_id")
     if route_cache is None:
         located = people.withColumns(dict.fromkeys(DISTANCE_COLUMNS.values(), F.lit(None).cast("double")))
@@ -89,13 +91,6 @@ def declared_athletes(raw_sport: DataFrame, raw_rh: DataFrame, activities: DataF
     return with_presence(athletes, activities, "employee_id", "has_activity")
 
 
-def value_counts(raw: DataFrame, column: str) -> DataFrame:
-    """How often each exact spelling occurs in a raw column, null included, and its share of the table."""
-    counts = raw.groupBy(F.lit(column).alias("column_name"), F.col(column).alias("raw_value"))
-    table_rows = raw.agg(F.count("*")).scalar()
-    return counts.agg(F.count("*").alias("nb")).withColumn("share", F.col("nb") / table_rows)
-
-
 def _staff_number() -> Column:
     return cleaning.clean_staff_number(F.col("id_salarie"))
 

@@ -103,7 +103,10 @@ def unit_benefits(employees: DataFrame, benefits: DataFrame) -> DataFrame:
     """Each unit's present staff against the benefits last computed. Newcomers count, without benefits."""
     paired = employees.select(F.col("id").alias("employee_id"), "bu").join(benefits, "employee_id", "left")
     return paired.groupBy("bu").agg(
-        F.count("*").alias("nb_salaries"), _bonus_earners(), F.sum("montant_prime").alias("total_primes"), _day_earners()
+        F.count("*").alias("nb_salaries"),
+        _bonus_earners(),
+        F.sum("montant_prime").alias("total_primes"),
+        _day_earners(),
     )
 
 
@@ -143,6 +146,18 @@ def top_bonuses(employees: DataFrame, params: Parameters, count: int = 10) -> Da
     )
 
 
+def shortest_commutes(employees: DataFrame, count: int = 5) -> DataFrame:
+    """The eligible people who live closest to the office, where a wrongly located home shows first."""
+    located = employees.where(F.col("eligible_prime") & F.col("distance_bureau_km").isNotNull())
+    return top(located, count, ["distance_bureau_km", "id"], "rang").select(
+        "rang",
+        F.col("id").alias("employee_id"),
+        "sport_declare",
+        "mode_deplacement",
+        F.round("distance_bureau_km", 2).alias("km"),
+    )
+
+
 def commute_summary(employees: DataFrame) -> DataFrame:
     """Eligibility, declared sports and distances per way of commuting, plus a row for everyone."""
     distance = F.col("distance_bureau_km")

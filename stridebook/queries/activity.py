@@ -15,6 +15,11 @@ def monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def sport_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per sport: measured sessions, athletes, and the mean distance and duration."""
+    return activity_reports.sport_stats(Warehouse(spark, folder).read("activities").dropna(subset=["distance_m"]))
+
+
+def sport_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures of `sport_stats` over all sessions, so that sports without a distance appear too."""
     return activity_reports.sport_stats(Warehouse(spark, folder).read("activities"))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridebook.plans import audits
+from stridebook.plans import audits, forecasts
 from stridebook.sources.warehouse import Warehouse
 
 
@@ -19,6 +19,22 @@ def orphan_activity_ids(spark: SparkSession, folder: str) -> DataFrame:
     return audits.orphan_staff_numbers(tables.read("activities"), tables.read("employees"), tables.read("raw_rh"))
 
 
+def stale_eligibility(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees whose stored bonus flag disagrees with the limits in force, either way, with the money at stake."""
+    tables = Warehouse(spark, folder)
+    return audits.stale_eligibility(tables.read("employees"), tables.parameters())
+
+
+def double_submissions(spark: SparkSession, folder: str, within_minutes: int = 10) -> DataFrame:
+    """Entry-form requests that repeat, under a new id, a request of a few minutes before."""
+    return audits.double_submissions(Warehouse(spark, folder).read("submissions"), within_minutes)
+
+
+def implausible_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions whose duration is missing or far from what their sport and distance suggest, with a likely value."""
+    return forecasts.implausible_durations(Warehouse(spark, folder).read("activities"))
+
+
 def repeated_activity_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Employees whose count is inflated by sessions sent twice, and who owes their well-being days to that."""
     tables = Warehouse(spark, folder)

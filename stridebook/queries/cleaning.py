@@ -49,7 +49,8 @@ def clean_modes(spark: SparkSession, folder: str) -> DataFrame:
     raw_rh, commute = Warehouse(spark, folder).read("raw_rh"), F.col("mode_deplacement")
     cleaned = raw_rh.withColumns({"answered": is_filled(commute), "mode_deplacement": cleaning.clean_commute(commute)})
     unrecognised = F.col("answered") & commute.isNull()
-    return cleaned.select("id", commute, transport_of(commute).alias("mode_transport"), unrecognised.alias("unrecognised"))
+    transport = transport_of(commute).alias("mode_transport")
+    return cleaned.select("id", commute, transport, unrecognised.alias("unrecognised"))
 
 
 def clean_sports(spark: SparkSession, folder: str) -> DataFrame:

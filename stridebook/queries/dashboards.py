@@ -59,6 +59,11 @@ def top_bonuses(spark: SparkSession, folder: str) -> DataFrame:
     return staff_reports.top_bonuses(tables.read("employees"), tables.parameters())
 
 
+def shortest_commutes(spark: SparkSession, folder: str) -> DataFrame:
+    """The five eligible people who live closest to the office."""
+    return staff_reports.shortest_commutes(Warehouse(spark, folder).read("employees"))
+
+
 def commute_mode_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Eligibility, declared sports and distances per way of commuting and overall."""
     return staff_reports.commute_summary(Warehouse(spark, folder).read("employees"))

@@ -1,13 +1,15 @@
 """Getting deliveries into the raw and bronze layers."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebook.jobs import ingest
 from stridebook.jobs.intake import take_in_submissions
 from stridebook.operators.keyed import union_all
-from stridebook.plans import activity_reports, intake, sheets, silver
-from stridebook.sources.schemas import LONG, layout_of
+from stridebook.plans import activity_reports, intake, profiles, sheets, silver
+from stridebook.sources.schemas import HR_HEADERS, LONG, SPORT_HEADERS, layout_of
 from stridebook.sources.warehouse import Warehouse
 
 
@@ -31,8 +33,19 @@ def resolve_headers(spark: SparkSession, folder: str) -> DataFrame:
 def raw_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Profile a fresh load: how often each spelling of a commute and of a sport occurs."""
     tables = Warehouse(spark, folder)
-    commutes = silver.value_counts(tables.read("raw_rh"), "mode_deplacement")
-    return commutes.unionByName(silver.value_counts(tables.read("raw_sport"), "pratique_sport"))
+    commutes = profiles.value_counts(tables.read("raw_rh"), "mode_deplacement")
+    return commutes.unionByName(profiles.value_counts(tables.read("raw_sport"), "pratique_sport"))
+
+
+def raw_cell_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """For every column of both raw tables: how many cells are null, blank, unreadable or usable."""
+    tables = Warehouse(spark, folder)
+
+    def profile(name: str, columns: Iterable[str]) -> DataFrame:
+        cells = profiles.cell_profile(tables.read(name), columns, silver.HR_CLEANERS)
+        return cells.select(F.lit(name).alias("table_name"), "*")
+
+    return profile("raw_rh", HR_HEADERS).unionByName(profile("raw_sport", SPORT_HEADERS))
 
 
 def bronze_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,4 +63,4 @@ def submission_intake(spark: SparkSession, folder: str) -> DataFrame:
     trial = Warehouse(spark, folder).sandbox()
     take_in_submissions(trial)
     accepted = trial.table("activities").read_last_write(request_id=LONG)
-    return intake.stored_requests(accepted, trial.table("rejected_submissions").read_last_write()).drop("received_at")
+    return intake.stored_requests(accepted, trial.table("rejected_submissions").read_last_write())

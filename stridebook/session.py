@@ -53,19 +53,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     A written table, unlike an RDD checkpoint, also gives later joins its true size to plan with.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the several actions of a block. What a lost executor held is simply computed again."""
-    rows.persist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the several actions of one block. The files go with the block, so streams leave none."""
+    folder = scratch_folder(rows.sparkSession, "stage")
     try:
-        yield rows
+        yield _written(rows, folder)
     finally:
-        rows.unpersist()
+        files.remove_temporary_folder(rows.sparkSession, folder)
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -75,6 +73,11 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
         return [future.result() for future in running]
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

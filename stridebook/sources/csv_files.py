@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from stridebook.errors import InputError
 from stridebook.functions.text import BYTE_ORDER_MARK, WHITE_SPACE
+from stridebook.functions.workbooks import first_sheet_as_csv
 from stridebook.operators.ordering import number_rows
 from stridebook.sources import files
 from stridebook.sources.commits import REPLACE, list_commits, marking_writer, next_path
@@ -50,17 +51,23 @@ def read_text_columns(spark: SparkSession, folder: str, headers: Mapping[str, st
 
 
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read `<folder>/<sheet kind>/*.csv`, files of any layouts, as rows of `sheet_files`, numbered by arrival."""
+    """Read the CSV and XLSX files in `<folder>/<sheet kind>/` as rows of `sheet_files`, numbered by arrival."""
     _require_folder(spark, folder)
-    found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    arrivals = number_rows(found.select("path", "modificationTime"), ["modificationTime", "path"], "file_id")
-    contents = found.select("path", "_metadata.file_name", F.col("content").cast("string").alias("csv_text"))
-    return contents.join(arrivals, "path").select(
+
+    def found(extensions: str) -> DataFrame:
+        matching = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{{{extensions}}}"}
+        return spark.read.load(folder, format="binaryFile", **matching)
+
+    plain = found("csv").select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"))
+    converted = found("xlsx").select("path", first_sheet_as_csv(F.col("path"), F.col("content")))
+    listing = found("csv,xlsx").select("modificationTime", "path")
+    arrivals = number_rows(listing, listing.columns, "file_id")
+    return arrivals.join(plain.union(converted), "path").select(
         "file_id",
-        "file_name",
+        F.split_part("path", F.lit("/"), F.lit(-1)).alias("file_name"),
         F.split_part("path", F.lit("/"), F.lit(-2)).alias("sheet_kind"),
         "csv_text",
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("received_at"),
     )
 
 

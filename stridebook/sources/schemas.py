@@ -104,6 +104,9 @@ LAYOUTS = {
     "rejected_submissions": Layout(
         ("request_id",), {"request_id": LONG, "received_at": TIME, "body_json": TEXT, "reject_reason": TEXT}
     ),
+    "request_outcomes": Layout(
+        ("request_id",), {"request_id": LONG, "jour": DATE, "outcome": TEXT, "employee_id": TEXT, "duree_s": INT}
+    ),
     "submission_counts": Layout(
         ("jour", "outcome"),
         {"jour": DATE, "outcome": TEXT, "nb_requests": LONG, "nb_athletes": LONG, "total_duree_s": LONG},

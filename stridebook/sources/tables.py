@@ -72,11 +72,7 @@ class Table:
         return union_all(reader.parquet(glob) for glob in _one_glob_per_file_system(self.spark, patterns))
 
     def absent(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows` whose key is not stored yet.
-
-        Only stored keys within the range of the new ones are read. With ids that grow over time, Parquet's
-        statistics then rule out nearly all of a large table.
-        """
+        """Those of `rows` whose key is not stored yet. Only stored keys in the range of the new ones are read."""
         return rows.join(self._keys_around(rows), list(self.layout.key), "left_anti") if self.exists() else rows
 
     def note(self) -> Note:
@@ -109,7 +105,7 @@ class Table:
 
     def insert_absent(self, rows: DataFrame) -> int:
         """Add one row for each key that is not stored yet; stored rows are never touched."""
-        return self.append(self.absent(rows).dropDuplicates(list(self.layout.key)))
+        return self.append(self.absent(rows.dropDuplicates(list(self.layout.key))))
 
     def insert_mostly_new(self, rows: DataFrame) -> int:
         """`insert_absent` for wide rows that seldom repeat: if their keys alone show no clash, nothing is shuffled."""
@@ -129,7 +125,7 @@ class Table:
 
     def compact(self) -> int:
         """Rewrite the current rows as a single write, for tables that have gathered many small appends."""
-        return self._write(self.read_as_stored(), REPLACE, self.note())
+        return self._write(self._read(self.spark.read.option("mergeSchema", True)), REPLACE, self.note())
 
     def write_records(self, records: Sequence[Record], kind: str = APPEND) -> None:
         """Write a handful of bookkeeping records without a Spark job, so it works even when no executor is left."""

@@ -1,12 +1,13 @@
 """A folder of tables, which is what every job works on."""
 
 import copy
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridebook.errors import ConfigurationError, InputError
 from stridebook.parameters import Parameters
-from stridebook.session import scratch_folder
+from stridebook.session import scratch_folder, staged
 from stridebook.sources import files
 from stridebook.sources.tables import DryRunTable, Table
 
@@ -70,6 +71,10 @@ class Warehouse:
             raise InputError(f"table '{name}' is empty; load it before running this job")
         return rows
 
+    def staged(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Compute `rows` once for a block that writes them to several places. A dry run stages nothing."""
+        return nullcontext(rows) if self.dry_run else staged(rows)
+
     def parameters(self) -> Parameters:
         """The parameters in force."""
         return Parameters.read(self.table("config").read_or_empty())

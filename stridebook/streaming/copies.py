@@ -17,7 +17,9 @@ def append_to_bronze(warehouse: Warehouse, schedule: Schedule = DRAIN) -> Stream
     return start(warehouse, "bronze_append", arriving, lambda batch, _: bronze.insert_mostly_new(batch), schedule)
 
 
-def announce_entries(warehouse: Warehouse, schedule: Schedule = DRAIN, stale_after: str | None = None) -> StreamingQuery:
+def announce_entries(
+    warehouse: Warehouse, schedule: Schedule = DRAIN, stale_after: str | None = None
+) -> StreamingQuery:
     """Put one congratulation per arriving manual activity into `outbox`.
 
     Every entry is announced, however late. `stale_after`, an interval such as '1 day', opts out of that: entries

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stridebook.plans.silver import latest_declarations
-from stridebook.session import cached
 from stridebook.sources.warehouse import Warehouse
 from stridebook.streaming.runner import DRAIN, Schedule, follow, start
 
@@ -19,7 +18,7 @@ def apply_declarations(warehouse: Warehouse, schedule: Schedule = DRAIN) -> Stre
     staff, applied = warehouse.table("employees"), warehouse.table("applied_declarations")
 
     def store(batch: DataFrame, _: int) -> None:
-        with cached(redeclared_staff(staff.read(), applied.read_or_empty(), batch)) as changed:
+        with warehouse.staged(redeclared_staff(staff.read(), applied.read_or_empty(), batch)) as changed:
             staff.merge(changed)
             applied.merge(changed.select(F.col("id").alias("employee_id"), "declaration_id"))
 

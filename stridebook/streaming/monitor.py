@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from stridebook.functions.text import first_case
 from stridebook.operators.checks import BLOCKING, failing_rows
 from stridebook.plans import rules
-from stridebook.session import cached
 from stridebook.sources.warehouse import Warehouse
 from stridebook.streaming.runner import DRAIN, Schedule, already_holds, follow, start
 
@@ -27,11 +26,12 @@ def monitor_activities(warehouse: Warehouse, schedule: Schedule = DRAIN) -> Stre
     def store(batch: DataFrame, batch_id: int) -> None:
         if already_holds(tally, batch_id):
             return
-        marked = rules.KNOWN_EMPLOYEE.mark_rows(batch, warehouse.read("employees"), row_id="id")
-        with cached(failing_rows(marked, blocking)) as rejected:
-            quarantine.insert_absent(rejected)
-        earlier = tally.read() if batch_id > 0 else None
-        tally.replace(daily_tally(marked, earlier), {"batch_id": batch_id})
+        foreign_key, earlier = rules.KNOWN_EMPLOYEE, tally.read() if batch_id > 0 else None
+        tables = {"activities": batch, "employees": warehouse.read("employees")}
+        with warehouse.staged(foreign_key.unknown_keys(tables)) as unknown:
+            marked = foreign_key.mark_rows(batch, unknown, row_id="id")
+            quarantine.insert_absent(failing_rows(marked, blocking))
+            tally.replace(daily_tally(marked, earlier), {"batch_id": batch_id})
 
     return start(warehouse, "quality_monitor", follow(warehouse, "activities", schedule), store, schedule)
 

@@ -1,15 +1,11 @@
 """Taking in the requests of the entry form as they arrive."""
 
-from datetime import datetime, time, timedelta
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stridebook.functions.times import instant
 from stridebook.jobs.intake import store_requests
+from stridebook.operators.keyed import within_range_of
 from stridebook.plans import intake
-from stridebook.sources.schemas import LONG
 from stridebook.sources.warehouse import Warehouse
 from stridebook.streaming.runner import DRAIN, Schedule, follow, start
 
@@ -17,19 +13,17 @@ from stridebook.streaming.runner import DRAIN, Schedule, follow, start
 def take_in_submissions(warehouse: Warehouse, schedule: Schedule = DRAIN) -> StreamingQuery:
     """Store each request once, as an activity or in the quarantine, and keep `submission_counts` per day.
 
-    Distinct people cannot be added up batch by batch. The days that a batch spans are therefore counted again
-    from the written tables, which also makes a replayed batch harmless.
+    Distinct people cannot be added up batch by batch. Stored requests are therefore noted in the narrow table
+    `request_outcomes`, from which the days that a batch spans are counted again; a replayed batch is then harmless.
     """
+    ledger = warehouse.table("request_outcomes")
 
     def store(batch: DataFrame, _: int) -> None:
-        first, last = batch.agg(F.min("received_at").cast("date"), F.max("received_at").cast("date")).first()
-        if first is None:
-            return
-        store_requests(warehouse, batch)
-        activities = warehouse.table("activities").read(request_id=LONG)
-        stored = intake.stored_requests(activities, warehouse.read("rejected_submissions"))
-        since, until = (instant(datetime.combine(day, time())) for day in (first, last + timedelta(days=1)))
-        spanned = stored.where((F.col("received_at") >= since) & (F.col("received_at") < until))
-        warehouse.table("submission_counts").merge(intake.daily_counts(spanned))
+        with warehouse.staged(intake.review_requests(batch)) as reviewed:
+            store_requests(warehouse, reviewed)
+            outcomes = intake.request_outcomes(reviewed)
+            ledger.append(ledger.absent(outcomes))
+            spanned_days = ledger.read().where(within_range_of(outcomes, "jour"))
+        warehouse.table("submission_counts").merge(intake.daily_counts(spanned_days))
 
     return start(warehouse, "submission_intake", follow(warehouse, "submissions", schedule), store, schedule)

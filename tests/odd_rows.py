@@ -99,6 +99,9 @@ SUBMISSIONS = [
     {"request_id": 9, "received_at": NOW, "body_json": '{"employee_id": "1", "sport_'},
     {"request_id": -10, "received_at": NOW, "body_json": None},
     request(2**63 - 1),
+    request(11),
+    request(12, "2025-06-01 10:10"),
+    request(13, "2025-06-01 10:20:00.000001"),
 ]
 
 FLOW_RUNS = [
@@ -156,7 +159,7 @@ CONFIG_CHANGES = [
 ]
 
 SHEET_FILES = [
-    sheet(2, "rh", "ID salarié,Salaire brut,Adresse du domicile,Moyen de déplacement\n1,40000,2 rue Haute,Marche/running"),
+    sheet(2, "rh", "ID salarié,Salaire brut,adresse_domicile,mode_deplacement\n1,40000,2 rue Haute,Marche/running"),
     sheet(1, "rh", "Salaire brut,id_salarie\r\n1,1.0\r\n2,20\r\n3,\r\n"),
     sheet(3, "sport", "ID salarié,Pratique d'un sport\n1,Judo\n1,runing\n"),
     sheet(4, "notes", "Nom\nVermont\n"),

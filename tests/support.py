@@ -84,7 +84,8 @@ def request(number: int, received: str = "2025-06-01 10:00", **fields) -> dict:
 
 
 def sheet(number: int, kind: str, text: str) -> dict:
-    return {"file_id": number, "file_name": f"site{number}.csv", "sheet_kind": kind, "csv_text": text, "received_at": NOW}
+    arrival = {"file_id": number, "file_name": f"site{number}.csv", "received_at": NOW}
+    return arrival | {"sheet_kind": kind, "csv_text": text}
 
 
 def config(**values: str) -> list[dict]:

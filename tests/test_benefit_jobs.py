@@ -42,7 +42,7 @@ def test_benefits_are_published_verified_and_logged(warehouse):
         ("2", Decimal("0.00"), False, False, 0, 0, TODAY, "trial"),
     ]
     logged = json.loads(warehouse.read("flow_runs").first().metadata)
-    assert logged == {"nb_eligible_prime": 1, "nb_eligible_be": 1, "cout_total_primes": 1500.0, "params_version": "trial"}
+    assert logged == {"nb_eligible_prime": 1, "nb_eligible_be": 1, "cout_total_primes": 1500, "params_version": "trial"}
 
 
 def test_benefits_need_activities(warehouse_of):

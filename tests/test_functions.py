@@ -175,7 +175,8 @@ def test_sums_and_means_round_as_the_numbers_print(spark):
 def test_json_values_keep_their_type_and_spelling(spark):
     def read(text):
         token = json_fields(text, ["a"])["a"]
-        return F.struct(token_text(token), token_string(token), token_whole(token), token_double(token), token_is(token, True))
+        readers = (token_text, token_string, token_whole, token_double)
+        return F.struct(*[reader(token) for reader in readers], token_is(token, True))
 
     cases = {
         '{"a": 12}': ("12", None, 12, 12.0, False),
@@ -204,7 +205,12 @@ def test_parameters_are_typed_and_default_when_absent():
 
 @pytest.mark.parametrize(
     "key, text",
-    [("taux_prime", "0,05"), ("seuil_velo_km", "inf"), ("min_activites_be", "15.5"), ("nb_jours_bienetre", "3000000000")],
+    [
+        ("taux_prime", "0,05"),
+        ("seuil_velo_km", "inf"),
+        ("min_activites_be", "15.5"),
+        ("nb_jours_bienetre", "3000000000"),
+    ],
 )
 def test_an_unreadable_parameter_is_an_error_that_names_it(key, text):
     with pytest.raises(ConfigurationError, match=key):

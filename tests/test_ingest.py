@@ -5,6 +5,7 @@ import io
 import json
 import random
 import unicodedata
+import zipfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,7 +24,8 @@ AWKWARD_FILES = [
     BYTE_ORDER_MARK,
     "\n\r\n",
     "Nom",
-    BYTE_ORDER_MARK + '\r\n"Nom",\xa0BU ,Nom\r\n"a,""b""\r\nc", nan ,second\r\n\r\n""\r\n,\r\n \r\nshort\r\n1,2,3,surplus',
+    BYTE_ORDER_MARK
+    + '\r\n"Nom",\xa0BU ,Nom\r\n"a,""b""\r\nc", nan ,second\r\n\r\n""\r\n,\r\n \r\nshort\r\n1,2,3,surplus',
     'nom,Nom,NOM,Prénom\nin"side,x,y,"closed"early\n"never closed,\nstill inside',
     "Matricule,ID-SALARIE,id salarié,Last Name,\N{LATIN SMALL LIGATURE FI}rst_name,Sport\n1,2,3,4,5,6\n",
     "Nom\n" + '"' + 'long ""cell"",\n' * 5000 + '"\n',
@@ -31,12 +33,14 @@ AWKWARD_FILES = [
 
 
 def random_file(chance: random.Random) -> str:
-    headers = chance.choices([*sheets.SHEET_HEADERS, *sheets.SHEET_HEADERS.values(), "x,y", ""], k=chance.randrange(1, 6))
+    names = [*sheets.SHEET_HEADERS, *sheets.SHEET_HEADERS.values(), "x,y", ""]
+    headers = chance.choices(names, k=chance.randrange(1, 6))
     text = io.StringIO()
     writer = csv.writer(text, lineterminator=chance.choice(["\n", "\r\n"]))
     writer.writerow(headers)
     for _ in range(chance.randrange(5)):
-        writer.writerow("".join(chance.choices('a é,"\n\r\\$🏓', k=chance.randrange(4))) for _ in range(chance.randrange(7)))
+        cells = [chance.choices('a é,"\n\r\\$🏓', k=chance.randrange(4)) for _ in range(chance.randrange(7))]
+        writer.writerow(map("".join, cells))
     return text.getvalue()
 
 
@@ -64,8 +68,9 @@ def test_records_are_those_that_a_csv_reader_finds(spark, delivery):
         header, records = parse(file)
         for number, record in enumerate(records, start=1):
             padded = list(zip(header, record + [""] * len(header)))
-            cells = [next((cell for name, cell in padded if name in names), "") for names in sheets.SHEET_HEADERS.items()]
-            expected.append((file["file_id"], number, file["sheet_kind"], file["file_name"], *[c or None for c in cells]))
+            matching = [[cell for name, cell in padded if name in names] for names in sheets.SHEET_HEADERS.items()]
+            cells = [found[0] or None if found else None for found in matching]
+            expected.append((file["file_id"], number, file["sheet_kind"], file["file_name"], *cells))
     assert rows_of(loading.ingest_sheets(spark, folder)) == in_any_order(expected)
 
 
@@ -82,7 +87,8 @@ def test_headers_resolve_as_by_brute_force(spark, delivery):
             names = sheets.CANDIDATE_NAMES[column]
             matches = [header for name in names for header in rightmost_first if letters(header[0]) == letters(name)]
             found[column] = matches[0] if matches else (None, None)
-        expected += [(file["file_id"], column, *match, (None, None) not in found.values()) for column, match in found.items()]
+        complete = (None, None) not in found.values()
+        expected += [(file["file_id"], column, *match, complete) for column, match in found.items()]
     assert rows_of(loading.resolve_headers(spark, folder)) == in_any_order(expected)
 
 
@@ -104,7 +110,8 @@ def test_raw_ids_follow_file_and_row_and_a_rerun_changes_nothing(warehouse_of, f
     assert [row.nom for row in warehouse.read("raw_rh").orderBy("id").collect()] == ["a", "b", "c"]
     assert rows_of(warehouse.read("raw_rh")) == loaded
     logged = by_key(warehouse.read("flow_runs"), "run_id")[run.run_id]
-    assert (logged.statut, logged.nb_lignes, logged.erreur, json.loads(logged.metadata)["nb_rh"]) == ("SUCCESS", 3, None, 3)
+    assert (logged.statut, logged.nb_lignes, logged.erreur) == ("SUCCESS", 3, None)
+    assert json.loads(logged.metadata)["nb_rh"] == 3
     assert logged.debut < logged.fin and logged.duree_ms > 0
 
 
@@ -118,12 +125,49 @@ def test_one_kind_can_be_loaded_alone(warehouse_of):
 
 def test_dropped_files_of_mixed_layouts_are_collected(warehouse_of, tmp_path):
     warehouse = warehouse_of()
-    for name, text in {"rh/a.csv": "Nom,BU\r\nÉlie,x\r\n", "rh/b.csv": "BU,Nom\ny,Zoé", "sport/a.csv": "sport\n"}.items():
+    dropped = {"rh/a.csv": "Nom,BU\r\nÉlie,x\r\n", "rh/b.csv": "BU,Nom\ny,Zoé", "sport/a.csv": "sport\n"}
+    for name, text in dropped.items():
         (tmp_path / "drop" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "drop" / name).write_bytes(text.encode("utf-8-sig"))
     assert ingest.collect_sheets(warehouse, str(tmp_path / "drop")).rows == 3
     ingest.load_sheets(warehouse)
-    assert rows_of(warehouse.read("raw_rh"), "bu", "nom", "source_file") == [("x", "Élie", "a.csv"), ("y", "Zoé", "b.csv")]
+    loaded = rows_of(warehouse.read("raw_rh"), "bu", "nom", "source_file")
+    assert loaded == [("x", "Élie", "a.csv"), ("y", "Zoé", "b.csv")]
+
+
+def test_the_first_sheet_of_a_workbook_is_collected_like_a_csv_file(warehouse_of, tmp_path):
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    parts = {
+        "workbook.xml": f"""<workbook {main} xmlns:r="{links}">
+            <sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>""",
+        "_rels/workbook.xml.rels": f"""<Relationships>
+            <Relationship Id="a" Type="{links}/worksheet" Target="worksheets/notes.xml"/>
+            <Relationship Id="b" Type="{links}/worksheet" Target="/xl/worksheets/staff.xml"/>
+            <Relationship Id="c" Type="{links}/sharedStrings" Target="sharedStrings.xml"/></Relationships>""",
+        "sharedStrings.xml": f"""<sst {main}><si><t>Nom</t></si><si><t>Date de naissance</t></si><si><t>BU</t></si>
+            <si><r><t>Élie, </t></r><r><t>"dit"&#10;Zoé</t></r></si></sst>""",
+        "worksheets/staff.xml": f"""<worksheet {main}><sheetData>
+            <row><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>2</v></c><c r="AB1" t="s"><v>1</v></c></row>
+            <row><c r="A2" t="s"><v>3</v></c><c r="AB2"><v>33060</v></c></row>
+            <row><c r="A3"/></row>
+            <row><c/><c t="inlineStr"><is><t>Achats</t></is></c></row></sheetData></worksheet>""",
+    }
+    warehouse, folder = warehouse_of(), tmp_path / "drop"
+    (folder / "rh").mkdir(parents=True)
+    with zipfile.ZipFile(folder / "rh" / "Données RH.xlsx", "w") as workbook:
+        for name, content in parts.items():
+            workbook.writestr(f"xl/{name}", content)
+    ingest.collect_sheets(warehouse, str(folder))
+    ingest.load_sheets(warehouse)
+    assert rows_of(warehouse.read("raw_rh"), "nom", "bu", "date_naissance", "source_file") == [
+        ('Élie, "dit"\nZoé', None, "33060", "Données RH.xlsx"),
+        (None, "Achats", None, "Données RH.xlsx"),
+    ]
+
+    (folder / "rh" / "broken.xlsx").write_text("no archive")
+    with pytest.raises((PySparkException, Py4JJavaError), match="broken.xlsx is not a readable workbook"):
+        ingest.collect_sheets(warehouse, str(folder))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

@@ -33,7 +33,8 @@ class Company:
 
     def person(self, number: int) -> dict:
         known = self.people.get(self.activities[number]["employee_id"], {})
-        return {"prenom": "", "nom": "Salarié", "bu": ""} | {key: value for key, value in known.items() if value is not None}
+        filled = {key: value for key, value in known.items() if value is not None}
+        return {"prenom": "", "nom": "Salarié", "bu": ""} | filled
 
     def sport(self, number: int) -> tuple[str, str]:
         name = self.activities[number]["sport_type"].strip()
@@ -73,7 +74,8 @@ def test_every_activity_is_worded(spark, company):
     worded = by_key(messages.notify_messages(spark, company.folder), "activity_id")
     assert worded.keys() == company.activities.keys()
     for number, row in worded.items():
-        assert (row.distance_text, row.duration_text, row.greeting) == (*company.figures(number), company.greeting(number))
+        assert (row.distance_text, row.duration_text) == company.figures(number)
+        assert row.greeting == company.greeting(number)
         company.assert_message(number, row.message)
 
 
@@ -84,7 +86,8 @@ def test_payloads_parse_into_the_expected_blocks(spark, as_on_a_cluster, company
     built = by_key(messages.notify_payloads(spark, company.folder), "activity_id")
     assert built.keys() == {session["id"] for session in company.manual()}
     for number, row in built.items():
-        session, (distance, duration), unit = company.activities[number], company.figures(number), company.person(number)["bu"]
+        session, unit = company.activities[number], company.person(number)["bu"]
+        distance, duration = company.figures(number)
         fields = (
             f"*Distance*\n{distance}" if session["distance_m"] else None,
             f"*Durée*\n{duration}" if session["duree_s"] else None,
@@ -93,17 +96,20 @@ def test_payloads_parse_into_the_expected_blocks(spark, as_on_a_cluster, company
         payload = json.loads(row.payload)
         first, *middle, last = payload["blocks"]
         company.assert_message(number, payload["text"])
-        assert (row.field_distance, row.field_duration, row.field_bu, row.nb_blocks) == (*fields, len(payload["blocks"]))
+        assert (row.field_distance, row.field_duration, row.field_bu) == fields
+        assert row.nb_blocks == len(payload["blocks"])
         assert first == {"type": "section", "text": markdown(payload["text"])}
         assert middle == [{"type": "section", "fields": list(map(markdown, filter(None, fields)))}] * any(fields)
-        assert last == {"type": "context", "elements": [markdown("{} *{}* · Carnet sportif".format(*company.sport(number)))]}
+        emoji, sport = company.sport(number)
+        assert last == {"type": "context", "elements": [markdown(f"{emoji} *{sport}* · Carnet sportif")]}
 
 
 def test_a_poll_lists_the_last_six_minutes_oldest_first(spark, company):
     since = max(filter(None, (row["created_at"] for row in company.activities.values()))) - timedelta(minutes=6)
-    recent = sorted((row["created_at"], row["id"]) for row in company.manual() if row["created_at"] and row["created_at"] >= since)
+    recorded = sorted((row["created_at"], row["id"]) for row in company.manual() if row["created_at"])
+    recent = [(time, number) for time, number in recorded if time >= since]
     listed = by_key(messages.notify_poll(spark, company.folder), "rang")
-    assert {place: (row.created_at, row.activity_id) for place, row in listed.items()} == dict(enumerate(recent, start=1))
+    assert {place: (row.created_at, row.activity_id) for place, row in listed.items()} == dict(enumerate(recent, 1))
     for row in listed.values():
         assert all(row[name] == company.person(row.activity_id)[name] for name in ("prenom", "nom", "bu"))
         company.assert_message(row.activity_id, row.message)
@@ -113,7 +119,8 @@ def test_the_stream_announces_every_manual_activity(spark, company):
     outbox = by_key(streams.notify_stream(spark, company.folder), "activity_id")
     assert outbox.keys() == {session["id"] for session in company.manual()}
     for number, row in outbox.items():
-        assert (row.known, row.bu) == (row.employee_id in company.people, company.people.get(row.employee_id, {}).get("bu"))
+        person = company.people.get(row.employee_id, {})
+        assert (row.known, row.bu) == (bool(person), person.get("bu"))
         company.assert_message(number, row.message)
 
 
@@ -124,7 +131,8 @@ def test_failed_messages_are_sent_again(spark, company):
             details = dict(json.loads(run["metadata"]))
         except (TypeError, ValueError):
             continue
-        if run["flow_name"] == "manual_entry" and details.get("chat_sent") is False and type(details["activity_id"]) is int:
+        unsent = run["flow_name"] == "manual_entry" and details.get("chat_sent") is False
+        if unsent and type(details["activity_id"]) is int:
             requests[details["activity_id"]] += 1
 
     report = by_key(messages.notify_resend(spark, company.folder), "activity_id")

@@ -112,7 +112,8 @@ def test_histogram_quantiles_are_close_to_exact(spark):
     histogram = rows.groupBy(F.lit("all").alias("group"), log_bin(rows.x).alias("bin")).count()
     found = histogram_quantiles(histogram, ["group"], {"median": 0.5, "high": 0.95}).first()
     assert found["count"] == len(values)
-    assert [found.median, found.high] == pytest.approx(np.quantile(values, [0.5, 0.95], method="inverted_cdf"), rel=0.0011)
+    exact = np.quantile(values, [0.5, 0.95], method="inverted_cdf")
+    assert [found.median, found.high] == pytest.approx(exact, rel=0.0011)
 
 
 def test_calls_are_retried_and_errors_recorded(spark):
@@ -125,7 +126,8 @@ def test_calls_are_retried_and_errors_recorded(spark):
         return {"answer": failures * 10}
 
     answered = call_per_row(spark.range(4), service, ["id"], {"answer": LongType()}, CallPolicy(2, 3, 0.001))
-    assert rows_of(answered) == [(0, 0, 1, None), (1, 10, 2, None), (2, 20, 3, None), (3, None, 3, "TimeoutError: no answer")]
+    gave_up = (3, None, 3, "TimeoutError: no answer")
+    assert rows_of(answered) == [(0, 0, 1, None), (1, 10, 2, None), (2, 20, 3, None), gave_up]
 
 
 def test_checks_declared_as_data(spark):
@@ -153,7 +155,9 @@ def test_checks_declared_as_data(spark):
     ]
 
 
-@pytest.mark.parametrize("fields", [{"kind": "spelling"}, {"kind": "bounds"}, {"kind": "row_count", "severity": "INFO"}])
+@pytest.mark.parametrize(
+    "fields", [{"kind": "spelling"}, {"kind": "bounds"}, {"kind": "row_count", "severity": "INFO"}]
+)
 def test_a_faulty_declaration_is_refused(fields):
     with pytest.raises(ConfigurationError):
         checks.checks_from_declarations([{"name": "x", "table": "items"} | fields])

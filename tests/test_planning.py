@@ -54,7 +54,8 @@ def test_affordable_rates_where_rounding_dominates(spark, per_head):
         for unit, scale in scales.items()
         for number in range(25)
     ]
-    staff += [employee("idle", bu="no payees"), employee("unknown", None, True, bu="no pay"), employee("a", "14000", True)]
+    staff += [employee("idle", bu="no payees"), employee("unknown", None, True, bu="no pay")]
+    staff += [employee("exactly on budget", "14000", True)]
     found = budgets.affordable_rates(spark.createDataFrame(arrow_table("employees", staff)), Decimal(per_head))
     assert rows_of(found) == affordable_by_bisection(staff, Decimal(per_head))
 
@@ -111,7 +112,7 @@ def test_the_sample_is_whole_fair_and_independent_of_the_layout(spark, large):
 def test_estimated_athletes_are_close_to_exact(spark, large):
     exact = database(large).sql(
         """SELECT sport_type, periode, count(*), count(DISTINCT employee_id)
-           FROM (SELECT *, unnest([strftime(date_debut, '%Y-%m'), strftime(date_debut, '%Y')]) AS periode FROM activities)
+           FROM (SELECT *, strftime(date_debut, unnest(['%Y-%m', '%Y'])) AS periode FROM activities)
            GROUP BY ALL"""
     )
     estimated = rows_of(activity_queries.approx_active_athletes(spark, str(large)))
@@ -145,9 +146,11 @@ def test_the_forecast_beats_last_years_share_without_seeing_the_future(spark, sa
 
     assert rows_of(forecast.drop("probability")) == in_any_order(row[1:] for row in years if row[0] == 2025)
     assert all(0 <= row.probability <= 1 and (row.nb_first_half < 15 or row.probability == 1) for row in rows)
-    assert sum((row.probability - row.reached) ** 2 for row in rows) <= 0.6 * sum((share - row.reached) ** 2 for row in rows)
+    baseline = sum((share - row.reached) ** 2 for row in rows)
+    assert sum((row.probability - row.reached) ** 2 for row in rows) <= 0.6 * baseline
     until_june = Warehouse(spark, str(folder)).read("activities").where(F.col("date_debut") < "2025-07-01")
-    assert rows_of(forecasts.goal_forecast(until_june.repartition(3), 2025).drop("reached")) == rows_of(forecast.drop("reached"))
+    seen_from_june = forecasts.goal_forecast(until_june.repartition(3), 2025)
+    assert rows_of(seen_from_june.drop("reached")) == rows_of(forecast.drop("reached"))
 
 
 @pytest.mark.parametrize("history", [[], [activity(100 + number, "old", "2024-02-01") for number in range(14)]])
@@ -161,11 +164,12 @@ def test_the_forecast_copes_with_little_or_no_history(warehouse_of, history):
 def test_predicted_durations_beat_the_median_of_the_sport(spark, sample_data, size):
     folder = sample_data / size
     training = "FROM activities WHERE date_debut < '2025-01-01' AND duree_s > 0"
-    medians = dict(database(folder).sql(f"SELECT sport_type, median(duree_s) {training} GROUP BY ROLLUP (1)").fetchall())
+    tables = database(folder)
+    medians = dict(tables.sql(f"SELECT sport_type, median(duree_s) {training} GROUP BY ROLLUP (1)").fetchall())
     rows = planning.duration_model(spark, str(folder)).collect()
     timed = [row for row in rows if (row.duree_s or 0) > 0]
 
-    assert (len(rows),) == database(folder).sql("SELECT count(*) FROM activities WHERE year(date_debut) >= 2025").fetchall()[0]
+    assert [(len(rows),)] == tables.sql("SELECT count(*) FROM activities WHERE year(date_debut) >= 2025").fetchall()
     assert all(0 < row.predicted_s < math.inf for row in rows)
     baseline = sum(abs(row.duree_s - medians.get(row.sport_type, medians[None])) for row in timed)
     assert sum(abs(row.duree_s - row.predicted_s) for row in timed) <= 0.8 * baseline
@@ -176,6 +180,17 @@ def test_durations_of_unseen_sports_and_absurd_distances_are_typical_ones(as_on_
     absurd = [None, 0.0, -5.0, 1e-320, 1e300, math.inf, math.nan]
     asked = [activity(number, distance_m=distance) for number, distance in enumerate(absurd)]
     asked += [activity(20, sport_type="Curling"), activity(21, distance_m=20_000.0)]
-    predicted = forecasts.expected_durations(warehouse_of(activities=history + asked).read("activities"), datetime(2025, 1, 1))
+    activities = warehouse_of(activities=history + asked).read("activities")
+    predicted = forecasts.expected_durations(activities, datetime(2025, 1, 1))
     expected = dict.fromkeys([*range(len(absurd)), 20], 3000) | {21: 6000}
     assert by_key(predicted, "activity_id", "predicted_s") == pytest.approx(expected, rel=0.002)
+
+
+def test_only_durations_far_from_the_sports_pace_are_implausible(spark, warehouse_of):
+    usual = [activity(km, distance_m=km * 1000.0, duree_s=km * (270 + km)) for km in range(5, 45)]
+    suspect = {101: None, 102: -600, 103: 60, 104: 86_400, 105: 9000}
+    logged = [activity(number, distance_m=10_000.0, duree_s=seconds) for number, seconds in suspect.items()]
+    flagged = catalog()["implausible_sessions"](spark, warehouse_of(activities=usual + logged).folder)
+    problems = by_key(flagged, "activity_id", "problem")
+    assert problems == {101: "missing", 102: "missing", 103: "too_short", 104: "too_long"}
+    assert flagged.first().predicted_s == pytest.approx(2950, rel=0.01)

@@ -74,8 +74,9 @@ def test_fill_adds_exactly_the_missing_routes(spark, sample_data):
     folder = sample_data / "sf0.01"
     filled = by_key(cleaning.route_cache_fill(spark, str(folder)), "adresse_hash")
     tables = database(folder)
-    missed = tables.sql(f"SELECT adresse_hash FROM ({sql.statement('commute_distance_lookup')}) WHERE cache_status = 'miss'")
-    cached = tables.sql("SELECT adresse_hash, mode_transport, distance_km, lat_origine, lng_origine, false FROM route_cache")
+    missed = tables.sql(sql.statement("commute_distance_lookup")).filter("cache_status = 'miss'").select("adresse_hash")
+    figures = "adresse_hash, mode_transport, distance_km, lat_origine, lng_origine"
+    cached = tables.sql(f"SELECT {figures}, false FROM route_cache")
 
     assert {(key,) for key, entry in filled.items() if entry.added} == set(missed.fetchall())
     assert {tuple(entry) for entry in filled.values() if not entry.added} == set(cached.fetchall())

@@ -63,7 +63,8 @@ def test_bronze_holds_each_activity_once_and_unchanged(run_roughly, stated):
 
 def test_each_manual_activity_is_announced_once(run_roughly, stated):
     outbox = run_roughly(copies.announce_entries, "activities", "outbox").read("outbox")
-    assert rows_of(outbox, "activity_id", "created_at") == stated("SELECT id, created_at FROM activities WHERE source = 'manual'")
+    manual = stated("SELECT id, created_at FROM activities WHERE source = 'manual'")
+    assert rows_of(outbox, "activity_id", "created_at") == manual
 
 
 def test_each_failure_is_alerted_once(run_roughly, stated):
@@ -91,7 +92,8 @@ def test_the_newest_declaration_wins_and_other_columns_stay(run_roughly, stated)
 
 
 def test_late_activities_move_the_goal_earlier_and_the_state_stays_small(run_roughly, stated):
-    table = run_roughly(progress.track_progress, "activities", "wellbeing_progress", redeliver=False).read("wellbeing_progress")
+    warehouse = run_roughly(progress.track_progress, "activities", "wellbeing_progress", redeliver=False)
+    table = warehouse.read("wellbeing_progress")
     assert rows_of(table.drop("earliest")) == stated(sql.statement("stream_wellbeing_progress"))
     assert max(len(row.earliest) for row in table.collect()) == 15
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stridebook import Warehouse
 from stridebook.errors import ConfigurationError, InputError
 from stridebook.session import materialize, scratch_folder
-from stridebook.sources import tables
+from stridebook.sources import files, tables
 from tests.support import arrow_table, by_key, files_in, physical_plan, settings
 
 
@@ -104,6 +104,14 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert shared.removeprefix("file:") in path
 
 
+def test_only_the_librarys_own_staging_folder_is_ever_removed(spark, warehouse):
+    with warehouse.staged(spark.range(1, numPartitions=1)) as rows:
+        (path,) = rows.inputFiles()
+        assert files.exists(spark, path)
+    files.remove_temporary_folder(spark, warehouse.folder)
+    assert not files.exists(spark, path) and values(warehouse) == {"a": "delivered"}
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):

@@ -81,15 +81,13 @@ def field(title: str, value: Column) -> Column:
 def payload(message: Column, fields: Sequence[Column], footer: Column) -> Column:
     """The JSON body of a chat post: the message, the non-null fields if there are any, and a footer."""
     shown = F.transform(F.array_compact(F.array(*fields)), _markdown)
-    blocks = F.concat_ws(
-        ",",
+    blocks = F.array(
         _block("section", text=_markdown(message)),
         F.when(F.coalesce(*fields).isNotNull(), _block("section", fields=shown)),
         _block("context", elements=F.array(_markdown(footer))),
     )
-    # Blocks differ in shape, so they cannot share a typed array; each is encoded on its own.
-    fallback_text = F.substr(F.to_json(F.struct(message.alias("text"))), F.lit(2))
-    return F.concat(F.lit('{"blocks":['), blocks, F.lit("],"), fallback_text)
+    body = F.struct(F.array_compact(blocks).alias("blocks"), message.alias("text"))
+    return F.to_json(body, {"ignoreNullFields": "true"})
 
 
 def block_count(fields: Sequence[Column]) -> Column:
@@ -102,4 +100,6 @@ def _markdown(text: Column) -> Column:
 
 
 def _block(kind: str, **content: Column) -> Column:
-    return F.to_json(F.struct(F.lit(kind).alias("type"), *[value.alias(name) for name, value in content.items()]))
+    """All blocks have the same parts, so that they fit one array; the null ones are left out of the JSON."""
+    parts = [content.get(name, F.lit(None)).alias(name) for name in ("text", "fields", "elements")]
+    return F.struct(F.lit(kind).alias("type"), *parts)

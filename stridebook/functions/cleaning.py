@@ -9,9 +9,9 @@ from stridebook.functions.text import NULL_WORDS, is_filled, matches, non_blank,
 
 DATE_NULL_WORDS = (*NULL_WORDS, "nat")
 
-# Spreadsheets count days from this date; only numbers strictly inside the range are taken for dates.
+# Spreadsheets count days from this date; only numbers strictly between 1000 and 100000 are taken for dates.
 SERIAL_EPOCH = "1899-12-30"
-SERIAL_RANGE = (1000, 100000)
+SERIALS_ABOVE = 1000
 
 # The commute answers of the HR form, in lower case, and the value each stands for.
 COMMUTE_SPELLINGS = {
@@ -53,12 +53,12 @@ def clean_date(raw: Column) -> Column:
     text = strip(raw)
     day_first = F.regexp_replace(text, _SLASHED_DATE, "$3-$2-$1").try_cast("date")
     month_first = F.regexp_replace(text, _SLASHED_DATE, "$3-$1-$2").try_cast("date")
-    serial = parse_decimal(raw, "decimal(38,30)")
-    lowest, highest = SERIAL_RANGE
+    # Five digits before the point are all that this type holds, which is the upper limit of a serial.
+    serial = parse_decimal(raw, "decimal(38,33)")
     return (
         F.when(matches(raw, _ISO_DATE), F.substring_index(text, " ", 1).try_cast("date"))
         .when(matches(raw, _SLASHED_DATE), F.coalesce(day_first, month_first))
-        .when((serial > lowest) & (serial < highest), F.date_add(F.lit(SERIAL_EPOCH), serial.try_cast("int")))
+        .when(serial > SERIALS_ABOVE, F.date_add(F.lit(SERIAL_EPOCH), serial.try_cast("int")))
     )
 
 

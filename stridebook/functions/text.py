@@ -6,7 +6,7 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode property White_Space. Spark's plain `trim` removes spaces only.
+# The characters with the Unicode property White_Space.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
@@ -19,8 +19,8 @@ NULL_WORDS = ("", "nan", "none")
 
 
 def strip(text: Column) -> Column:
-    """Remove Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove Unicode white space from both ends. Spark's `trim` would remove plain spaces only."""
+    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -49,18 +49,17 @@ def monthly_activity(activities: DataFrame, employees: DataFrame) -> DataFrame:
         rounded_sum(F.col("distance_m"), 2, unit=1000).alias("distance_tot_km"),
     )
     people = employees.select(F.col("id").alias("id_salarie"), "nom", "prenom", "bu")
-    month = F.col("mois")
-    calendar = (F.year(month).alias("annee"), F.month(month).alias("num_mois"))
-    labelled = totals.join(people, "id_salarie", "left").select(
+    named = totals.join(people, "id_salarie", "left")
+    return named.orderBy("mois", "sport", "id_salarie").select(
         *people.columns,
         "sport",
-        month,
-        *calendar,
-        display.month_label(month).alias("label_mois"),
+        "mois",
+        F.year("mois").alias("annee"),
+        F.month("mois").alias("num_mois"),
+        display.month_label(F.col("mois")).alias("label_mois"),
         *totals.columns[len(keys) :],
         "source",
     )
-    return labelled.orderBy("mois", "sport", "id_salarie")
 
 
 def sport_stats(activities: DataFrame) -> DataFrame:

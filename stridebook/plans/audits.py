@@ -18,6 +18,7 @@ from stridebook.plans import quality_reports, rules
 from stridebook.plans.activity_reports import BULK_SOURCE
 from stridebook.plans.gold import in_counting_period, with_bonus
 from stridebook.plans.messages import manual_entries
+from stridebook.plans.silver import identified
 from stridebook.session import materialize
 
 DEFAULT_POLL_LOOKBACK_MINUTES = 5
@@ -69,14 +70,12 @@ def orphan_staff_numbers(activities: DataFrame, employees: DataFrame, raw_rh: Da
         F.max("date_debut").alias("last_activity"),
     )
     orphans = logged.join(employees, F.col("employee_id") == F.col("id"), "left_anti")
-    spellings = union_all(
-        [
-            employees.select(F.col("id").alias("spelling"), F.lit(True).alias("is_stored")),
-            raw_rh.select(F.col("id_salarie").alias("spelling"), F.lit(False).alias("is_stored")),
-        ]
-    )
-    causes = spellings.groupBy(clean_staff_number(F.col("spelling")).alias("number")).agg(
-        F.when(F.bool_or("is_stored"), "spelling").otherwise("pending_hr").alias("cause")
+    stored = identified(employees.select("id", F.lit(True).alias("is_stored")), "id")
+    delivered = identified(raw_rh.select("id_salarie", F.lit(False).alias("is_stored")))
+    causes = (
+        stored.unionByName(delivered)
+        .groupBy(F.col("employee_id").alias("number"))
+        .agg(F.when(F.bool_or("is_stored"), "spelling").otherwise("pending_hr").alias("cause"))
     )
     explained = orphans.withColumn("number", clean_staff_number(F.col("employee_id"))).join(causes, "number", "left")
     return explained.select(*logged.columns, F.coalesce("cause", F.lit("unknown")).alias("cause"))

@@ -97,10 +97,11 @@ def failed_announcements(flow_runs: DataFrame) -> DataFrame:
     entries = flow_runs.where((F.col("flow_name") == "manual_entry") & F.col("metadata").contains("false"))
     details = entries.select(json_fields(F.col("metadata"), ["activity_id", "chat_sent"]).alias("details"))
     unsent = F.when(token_is(F.col("details.chat_sent"), False), token_whole(F.col("details.activity_id")))
+    # Exploding drops the nulls without a filter, which Spark would push down by parsing the JSON again.
     return (
-        details.groupBy(unsent.alias("activity_id"))
-        .agg(F.count(unsent).alias("nb_requests"))
-        .where(F.col("nb_requests") > 0)
+        details.select(F.explode(F.array_compact(F.array(unsent))).alias("activity_id"))
+        .groupBy("activity_id")
+        .agg(F.count("*").alias("nb_requests"))
         .withColumn("occasion", fill("failure {count}", count=F.col("nb_requests")))
     )
 

@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridebook.functions import cleaning
 from stridebook.functions.benefits import earns_bonus
-from stridebook.functions.text import is_filled
+from stridebook.functions.text import is_filled, or_empty
 from stridebook.functions.times import instant
 from stridebook.operators.keyed import change_kind, latest_per_key, upsert, with_presence
 from stridebook.parameters import Parameters
@@ -24,10 +24,16 @@ HR_CLEANERS = {
 }
 
 
+def identified(rows: DataFrame, spelling: str = "id_salarie") -> DataFrame:
+    """The rows that have a staff number, with its cleaned form as `employee_id` in place of the `spelling`."""
+    # A key that cannot be null stops joins from adding a null filter, which would clean every number twice.
+    number = or_empty(cleaning.clean_staff_number(F.col(spelling)))
+    return rows.where(is_filled(F.col(spelling))).withColumn("employee_id", number).drop(spelling)
+
+
 def latest_declarations(raw_sport: DataFrame) -> DataFrame:
     """Each person's most recent declared sport. Blank rows are ignored, so they never erase an earlier answer."""
-    declared = raw_sport.where(is_filled(F.col("pratique_sport")) & _has_staff_number())
-    keyed = declared.select(_staff_number().alias("employee_id"), "id", "pratique_sport")
+    keyed = identified(raw_sport.select("id", "id_salarie", "pratique_sport").where(is_filled(F.col("pratique_sport"))))
     return latest_per_key(keyed, ["employee_id"], "id", F.count("*").alias("nb_declarations")).select(
         "employee_id",
         cleaning.clean_sport(F.col("pratique_sport")).alias("sport_declare"),
@@ -41,25 +47,34 @@ def latest_hr_records(raw_rh: DataFrame) -> DataFrame:
 
     Numbers are cleaned before rows are compared: '123' and '123.0' are one person, not two.
     """
-    keyed = raw_rh.where(_has_staff_number()).withColumn("employee_id", _staff_number())
-    return latest_per_key(keyed.drop("id_salarie", "inserted_at", "source_file"), ["employee_id"], "id")
+    return latest_per_key(identified(raw_rh.drop("inserted_at", "source_file")), ["employee_id"], "id")
 
 
 def without_staff_number(raw_rh: DataFrame) -> DataFrame:
     """The raw rows that cannot be attributed to anyone."""
-    return raw_rh.where(~_has_staff_number())
+    return raw_rh.where(~is_filled(F.col("id_salarie")))
 
 
 def delivered_people(raw_rh: DataFrame, route_cache: DataFrame | None, params: Parameters) -> DataFrame:
-    """One typed row per person of an HR delivery, with distance and eligibility. No cache means no distances."""
+    """One typed row per person of an HR delivery, with distance and eligibility. No cache means no distances.
+
+    Routes are looked up before each person's last row is chosen. The result is then partitioned by person, which
+    is how everything that follows joins it.
+    """
     typed = {name: clean(F.col(name)) for name, clean in HR_CLEANERS.items()}
-    people = latest_hr_records(raw_rh).withColumns({"id": F.col("employee_id"), **typed}).drop("employee_id")
+    commuters = raw_rh.withColumn("mode_deplacement", typed.pop("mode_deplacement"))
     if route_cache is None:
-        located = people.withColumns(dict.fromkeys(DISTANCE_COLUMNS.values(), F.lit(None).cast("double")))
+        located = commuters.withColumns(dict.fromkeys(DISTANCE_COLUMNS.values(), F.lit(None).cast("double")))
     else:
-        located = with_cached_distance(people, route_cache, params.office)
+        located = with_cached_distance(commuters, route_cache, params.office).drop("adresse_hash", "cache_status")
+    people = latest_hr_records(located).drop("id").withColumnRenamed("employee_id", "id")
     eligible = earns_bonus(F.col("mode_deplacement"), F.col("distance_bureau_km"), params)
-    return located.withColumn("eligible_prime", eligible)
+    return people.withColumns({**typed, "eligible_prime": eligible})
+
+
+def delivered_units(raw_rh: DataFrame) -> DataFrame:
+    """Only the `id` and `bu` of `delivered_people`, without reading any other column."""
+    return latest_hr_records(raw_rh.select("id", "id_salarie", "bu")).select(F.col("employee_id").alias("id"), "bu")
 
 
 def silver_employees(
@@ -89,11 +104,3 @@ def declared_athletes(raw_sport: DataFrame, raw_rh: DataFrame, activities: DataF
     named = latest_declarations(raw_sport).join(names, "employee_id", "left")
     athletes = named.select("employee_id", "sport_declare", F.col("id").isNotNull().alias("in_hr"), "nom", "prenom")
     return with_presence(athletes, activities, "employee_id", "has_activity")
-
-
-def _staff_number() -> Column:
-    return cleaning.clean_staff_number(F.col("id_salarie"))
-
-
-def _has_staff_number() -> Column:
-    return is_filled(F.col("id_salarie"))

@@ -47,8 +47,7 @@ def unit_benefits_view(spark: SparkSession, folder: str, run_time: datetime = CA
     """Each unit's staff once the delivery is merged, against the benefits computed before that merge."""
     tables = Warehouse(spark, folder)
     employees, params = tables.read("employees"), tables.parameters()
-    delivered = silver.delivered_people(tables.read("raw_rh"), None, params)
-    merged = silver.merged_staff(employees.select("id", "bu"), delivered, run_time)
+    merged = silver.merged_staff(employees.select("id", "bu"), silver.delivered_units(tables.read("raw_rh")), run_time)
     computed_before = gold.benefits(employees, tables.read("activities"), params, run_time.date())
     return staff_reports.unit_benefits(merged, computed_before)
 

@@ -112,7 +112,7 @@ def test_the_sample_is_whole_fair_and_independent_of_the_layout(spark, large):
 def test_estimated_athletes_are_close_to_exact(spark, large):
     exact = database(large).sql(
         """SELECT sport_type, periode, count(*), count(DISTINCT employee_id)
-           FROM (SELECT *, strftime(date_debut, unnest(['%Y-%m', '%Y'])) AS periode FROM activities)
+           FROM (SELECT *, left(date_debut::VARCHAR, unnest([4, 7])) AS periode FROM activities)
            GROUP BY ALL"""
     )
     estimated = rows_of(activity_queries.approx_active_athletes(spark, str(large)))

@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from stridebook.errors import ConfigurationError, StridebookError
 from stridebook.functions.times import utc_now
 from stridebook.jobs import benefits, chain, export, ingest, intake, notify, quality, routes, settings, staff
+from stridebook.jobs.diagnosis import diagnose_bonuses
 from stridebook.jobs.readiness import require_ready
 from stridebook.jobs.run_log import FAILED, Run
 from stridebook.operators.checks import Check, checks_from_declarations
@@ -110,7 +111,9 @@ def _deliver(warehouse: Warehouse, args: argparse.Namespace) -> Run:
 
 
 def _diagnose(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    benefits.diagnose_bonuses(warehouse).breakdown.show(args.rows, truncate=False)
+    diagnosis = diagnose_bonuses(warehouse)
+    diagnosis.breakdown.show(args.rows, truncate=False)
+    diagnosis.examples.show(truncate=False)
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:

@@ -14,7 +14,7 @@ from stridebook.functions.numbers import WHOLE_NUMBER, parse_double
 from stridebook.functions.text import matches
 
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
 
 
 def json_fields(text: Column, names: Sequence[str]) -> Column:
@@ -25,12 +25,13 @@ def json_fields(text: Column, names: Sequence[str]) -> Column:
     # The parser only gets as far as "complete" if nothing follows the object.
     envelope = F.concat(F.lit('{"objects":['), numbers_quoted, F.lit('],"complete":true}'))
     fields = ", ".join(f"{name} string" for name in names)
-    parsed = F.from_json(envelope, f"objects array<struct<{fields}>>, complete boolean", _STRICT)
-    # The lambda binds the parsed value, so that the text is parsed once.
-    only_object = F.transform(
-        F.array(parsed), lambda read: F.when(read.complete & (F.size(read.objects) == 1), F.get(read.objects, 0))
-    )
-    return only_object[0]
+    parsed = F.from_json(envelope, f"objects array<struct<{fields}>>, complete boolean, malformed string", _STRICT)
+
+    def only_object(read: Column) -> Column:
+        return F.when(read.malformed.isNull() & read.complete & (F.size(read.objects) == 1), F.get(read.objects, 0))
+
+    # Passing the value through a one-element array has it parsed once, however often it is referred to.
+    return F.transform(F.array(parsed), only_object)[0]
 
 
 def token_text(token: Column) -> Column:

@@ -26,9 +26,9 @@ def parse_double(text: Column) -> Column:
 def parse_decimal(text: Column, decimal_type: str) -> Column:
     """A decimal number, exactly, rounded half away from zero to the type's scale. Null if it does not fit."""
     # Exponents like 1e-999999999 must not reach the cast, which would compute all their digits.
-    ordinary = matches(text, _MANTISSA + r"(?:[eE][+-]?0*\d{1,3})?")
-    vanishing = matches(text, rf"(?=.*[eE]-|[^1-9]*[eE]){DECIMAL_NUMBER}")
-    return F.when(ordinary, strip(text)).when(vanishing, "0").try_cast(decimal_type)
+    vanishing = matches(text, rf"(?=.*[eE]-0*[1-9]\d{{3}}|[^1-9]*[eE]){DECIMAL_NUMBER}")
+    ordinary = matches(text, rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,3}})?")
+    return F.when(vanishing, "0").when(ordinary, strip(text)).try_cast(decimal_type)
 
 
 def nan_as_null(measure: Column) -> Column:

@@ -79,7 +79,8 @@ def snapshot_bronze(
 ) -> Run:
     """Copy the named tables, or all of `BRONZE_TABLES`, to the bronze layer, and verify each copy by reading it.
 
-    An empty source is skipped, so that a failed upstream load cannot wipe the earlier snapshot.
+    The figures read back go to `bronze_checks`. An empty source is skipped, so that a failed upstream load cannot
+    wipe the earlier snapshot.
     """
     with logged_run(warehouse, "bronze_writer", "snapshot", run_id) as run:
         if unknown := set(names) - set(BRONZE_TABLES):
@@ -87,6 +88,7 @@ def snapshot_bronze(
         if mode not in BRONZE_MODES:
             raise ConfigurationError(f"unknown mode '{mode}'; choose from {list(BRONZE_MODES)}")
         run.rows, run.details = 0, {"mode": mode}
+        verified = []
         for name in names or BRONZE_TABLES:
             source = warehouse.table(name).read_as_stored()
             if source.isEmpty():
@@ -94,7 +96,11 @@ def snapshot_bronze(
                 continue
             copy, summarise = BRONZE_TABLES[name]
             run.rows += warehouse.table(copy).copy_from(source, BRONZE_MODES[mode])
-            run.details[name] = summarise(warehouse.read(copy)).first().asDict()
+            figures = summarise(warehouse.read(copy)).withColumnRenamed("nb_activites", "nb_lignes")
+            run.details[name] = figures.first().asDict()
+            verified.append({"table_name": name} | run.details[name])
+        if verified:
+            warehouse.table("bronze_checks").write_records(verified, REPLACE)
     return run
 
 

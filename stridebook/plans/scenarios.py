@@ -1,6 +1,6 @@
 """What the benefits would cost under other rates, rules, budgets, dates or staff records."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from decimal import Decimal
 from itertools import islice
@@ -14,7 +14,7 @@ from stridebook.functions.text import matches, strip
 from stridebook.functions.times import days, month_of
 from stridebook.operators.keyed import union_all
 from stridebook.parameters import PARAMETER_TYPES, Parameters
-from stridebook.plans.gold import in_counting_period, period_start, with_bonus
+from stridebook.plans.gold import period_start, with_bonus
 
 WHAT_IF_PERCENTAGES = range(1, 21)
 
@@ -65,7 +65,7 @@ def proposed_scenarios(config_changes: DataFrame, current: Parameters) -> Iterat
         yield replace(current, params_version=row.params_version, **changed)
 
 
-def price_scenarios(employees: DataFrame, activities: DataFrame, scenarios: Iterator[Parameters]) -> DataFrame:
+def price_scenarios(employees: DataFrame, activities: DataFrame, scenarios: Iterable[Parameters]) -> DataFrame:
     """Reach and cost of each parameter set, with eligibility decided afresh from commute and distance.
 
     Scenarios become extra aggregates over the same rows, so neither table is multiplied by their number.
@@ -153,12 +153,11 @@ def delivery_impact(delivered: DataFrame, employees: DataFrame, params: Paramete
 
 def _price_together(employees: DataFrame, activities: DataFrame, scenarios: Sequence[Parameters]) -> DataFrame:
     periods = sorted({scenario.fenetre_activites_j for scenario in scenarios})
-    start, newest = F.col("date_debut"), F.col("newest")
+    within = {period: F.col("date_debut") >= period_start(activities, period) for period in periods}
     counts = (
-        in_counting_period(activities, periods[-1])
-        .withColumn("newest", period_start(activities, periods[-1]) + days(periods[-1]))
+        activities.where(within[max(periods)])
         .groupBy(F.col("employee_id").alias("id"))
-        .agg(*[F.count_if(start >= newest - days(period)).alias(f"within_{period}") for period in periods])
+        .agg(*[F.count_if(within[period]).alias(f"within_{period}") for period in periods])
     )
 
     def priced(scenario: Parameters) -> Column:

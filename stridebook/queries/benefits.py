@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridebook.jobs.benefits import diagnose_bonuses, publish_benefits, publish_closing, refresh_benefits
+from stridebook.jobs.benefits import publish_benefits, publish_closing, refresh_benefits
 from stridebook.jobs.chain import refresh_silver_and_gold
+from stridebook.jobs.diagnosis import diagnose_bonuses
 from stridebook.jobs.settings import apply_config_changes, set_parameters
 from stridebook.plans import gold, settings
 from stridebook.queries.clock import CAMPAIGN_CLOSE

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stridebook.jobs import ingest
 from stridebook.jobs.intake import take_in_submissions
 from stridebook.operators.keyed import union_all
-from stridebook.plans import activity_reports, intake, profiles, sheets, silver
+from stridebook.plans import intake, profiles, sheets, silver
 from stridebook.sources.schemas import HR_HEADERS, LONG, SPORT_HEADERS, layout_of
 from stridebook.sources.warehouse import Warehouse
 
@@ -49,13 +49,11 @@ def raw_cell_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshot the activity log twice, as a repeated run would, and describe the bronze table that results."""
+    """Snapshot the activity log twice, as a repeated run would, and describe the bronze table as read back."""
     trial = Warehouse(spark, folder).sandbox()
     for _ in range(2):
         ingest.snapshot_bronze(trial)
-    volume = activity_reports.activity_volume(trial.table("bronze_activities").read_or_empty())
-    described = volume.withColumnRenamed("nb_activites", "nb_lignes").where(F.col("nb_lignes") > 0)
-    return described.select(F.lit("activities").alias("table_name"), "*")
+    return trial.table("bronze_checks").read_or_empty()
 
 
 def submission_intake(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ reader keeps its files, and a job may replace the very table that it reads.
 """
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -20,29 +21,34 @@ MARKER = "_SUCCESS"
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. Its kind says how it relates to the earlier ones."""
+    """One write. Its kind says how it relates to the earlier ones."""
 
     number: int
     kind: str
     path: str
 
 
-def list_commits(spark: SparkSession, folder: str) -> list[Commit]:
-    """The finished writes in `folder`, oldest first."""
-    commits = []
-    for marker in files.matching(spark, f"{folder}/[0-9]*.*.*/{MARKER}"):
-        path = marker.removesuffix(f"/{MARKER}")
-        number, kind, _ = path.rpartition("/")[2].split(".", 2)
-        commits.append(Commit(int(number), kind, path))
-    return commits
+def newest_first(spark: SparkSession, folder: str) -> Iterator[Commit]:
+    """The finished writes in `folder`. Markers are looked up one by one, so a long history costs only if it is read."""
+    for attempt in reversed(_attempts(spark, folder)):
+        if files.exists(spark, f"{attempt.path}/{MARKER}"):
+            yield attempt
 
 
 def next_path(spark: SparkSession, folder: str, kind: str) -> str:
-    """Where the next write goes. The random suffix keeps it apart from stopped attempts and concurrent appends."""
-    number = max((commit.number for commit in list_commits(spark, folder)), default=0) + 1
+    """Where the next write goes. The random suffix keeps concurrent appends apart."""
+    number = max((attempt.number for attempt in _attempts(spark, folder)), default=0) + 1
     return f"{folder}/{number:08d}.{kind}.{uuid.uuid4().hex[:8]}"
 
 
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for a path from `next_path`. It leaves the marker even on a cluster that has markers turned off."""
     return rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def _attempts(spark: SparkSession, folder: str) -> list[Commit]:
+    attempts = []
+    for path in files.matching(spark, f"{folder}/[0-9]*.{{{REPLACE},{APPEND},{MERGE}}}.*"):
+        number, kind, _ = path.rpartition("/")[2].split(".", 2)
+        attempts.append(Commit(int(number), kind, path))
+    return attempts

@@ -11,7 +11,7 @@ from stridebook.functions.text import BYTE_ORDER_MARK, WHITE_SPACE
 from stridebook.functions.workbooks import first_sheet_as_csv
 from stridebook.operators.ordering import number_rows
 from stridebook.sources import files
-from stridebook.sources.commits import REPLACE, list_commits, marking_writer, next_path
+from stridebook.sources.commits import REPLACE, marking_writer, newest_first, next_path
 
 # RFC 4180: quotes are doubled, cells may span lines, and padding is part of the cell.
 CSV_OPTIONS = {
@@ -85,10 +85,10 @@ def write_export(rows: DataFrame, folder: str) -> str:
 
 def current_export(spark: SparkSession, folder: str) -> str:
     """The path of the newest finished export in `folder`."""
-    commits = list_commits(spark, folder)
-    if not commits:
+    latest = next(newest_first(spark, folder), None)
+    if latest is None:
         raise InputError(f"folder '{folder}' holds no finished export")
-    return commits[-1].path
+    return latest.path
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -114,6 +114,17 @@ LAYOUTS = {
     # Activities
     "activities": Layout(("id",), _ACTIVITY),
     "bronze_activities": Layout(("id",), _ACTIVITY),
+    "bronze_checks": Layout(
+        ("table_name",),
+        {
+            "table_name": TEXT,
+            "nb_lignes": LONG,
+            "premiere_activite": TIME,
+            "derniere_activite": TIME,
+            "nb_athletes": LONG,
+            "nb_sports": LONG,
+        },
+    ),
     "rejected_activities": Layout(("id", "regle"), {**_ACTIVITY, "regle": TEXT}),
     # Staff
     "rejected_rh": _RAW_HR,

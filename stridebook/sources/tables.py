@@ -3,7 +3,7 @@
 import hashlib
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 from stridebook.errors import InputError
 from stridebook.operators.keyed import latest_per_key, union_all, upsert, within_range_of
 from stridebook.sources import files
-from stridebook.sources.commits import APPEND, MARKER, MERGE, REPLACE, Commit, list_commits, marking_writer, next_path
+from stridebook.sources.commits import APPEND, MARKER, MERGE, REPLACE, Commit, marking_writer, newest_first, next_path
 from stridebook.sources.schemas import Layout, layout_of
 
 Note = Mapping[str, object]
@@ -44,7 +44,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table was ever delivered or written."""
-        return bool(self._history())
+        return any(self._newest_first())
 
     def read(self, **undeclared: DataType) -> DataFrame:
         """The current rows, under the declared schema. Later writes do not change the returned frame.
@@ -63,11 +63,13 @@ class Table:
 
     def read_last_write(self, **undeclared: DataType) -> DataFrame:
         """Like `read`, for only the rows of the latest write."""
-        return self._reader(undeclared).parquet(self._history()[-1].path)
+        return self._reader(undeclared).parquet(next(self._newest_first()).path)
 
     def read_stream(self, max_files_per_batch: int) -> DataFrame:
         """The delivered and the appended rows as a stream, under the declared schema."""
-        reader = self.spark.readStream.schema(self.layout.schema).option("maxFilesPerTrigger", max_files_per_batch)
+        # By default Spark would ignore a file that is delivered with a time stamp more than a week old.
+        options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(self.layout.schema).options(**options)
         patterns = [pattern for folder in self._folders for pattern in (f"{folder}.parquet", f"{folder}/*.{APPEND}.*")]
         return union_all(reader.parquet(glob) for glob in _one_glob_per_file_system(self.spark, patterns))
 
@@ -77,8 +79,8 @@ class Table:
 
     def note(self) -> Note:
         """The note of the latest write; empty if that write had none."""
-        latest = self._history()[-1:]
-        text = latest and files.read_text(self.spark, f"{latest[0].path}/{_NOTE_FILE}")
+        latest = next(self._newest_first(), None)
+        text = latest and files.read_text(self.spark, f"{latest.path}/{_NOTE_FILE}")
         return json.loads(text) if text else {}
 
     def version(self) -> str:
@@ -89,7 +91,7 @@ class Table:
     def superseded_paths(self) -> list[str]:
         """This warehouse's earlier writes that the current rows no longer need, for a retention policy to expire."""
         current = self._current()
-        return [commit.path for commit in list_commits(self.spark, self._folders[-1]) if commit not in current]
+        return [commit.path for commit in newest_first(self.spark, self._folders[-1]) if commit not in current]
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> int:
         """Make `rows` the whole table, with exactly the declared columns and types. Returns the rows written."""
@@ -162,18 +164,20 @@ class Table:
             changes = latest_per_key(changes, self.layout.key, "_write")
         return upsert(rows, changes.drop("_write"), self.layout.key)
 
-    def _history(self) -> list[Commit]:
-        history = []
-        for folder in self._folders:
+    def _newest_first(self) -> Iterator[Commit]:
+        for folder in reversed(self._folders):
+            yield from newest_first(self.spark, folder)
             if files.exists(self.spark, f"{folder}.parquet"):
-                history.append(Commit(0, REPLACE, f"{folder}.parquet"))
-            history += list_commits(self.spark, folder)
-        return history
+                yield Commit(0, REPLACE, f"{folder}.parquet")
 
     def _current(self) -> list[Commit]:
-        history = self._history()
-        start = max((place for place, commit in enumerate(history) if commit.kind == REPLACE), default=0)
-        return history[start:]
+        """The writes that make up the table now, oldest first: the last replacement and all that followed."""
+        current = []
+        for commit in self._newest_first():
+            current.insert(0, commit)
+            if commit.kind == REPLACE:
+                break
+        return current
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         columns = self.layout.columns.items()

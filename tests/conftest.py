@@ -14,9 +14,9 @@ from tests.support import INPUT_TABLES, deliver, settings
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """Its time zone has daylight saving time, to show that no result depends on it."""
+    """Tasks get a second try, as on a cluster. The time zone has daylight saving time, which must not matter."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Paris",

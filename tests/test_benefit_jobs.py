@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stridebook.errors import ConfigurationError, InputError
 from stridebook.jobs import benefits, quality
+from stridebook.jobs.diagnosis import diagnose_bonuses
 from stridebook.jobs.settings import apply_config_changes, set_parameters
 from stridebook.plans import gold
 from stridebook.queries.benefits import typed_parameters
@@ -122,9 +123,9 @@ def test_a_refresh_recomputes_everything_where_merging_would_miss_a_change(wareh
 )
 def test_the_diagnosis_names_the_cause(warehouse_of, salaries, cause):
     eligible = [employee(str(number), salary, eligible=True) for number, salary in enumerate(salaries)]
-    diagnosis = benefits.diagnose_bonuses(warehouse_of(employees=[*eligible, employee("other")]))
+    diagnosis = diagnose_bonuses(warehouse_of(employees=[*eligible, employee("other")]))
     assert (diagnosis.totals.cause, diagnosis.totals.nb_salaries) == (cause, len(salaries) + 1)
-    assert len(diagnosis.examples) == len(salaries)
+    assert diagnosis.examples.count() == len(salaries)
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is ordered, cut, repeated or interrupted."""
 
+import os
 import random
 from datetime import timedelta
 
@@ -61,6 +62,15 @@ def test_bronze_holds_each_activity_once_and_unchanged(run_roughly, stated):
     assert sum(batch.numInputRows for batch in idle.recentProgress) == 0
 
 
+def test_a_file_delivered_with_an_old_time_stamp_is_not_ignored(warehouse_of, tmp_path):
+    warehouse = warehouse_of(activities=[activity(1)])
+    copies.append_to_bronze(warehouse).awaitTermination()
+    deliver(tmp_path, "activities", [activity(2)])
+    os.utime(max((tmp_path / "activities.parquet").iterdir()), (1, 1))
+    copies.append_to_bronze(warehouse).awaitTermination()
+    assert rows_of(warehouse.read("bronze_activities"), "id") == [(1,), (2,)]
+
+
 def test_each_manual_activity_is_announced_once(run_roughly, stated):
     outbox = run_roughly(copies.announce_entries, "activities", "outbox").read("outbox")
     manual = stated("SELECT id, created_at FROM activities WHERE source = 'manual'")

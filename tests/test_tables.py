@@ -3,11 +3,13 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stridebook import Warehouse
 from stridebook.errors import ConfigurationError, InputError
+from stridebook.operators.ordering import number_rows
 from stridebook.session import materialize, scratch_folder
 from stridebook.sources import files, tables
 from tests.support import arrow_table, by_key, files_in, physical_plan, settings
@@ -48,6 +50,20 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse, pairs):
     assert values(warehouse) == {"a": "delivered", "b": "later"}
 
 
+def test_a_task_that_dies_half_way_and_is_retried_writes_and_counts_its_rows_once(spark, warehouse):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(100, numPartitions=2).mapInArrow(dying_once, "id long")
+    ranked = number_rows(rows, ["id"], "declaration_id")
+    for source in (rows.withColumn("declaration_id", rows.id + 1), ranked):
+        table = warehouse.table("applied_declarations")
+        assert table.replace(source.withColumnRenamed("id", "employee_id")) == 100
+        assert by_key(table.read(), "employee_id", "declaration_id") == {str(n): n + 1 for n in range(100)}
+
+
 def test_insert_absent_neither_overwrites_nor_repeats(warehouse, pairs):
     rows = pairs(("a", "other"), ("b", "new"), ("b", "new"))
     assert [warehouse.table("config").insert_absent(rows) for _ in range(2)] == [1, 0]

@@ -9,7 +9,8 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -42,13 +43,20 @@ STREAMS = {
 }
 
 
+def _read_file(path: str) -> str:
+    try:
+        return Path(path).read_text(encoding="utf-8").strip()
+    except OSError as error:
+        raise ConfigurationError(f"cannot read '{path}': {error.strerror}") from error
+
+
 def _read_checks(path: str) -> list[Check]:
-    return checks_from_declarations(json.loads(Path(path).read_text(encoding="utf-8")))
+    return checks_from_declarations(json.loads(_read_file(path)))
 
 
-def _read_url(path: str) -> str:
-    """Service addresses hold secrets, so they come from a file rather than from the process's arguments."""
-    return Path(path).read_text(encoding="utf-8").strip()
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
 def _key_and_value(text: str) -> tuple[str, str]:
@@ -66,8 +74,9 @@ OPTIONS = {
     "--only": {"action": "append", "default": [], "metavar": "TABLE", "help": "copy this table only"},
     "--mode": {"choices": list(ingest.BRONZE_MODES), "default": "overwrite"},
     "--skip-distances": {"action": "store_true", "help": "leave commuting distances null"},
+    "--fill-routes": {"action": "store_true", "help": "add missing routes to the cache first, as fill-routes does"},
     "--params-version": {"help": "publish under this version name"},
-    "--closing": {"type": datetime.fromisoformat, "help": "count only what was recorded before this time"},
+    "--closing": {"type": _utc_time, "help": "count only what was recorded before this time"},
     "--suite": {"choices": SUITES, "default": "all"},
     "--checks": {"type": _read_checks, "metavar": "FILE", "help": "a JSON list of checks to run instead"},
     "--fail-fast": {"action": "store_true", "help": "let a blocking quality check interrupt the chain"},
@@ -76,7 +85,8 @@ OPTIONS = {
     "--lookback": {"type": int, "default": notify.POLL_LOOKBACK_MINUTES, "metavar": "MINUTES"},
     "--activity-id": {"type": int, "help": "announce this one activity"},
     "--mailbox": {"choices": list(notify.MAILBOXES), "default": "outbox"},
-    "--url-file": {"type": _read_url, "dest": "url", "metavar": "FILE", "help": "a file with the service's address"},
+    # Service addresses hold secrets, so they come from a file rather than from the process's arguments.
+    "--url-file": {"type": _read_file, "dest": "url", "metavar": "FILE", "help": "a file with the service's address"},
     "--connections": {"type": int, "default": CallPolicy.connections, "help": "calls in flight at once"},
     "--every": {
         "nargs": "?",
@@ -84,6 +94,7 @@ OPTIONS = {
         "metavar": "INTERVAL",
         "help": "keep running at this interval (%(const)s if left out) instead of draining and stopping",
     },
+    "--take-over": {"action": "store_true", "help": "compact a delivered table, which then takes no more deliveries"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
     "--csv": {"metavar": "FOLDER", "help": "export the whole result there instead of printing it"},
 }
@@ -104,6 +115,13 @@ def _fill_routes(warehouse: Warehouse, args: argparse.Namespace) -> Run:
     return routes.fill_route_cache(warehouse, args.at, service, CallPolicy(connections=args.connections))
 
 
+def _run_all(warehouse: Warehouse, args: argparse.Namespace) -> Run:
+    fill_routes = partial(_fill_routes, warehouse, args) if args.fill_routes else None
+    return chain.run_everything(
+        warehouse, args.at, args.skip_distances, args.fail_fast, poll_time=args.at, fill_routes=fill_routes
+    )
+
+
 def _deliver(warehouse: Warehouse, args: argparse.Namespace) -> Run:
     if not (args.url or args.dry_run):
         raise ConfigurationError("deliver needs --url-file, or --dry-run")
@@ -130,6 +148,8 @@ def _show(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     table = warehouse.table(args.table)
+    if table.takes_deliveries() and not args.take_over:
+        raise ConfigurationError(f"compacting '{args.table}' would hide later deliveries to it; see --take-over")
     print(json.dumps({"rows": table.compact(), "superseded": table.superseded_paths()}))
 
 
@@ -260,12 +280,14 @@ COMMANDS = {
     ),
     "run-all": Command(
         "run everything from spreadsheets to messages",
-        lambda warehouse, args: chain.run_everything(warehouse, args.at, args.skip_distances, args.fail_fast, args.at),
-        ["--skip-distances", "--fail-fast"],
+        _run_all,
+        ["--skip-distances", "--fail-fast", "--fill-routes", "--url-file", "--connections"],
     ),
     "stream": Command("run a streaming job", _stream, ["stream", "--every"]),
     "show": Command("print or export a named query; the warehouse is not changed", _show, ["query", "--rows", "--csv"]),
-    "compact": Command("rewrite a table as one write, and list the writes that can expire", _compact, ["table"]),
+    "compact": Command(
+        "rewrite a table as one write, and list the writes that can expire", _compact, ["table", "--take-over"]
+    ),
 }
 
 
@@ -277,7 +299,7 @@ def build_parser() -> argparse.ArgumentParser:
         own = subcommands.add_parser(name, help=command.help, description=command.help)
         own.add_argument("--warehouse", required=True, metavar="FOLDER", help="the folder of tables to work on")
         own.add_argument("--inputs", metavar="FOLDER", help="make the warehouse a working copy of this folder")
-        own.add_argument("--at", type=datetime.fromisoformat, default=utc_now(), help="run time (default: now, UTC)")
+        own.add_argument("--at", type=_utc_time, default=utc_now(), help="run time (default: now, UTC)")
         own.add_argument("--dry-run", action="store_true", help="report what would be written, and write nothing")
         for option in command.options:
             own.add_argument(option, **OPTIONS[option])

@@ -39,15 +39,21 @@ def run_everything(
     skip_distances: bool = False,
     fail_fast: bool = False,
     poll_time: datetime | None = None,
+    fill_routes: Callable[[], Run] | None = None,
 ) -> Run:
     """From spreadsheets to benefits, quality checks and messages. The outcome of each step goes to `chain_report`.
 
     A failure up to the benefits interrupts the chain: later steps are skipped, the run is FAILED and an alert is
     written. Failed quality checks do so only with `fail_fast`, and failed messages never.
+
+    Someone whose route is not cached gets no distance and so no bonus. To avoid that, pass a `fill_route_cache` job
+    as `fill_routes`; it runs between loading the sheets and cleaning them.
     """
     run_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{warehouse.folder}#{run_time.isoformat()}"))
 
     def clean_and_merge() -> Run:
+        if fill_routes:
+            fill_routes()
         cleaned = staff.publish_silver(warehouse, skip_distances, run_id)
         staff.merge_staff(warehouse, run_time, run_id)
         return cleaned
@@ -61,7 +67,7 @@ def run_everything(
         "notify": lambda: notify.poll(_on_snapshot(warehouse), poll_time, run_id=run_id),
     }
     tolerated = {"notify"} if fail_fast else {"quality", "notify"}
-    inputs = ["sheet_files", "activities", "config", *([] if skip_distances else ["route_cache"])]
+    inputs = ["sheet_files", "activities", "config", *([] if skip_distances or fill_routes else ["route_cache"])]
 
     with logged_run(warehouse, "full_run", "chain", run_id) as run:
         require_ready(warehouse, inputs, minimum_rows={})

@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str, *aggregates: Column) -> DataFrame:
@@ -35,9 +37,11 @@ def within_range_of(rows: DataFrame, key: str) -> Column:
     """The condition that `key` lies between its extremes in `rows`, which are measured now.
 
     Parquet can check such a literal range against its statistics, and so skip most of a table whose ids grow
-    over time.
+    over time. Each quarter of the 64-bit ids gets a range of its own, since one is reserved for form entries.
     """
-    return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+    quarter = F.shiftright(key, 62) if isinstance(rows.schema[key].dataType, LongType) else F.lit(True)
+    extremes = rows.groupBy(quarter).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, [F.col(key).between(lowest, highest) for _, lowest, highest in extremes], F.lit(False))
 
 
 def change_kind(was_stored: Column, was_delivered: Column) -> Column:

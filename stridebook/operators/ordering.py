@@ -56,8 +56,11 @@ def _running(
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    sliced = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+    if not group:
+        sliced, group = sliced.withColumn("_whole_table", F.lit(True)), ["_whole_table"]
     # Range boundaries come from a random sample; writing the slices down keeps both readers below in agreement.
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(sliced)
     earlier = (Window.unboundedPreceding, -1)
     earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(*earlier)
     earlier_rows = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(*earlier)

@@ -10,6 +10,7 @@ from stridebook.functions.display import chat_distance, chat_duration
 from stridebook.functions.json_fields import json_fields, token_is, token_whole
 from stridebook.functions.text import fill, or_empty, strip
 from stridebook.functions.times import instant, minutes
+from stridebook.operators.keyed import within_range_of
 from stridebook.operators.lookup import lookup
 from stridebook.operators.ordering import number_rows
 from stridebook.plans.intake import MANUAL_SOURCE
@@ -32,13 +33,12 @@ def polled_entries(activities: DataFrame, poll_time: datetime | None, lookback_m
     Spark cannot skip Parquet row groups by a timestamp without zone. The entries' ids are therefore located first,
     from narrow columns, and everything that follows reads only that stretch of the log.
     """
-    lookback = minutes(F.lit(lookback_minutes))
-    since = instant(poll_time) - lookback if poll_time else activities.agg(F.max("created_at") - lookback).scalar()
-    entries, recorded = manual_entries(activities), F.col("created_at")
-    first, last, oldest = entries.where(recorded >= since).agg(F.min("id"), F.max("id"), F.min(recorded)).first()
-    if first is None:
-        return entries.limit(0)
-    return entries.where(F.col("id").between(first, last) & (recorded >= instant(oldest)))
+    poll_time = poll_time or activities.agg(F.max("created_at")).first()[0]
+    if poll_time is None:
+        return activities.limit(0)
+    since = instant(poll_time) - minutes(F.lit(lookback_minutes))
+    entries = manual_entries(activities).where(F.col("created_at") >= since)
+    return entries.where(within_range_of(entries, "id"))
 
 
 def congratulations(activities: DataFrame, employees: DataFrame) -> DataFrame:

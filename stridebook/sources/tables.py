@@ -46,6 +46,10 @@ class Table:
         """Whether the table was ever delivered or written."""
         return any(self._newest_first())
 
+    def takes_deliveries(self) -> bool:
+        """Whether files delivered from now on would be read. That ends once a job replaces or compacts the table."""
+        return any(commit.number == 0 for commit in self._current())
+
     def read(self, **undeclared: DataType) -> DataFrame:
         """The current rows, under the declared schema. Later writes do not change the returned frame.
 
@@ -122,7 +126,7 @@ class Table:
         current = self._current()
         written = self._write(self._conform(changes), MERGE if current else REPLACE, note)
         if sum(commit.kind == MERGE for commit in current) >= MERGES_BEFORE_REWRITE:
-            self.compact()
+            self.replace(self.read(), note)
         return written
 
     def compact(self) -> int:

@@ -6,7 +6,7 @@ import pytest
 
 from stridebook import Warehouse
 from stridebook.cli import COMMANDS, main
-from tests.support import activity, employee
+from tests.support import NOW, activity, by_key, config, deliver, employee, sheet
 
 
 @pytest.fixture
@@ -35,7 +35,7 @@ def test_every_command_runs(run, tmp_path):
         "apply-changes": ["--dry-run"],
         "stream": ["alerts"],
         "show": ["top_bonuses"],
-        "compact": ["flow_runs"],
+        "compact": ["flow_runs", "--take-over"],
     }
     # The sample staff break blocking rules.
     blocked = {"rules", "checks", "gate"}
@@ -58,6 +58,30 @@ def test_checks_can_come_from_a_file(spark, run, tmp_path):
     assert (outcome.regle, outcome.severite, outcome.resultat) == ("leave_days", "WARNING", False)
 
 
+def test_a_first_run_needs_only_sheets_activities_and_an_office(spark, tmp_path):
+    newcomers = "".join(f"{number},30000,{number} rue Haute,Marche/running\n" for number in range(20))
+    header = "id_salarie,salaire_brut,adresse_domicile,mode_deplacement\n"
+    deliver(tmp_path, "sheet_files", [sheet(1, "rh", header + newcomers)])
+    deliver(tmp_path, "activities", [activity(1, created_at=NOW)])
+    deliver(tmp_path, "config", config())
+
+    in_paris = "2026-01-05T10:00+01:00"
+    assert main(["run-all", "--fill-routes", "--at", in_paris, "--warehouse", str(tmp_path)], spark) == 0
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert set(by_key(warehouse.read("chain_report"), "etape", "statut").values()) == {"SUCCESS"}
+    assert set(by_key(warehouse.read("benefits"), "employee_id", "montant_prime").values()) == {0, 1500}
+    assert warehouse.read("outbox").count() == 1
+
+
+def test_a_table_that_still_takes_deliveries_is_not_compacted_unasked(run):
+    status, printed = run("compact", "activities")
+    assert status == 2 and "would hide later deliveries" in printed
+
+
+def test_a_missing_file_is_refused_without_a_stack_trace(run):
+    assert run("checks", "--checks", "absent") == (2, "stridebook: cannot read 'absent': No such file or directory\n")
+
+
 def test_a_job_whose_input_is_not_ready_is_refused(spark, warehouse_of, capsys):
     warehouse = warehouse_of(employees=[employee("1")], activities=[activity(number) for number in range(100)])
     assert main(["gold", "--warehouse", warehouse.folder], spark) == 2

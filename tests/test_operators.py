@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType
 from stridebook.errors import ConfigurationError
 from stridebook.operators import checks
 from stridebook.operators.components import connected_components
-from stridebook.operators.keyed import latest_per_key
+from stridebook.operators.keyed import latest_per_key, within_range_of
 from stridebook.operators.lookup import lookup
 from stridebook.operators.ordering import max_before, number_rows, previous_value, sum_before
 from stridebook.operators.quantiles import histogram_quantiles, log_bin
@@ -45,6 +45,15 @@ def test_latest_row_supplies_its_nulls_too(spark):
     assert rows_of(latest_per_key(rows, ["key"], "id")) == [("a", 2, None), (None, 3, "x")]
 
 
+def test_ids_from_distant_stretches_do_not_span_what_lies_between(spark):
+    def ids(*values: int):
+        return spark.createDataFrame(pa.table({"id": pa.array(values, pa.int64())}))
+
+    stored = ids(4, 6, 8, 2**62, 2**62 + 1)
+    assert rows_of(stored.where(within_range_of(ids(5, 7, 2**62 + 1), "id"))) == [(2**62 + 1,), (6,)]
+    assert rows_of(stored.where(within_range_of(ids(), "id"))) == []
+
+
 def test_lookup_in_a_large_table_spreads_hot_and_null_keys(spark, as_on_a_cluster, skewed):
     table = spark.createDataFrame(pa.table({"key": ["hot", "k1", "unused", None], "label": list("abcd")}))
     joined = lookup(skewed, table, "key", spread_by="id")

@@ -67,7 +67,7 @@ def _key_and_value(text: str) -> tuple[str, str]:
 OPTIONS = {
     "folder": {"help": "a folder on shared storage"},
     "table": {"help": "a table of the warehouse"},
-    "query": {"choices": list(catalog()), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "query": {"choices": list(catalog()), "metavar": "QUERY", "help": "one of those listed below"},
     "stream": {"choices": list(STREAMS)},
     "values": {"nargs": "+", "type": _key_and_value, "metavar": "KEY=VALUE"},
     "--kind": {"choices": list(ingest.RAW_TABLES), "help": "load this kind of sheet only"},
@@ -303,6 +303,9 @@ def build_parser() -> argparse.ArgumentParser:
         own.add_argument("--dry-run", action="store_true", help="report what would be written, and write nothing")
         for option in command.options:
             own.add_argument(option, **OPTIONS[option])
+    show = subcommands.choices["show"]
+    show.formatter_class = argparse.RawDescriptionHelpFormatter
+    show.epilog = "queries:\n" + "\n".join(f"  {name}: {query.__doc__}" for name, query in catalog().items())
     return parser
 
 

@@ -27,7 +27,7 @@ def publish_benefits(
         params = replace(params, params_version=params_version or params.params_version)
         run.rows = warehouse.table("benefits").replace(gold.benefits(employees, activities, params, run_date))
 
-        totals = staff_reports.benefit_totals(warehouse.read("benefits")).first()
+        totals = warehouse.read("benefits").agg(*staff_reports.benefit_totals()).first()
         if totals.nb_salaries != run.rows:
             raise StridebookError(f"table 'benefits' holds {totals.nb_salaries} rows, but {run.rows} were written")
         run.details = {

@@ -20,7 +20,7 @@ def activity_volume(activities: DataFrame) -> DataFrame:
         F.count("*").alias("rows"), F.min("date_debut").alias("oldest"), F.max("date_debut").alias("newest")
     )
     return pairs.agg(
-        total_count(F.col("rows")).alias("nb_activites"),
+        total_count(F.col("rows")).alias("nb_lignes"),
         F.min("oldest").alias("premiere_activite"),
         F.max("newest").alias("derniere_activite"),
         F.count_distinct("employee_id").alias("nb_athletes"),

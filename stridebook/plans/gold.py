@@ -41,6 +41,19 @@ def with_benefits(employees: DataFrame, activities: DataFrame, params: Parameter
     return _with_days(counted, F.coalesce("nb_activites_12m", F.lit(0)), params)
 
 
+def all_staff_numbers(employees: DataFrame, activities: DataFrame, params: Parameters) -> DataFrame:
+    """`with_benefits`, plus `nb_logged`, the activities of all time, for totals over both tables in one pass.
+
+    Staff numbers that log activities but belong to no employee get a row too, with a null `params_version`.
+    """
+    in_period = F.col("date_debut") >= period_start(activities, params.fenetre_activites_j)
+    logged = activities.groupBy(F.col("employee_id").alias("id")).agg(
+        F.count("*").alias("nb_logged"), F.count_if(in_period).alias("nb_activites_12m")
+    )
+    count = F.when(F.col("params_version").isNotNull(), F.coalesce("nb_activites_12m", F.lit(0)))
+    return _with_days(with_bonus(employees, params).join(logged, "id", "full"), count, params)
+
+
 def with_bonus(employees: DataFrame, params: Parameters) -> DataFrame:
     """Add `montant_prime`, and read a null `eligible_prime` as false. The bonus needs no activities."""
     eligible = F.col("eligible_prime")

@@ -10,7 +10,7 @@ from stridebook.functions.numbers import total_count
 from stridebook.functions.times import instant, month_of
 from stridebook.operators.keyed import latest_per_key, side_by_side
 from stridebook.operators.ordering import top
-from stridebook.plans.staff_reports import benefit_totals
+from stridebook.plans.staff_reports import benefit_totals, log_totals
 
 # The figures that jobs leave in their JSON details, and how each is read.
 _DETAIL_READERS = {
@@ -68,16 +68,11 @@ def flow_health(flow_runs: DataFrame) -> DataFrame:
 
 
 def closing_record(
-    activities: DataFrame,
-    staff: DataFrame,
-    quality_results: DataFrame,
-    report_time: datetime,
-    lookback: timedelta = timedelta(hours=3),
+    everyone: DataFrame, quality_results: DataFrame, report_time: datetime, lookback: timedelta = timedelta(hours=3)
 ) -> DataFrame:
-    """One row: data volumes, the benefits of `staff`, and the quality outcomes recorded within `lookback`."""
+    """One row: the totals of `gold.all_staff_numbers`, and the quality outcomes recorded within `lookback`."""
     recent_outcomes = quality_results.where(F.col("run_at") >= instant(report_time - lookback))
     return side_by_side(
-        activities.agg(F.count("*").alias("nb_activites"), F.count_distinct("employee_id").alias("nb_athletes")),
-        benefit_totals(staff),
+        everyone.agg(*log_totals(), *benefit_totals()),
         recent_outcomes.agg(F.count("*").alias("nb_regles"), F.count_if("resultat").alias("nb_regles_ok")),
     )

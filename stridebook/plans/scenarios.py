@@ -81,27 +81,9 @@ def replay_months(employees: DataFrame, activities: DataFrame, params: Parameter
     """Per unit and month: who would have been active and eligible for days, had the period ended with that month.
 
     An activity enters the count in its own month and leaves it a period later, so each person's history is a
-    running sum over at most one row per month, and a unit's is a running sum of its people's changes of status.
+    running sum over a few rows per month, and a unit's is a running sum of its people's changes of status.
     """
     start = F.col("date_debut")
-    enters, leaves = month_of(start), month_of(start + days(max(params.fenetre_activites_j, 0)))
-    moves = F.array(
-        F.struct(enters.alias("mois"), F.lit(1).alias("by")), F.struct(leaves.alias("mois"), F.lit(-1).alias("by"))
-    )
-    per_person = (
-        activities.select(F.col("employee_id").alias("id"), F.inline(moves))
-        .groupBy("id", "mois")
-        .agg(F.sum("by").alias("by"))
-        .withColumn("count", F.sum("by").over(Window.partitionBy("id").orderBy("mois")))
-    )
-    now, before = F.col("count"), F.col("count") - F.col("by")
-    status_changes = per_person.join(employees, "id").select(
-        "bu",
-        "mois",
-        ((now > 0).cast("int") - (before > 0).cast("int")).alias("active"),
-        (earns_days(now, params).cast("int") - earns_days(before, params).cast("int")).alias("eligible"),
-    )
-
     months = activities.agg(F.sequence(month_of(F.min(start)), month_of(F.max(start)), F.expr("INTERVAL 1 MONTH")))
     eligible_from_the_start = (F.col("place") == 0) & earns_days(F.lit(0), params)
     calendar = (
@@ -114,7 +96,7 @@ def replay_months(employees: DataFrame, activities: DataFrame, params: Parameter
     )
     so_far = Window.partitionBy("bu").orderBy("mois")
     return (
-        union_all([calendar, status_changes])
+        union_all([calendar, _status_changes(employees, activities, params)])
         .groupBy("bu", "mois")
         .agg(F.sum("active").alias("active"), F.sum("eligible").alias("eligible"), F.max("place").alias("place"))
         .withColumns({"nb_actifs": F.sum("active").over(so_far), "nb_eligible_be": F.sum("eligible").over(so_far)})
@@ -151,6 +133,31 @@ def delivery_impact(delivered: DataFrame, employees: DataFrame, params: Paramete
     )
 
 
+def _status_changes(employees: DataFrame, activities: DataFrame, params: Parameters) -> DataFrame:
+    """Per employee and month, under their unit: +1 where they become `active` or `eligible`, -1 where that ends."""
+    start = F.col("date_debut")
+    enters, leaves = month_of(start), month_of(start + days(max(params.fenetre_activites_j, 0)))
+    spans = activities.groupBy(F.col("employee_id").alias("id"), enters.alias("enters"), leaves.alias("leaves")).count()
+    moves = F.array(
+        F.struct(F.col("enters").alias("mois"), F.col("count").alias("by")),
+        F.struct(F.col("leaves").alias("mois"), (-F.col("count")).alias("by")),
+    )
+    so_far = Window.partitionBy("id").orderBy("mois").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = (
+        spans.join(employees, "id")
+        .select("id", "bu", F.inline(moves))
+        .where(F.col("mois") <= activities.agg(F.max(start).cast("date")).scalar())
+        .withColumn("count", F.sum("by").over(so_far))
+    )
+    now, before = F.col("count"), F.col("count") - F.col("by")
+    return counted.select(
+        "bu",
+        "mois",
+        ((now > 0).cast("int") - (before > 0).cast("int")).alias("active"),
+        (earns_days(now, params).cast("int") - earns_days(before, params).cast("int")).alias("eligible"),
+    )
+
+
 def _price_together(employees: DataFrame, activities: DataFrame, scenarios: Sequence[Parameters]) -> DataFrame:
     periods = sorted({scenario.fenetre_activites_j for scenario in scenarios})
     within = {period: F.col("date_debut") >= period_start(activities, period) for period in periods}

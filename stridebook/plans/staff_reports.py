@@ -12,8 +12,7 @@ from stridebook.functions.text import fill, or_empty
 from stridebook.operators.keyed import side_by_side, union_all
 from stridebook.operators.ordering import number_rows, top
 from stridebook.parameters import Parameters
-from stridebook.plans.activity_reports import activity_volume
-from stridebook.plans.gold import with_bonus
+from stridebook.plans.gold import all_staff_numbers, with_bonus
 
 
 def unit_overview(staff: DataFrame, run_date: date) -> DataFrame:
@@ -72,17 +71,22 @@ def wellbeing_detail(staff: DataFrame) -> DataFrame:
     ).orderBy(count.desc(), "id_salarie")
 
 
-def benefit_totals(benefits: DataFrame) -> DataFrame:
-    """One row: people, those eligible for each benefit, and the cost of the bonuses."""
+def benefit_totals() -> list[Column]:
+    """Aggregates: employees, those eligible for each benefit, and the cost of the bonuses."""
     cost = total_amount(F.col("montant_prime")).alias("cout_primes")
-    return benefits.agg(F.count("*").alias("nb_salaries"), _bonus_earners(), cost, _day_earners())
+    return [F.count("params_version").alias("nb_salaries"), _bonus_earners(), cost, _day_earners()]
 
 
-def benefit_kpis(staff: DataFrame, activities: DataFrame, params: Parameters) -> DataFrame:
+def log_totals() -> list[Column]:
+    """Aggregates over `gold.all_staff_numbers`: all activities, and the staff numbers that logged them."""
+    return [total_count(F.col("nb_logged")).alias("nb_activites"), F.count("nb_logged").alias("nb_athletes")]
+
+
+def benefit_kpis(employees: DataFrame, activities: DataFrame, params: Parameters) -> DataFrame:
     """One row with the reach and cost of both benefits and the volume of activity."""
-    people, count = F.count("*"), F.col("nb_activites_12m")
+    people, count = F.count("params_version"), F.col("nb_activites_12m")
     bonus_earners, day_earners = F.count_if("eligible_prime"), F.count_if("eligible_jours_be")
-    of_staff = staff.agg(
+    of_people = all_staff_numbers(employees, activities, params).agg(
         people.alias("total_salaries"),
         bonus_earners.alias("nb_prime"),
         percentage(bonus_earners, people).alias("pct_prime"),
@@ -94,9 +98,10 @@ def benefit_kpis(staff: DataFrame, activities: DataFrame, params: Parameters) ->
         total_count(F.col("nb_jours_bienetre")).alias("total_jours"),
         rounded_ratio(F.sum(count), people, 1).alias("moy_activites"),
         F.max(count).alias("max_activites"),
+        *log_totals(),
     )
-    volume = activity_volume(activities).select("nb_activites", "nb_athletes", "nb_sports")
-    return side_by_side(of_staff, volume).withColumn("params_version", F.lit(params.params_version))
+    sports = activities.agg(F.count_distinct("sport_type").alias("nb_sports"))
+    return side_by_side(of_people, sports).withColumn("params_version", F.lit(params.params_version))
 
 
 def unit_benefits(employees: DataFrame, benefits: DataFrame) -> DataFrame:

@@ -38,9 +38,7 @@ def declared_sport_summary(spark: SparkSession, folder: str) -> DataFrame:
 def benefit_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The company's headline figures: reach and cost of both benefits, and activity volume."""
     tables = Warehouse(spark, folder)
-    activities, params = tables.read("activities"), tables.parameters()
-    staff = gold.with_benefits(tables.read("employees"), activities, params)
-    return staff_reports.benefit_kpis(staff, activities, params)
+    return staff_reports.benefit_kpis(tables.read("employees"), tables.read("activities"), tables.parameters())
 
 
 def unit_benefits_view(spark: SparkSession, folder: str, run_time: datetime = CAMPAIGN_CLOSE) -> DataFrame:

@@ -26,9 +26,8 @@ def prerequisite_check(spark: SparkSession, folder: str) -> DataFrame:
 def ops_dashboard(spark: SparkSession, folder: str, report_time: datetime = CAMPAIGN_CLOSE) -> DataFrame:
     """One closing record: data volumes, benefits, and the quality outcomes of the last three hours."""
     tables = Warehouse(spark, folder)
-    activities = tables.read("activities")
-    staff = gold.with_benefits(tables.read("employees"), activities, tables.parameters())
-    return run_reports.closing_record(activities, staff, tables.read("quality_results"), report_time)
+    everyone = gold.all_staff_numbers(tables.read("employees"), tables.read("activities"), tables.parameters())
+    return run_reports.closing_record(everyone, tables.read("quality_results"), report_time)
 
 
 def run_log_latest(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import logging
 import re
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -25,6 +26,8 @@ Record = Mapping[str, object]
 MERGES_BEFORE_REWRITE = 12
 _NOTE_FILE = "_note.json"
 
+logger = logging.getLogger(__name__)
+
 
 class Table:
     """The rows delivered as `<name>.parquet`, followed by the writes in the folder `<name>/`.
@@ -209,7 +212,9 @@ class DryRunTable(Table):
 
     def _write(self, rows: DataFrame, kind: str, note: Note | None = None) -> int:
         self._hold(rows, kind)
-        return rows.count()
+        count = rows.count()
+        logger.info("dry run: would %s '%s' with %d rows of %s", kind, self.name, count, ", ".join(rows.columns))
+        return count
 
     def _read(self, reader: DataFrameReader) -> DataFrame:
         return super()._read(reader) if self._pending is None else self._pending

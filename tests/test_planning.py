@@ -126,11 +126,11 @@ def test_estimated_quantiles_hold_nearly_the_right_place(spark, large):
     estimated = by_key(activity_queries.approx_duration_quantiles(spark, str(large)), "sport_type")
     assert estimated.keys() == exact.keys()
     for sport, durations in exact.items():
-        row, slack = estimated[sport], 0.005 * len(durations) + 1
+        row, leeway = estimated[sport], 0.005 * len(durations) + 1
         assert (row.nb, row.min_s, row.max_s) == (len(durations), durations[0], durations[-1])
         for share, value in ((0.5, row.p50_s), (0.9, row.p90_s), (0.99, row.p99_s)):
             first, last = bisect.bisect_left(durations, value) + 1, bisect.bisect_right(durations, value)
-            assert first <= last and first - slack <= share * row.nb <= last + slack
+            assert first <= last and first - leeway <= share * row.nb <= last + leeway
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from stridebook import Warehouse, build_session
 from tests.odd_rows import ODD_TABLES
-from tests.support import INPUT_TABLES, deliver, settings
+from tests.support import INPUT_TABLES, LARGE_TABLE_SETTINGS, deliver, settings
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +59,5 @@ def warehouse_of(spark: SparkSession, tmp_path: Path) -> Callable[..., Warehouse
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     """Plan as for large tables: nothing is small enough to broadcast, and no shuffle collapses into one task."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+    with settings(spark, LARGE_TABLE_SETTINGS):
         yield

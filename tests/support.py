@@ -32,6 +32,10 @@ INPUT_TABLES = (
     "config",
     "config_changes",
 )
+LARGE_TABLE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 NOW = datetime(2026, 1, 5, 9)
 OFFICE = "1 Place du Bureau"
 

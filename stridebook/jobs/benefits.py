@@ -57,8 +57,9 @@ def publish_closing(warehouse: Warehouse, closing: datetime | None, run_date: da
 def refresh_benefits(warehouse: Warehouse, run_date: date) -> Run:
     """Bring `benefits` up to date by merging in only the people whose activity count has moved since the closing.
 
-    The result always equals a full computation. Where merging cannot promise that, because the staff, the
-    parameters or the run date have changed or rows were back-dated to before the closing, all is computed anew.
+    As long as logged activities are not edited, the result equals a full computation. Where merging cannot promise
+    that, because the staff, the parameters or the run date have changed or rows were back-dated to before the
+    closing, all is computed anew.
     """
     table, params, activities = warehouse.table("benefits"), warehouse.parameters(), warehouse.read("activities")
     published = Coverage.from_note(table.note())

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from stridebook.functions.times import instant
 from stridebook.jobs.run_log import Run, logged_run
+from stridebook.operators.keyed import within_range_of
 from stridebook.operators.remote import CallPolicy, call_per_row
 from stridebook.plans import messages
 from stridebook.sources.services import ChatService
+from stridebook.sources.tables import Table
 from stridebook.sources.warehouse import Warehouse
 
 # One minute more than the five between polls, so that a late poll misses nothing.
@@ -75,21 +77,25 @@ def deliver(
     task posts its messages again, under the same keys. A dry run only counts what is pending.
     """
     with logged_run(warehouse, "notify_delivery", mailbox) as run:
-        source, receipts = warehouse.table(mailbox), warehouse.table("deliveries")
-        keyed = source.read_or_empty().select(
-            F.concat_ws("/", F.lit(mailbox), *source.layout.key).alias("message_key"),
-            F.col(MAILBOXES[mailbox]).alias("queued_at"),
-            "payload",
-        )
-        pending = keyed.join(receipts.read_or_empty().where("accepted"), "message_key", "left_anti")
+        receipts = warehouse.table("deliveries")
+        pending = _pending(warehouse.table(mailbox), receipts)
         if warehouse.dry_run:
             run.rows, run.details = 0, {"nb_pending": pending.count()}
             return run
 
         posted = call_per_row(pending, service, ["message_key", "payload"], {}, policy, order=["queued_at"])
-        attempted = receipts.append(
-            posted.withColumns({"attempted_at": instant(run_time), "accepted": F.col("error").isNull()})
-        )
+        stamps = {"attempted_at": instant(run_time), "accepted": F.col("error").isNull()}
+        attempted = receipts.append(posted.withColumns(stamps))
         run.rows = receipts.read_last_write().where("accepted").count()
         run.details = {"nb_accepted": run.rows, "nb_pending": attempted - run.rows}
     return run
+
+
+def _pending(mailbox: Table, receipts: Table) -> DataFrame:
+    """The messages without an accepting receipt. They are located by key first, to leave old payloads unread."""
+    key = mailbox.layout.key
+    queued = mailbox.read_or_empty().withColumn("message_key", F.concat_ws("/", F.lit(mailbox.name), *key))
+    if receipts.exists():
+        unsent = queued.join(receipts.read().where("accepted"), "message_key", "left_anti")
+        queued = unsent.where(within_range_of(unsent, key[0]))
+    return queued.select("message_key", F.col(MAILBOXES[mailbox.name]).alias("queued_at"), "payload")

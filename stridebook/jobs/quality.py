@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
@@ -26,7 +26,12 @@ logger = logging.getLogger(__name__)
 
 def run_input_rules(warehouse: Warehouse, run_time: datetime, suite: str = "all") -> Run:
     """Judge staff and activities by the nine input rules. See `run_checks` for what is written."""
-    return _run(warehouse, rules.input_rules(warehouse.parameters()), suite, INPUT_RULES, run_time, None)
+    with logged_run(warehouse, "quality_check", f"suite={suite}") as run:
+        checks = rules.in_suite(rules.input_rules(warehouse.parameters()), suite)
+        outcomes = _measure(warehouse, checks, run_time).values()
+        _record(warehouse, outcomes, INPUT_RULES, run.run_id, run_time)
+        _conclude(warehouse, outcomes, run)
+    return run
 
 
 def run_checks(
@@ -41,8 +46,13 @@ def run_checks(
     Every outcome is appended to the history `quality_results`, and `quality_outcomes` is replaced with this run's
     counts. The run is FAILED exactly when a blocking check fails; that raises no error.
     """
-    checks = rules.publication_checks(warehouse.parameters()) if checks is None else checks
-    return _run(warehouse, checks, suite, PUBLICATION_CHECKS, run_time, run_id)
+    with logged_run(warehouse, "quality_check", f"suite={suite}", run_id) as run:
+        checks = rules.publication_checks(warehouse.parameters()) if checks is None else checks
+        outcomes = _measure(warehouse, rules.in_suite(checks, suite), run_time).values()
+        if run_id is None or not _is_recorded(warehouse, run_id, run_time):
+            _record(warehouse, outcomes, PUBLICATION_CHECKS, run.run_id, run_time)
+        _conclude(warehouse, outcomes, run)
+    return run
 
 
 def publish_behind_gate(
@@ -84,27 +94,20 @@ def publish_behind_gate(
     return run
 
 
-def _run(
-    warehouse: Warehouse, checks: Sequence[Check], suite: str, rule_set: str, run_time: datetime, run_id: str | None
-) -> Run:
-    with logged_run(warehouse, "quality_check", f"suite={suite}", run_id) as run:
-        outcomes = _measure(warehouse, rules.in_suite(checks, suite), run_time).values()
-        warehouse.table("quality_outcomes").write_records([outcome.asDict() for outcome in outcomes], REPLACE)
-        if run_id is None or not _is_recorded(warehouse, run_id, run_time):
-            _record(warehouse, outcomes, rule_set, run.run_id, run_time)
-
-        failed = [outcome for outcome in outcomes if not outcome.resultat]
-        blocking = [outcome.regle for outcome in failed if outcome.severite == BLOCKING]
-        run.rows = len(outcomes)
-        run.details = {
-            "nb_ok": len(outcomes) - len(failed),
-            "nb_bloquants": len(blocking),
-            "nb_warnings": len(failed) - len(blocking),
-            "nb_echecs": sum(outcome.nb_echecs for outcome in outcomes),
-        }
-        if blocking:
-            run.fail(f"blocking checks failed: {', '.join(blocking)}")
-    return run
+def _conclude(warehouse: Warehouse, outcomes: Collection[Row], run: Run) -> None:
+    """Publish the counts of a run, and give it its verdict."""
+    warehouse.table("quality_outcomes").write_records([outcome.asDict() for outcome in outcomes], REPLACE)
+    failed = [outcome for outcome in outcomes if not outcome.resultat]
+    blocking = [outcome.regle for outcome in failed if outcome.severite == BLOCKING]
+    run.rows = len(outcomes)
+    run.details = {
+        "nb_ok": len(outcomes) - len(failed),
+        "nb_bloquants": len(blocking),
+        "nb_warnings": len(failed) - len(blocking),
+        "nb_echecs": sum(outcome.nb_echecs for outcome in outcomes),
+    }
+    if blocking:
+        run.fail(f"blocking checks failed: {', '.join(blocking)}")
 
 
 def _judge_suite(

@@ -166,6 +166,8 @@ def tables_needed(checks: Iterable[Check]) -> set[str]:
 
 def evaluate(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check: `regle`, `table_cible`, `colonne`, `severite`, `nb_total`, `nb_echecs` and `resultat`."""
+    if len({check.name for check in checks}) < len(checks):
+        raise ConfigurationError("every check needs a name of its own, or one outcome could hide another")
     by_table: dict[str, list[Check]] = {}
     outcomes = []
     for check in checks:

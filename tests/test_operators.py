@@ -170,3 +170,9 @@ def test_checks_declared_as_data(spark):
 def test_a_faulty_declaration_is_refused(fields):
     with pytest.raises(ConfigurationError):
         checks.checks_from_declarations([{"name": "x", "table": "items"} | fields])
+
+
+def test_two_checks_of_one_name_are_refused(spark):
+    twins = [checks.RowCount(name="size", table="items", minimum=minimum) for minimum in (0, 9)]
+    with pytest.raises(ConfigurationError, match="a name of its own"):
+        checks.evaluate(twins, {"items": spark.range(1)})

@@ -51,9 +51,11 @@ def load_sheets(warehouse: Warehouse, kind: str | None = None, run_id: str | Non
         files = sheets.with_load_order(warehouse.read("sheet_files"))
 
         def load(kind: str) -> int:
-            of_kind = F.col("sheet_kind") == kind if kind in RAW_TABLES else ~F.col("sheet_kind").isin(*RAW_TABLES)
-            table = warehouse.table(RAW_TABLES.get(kind, "unrouted_records"))
-            return table.copy_from(sheets.raw_rows(files.where(of_kind)), REPLACE)
+            stated = F.col("sheet_kind")
+            own = files.where(stated == kind if kind in RAW_TABLES else ~stated.isin(*RAW_TABLES))
+            # Asking first reads only the kind; otherwise every sheet's text would be read to find none.
+            records = sheets.raw_rows(own.limit(0) if own.isEmpty() else own)
+            return warehouse.table(RAW_TABLES.get(kind, "unrouted_records")).copy_from(records, REPLACE)
 
         counts = concurrently(warehouse.spark, load, kinds)
         run.rows = sum(counts)

@@ -164,7 +164,7 @@ def poll_coverage(activities: DataFrame, flow_runs: DataFrame) -> DataFrame:
     """How many logged polls covered each manual activity: 'missed', 'once' or 'repeated'.
 
     Instead of joining activities to time ranges, the ranges' starts (+1) and ends (-1) are put on one time line
-    with the activities; the running sum at an activity is the number of polls that cover it.
+    with the activities, added up per instant; the running sum at an activity is the number of polls that cover it.
     """
     opens, records, closes = range(3)
 
@@ -179,7 +179,8 @@ def poll_coverage(activities: DataFrame, flow_runs: DataFrame) -> DataFrame:
     entries = manual_entries(activities).select(
         F.col("id").alias("activity_id"), "created_at", F.lit(records).alias("kind"), F.lit(0).alias("step")
     )
-    time_line = union_all([entries, polls.select(F.inline(F.when(covers_something, bounds)))])
+    steps = polls.select(F.inline(F.when(covers_something, bounds)))
+    time_line = union_all([entries, steps.groupBy("created_at", "kind").agg(F.sum("step").alias("step"))])
     outcome = recode(F.col("nb_polls"), {0: "missed", 1: "once"}, default="repeated")
     return (
         sum_before(time_line, [], [F.asc_nulls_first("created_at"), "kind", "activity_id"], "step", "nb_polls")
@@ -194,9 +195,11 @@ def duplicate_people(raw_rh: DataFrame) -> DataFrame:
     No pairs of rows are formed. Rows with one staff number are first collapsed into a node, named by their lowest
     id; each name and birth date then links its nodes to the lowest of them, and those few links are followed.
     """
-    parts = [F.lower(non_blank(F.col("nom"))), F.lower(non_blank(F.col("prenom"))), clean_date(F.col("date_naissance"))]
-    cleaned = raw_rh.select("id", clean_staff_number(F.col("id_salarie")), *parts).toDF(
-        "id", "number", "nom", "prenom", "born"
+    cleaned = raw_rh.select(
+        "id",
+        clean_staff_number(F.col("id_salarie")).alias("number"),
+        *[F.lower(non_blank(F.col(name))).alias(name) for name in ("nom", "prenom")],
+        clean_date(F.col("date_naissance")).alias("born"),
     )
     # The length keeps ('ab', 'c') apart from ('a', 'bc'); one unknown part makes the whole identity null.
     identity = F.concat("born", F.lit("/"), F.length("nom"), F.lit("/"), "nom", "prenom")

@@ -72,6 +72,11 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def thousandths(measure: Column) -> Column:
+    """The value times 1000, as an exact whole number where it has up to three decimals, so that sums do not drift."""
+    return F.coalesce(_whole_thousandths(measure), measure * 1000)
+
+
 def rounded_sum(measure: Column, digits: int, unit: int = 1) -> Column:
     """Aggregate: the sum of a double column in multiples of `unit`, rounded half away from zero."""
     return _rounded_share(measure, F.lit(unit), digits)
@@ -82,15 +87,18 @@ def rounded_mean(measure: Column, digits: int, unit: int = 1) -> Column:
     return _rounded_share(measure, F.count(measure) * unit, digits)
 
 
+def _whole_thousandths(measure: Column) -> Column:
+    nearest = F.rint(measure * 1000)
+    return F.when((nearest / 1000 == measure) & (F.abs(measure) < _SHORT_LIMIT), nearest)
+
+
 def _rounded_share(measure: Column, divisor: Column, digits: int) -> Column:
     """Add doubles as the decimals they print as, so a result on a tie rounds the same way in every run.
 
     Values with up to three decimals, which is nearly all, are added as whole thousandths. Only the others pay for
     decimal arithmetic, and a group with a value that no decimal can hold is added in floating point.
     """
-    thousandths = F.rint(measure * 1000)
-    is_short = (thousandths / 1000 == measure) & (F.abs(measure) < _SHORT_LIMIT)
-    short_sum, other = F.sum(F.when(is_short, thousandths)), F.when(~is_short, measure)
+    short_sum, other = F.sum(_whole_thousandths(measure)), F.when(_whole_thousandths(measure).isNull(), measure)
     largest_other = F.max(F.abs(other))
     exact_sum = F.try_sum(other.try_cast(_PRINTED)) + (F.coalesce(short_sum, F.lit(0)) / 1000).try_cast(_PRINTED)
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridebook.functions import display
-from stridebook.functions.numbers import rounded_mean, rounded_ratio, rounded_sum, total_count
+from stridebook.functions.numbers import rounded_mean, rounded_ratio, rounded_sum, thousandths, total_count
 from stridebook.functions.times import instant, month_of
 from stridebook.operators.ordering import Order, top
 from stridebook.plans.intake import MANUAL_SOURCE
@@ -118,7 +118,7 @@ def quarterly_source_split(activities: DataFrame) -> DataFrame:
     per_source = activities.groupBy(quarter, "sport_type", source).agg(
         F.count("*").alias("rows"),
         F.count_distinct(F.when(source == MANUAL_SOURCE, F.col("employee_id"))).alias("manual_athletes"),
-        F.sum("distance_m").alias("metres"),
+        F.sum(thousandths(F.col("distance_m"))).alias("millimetres"),
     )
     bulk, manual = (total_count(F.when(source == name, rows)) for name in (BULK_SOURCE, MANUAL_SOURCE))
     return per_source.groupBy(display.quarter_label(F.col("quarter")).alias("trimestre"), "sport_type").agg(
@@ -128,7 +128,7 @@ def quarterly_source_split(activities: DataFrame) -> DataFrame:
         (F.sum(rows) - bulk - manual).alias("nb_other"),
         F.sum("manual_athletes").alias("nb_manual_athletes"),
         F.array_join(F.sort_array(F.collect_list(source)), ",").alias("sources"),
-        (F.sum("metres") / 1000).alias("distance_km"),
+        (F.sum("millimetres") / 1e6).alias("distance_km"),
     )
 
 

@@ -33,7 +33,7 @@ class Table:
     """The rows delivered as `<name>.parquet`, followed by the writes in the folder `<name>/`.
 
     `folders` lists the warehouses that the table is inherited from, oldest first; writes go to the last one only.
-    Any number of jobs may append at once, but only one at a time may replace, merge or insert by key.
+    Any number of jobs may append at once; one that replaces, compacts, merges or inserts by key must be alone.
 
     A write can carry a *note*, a small record that becomes visible together with its rows. Incremental jobs use
     it to remember how much of their input the table already holds.

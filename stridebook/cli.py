@@ -4,6 +4,7 @@ Exit status 0 means success, 1 a run that ended as FAILED (such as a blocking qu
 """
 
 import argparse
+import inspect
 import json
 import logging
 import sys
@@ -12,6 +13,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 from pathlib import Path
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
@@ -24,7 +26,7 @@ from stridebook.jobs.run_log import FAILED, Run
 from stridebook.operators.checks import Check, checks_from_declarations
 from stridebook.operators.remote import CallPolicy
 from stridebook.plans.rules import SUITES
-from stridebook.queries import catalog
+from stridebook.queries import Query, catalog
 from stridebook.session import build_session
 from stridebook.sources.csv_files import write_export
 from stridebook.sources.services import HttpRouteService, Webhook
@@ -96,6 +98,14 @@ OPTIONS = {
     },
     "--take-over": {"action": "store_true", "help": "compact a delivered table, which then takes no more deliveries"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
+    "--with": {
+        "dest": "options",
+        "action": "append",
+        "default": [],
+        "type": _key_and_value,
+        "metavar": "OPTION=VALUE",
+        "help": "set one of the query's options",
+    },
     "--csv": {"metavar": "FOLDER", "help": "export the whole result there instead of printing it"},
 }
 
@@ -139,13 +149,28 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _show(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    result = catalog()[args.query](warehouse.spark, warehouse.folder)
+    query = catalog()[args.query]
+    result = query(warehouse.spark, warehouse.folder, **_typed_options(query, dict(args.options)))
     if args.csv and not args.dry_run:
         print(write_export(result, args.csv))
     else:
         result.show(args.rows, truncate=60)
 
 
+def _query_options(query: Query) -> dict[str, type]:
+    """The arguments of a query after the session and the folder, with their types."""
+    _, _, *options = inspect.signature(query).parameters.values()
+    return {option.name: (get_args(option.annotation) or [option.annotation])[0] for option in options}
+
+
+def _typed_options(query: Query, texts: dict[str, str]) -> dict[str, object]:
+    kinds = _query_options(query)
+    try:
+        return {name: _utc_time(text) if kinds[name] is datetime else kinds[name](text) for name, text in texts.items()}
+    except (KeyError, ValueError, ArithmeticError) as error:
+        raise ConfigurationError(f"cannot use {texts}; the options of this query are {list(kinds)}") from error
+
+
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     table = warehouse.table(args.table)
     if table.takes_deliveries() and not args.take_over:
@@ -284,7 +309,9 @@ COMMANDS = {
         ["--skip-distances", "--fail-fast", "--fill-routes", "--url-file", "--connections"],
     ),
     "stream": Command("run a streaming job", _stream, ["stream", "--every"]),
-    "show": Command("print or export a named query; the warehouse is not changed", _show, ["query", "--rows", "--csv"]),
+    "show": Command(
+        "print or export a named query; the warehouse is not changed", _show, ["query", "--with", "--rows", "--csv"]
+    ),
     "compact": Command(
         "rewrite a table as one write, and list the writes that can expire", _compact, ["table", "--take-over"]
     ),
@@ -305,7 +332,9 @@ def build_parser() -> argparse.ArgumentParser:
             own.add_argument(option, **OPTIONS[option])
     show = subcommands.choices["show"]
     show.formatter_class = argparse.RawDescriptionHelpFormatter
-    show.epilog = "queries:\n" + "\n".join(f"  {name}: {query.__doc__}" for name, query in catalog().items())
+    show.epilog = "queries:\n" + "\n".join(
+        f"  {name}({', '.join(_query_options(query))})\n      {query.__doc__}" for name, query in catalog().items()
+    )
     return parser
 
 

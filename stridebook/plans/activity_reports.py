@@ -95,6 +95,7 @@ def recent_activities(activities: DataFrame, employees: DataFrame, count: int =
     order = [F.desc_nulls_last("created_at"), F.desc("id")]
     ids, staff_numbers = _first_keys(activities, order, count, "id", "employee_id")
     recent = top(activities.where(F.col("id").isin(ids)), count, order, "rang")
+    # Staff ids are unique, so this is at most `count` rows.
     people = employees.where(F.col("id").isin(staff_numbers)).select(F.col("id").alias("employee_id"), "nom", "prenom")
     return recent.join(F.broadcast(people), "employee_id", "left").select(
         "rang",

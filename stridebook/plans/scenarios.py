@@ -52,7 +52,10 @@ def price_rates(
 
 
 def proposed_scenarios(config_changes: DataFrame, current: Parameters) -> Iterator[Parameters]:
-    """Each proposed version as a full parameter set: its latest readable change per key, over `current`."""
+    """Each proposed version as a full parameter set: its latest readable change per key, over `current`.
+
+    Spark reduces the changes to six values per version; only those are fetched, like the parameters in force.
+    """
     numeric = {key: kind for key, kind in PARAMETER_TYPES.items() if kind in _READABLE}
     text = strip(F.col("valeur"))
 

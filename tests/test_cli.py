@@ -6,6 +6,7 @@ import pytest
 
 from stridebook import Warehouse
 from stridebook.cli import COMMANDS, main
+from stridebook.sources.csv_files import read_export
 from tests.support import NOW, activity, by_key, config, deliver, employee, sheet
 
 
@@ -50,6 +51,16 @@ def test_a_dry_run_prints_its_record_and_creates_nothing(run, tmp_path):
     assert not (tmp_path / "warehouse").exists()
 
 
+def test_a_query_takes_typed_options_and_can_be_exported(spark, run, tmp_path):
+    assert run("show", "budget_rate_search", "--with", "budget_per_head=0", "--csv", str(tmp_path / "out"))[0] == 0
+    columns = "bu string, payees int, budget double, rate double, cost double"
+    exported = read_export(spark, str(tmp_path / "out"), columns)
+    assert {row.budget for row in exported.collect()} == {0}
+    for faulty in ("budget_per_head=much", "seed=1"):
+        status, printed = run("show", "budget_rate_search", "--with", faulty)
+        assert status == 2 and "the options of this query are ['budget_per_head']" in printed
+
+
 def test_checks_can_come_from_a_file(spark, run, tmp_path):
     declared = [{"kind": "bounds", "name": "leave_days", "table": "employees", "column": "nb_jours_cp", "maximum": 1}]
     (tmp_path / "checks.json").write_text(json.dumps(declared))

@@ -1,6 +1,9 @@
 """A many-to-one join that does not send all rows of a frequent key to one task."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridebook.session import shuffle_partitions
@@ -11,24 +14,21 @@ HOT_KEY_SHARE = 0.01
 SALTS_PER_PARTITION = 8
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join `rows` to a `table` that has at most one row per `key`.
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, and_on: Sequence[str] = ()) -> DataFrame:
+    """Left-join `rows` to a `table` that has at most one row per `key` and further columns `and_on`.
 
     A table within the session's broadcast limit is broadcast, and `rows` stay where they are. Beyond the limit,
-    rows with a frequent or null key are spread over all shuffle partitions, and only the few frequent keys'
-    table rows are copied to each. `spread_by` names a column that varies within a key, such as the row id; the
+    rows with a frequent or null key are spread over the shuffle partitions, and only the few frequent keys'
+    table rows are copied to them. `spread_by` names a column that varies within a key, such as the row id; the
     salt is its hash, so a retried task sends every row to the same place again.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, "left")
+        return rows.join(F.broadcast(table), [key, *and_on], "left")
 
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    frequent = rows.freqItems([key], HOT_KEY_SHARE).first()[0]
-    is_hot = F.col(key).isin([value for value in frequent if value is not None])
-    row_salt = F.when(F.col(key).isNull() | is_hot, F.pmod(F.hash(spread_by), salts)).otherwise(0)
-    table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted_table = table.withColumn("_salt", F.explode(table_salts))
-    return rows.withColumn("_salt", row_salt).join(salted_table, [key, "_salt"], "left").drop("_salt")
+    salts = _salts_per_key(rows, key)
+    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    salted_table = table.where(F.col(key).isNotNull()).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_rows.join(salted_table, [key, *and_on, "_salt"], "left").drop("_salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -36,3 +36,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= limit
+
+
+def _salts_per_key(rows: DataFrame, key: str) -> Column:
+    """Over how many salts a key is spread: in proportion to its share if it is frequent, and else just one."""
+    most = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    # The sketch names at most 1 / HOT_KEY_SHARE keys, rare ones among them; counting tells which are frequent.
+    suspects = [value for value in rows.freqItems([key], HOT_KEY_SHARE).first()[0] if value is not None]
+    counts = rows.groupBy(F.when(F.col(key).isin(suspects), F.col(key))).count().collect()
+    total = sum(count for _, count in counts)
+    salts = F.when(F.col(key).isNull(), most)
+    for value, count in counts:
+        if value is not None and count >= HOT_KEY_SHARE * total:
+            salts = salts.when(F.col(key) == F.lit(value), math.ceil(most * count / total))
+    return salts.otherwise(1)

@@ -50,6 +50,12 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, and any that are missing above it."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> str:
     """Make a new folder, and have it removed when the application ends."""
     system, location = _locate(spark, path)

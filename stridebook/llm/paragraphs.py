@@ -11,10 +11,12 @@ that every long passage holds one. Excerpts are too short for near matches, and
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,9 @@ from stridebook.llm.documents import distinct_texts, document_key, document_rank
 from stridebook.llm.graph import with_leaders
 from stridebook.llm.hashing import digest, gram_hashes, minimisers
 from stridebook.llm.minhash import Banding, collisions, similar_components
-from stridebook.llm.spans import OPEN_MARKS, cut_marked, settle
+from stridebook.llm.spans import OPEN_MARKS, cut_marked, merged, settle, word_bounds
 from stridebook.llm.staging import stage
+from stridebook.operators.keyed import union_all
 
 _PLACE = {"line": pa.int32(), "start": pa.int32(), "end": pa.int32()}
 _PARAGRAPHS = pa.list_(pa.struct(_PLACE | {"node": pa.binary(), "buckets": pa.list_(pa.int64())}))
@@ -46,12 +49,8 @@ def remove_repeated_paragraphs(
     """
     if not banding.shingle_words <= min_words <= (passage_words or min_words):
         raise ValueError("min_words must lie between the length of a shingle and passage_words")
-    marks = similar_paragraphs(docs, banding, min_words)
-    if passage_words:
-        texts = docs.select(document_key(), text_bytes().alias("text"))
-        excerpts = texts.mapInArrow(partial(_excerpts, min_words=min_words, passage_words=passage_words), OPEN_MARKS)
-        marks = marks.unionByName(stage(settle(excerpts)))
-    return cut_marked(distinct_texts(docs), marks)
+    marks = [_repeated_excerpts(docs, min_words, passage_words)] if passage_words else []
+    return cut_marked(distinct_texts(docs), union_all([*marks, similar_paragraphs(docs, banding, min_words)]))
 
 
 def similar_paragraphs(docs: DataFrame, banding: Banding, min_words: int) -> DataFrame:
@@ -99,19 +98,42 @@ def _paragraphs(docs: DataFrame, banding: Banding, min_words: int) -> DataFrame:
     return found.select(F.struct("doc", "line", "start", "end").alias("place"), "node", "buckets")
 
 
-def _excerpts(batches: Iterator[pa.RecordBatch], min_words: int, passage_words: int) -> Iterator[pa.RecordBatch]:
-    """A mark for every excerpt. Repeats within a batch are decided here; its first of each is left to `settle`."""
+def _repeated_excerpts(docs: DataFrame, min_words: int, passage_words: int) -> DataFrame:
+    texts = docs.select(document_key(), text_bytes().alias("text"))
+    mark = partial(_mark_excerpts, min_words=min_words, passage_words=passage_words)
+    return stage(settle(texts.mapInArrow(mark, OPEN_MARKS)))
+
+
+def _mark_excerpts(batches: Iterator[pa.RecordBatch], min_words: int, passage_words: int) -> Iterator[pa.RecordBatch]:
+    """Mark the excerpts that repeat within a batch, and leave the batch's first of every excerpt to `settle`."""
     for docs in text_slices(batches, _TEXT_BYTES_AT_ONCE):
         in_order = docs.take(np.unique(document_ranks(docs.field("doc")), return_index=True)[1])
-        starts, digests = [], []
-        for words in map(bytes.split, each(in_order.field("text"))):
-            starts.append(np.unique(minimisers(gram_hashes(words, min_words), passage_words - min_words + 1)))
-            digests += [digest(words[start : start + min_words]) for start in starts[-1].tolist()]
-        owners = np.repeat(np.arange(len(starts)), [len(own) for own in starts])
-        start, digests = np.concatenate(starts).astype(np.int32), pa.array(digests, pa.binary())
+        found = [_excerpts(text, min_words, passage_words) for text in each(in_order.field("text"))]
+        places = np.concatenate([(owner << 32) + starts for owner, (starts, _) in enumerate(found)])
+        digests = pa.array(list(chain.from_iterable(own for _, own in found)), pa.binary())
         first = pc.index_in(digests, digests).to_numpy()
-        later = first != np.arange(len(digests))
-        places = pa.record_batch({"doc": in_order.field("doc").take(owners), "start": start, "end": start + min_words})
-        marks = places.append_column("removed", pa.array(later))
-        yield marks.append_column("digest", digests).filter(~later)
-        yield marks.append_column("digest", pa.nulls(len(marks), pa.binary())).filter(np.bincount(first)[first] > 1)
+        later, repeated = first != np.arange(len(first)), np.bincount(first)[first] > 1
+
+        marks = partial(_marks, in_order.field("doc"))
+        yield marks(places[~later], places[~later] + min_words, False, digests.filter(~later))
+        for chosen, removed in ((places[later], True), (places[repeated & ~later], False)):
+            yield marks(*merged(chosen, chosen + min_words), removed)
+
+
+def _excerpts(text: bytes, min_words: int, passage_words: int) -> tuple[np.ndarray, list[bytes]]:
+    """The first word and the digest of each excerpt."""
+    words = text.split()
+    starts = np.unique(minimisers(gram_hashes(words, min_words), passage_words - min_words + 1))
+    spaced = b" ".join(words)
+    bounds = word_bounds(spaced)
+    extents = zip(bounds[starts, 0].tolist(), bounds[starts + min_words - 1, 1].tolist())
+    return starts, [xxhash.xxh3_128_digest(spaced[first:last]) for first, last in extents]
+
+
+def _marks(
+    docs: pa.Array, starts: np.ndarray, ends: np.ndarray, removed: bool, digests: pa.Array | None = None
+) -> pa.RecordBatch:
+    """Marks from places that hold the index into `docs` in their upper 32 bits, and the word in their lower."""
+    place = {"doc": docs.take(starts >> 32), "start": starts.astype(np.int32), "end": ends.astype(np.int32)}
+    digests = pa.nulls(len(starts), pa.binary()) if digests is None else digests
+    return pa.record_batch(place | {"removed": np.full(len(starts), removed), "digest": digests})

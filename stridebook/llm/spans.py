@@ -4,21 +4,16 @@ The operators that find repeats describe them as *marks*, rows of `doc`, `start`
 included) and `removed`, which is false for the occurrence that stays. Marks may overlap.
 """
 
-import re
-from collections.abc import Iterable
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridebook.llm.batches import each, spark_type
-from stridebook.llm.documents import KEY_TYPE, WORD, text_bytes
-
-Span = tuple[int, int]
+from stridebook.llm.documents import KEY_TYPE, text_bytes
 
 # The columns that `settle` takes.
 OPEN_MARKS = f"doc {KEY_TYPE}, start int, end int, removed boolean, digest binary"
-_WORD = re.compile(WORD.encode())
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _CUT = pa.struct(
     {"text": pa.binary(), "repeated_words": pa.int64(), "removed_words": pa.int64(), "removed_spans": _SPANS}
@@ -53,12 +48,7 @@ def cut_marked(texts: DataFrame, marks: DataFrame) -> DataFrame:
 
     @F.arrow_udf(spark_type(_CUT))
     def cut(marked_texts: pa.Array, marks_per_text: pa.Array) -> pa.Array:
-        rows = []
-        for text, own in zip(each(marked_texts), each(marks_per_text)):
-            repeated = _merged((mark["start"], mark["end"]) for mark in own or ())
-            removed = _merged((mark["start"], mark["end"]) for mark in own or () if mark["removed"])
-            rows.append((_without(text, removed) if removed else None, _words(repeated), _words(removed), removed))
-        return pa.array(rows, _CUT)
+        return pa.array([_cut(text, own.values) for text, own in zip(each(marked_texts), marks_per_text)], _CUT)
 
     per_document = marks.groupBy("doc").agg(F.collect_set(F.struct("start", "end", "removed")).alias("marks"))
     only_if_marked = F.when(F.col("marks").isNotNull(), text_bytes())
@@ -75,28 +65,37 @@ def cut_marked(texts: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
-def _merged(spans: Iterable[Span]) -> list[Span]:
-    merged: list[Span] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged
+def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends, in order, of the union of some spans."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    after_gap = np.flatnonzero(starts[1:] > ends[:-1]) + 1
+    return np.append(starts[:1], starts[after_gap]), np.append(ends[after_gap - 1], ends[-1:])
+
+
+def word_bounds(text: bytes) -> np.ndarray:
+    """Per word, the offsets of its first byte and of the byte after its last."""
+    codes = np.frombuffer(b" " + text + b" ", np.uint8)
+    blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    return np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2)
 
 
-def _words(spans: list[Span]) -> int:
-    return sum(end - start for start, end in spans)
+def _cut(text: bytes | None, marks: pa.StructArray | None) -> tuple:
+    if marks is None:
+        return None, 0, 0, []
+    starts, ends, goes = (column.to_numpy(zero_copy_only=False) for column in marks.flatten())
+    repeated, removed = np.column_stack(merged(starts, ends)), np.column_stack(merged(starts[goes], ends[goes]))
+    spans = list(map(tuple, removed.tolist()))
+    return _without(text, spans) if spans else None, np.diff(repeated).sum(), np.diff(removed).sum(), spans
 
 
-def _without(text: bytes, spans: list[Span]) -> bytes:
+def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     """Cut out each span with the gap after it, or the gap before it where that spares a line break or ends the text."""
-    words = [word.span() for word in _WORD.finditer(text)]
+    words = word_bounds(text)
     kept, resume = [], 0
     for start, end in spans:
-        first, last = words[start][0], words[end - 1][1]
-        following = words[end][0] if end < len(words) else len(text)
-        preceding = words[start - 1][1] if start else first
+        first, last = words[start, 0], words[end - 1, 1]
+        following = words[end, 0] if end < len(words) else len(text)
+        preceding = words[start - 1, 1] if start else first
         if start and (end == len(words) or text.count(b"\n", last, following) > text.count(b"\n", preceding, first)):
             first = preceding
         else:

@@ -23,7 +23,9 @@ TOKEN = np.dtype("<u4")
 _PIECE = pa.struct(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "token_ids": pa.binary()}
 )
-_TEXT_BYTES_AT_ONCE = 32_000_000
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
+_TEXT_BYTES_AT_ONCE = 16_000_000
+_REMEMBERED_BYTES = 36_000_000
 _WORD_BYTES_PER_CALL = 1_000
 _PIECES_AT_ONCE = 512
 
@@ -48,8 +50,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int,
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
-    cut = partial(_pieces, definition=definition, end_id=end_id, max_tokens=max_tokens, by_word=by_word)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer).read_text(encoding="utf-8")})
+    cut = partial(_pieces, shared=shared, end_id=end_id, max_tokens=max_tokens, by_word=by_word)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
     return texts.mapInArrow(cut, spark_type(_PIECE))
 
@@ -73,21 +75,35 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """Encodes each distinct word of a batch once, and puts the texts' ids together from their words'."""
+    """Puts a text's ids together from those of its words, which it remembers until its memory is full."""
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
         # Words are encoded many to a call. No word holds a line break, so as a token it tells where each one ends.
         self._tokenizer.add_special_tokens(["\n"])
         self._word_end = self._tokenizer.token_to_id("\n")
+        self._forget()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        ids = self._ids_per_word(words.dictionary)
+        ids = self._recalled(words.dictionary)
         for start, end in pairwise(split.offsets.to_pylist()):
             yield ids.take(words.indices[start:end]).values.to_numpy()
 
+    def _recalled(self, words: pa.Array) -> pa.ListArray:
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(words, self._known["word"]).fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
+        new = words.filter(places < 0)
+        if len(new):
+            places[places < 0] = len(self._known) + np.arange(len(new))
+            self._known = pa.concat_batches([self._known, pa.record_batch([new, self._ids_per_word(new)], _KNOWN)])
+        return self._known["ids"].take(places)
+
+    def _forget(self) -> None:
+        self._known = pa.RecordBatch.from_pylist([], _KNOWN)
+
     def _ids_per_word(self, words: pa.Array) -> pa.ListArray:
         calls = slices(words, pc.binary_length(words).to_numpy(), _WORD_BYTES_PER_CALL)
         ids = np.concatenate([self._ids("\n".join(some.to_numpy(zero_copy_only=False)) + "\n") for some in calls])
@@ -96,9 +112,12 @@ class WordEncoder(TextEncoder):
 
 
 def _pieces(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, max_tokens: int, by_word: bool
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: int, max_tokens: int, by_word: bool
 ) -> Iterator[pa.RecordBatch]:
-    encoder = (WordEncoder if by_word else TextEncoder)(definition.value)
+    # A worker keeps its copy of a broadcast from task to task, and with it the encoder and the words that it knows.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = (WordEncoder if by_word else TextEncoder)(shared.value["definition"])
+    encoder = shared.value["encoder"]
 
     def rows(docs: pa.StructArray) -> Iterator[tuple]:
         for doc_id, text_ids in zip(each(docs.field("doc_id")), encoder.encode(docs.field("text"))):

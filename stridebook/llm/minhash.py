@@ -86,14 +86,16 @@ def collisions(signatures: DataFrame, banding: Banding) -> DataFrame:
     Close texts agree in many bands. Of buckets with the very same members only one is listed.
     """
     seats = F.ceil(F.col("words") / _WORDS_PER_SEAT).alias("seats")
-    members = signatures.select("node", seats, F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("members"), F.sum("seats").alias("seats"), F.bit_xor(F.xxhash64("node")).alias("roster")
+    banded = signatures.select("node", seats, F.explode("buckets").alias("bucket"))
+    sizes = stage(banded.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1))
+    members = stage(lookup(banded, sizes, "bucket", spread_by="node").where(F.col("members").isNotNull()))
+
+    rosters = members.groupBy("bucket", "members").agg(
+        F.sum("seats").alias("seats"), F.bit_xor(F.xxhash64("node")).alias("roster")
     )
-    same_members = buckets.where(F.col("members") > 1).groupBy("members", "seats", "roster")
-    distinct = same_members.agg(F.min("bucket").alias("bucket"))
+    distinct = rosters.groupBy("members", "seats", "roster").agg(F.min("bucket").alias("bucket"))
     tiles = F.least(F.ceil(F.col("seats") / banding.seats), F.ceil(F.col("members") / 2)).alias("tiles")
-    found = lookup(members.drop("seats"), stage(distinct.select("bucket", tiles)), "bucket", spread_by="node")
+    found = lookup(members, stage(distinct.select("bucket", tiles)), "bucket", spread_by="node")
     shared = F.collect_list(F.struct("bucket", "tiles")).alias("shared")
     return found.where(F.col("tiles").isNotNull()).groupBy("node").agg(shared)
 

@@ -26,12 +26,12 @@ from stridebook.llm.graph import with_leaders
 from stridebook.llm.hashing import digest, gram_hashes, minimisers
 from stridebook.llm.minhash import Banding, collisions, similar_components
 from stridebook.llm.spans import OPEN_MARKS, cut_marked, merged, settle, word_bounds
-from stridebook.llm.staging import stage
+from stridebook.llm.staging import stage, stage_briefly
 from stridebook.operators.keyed import union_all
 
 _PLACE = {"line": pa.int32(), "start": pa.int32(), "end": pa.int32()}
 _PARAGRAPHS = pa.list_(pa.struct(_PLACE | {"node": pa.binary(), "buckets": pa.list_(pa.int64())}))
-_TEXT_BYTES_AT_ONCE = 16_000_000
+_TEXT_BYTES_AT_ONCE = 8_000_000
 
 
 def remove_repeated_paragraphs(
@@ -55,28 +55,29 @@ def remove_repeated_paragraphs(
 
 def similar_paragraphs(docs: DataFrame, banding: Banding, min_words: int) -> DataFrame:
     """One mark (see `spans`) for each paragraph of at least `min_words` that has an equal or similar one."""
-    paragraphs = stage(_paragraphs(docs, banding, min_words))
-    distinct = stage(
-        paragraphs.groupBy("node", (F.col("place.end") - F.col("place.start")).alias("words")).agg(
-            F.min("place").alias("place"), F.first("buckets").alias("buckets")
-        )
-    )
-    colliding = collisions(distinct, banding).join(distinct, "node")
-    wanted = stage(
-        colliding.groupBy("place.doc").agg(F.collect_list(F.struct("place.line", "node", "shared")).alias("wanted"))
-    )
+    with stage_briefly(_paragraphs(docs, banding, min_words)) as paragraphs:
+        occurrences = stage(paragraphs.select("node", "place").distinct())
+        identical = paragraphs.groupBy("node", (F.col("place.end") - F.col("place.start")).alias("words"))
+        with stage_briefly(identical.agg(F.min("place").alias("place"), F.first("buckets").alias("buckets"))) as firsts:
+            colliding = stage(collisions(firsts, banding).join(firsts.select("node", "place"), "node"))
+
+    known = similar_components(stage(_with_text(colliding, docs)), banding)
+    grouped = with_leaders(occurrences, known, "place")
+    removed = (F.col("place") != F.col("leader")).alias("removed")
+    return grouped.where(F.col("group_size") > 1).select("place.doc", "place.start", "place.end", removed)
+
+
+def _with_text(paragraphs: DataFrame, docs: DataFrame) -> DataFrame:
+    """`node` and `shared` of each paragraph, with the `text` found at its `place`."""
 
     def with_text(paragraph: Column) -> Column:
         return paragraph.withField("text", F.get("lines", paragraph["line"]).cast("binary"))
 
+    wanted = F.collect_list(F.struct("place.line", "node", "shared")).alias("wanted")
     # Exploding the one array of lines makes Spark split each text once, and not once for each wanted line.
     lines = F.explode(F.array(F.split("text", "\n"))).alias("lines")
-    split = distinct_texts(docs).join(wanted, "doc").select("wanted", lines)
-    known = similar_components(stage(split.select(F.inline(F.transform("wanted", with_text))).drop("line")), banding)
-
-    grouped = with_leaders(stage(paragraphs.select("node", "place").distinct()), known, "place")
-    removed = (F.col("place") != F.col("leader")).alias("removed")
-    return grouped.where(F.col("group_size") > 1).select("place.doc", "place.start", "place.end", removed)
+    split = distinct_texts(docs).join(paragraphs.groupBy("place.doc").agg(wanted), "doc").select("wanted", lines)
+    return split.select(F.inline(F.transform("wanted", with_text))).drop("line")
 
 
 def _paragraphs(docs: DataFrame, banding: Banding, min_words: int) -> DataFrame:

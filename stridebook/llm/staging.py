@@ -1,22 +1,42 @@
 """Keeping the result of one step of a long job, and nothing else of that step."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
-from stridebook.session import materialize
+from pyspark.sql import DataFrame, SparkSession
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from stridebook.session import materialize, staged
+
+STEP_SETTINGS = {
+    # Shuffle files go once the step is written, so a job needs executor disk for its largest step, not for all.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark's default of 10,000 rows is a lot of text, of which the JVM and Python each hold several copies.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the cluster's shared folder, where they outlive any executor, and read them back.
-
-    Spark is told to release the step's shuffle files as soon as the write is done. A job therefore needs executor
-    disk for its largest step, not for all its steps together.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES, "false")
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    """Write `rows` to the cluster's shared folder, where they outlive any executor, and read them back."""
+    with _step(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def stage_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """`stage` for large rows that only the next steps need. The files go with the block."""
+    with ExitStack() as until_the_end:
+        with _step(rows.sparkSession):
+            written = until_the_end.enter_context(staged(rows))
+        yield written
+
+
+@contextmanager
+def _step(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in STEP_SETTINGS}
+    try:
+        for key, value in STEP_SETTINGS.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

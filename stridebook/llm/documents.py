@@ -22,7 +22,9 @@ def document_key() -> Column:
     """The column `doc`: a document's identity, never null, ordered by which document should stay."""
     doc_id = F.col("doc_id").cast("long")
     text_hash = F.xxhash64(F.col("text").cast("string"))
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), text_hash.alias("text_hash")).alias("doc")
+    key = F.struct(doc_id.isNull(), doc_id, text_hash)
+    # With just the type that a key has when read from Parquet, a join needs no cast and so keeps its partitioning.
+    return key.cast(KEY_TYPE).alias("doc")
 
 
 def document_ranks(keys: pa.StructArray) -> np.ndarray:

@@ -54,6 +54,17 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^ \t\n\v\f\r]+", text or "")
 
 
+def text_shuffles(rows: DataFrame) -> int:
+    """How many different shuffles in the plan of `rows` carry text."""
+
+    def shuffles(node) -> list:
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        return [node] * (node.nodeName() == "Exchange") + [found for child in children for found in shuffles(child)]
+
+    plan = rows._jdf.queryExecution().executedPlan().initialPlan()
+    return len({node.semanticHash() for node in shuffles(plan) if ":string" in node.schema().catalogString()})
+
+
 def classes(nodes: Iterable[Hashable], linked: Callable[[Hashable, Hashable], bool]) -> dict:
     """Each node's smallest reachable node, by trying every pair."""
     members = {node: {node} for node in nodes}

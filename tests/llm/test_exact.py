@@ -6,7 +6,7 @@ import pytest
 
 from stridebook.llm import exact
 from stridebook.llm.queries import EQUAL_TEXT_GROUPS_SQL, exact_dedup
-from tests.llm.corpus import ODD_ROWS, edited, frame, prose
+from tests.llm.corpus import ODD_ROWS, edited, frame, prose, text_shuffles
 from tests.support import in_any_order, rows_of
 
 
@@ -63,13 +63,13 @@ def test_an_insertion_changes_only_the_chunks_next_to_it(spark):
     assert len(set(chunks[1]) - set(chunks[2])) <= 2
 
 
-def test_one_unchanged_row_of_each_group_stays_whatever_the_ids(spark):
+def test_one_unchanged_row_of_each_group_stays_whatever_the_ids(spark, as_on_a_cluster):
     rows = [
         (None, "a b"), (7, "a\nb", "x"), (7, "a\nb", "w"), (8, "a b"), (8, "c"), (None, "d"), (None, "d"), (9, None)
     ]
     docs = frame(spark, rows)
     kept = exact.drop_exact_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and text_shuffles(kept) == 1
     expected = [(7, "a\nb", "w"), (8, "c", None), (None, "d", None), (9, None, None)]
     assert rows_of(kept, "doc_id", "text", "source") == in_any_order(expected)
 

@@ -5,7 +5,7 @@ import pytest
 
 from stridebook.llm.queries import suffix_array_dedup
 from stridebook.llm.suffix_array import remove_repeated_passages
-from tests.llm.corpus import ODD_ROWS, frame, prose, sample_rows, words_of
+from tests.llm.corpus import ODD_ROWS, frame, prose, sample_rows, text_shuffles, words_of
 from tests.support import by_key, in_any_order, physical_plan, rows_of
 
 
@@ -58,7 +58,7 @@ def test_a_common_passage_and_odd_texts_are_cut_as_by_brute_force(spark, as_on_a
     found = outcome(result)
     assert found == brute_force(rows, 50)
     assert [found[number][2] for number in range(6)] == [0, 0, 0, 0, 50, 120]
-    assert "ReusedExchange" in physical_plan(result)
+    assert text_shuffles(result) == 1 and "ReusedExchange" in physical_plan(result)
 
 
 def test_what_is_not_cut_keeps_its_layout(spark):

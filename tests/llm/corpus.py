@@ -55,11 +55,12 @@ def words_of(text: str | None) -> list[str]:
 
 
 def text_shuffles(rows: DataFrame) -> int:
-    """How many different shuffles in the plan of `rows` carry text."""
+    """How many different shuffles by key in the plan of `rows` carry text."""
 
     def shuffles(node) -> list:
         children = [node.children().apply(place) for place in range(node.children().size())]
-        return [node] * (node.nodeName() == "Exchange") + [found for child in children for found in shuffles(child)]
+        by_key = node.simpleString(10).startswith("Exchange hashpartitioning")
+        return [node] * by_key + [found for child in children for found in shuffles(child)]
 
     plan = rows._jdf.queryExecution().executedPlan().initialPlan()
     return len({node.semanticHash() for node in shuffles(plan) if ":string" in node.schema().catalogString()})

@@ -24,6 +24,11 @@ def month_of(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "month")
 
 
+def month_name(moment: datetime) -> str:
+    """The calendar month as tables name their partitions, such as '2025-06'."""
+    return moment.isoformat()[:7]
+
+
 def days(count: int) -> Column:
     """An interval of `count` days of 24 hours."""
     return F.make_dt_interval(days=F.lit(max(-LONGEST_SPAN_DAYS, min(count, LONGEST_SPAN_DAYS))))

@@ -69,4 +69,4 @@ def require_ready(warehouse: Warehouse, names: Iterable[str], minimum_rows: Mapp
 
 
 def _missing_columns(table: Table, rows: DataFrame) -> list[str]:
-    return [column for column in table.layout.columns if column not in rows.columns]
+    return [column for column in table.layout.columns if column not in (*rows.columns, *table.layout.optional)]

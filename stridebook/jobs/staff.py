@@ -38,8 +38,7 @@ def merge_staff(warehouse: Warehouse, run_time: datetime, run_id: str | None = N
     A delivery touches a large part of the staff, so the table is rewritten rather than patched.
     """
     with logged_run(warehouse, "etl_silver", "upsert", run_id) as run:
-        staff = warehouse.table("employees")
-        merged = silver.merged_staff(staff.read_or_empty(), warehouse.read("silver_employees"), run_time)
-        run.rows = staff.replace(merged)
+        delivered = warehouse.read("silver_employees")
+        run.rows = warehouse.table("employees").rewrite(lambda staff: silver.merged_staff(staff, delivered, run_time))
         run.details["updated_at"] = run_time
     return run

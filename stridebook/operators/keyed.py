@@ -6,7 +6,10 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import DateType, LongType
+
+_BUCKET_BITS = [62, 32, 24, 16, 8, 2]
+_MOST_BUCKETS = 100
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str, *aggregates: Column) -> DataFrame:
@@ -34,14 +37,23 @@ def with_presence(rows: DataFrame, others: DataFrame, key: str, flag: str) -> Da
 
 
 def within_range_of(rows: DataFrame, key: str) -> Column:
-    """The condition that `key` lies between its extremes in `rows`, which are measured now.
+    """The condition that `key` lies in one of the stretches that it occupies in `rows`, which are measured now.
 
-    Parquet can check such a literal range against its statistics, and so skip most of a table whose ids grow
-    over time. Each quarter of the 64-bit ids gets a range of its own, since one is reserved for form entries.
+    Parquet can check such literal ranges against its statistics, and so skip most of a table whose ids or days grow
+    over time. Keys are put into the finest buckets of which they fill few enough, so one old id among new ones adds
+    a range of its own instead of everything in between. Text keys get one range.
     """
-    quarter = F.shiftright(key, 62) if isinstance(rows.schema[key].dataType, LongType) else F.lit(True)
-    extremes = rows.groupBy(quarter).agg(F.min(key), F.max(key)).collect()
-    return reduce(or_, [F.col(key).between(lowest, highest) for _, lowest, highest in extremes], F.lit(False))
+    kind = rows.schema[key].dataType
+    number = {LongType(): F.col(key), DateType(): F.unix_date(key).cast("long")}.get(kind, F.lit(0))
+    bucketed = rows.select(key, F.explode(F.lit(_BUCKET_BITS)).alias("bits"), number.alias("number")).dropna()
+    buckets = bucketed.groupBy("bits", F.expr("shiftright(number, bits)").alias("bucket")).agg(F.min(key), F.max(key))
+    found = buckets.orderBy(F.desc("bits"), "bucket").limit(_MOST_BUCKETS).collect()
+    complete = found if len(found) < _MOST_BUCKETS else [row for row in found if row.bits > found[-1].bits]
+
+    ranges: dict[int, tuple] = {}
+    for _, bucket, lowest, highest in (row for row in complete if row.bits == complete[-1].bits):
+        ranges[bucket] = (ranges.pop(bucket - 1, [lowest])[0], highest)
+    return reduce(or_, [F.col(key).between(*ends) for ends in ranges.values()], F.lit(False))
 
 
 def change_kind(was_stored: Column, was_delivered: Column) -> Column:

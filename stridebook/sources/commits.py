@@ -1,54 +1,46 @@
 """All-or-nothing writes with plain Spark output folders.
 
-Every write goes to a new numbered subfolder, such as `00000007.append.1f2e3d4c`, and counts only once Spark has
-left its `_SUCCESS` marker there. Nothing is overwritten or deleted, so a stopped write is invisible, a running
-reader keeps its files, and a job may replace the very table that it reads.
+Every write goes to a new numbered subfolder, such as `00000007.append.1f2e3d4c`, which gets the ending `.done` once
+Spark has finished it. Batch readers and streams alike see only such folders. No earlier write is changed, so a stopped
+write is invisible, a running reader keeps its files, and a job may replace the very table that it reads.
 """
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
 from stridebook.sources import files
 
-REPLACE = "replace"
+# New rows, beside or in place of all earlier ones. Streams follow these.
 APPEND = "append"
-MERGE = "merge"
-MARKER = "_SUCCESS"
+REPLACE = "replace"
+# The earlier rows in a new state: all of them, or those of some partitions. Streams have seen them before.
+REWRITE = "rewrite"
+PATCH = "patch"
+DONE = ".done"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One write. Its kind says how it relates to the earlier ones."""
+    """One finished write. Its kind says how it relates to the earlier ones."""
 
-    number: int
     kind: str
     path: str
 
 
-def newest_first(spark: SparkSession, folder: str) -> Iterator[Commit]:
-    """The finished writes in `folder`. Markers are looked up one by one, so a long history costs only if it is read."""
-    for attempt in reversed(_attempts(spark, folder)):
-        if files.exists(spark, f"{attempt.path}/{MARKER}"):
-            yield attempt
-
-
-def next_path(spark: SparkSession, folder: str, kind: str) -> str:
-    """Where the next write goes. The random suffix keeps concurrent appends apart."""
-    number = max((attempt.number for attempt in _attempts(spark, folder)), default=0) + 1
-    return f"{folder}/{number:08d}.{kind}.{uuid.uuid4().hex[:8]}"
-
-
-def marking_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer for a path from `next_path`. It leaves the marker even on a cluster that has markers turned off."""
-    return rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def finished(spark: SparkSession, folder: str) -> list[Commit]:
+    """The finished writes in `folder`, oldest first."""
+    return [Commit(path.split(".")[-3], path) for path in files.matching(spark, f"{folder}/[0-9]*.*.*{DONE}")]
 
 
-def _attempts(spark: SparkSession, folder: str) -> list[Commit]:
-    attempts = []
-    for path in files.matching(spark, f"{folder}/[0-9]*.{{{REPLACE},{APPEND},{MERGE}}}.*"):
-        number, kind, _ = path.rpartition("/")[2].split(".", 2)
-        attempts.append(Commit(int(number), kind, path))
-    return attempts
+@contextmanager
+def committed(spark: SparkSession, folder: str, kind: str) -> Iterator[str]:
+    """A path to write to, which counts once the block ends well. Its random part keeps concurrent appends apart."""
+    latest = finished(spark, folder)[-1:]
+    number = int(files.name_of(latest[0].path).partition(".")[0]) + 1 if latest else 1
+    path = f"{folder}/{number:08d}.{kind}.{uuid.uuid4().hex[:8]}"
+    yield path
+    files.rename(spark, path, path + DONE)

@@ -28,6 +28,26 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def name_of(path: str) -> str:
+    """The last part of a path."""
+    return path.rpartition("/")[2]
+
+
+def sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size in bytes of a file, or of each entry of a folder that Spark would read."""
+    system, location = _locate(spark, path)
+    listed = {status.getPath().toString(): status.getLen() for status in system.listStatus(location)}
+    return {entry: size for entry, size in sorted(listed.items()) if not name_of(entry).startswith(("_", "."))}
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    system, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"cannot rename '{path}' to '{new_path}'")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if there is no such file."""
     system, location = _locate(spark, path)

@@ -18,10 +18,17 @@ MONEY = T.DecimalType(12, 2)
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns of a table, and those among them that identify a row."""
+    """The columns of a table, and those among them that identify a row.
+
+    Attributes:
+        by_month_of: the time by whose month the rows that jobs write are partitioned.
+        optional: columns that jobs fill in, and that a delivery need not have.
+    """
 
     key: tuple[str, ...]
     columns: dict[str, T.DataType]
+    by_month_of: str | None = None
+    optional: tuple[str, ...] = ()
 
     @property
     def schema(self) -> T.StructType:
@@ -77,6 +84,26 @@ _ACTIVITY = {
     "source": TEXT,
     "created_at": TIME,
 }
+_MESSAGES = Layout(
+    ("activity_id", "occasion"),
+    {
+        "activity_id": LONG,
+        "occasion": TEXT,
+        "employee_id": TEXT,
+        "sport_type": TEXT,
+        "created_at": TIME,
+        "known": FLAG,
+        "prenom": TEXT,
+        "nom": TEXT,
+        "bu": TEXT,
+        "distance_text": TEXT,
+        "duration_text": TEXT,
+        "greeting": TEXT,
+        "message": TEXT,
+        "nb_blocks": INT,
+        "payload": TEXT,
+    },
+)
 
 LAYOUTS = {
     # Deliveries and raw layer
@@ -112,8 +139,8 @@ LAYOUTS = {
         {"jour": DATE, "outcome": TEXT, "nb_requests": LONG, "nb_athletes": LONG, "total_duree_s": LONG},
     ),
     # Activities
-    "activities": Layout(("id",), _ACTIVITY),
-    "bronze_activities": Layout(("id",), _ACTIVITY),
+    "activities": Layout(("id",), _ACTIVITY, by_month_of="created_at"),
+    "bronze_activities": Layout(("id",), _ACTIVITY, by_month_of="created_at"),
     "bronze_checks": Layout(
         ("table_name",),
         {
@@ -143,6 +170,21 @@ LAYOUTS = {
             "lng_origine": DOUBLE,
             "mode_transport": TEXT,
             "cached_at": TIME,
+            "provenance": TEXT,
+        },
+        optional=("provenance",),
+    ),
+    "route_responses": Layout(
+        ("response_id",),
+        {
+            "response_id": LONG,
+            "origin": TEXT,
+            "destination": TEXT,
+            "mode": TEXT,
+            "answered_at": TIME,
+            "elements": T.ArrayType(T.StructType().add("status", TEXT).add("meters", LONG)),
+            "places": T.ArrayType(T.StructType().add("lat", DOUBLE).add("lng", DOUBLE)),
+            "error": TEXT,
         },
     ),
     # Benefits
@@ -159,6 +201,9 @@ LAYOUTS = {
             "params_version": TEXT,
         },
     ),
+    "counted_activities": Layout(
+        ("id",), {"id": LONG, "employee_id": TEXT, "date_debut": TIME}, by_month_of="date_debut"
+    ),
     "wellbeing_progress": Layout(
         ("employee_id", "annee"),
         {
@@ -221,22 +266,8 @@ LAYOUTS = {
         },
     ),
     # Messages
-    "outbox": Layout(
-        ("activity_id", "occasion"),
-        {
-            "activity_id": LONG,
-            "occasion": TEXT,
-            "employee_id": TEXT,
-            "created_at": TIME,
-            "known": FLAG,
-            "prenom": TEXT,
-            "nom": TEXT,
-            "bu": TEXT,
-            "greeting": TEXT,
-            "message": TEXT,
-            "payload": TEXT,
-        },
-    ),
+    "outbox": _MESSAGES,
+    "last_poll": _MESSAGES,
     "alerts": Layout(
         ("id",),
         {
@@ -265,7 +296,7 @@ LAYOUTS = {
             "debut": TIME,
             "fin": TIME,
             "duree_ms": INT,
-            "nb_lignes": INT,
+            "nb_lignes": LONG,
             "erreur": TEXT,
             "metadata": TEXT,
         },

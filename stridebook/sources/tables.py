@@ -4,38 +4,57 @@ import hashlib
 import json
 import logging
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from stridebook.errors import InputError
-from stridebook.operators.keyed import latest_per_key, union_all, upsert, within_range_of
+from stridebook.operators.keyed import union_all, upsert, within_range_of
+from stridebook.session import staged
 from stridebook.sources import files
-from stridebook.sources.commits import APPEND, MARKER, MERGE, REPLACE, Commit, marking_writer, newest_first, next_path
+from stridebook.sources.commits import APPEND, DONE, PATCH, REPLACE, REWRITE, Commit, committed, finished
 from stridebook.sources.schemas import Layout, layout_of
 
 Note = Mapping[str, object]
 Record = Mapping[str, object]
 
-# Merges are applied when the table is read; after this many the table is rewritten, to keep reads cheap.
-MERGES_BEFORE_REWRITE = 12
+# The partition column. It holds a month where the layout names a time, and a hash of the key in merged tables.
+PARTITION = "part"
+KEY_BUCKETS = 16
+DRY_RUN_SAMPLE_ROWS = 10
 _NOTE_FILE = "_note.json"
+_ABSORBED_FILE = "_absorbed.json"
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Contents:
+    """Where a table's rows lie at one moment: `delivered` paths, and `written` folders or partition folders."""
+
+    delivered: list[str]
+    written: list[str]
+
+    @property
+    def paths(self) -> list[str]:
+        """All of them, oldest first."""
+        return self.delivered + self.written
+
+
 class Table:
-    """The rows delivered as `<name>.parquet`, followed by the writes in the folder `<name>/`.
+    """The files delivered as `<name>.parquet`, and the writes in the folder `<name>/`.
 
     `folders` lists the warehouses that the table is inherited from, oldest first; writes go to the last one only.
-    Any number of jobs may append at once; one that replaces, compacts, merges or inserts by key must be alone.
+    Any number of jobs may append at once; one that replaces, rewrites, merges or inserts by key must be alone.
 
-    A write can carry a *note*, a small record that becomes visible together with its rows. Incremental jobs use
+    A write of the whole table lists the delivered files that it stands for, so those that come later are still read.
+    A write can also carry a *note*, a small record that becomes visible together with its rows. Incremental jobs use
     it to remember how much of their input the table already holds.
     """
 
@@ -47,66 +66,91 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table was ever delivered or written."""
-        return any(self._newest_first())
-
-    def takes_deliveries(self) -> bool:
-        """Whether files delivered from now on would be read. That ends once a job replaces or compacts the table."""
-        return any(commit.number == 0 for commit in self._current())
+        return bool(self._delivery_paths() or self._commits())
 
     def read(self, **undeclared: DataType) -> DataFrame:
         """The current rows, under the declared schema. Later writes do not change the returned frame.
 
         `undeclared` adds columns that only some writes have; they are null in the other rows.
         """
-        return self._read(self._reader(undeclared))
+        return self.read_paths(self._contents().paths, **undeclared)
 
     def read_or_empty(self) -> DataFrame:
         """Like `read`, with no rows for a table that does not exist yet."""
-        return self.read() if self.exists() else self._frame([])
+        return self.read() if self.exists() else self.read_paths([])
+
+    def read_paths(self, paths: Collection[str], **undeclared: DataType) -> DataFrame:
+        """Like `read`, for only some of the table's files or folders."""
+        schema = Layout(self.layout.key, self.layout.columns | undeclared).schema
+        if not paths:
+            return self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read_months(self, first: str | None = None, last: str = "9999-12") -> DataFrame:
+        """Like `read`, without the partitions outside these months ('2025-06'); by default all before the newest.
+
+        Delivered files have no partitions and are always read.
+        """
+        paths = self._contents().paths
+        first = first or max(filter(None, map(_partition_of, paths)), default="")
+        return self.read_paths([path for path in paths if first <= (_partition_of(path) or first) <= last])
 
     def read_as_stored(self) -> DataFrame:
         """The current rows with the columns that the files really have."""
-        return self._read(self.spark.read)
-
-    def read_last_write(self, **undeclared: DataType) -> DataFrame:
-        """Like `read`, for only the rows of the latest write."""
-        return self._reader(undeclared).parquet(next(self._newest_first()).path)
+        return self._as_stored(self._contents())
 
     def read_stream(self, max_files_per_batch: int) -> DataFrame:
-        """The delivered and the appended rows as a stream, under the declared schema."""
+        """The rows delivered, appended and reloaded since the last reload, as a stream under the declared schema."""
         # By default Spark would ignore a file that is delivered with a time stamp more than a week old.
-        options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
+        options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
         reader = self.spark.readStream.schema(self.layout.schema).options(**options)
-        patterns = [pattern for folder in self._folders for pattern in (f"{folder}.parquet", f"{folder}/*.{APPEND}.*")]
-        return union_all(reader.parquet(glob) for glob in _one_glob_per_file_system(self.spark, patterns))
+        endings = (".parquet", f"/*.{APPEND}.*{DONE}", f"/*.{REPLACE}.*{DONE}")
+        globs = _one_glob_per_file_system(self.spark, [folder + end for folder in self._folders for end in endings])
+
+        commits = self._commits()
+        current = _since_last(commits, REPLACE)
+        outdated = [commit.path for commit in commits[: len(commits) - len(current)]]
+        outdated += self._absorbed(current) if self.last_reload() else []
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        file_or_write = F.regexp_extract(path, rf"^[^:]+:(?://[^/]*)?(.*\{DONE}(?=/)|.*)", 1)
+        is_current = ~file_or_write.isin(["/" + _split_root(path)[1] for path in outdated]) if outdated else F.lit(True)
+        return union_all(reader.parquet(glob).where(is_current) for glob in globs)
 
     def absent(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows` whose key is not stored yet. Only stored keys in the range of the new ones are read."""
+        """Those of `rows` whose key is not stored yet. Only stored keys close to the new ones are read."""
         return rows.join(self._keys_around(rows), list(self.layout.key), "left_anti") if self.exists() else rows
 
     def note(self) -> Note:
         """The note of the latest write; empty if that write had none."""
-        latest = next(self._newest_first(), None)
-        text = latest and files.read_text(self.spark, f"{latest.path}/{_NOTE_FILE}")
-        return json.loads(text) if text else {}
+        return self._side_file(self._commits()[-1:], _NOTE_FILE)
 
     def version(self) -> str:
         """A text that changes whenever the table is written or delivered anew."""
-        stamps = [f"{commit.path}@{files.modified_at(self.spark, commit.path)}" for commit in self._current()]
+        stamps = [f"{path}@{files.modified_at(self.spark, path)}" for path in self._contents().paths]
         return hashlib.sha256(" ".join(stamps).encode()).hexdigest()
 
+    def last_reload(self) -> str | None:
+        """A text that changes whenever the table is replaced."""
+        return next((files.name_of(commit.path) for commit in self._commits()[::-1] if commit.kind == REPLACE), None)
+
     def superseded_paths(self) -> list[str]:
         """This warehouse's earlier writes that the current rows no longer need, for a retention policy to expire."""
-        current = self._current()
-        return [commit.path for commit in newest_first(self.spark, self._folders[-1]) if commit not in current]
+        needed = {path.rpartition(DONE)[0] + DONE for path in self._contents().written}
+        needed |= {commit.path for commit in self._current()[:1] + self._current()[-1:]}
+        return [commit.path for commit in finished(self.spark, self._folders[-1]) if commit.path not in needed]
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> int:
         """Make `rows` the whole table, with exactly the declared columns and types. Returns the rows written."""
         return self._write(self._conform(rows), REPLACE, note)
 
-    def append(self, rows: DataFrame) -> int:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], note: Note | None = None) -> int:
+        """Replace the rows by what `change` makes of them. A file that is delivered meanwhile stays to be read."""
+        seen = self._delivered_files()
+        return self._write(self._conform(change(self.read_paths(self._contents(seen).paths))), REWRITE, note, seen)
+
+    def append(self, rows: DataFrame, note: Note | None = None) -> int:
         """Add `rows`. Returns the rows written."""
-        return self._write(self._conform(rows), APPEND)
+        return self._write(self._conform(rows), APPEND, note)
 
     def copy_from(self, rows: DataFrame, kind: str) -> int:
         """Replace or append with `rows` exactly as they are, undeclared columns included."""
@@ -125,66 +169,111 @@ class Table:
         return self.append(rows) if clashes.isEmpty() else self.insert_absent(rows)
 
     def merge(self, changes: DataFrame, note: Note | None = None) -> int:
-        """Upsert `changes`, which hold each key at most once, by writing only them. Returns their number."""
-        current = self._current()
-        written = self._write(self._conform(changes), MERGE if current else REPLACE, note)
-        if sum(commit.kind == MERGE for commit in current) >= MERGES_BEFORE_REWRITE:
-            self.replace(self.read(), note)
-        return written
+        """Upsert `changes`, which hold each key at most once, by rewriting the buckets of keys that they touch.
+
+        Rows that are not in buckets yet are all put there first. Returns the number of changes.
+        """
+        bucket = F.pmod(F.xxhash64(*self.layout.key), F.lit(KEY_BUCKETS)).cast("string")
+        seen = self._delivered_files()
+        paths, kind = self._contents(seen).paths, REWRITE
+        with staged(self._conform(changes)) as changed:
+            touched = dict(changed.groupBy(bucket).count().collect())
+            if paths and all(map(_partition_of, paths)) and not self.layout.by_month_of:
+                paths, kind = [path for path in paths if _partition_of(path) in touched], PATCH
+            rows = upsert(self.read_paths(paths), changed, self.layout.key).withColumn(PARTITION, bucket)
+            self._write(rows.hint("rebalance", PARTITION), kind, note, seen)
+        return sum(touched.values())
 
     def compact(self) -> int:
         """Rewrite the current rows as a single write, for tables that have gathered many small appends."""
-        return self._write(self._read(self.spark.read.option("mergeSchema", True)), REPLACE, self.note())
+        seen = self._delivered_files()
+        return self._write(self._as_stored(self._contents(seen)), REWRITE, self.note(), seen)
 
     def write_records(self, records: Sequence[Record], kind: str = APPEND) -> None:
         """Write a handful of bookkeeping records without a Spark job, so it works even when no executor is left."""
         content = pa.BufferOutputStream()
         pq.write_table(self._arrow(records), content)
-        path = next_path(self.spark, self._folders[-1], kind)
-        files.create(self.spark, f"{path}/records.parquet", content.getvalue().to_pybytes())
-        files.create(self.spark, f"{path}/{MARKER}", b"")
-
-    def _write(self, rows: DataFrame, kind: str, note: Note | None = None) -> int:
-        path = next_path(self.spark, self._folders[-1], kind)
-        if note:
-            files.create(self.spark, f"{path}/{_NOTE_FILE}", json.dumps(note).encode())
+        with committed(self.spark, self._folders[-1], kind) as path:
+            files.create(self.spark, f"{path}/records.parquet", content.getvalue().to_pybytes())
+            self._write_side_files(path, kind, None, None)
+
+    def _write(self, rows: DataFrame, kind: str, note: Note | None = None, seen: dict[str, int] | None = None) -> int:
+        if self.layout.by_month_of:
+            month = F.date_format(F.col(self.layout.by_month_of).cast("date"), "yyyy-MM")
+            rows = rows.withColumn(PARTITION, F.coalesce(month, F.lit("0000-00")))
         written = Observation()
-        marking_writer(rows.observe(written, F.count("*").alias("rows"))).parquet(path)
+        writer = rows.observe(written, F.count("*").alias("rows")).write
+        with committed(self.spark, self._folders[-1], kind) as path:
+            writer.parquet(path, partitionBy=PARTITION if PARTITION in rows.columns else None)
+            self._write_side_files(path, kind, note, seen)
         return written.get["rows"]
 
+    def _write_side_files(self, path: str, kind: str, note: Note | None, seen: dict[str, int] | None) -> None:
+        absorbed = self._delivered_files() if kind == REPLACE else seen or {}
+        # Files of the same warehouse are listed relative to it, so that it can be moved.
+        absorbed = {file.removeprefix(_warehouse_of(path)): size for file, size in absorbed.items()}
+        for name, content in ((_NOTE_FILE, note), (_ABSORBED_FILE, absorbed)):
+            if content:
+                files.create(self.spark, f"{path}/{name}", json.dumps(content).encode())
+
+    def _side_file(self, commits: Sequence[Commit], name: str) -> dict:
+        return json.loads(files.read_text(self.spark, f"{commits[0].path}/{name}") or "{}") if commits else {}
+
+    def _absorbed(self, current: Sequence[Commit]) -> dict[str, int]:
+        if not current or current[0].kind not in (REPLACE, REWRITE):
+            return {}
+        home, listed = _warehouse_of(current[0].path), self._side_file(current, _ABSORBED_FILE)
+        return {home + file if file.startswith(f"{self.name}.parquet") else file: size for file, size in listed.items()}
+
     def _keys_around(self, rows: DataFrame) -> DataFrame:
         return self.read().where(within_range_of(rows, self.layout.key[0])).select(*self.layout.key)
 
-    def _reader(self, undeclared: Mapping[str, DataType]) -> DataFrameReader:
-        return self.spark.read.schema(Layout(self.layout.key, self.layout.columns | undeclared).schema)
+    def _as_stored(self, contents: Contents) -> DataFrame:
+        filled = [path for path in contents.written if files.matching(self.spark, f"{path}/*.parquet")]
+        frames = [self.spark.read.parquet(*paths, mergeSchema=True) for paths in (contents.delivered, filled) if paths]
+        return union_all(frames) if frames else self.read_paths([])
 
-    def _read(self, reader: DataFrameReader) -> DataFrame:
+    def _contents(self, seen: dict[str, int] | None = None) -> Contents:
+        """Where the current rows lie, given the delivered files that were `seen`, or else those there now."""
         current = self._current()
-        if not current:
-            raise InputError(f"table '{self.name}' does not exist")
-        rows = reader.parquet(*[commit.path for commit in current if commit.kind != MERGE])
-        merges = [reader.parquet(commit.path) for commit in current if commit.kind == MERGE]
-        if not merges:
-            return rows
-        changes = union_all(merge.withColumn("_write", F.lit(place)) for place, merge in enumerate(merges))
-        if len(merges) > 1:
-            changes = latest_per_key(changes, self.layout.key, "_write")
-        return upsert(rows, changes.drop("_write"), self.layout.key)
-
-    def _newest_first(self) -> Iterator[Commit]:
-        for folder in reversed(self._folders):
-            yield from newest_first(self.spark, folder)
-            if files.exists(self.spark, f"{folder}.parquet"):
-                yield Commit(0, REPLACE, f"{folder}.parquet")
+        absorbed = self._absorbed(current)
+        if seen is None and not absorbed:
+            delivered = self._delivery_paths()
+            if not (delivered or current):
+                raise InputError(f"table '{self.name}' does not exist")
+        else:
+            seen = self._delivered_files() if seen is None else seen
+            if altered := [path for path, size in seen.items() if absorbed.get(path, size) != size]:
+                raise InputError(
+                    f"'{altered[0]}' was altered after a job had taken it in; deliver changes as new files"
+                )
+            delivered = [path for path in seen if path not in absorbed]
+        return Contents(delivered, self._written_paths(current))
+
+    def _written_paths(self, current: Sequence[Commit]) -> list[str]:
+        partitions: dict[str, list[str]] = {}
+        for folder in {commit.path.rpartition("/")[0] for commit in current}:
+            for path in files.matching(self.spark, f"{folder}/*{DONE}/{PARTITION}=*"):
+                partitions.setdefault(path.rpartition("/")[0], []).append(path)
+        written: list[str] = []
+        for commit in current:
+            if commit.kind == PATCH:
+                patched = set(map(_partition_of, partitions.setdefault(commit.path, [])))
+                written = [path for path in written if _partition_of(path) not in patched]
+            written += partitions.get(commit.path, [commit.path])
+        return written
+
+    def _commits(self) -> list[Commit]:
+        return [commit for folder in self._folders for commit in finished(self.spark, folder)]
 
     def _current(self) -> list[Commit]:
-        """The writes that make up the table now, oldest first: the last replacement and all that followed."""
-        current = []
-        for commit in self._newest_first():
-            current.insert(0, commit)
-            if commit.kind == REPLACE:
-                break
-        return current
+        return _since_last(self._commits(), REPLACE, REWRITE)
+
+    def _delivery_paths(self) -> list[str]:
+        return [f"{folder}.parquet" for folder in self._folders if files.exists(self.spark, f"{folder}.parquet")]
+
+    def _delivered_files(self) -> dict[str, int]:
+        return {file: size for path in self._delivery_paths() for file, size in files.sizes(self.spark, path).items()}
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         columns = self.layout.columns.items()
@@ -193,12 +282,9 @@ class Table:
     def _arrow(self, records: Sequence[Record]) -> pa.Table:
         return pa.Table.from_pylist(list(records), to_arrow_schema(self.layout.schema))
 
-    def _frame(self, records: Sequence[Record]) -> DataFrame:
-        return self.spark.createDataFrame(self._arrow(records), self.layout.schema)
-
 
 class DryRunTable(Table):
-    """A table that counts what would be written, writes nothing, and lets later steps read the would-be rows."""
+    """A table that reports what would be written, writes nothing, and lets later steps read the would-be rows."""
 
     def __init__(self, spark: SparkSession, name: str, folders: Sequence[str]) -> None:
         super().__init__(spark, name, folders)
@@ -207,30 +293,59 @@ class DryRunTable(Table):
     def exists(self) -> bool:
         return self._pending is not None or super().exists()
 
+    def read(self, **undeclared: DataType) -> DataFrame:
+        return super().read(**undeclared) if self._pending is None else self._pending
+
+    def read_months(self, first: str | None = None, last: str = "9999-12") -> DataFrame:
+        return super().read_months(first, last) if self._pending is None else self._pending
+
+    def read_as_stored(self) -> DataFrame:
+        return super().read_as_stored() if self._pending is None else self._pending
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], note: Note | None = None) -> int:
+        return self.replace(change(self.read_or_empty()))
+
+    def merge(self, changes: DataFrame, note: Note | None = None) -> int:
+        self.rewrite(lambda stored: upsert(stored, self._conform(changes), self.layout.key))
+        return changes.count()
+
     def write_records(self, records: Sequence[Record], kind: str = APPEND) -> None:
-        self._hold(self._frame(records), kind)
+        self._hold(self.spark.createDataFrame(self._arrow(records), self.layout.schema), kind)
 
-    def _write(self, rows: DataFrame, kind: str, note: Note | None = None) -> int:
+    def _write(self, rows: DataFrame, kind: str, note: Note | None = None, seen: dict[str, int] | None = None) -> int:
         self._hold(rows, kind)
         count = rows.count()
         logger.info("dry run: would %s '%s' with %d rows of %s", kind, self.name, count, ", ".join(rows.columns))
+        if logger.isEnabledFor(logging.INFO):
+            for row in rows.take(DRY_RUN_SAMPLE_ROWS):
+                logger.info("dry run:   %s", " | ".join(f"{cell!s:.40}" for cell in row))
         return count
 
-    def _read(self, reader: DataFrameReader) -> DataFrame:
-        return super()._read(reader) if self._pending is None else self._pending
-
     def _hold(self, rows: DataFrame, kind: str) -> None:
-        if kind == MERGE:
-            rows = upsert(self.read(), rows, self.layout.key)
-        elif kind == APPEND:
-            rows = self.read_or_empty().unionByName(rows, allowMissingColumns=True)
-        self._pending = rows
+        self._pending = self.read_or_empty().unionByName(rows, allowMissingColumns=True) if kind == APPEND else rows
+
+
+def _since_last(commits: list[Commit], *kinds: str) -> list[Commit]:
+    return commits[max((place for place, commit in enumerate(commits) if commit.kind in kinds), default=0) :]
+
+
+def _warehouse_of(write: str) -> str:
+    return write.rsplit("/", 2)[0] + "/"
+
+
+def _partition_of(path: str) -> str | None:
+    column, _, value = files.name_of(path).partition("=")
+    return value if column == PARTITION else None
+
+
+def _split_root(path: str) -> tuple[str, str]:
+    return re.fullmatch(r"([^:]+:(?://[^/]*)?/)(.*)", path).groups()
 
 
 def _one_glob_per_file_system(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
     """Fold patterns into as few globs as possible, since each becomes a stream source with a log of its own."""
     by_root: dict[str, list[str]] = {}
     for pattern in patterns:
-        root, rest = re.fullmatch(r"([^:]+:(?://[^/]*)?/)(.*)", files.qualified(spark, pattern)).groups()
+        root, rest = _split_root(files.qualified(spark, pattern))
         by_root.setdefault(root, []).append(rest)
     return [root + "{" + ",".join(rests) + "}" for root, rests in by_root.items()]

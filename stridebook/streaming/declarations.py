@@ -10,17 +10,24 @@ from stridebook.streaming.runner import DRAIN, Schedule, follow, start
 
 
 def apply_declarations(warehouse: Warehouse, schedule: Schedule = DRAIN) -> StreamingQuery:
-    """Merge arriving `raw_sport` rows into `employees`; only the rows of the people concerned are written.
+    """Merge arriving `raw_sport` rows into `employees`, rewriting only the buckets of the people concerned.
 
     `applied_declarations` remembers each person's newest declaration, so an older one that arrives later is
-    ignored. It is written second: after a stop in between, the batch is simply applied again.
+    ignored. It is written second: after a stop in between, the batch is simply applied again. A reload of
+    `raw_sport` numbers its rows afresh, so it is applied whole and what was remembered is dropped.
     """
     staff, applied = warehouse.table("employees"), warehouse.table("applied_declarations")
 
     def store(batch: DataFrame, _: int) -> None:
-        with warehouse.staged(redeclared_staff(staff.read(), applied.read_or_empty(), batch)) as changed:
+        note = {"reload": warehouse.table("raw_sport").last_reload()}
+        reloaded = note["reload"] != applied.note().get("reload")
+        remembered, arrived = applied.read_or_empty(), batch
+        if reloaded:
+            remembered, arrived = remembered.limit(0), warehouse.read("raw_sport")
+        with warehouse.staged(redeclared_staff(staff.read(), remembered, arrived)) as changed:
             staff.merge(changed)
-            applied.merge(changed.select(F.col("id").alias("employee_id"), "declaration_id"))
+            remember = applied.replace if reloaded else applied.merge
+            remember(changed.select(F.col("id").alias("employee_id"), "declaration_id"), note)
 
     arriving = follow(warehouse, "raw_sport", schedule).select("id", "id_salarie", "pratique_sport")
     return start(warehouse, "declarations", arriving, store, schedule)

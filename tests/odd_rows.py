@@ -174,6 +174,7 @@ ODD_TABLES = {
     "activities": ACTIVITIES,
     "submissions": SUBMISSIONS,
     "flow_runs": FLOW_RUNS,
+    "route_responses": [{"response_id": 1}],
     "quality_results": QUALITY_RESULTS,
     "config": CONFIG,
     "config_changes": CONFIG_CHANGES,

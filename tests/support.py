@@ -25,6 +25,7 @@ INPUT_TABLES = (
     "raw_sport",
     "employees",
     "route_cache",
+    "route_responses",
     "activities",
     "submissions",
     "flow_runs",
@@ -138,6 +139,22 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def opened_paths(table_name: str) -> Iterator[list[list[str]]]:
+    """The files of every frame that is made of a table within the block."""
+    read, frames = Table.read_paths, []
+
+    def recorded(table: Table, *arguments, **options) -> DataFrame:
+        rows = read(table, *arguments, **options)
+        if table.name == table_name:
+            frames.append(rows.inputFiles())
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "read_paths", recorded)
+        yield frames
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}

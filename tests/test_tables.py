@@ -1,7 +1,9 @@
 """Writes are all-or-nothing, never touch their input, and never remove anything."""
 
+import shutil
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -11,8 +13,8 @@ from stridebook import Warehouse
 from stridebook.errors import ConfigurationError, InputError
 from stridebook.operators.ordering import number_rows
 from stridebook.session import materialize, scratch_folder
-from stridebook.sources import files, tables
-from tests.support import arrow_table, by_key, files_in, physical_plan, settings
+from stridebook.sources import files
+from tests.support import arrow_table, by_key, deliver, files_in, physical_plan, settings
 
 
 @pytest.fixture
@@ -76,15 +78,53 @@ def test_looking_for_stored_keys_reads_only_their_range(spark, warehouse, pairs)
     assert "GreaterThanOrEqual(cle,b), LessThanOrEqual(cle,d)" in plan
 
 
-def test_merges_apply_in_order_and_are_folded_in_now_and_then(warehouse, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "MERGES_BEFORE_REWRITE", 2)
-    table, expected = warehouse.table("config"), {}
-    for number in map(str, range(4)):
-        table.merge(pairs(("a", number), (number, "added")), {"step": number})
-        expected |= {"a": number, number: "added"}
-        assert values(warehouse) == expected
-        assert table.note() == {"step": number}
-    assert len(table.superseded_paths()) == 3
+def test_a_merge_rewrites_only_the_buckets_that_it_touches(warehouse, pairs):
+    table, many = warehouse.table("config"), {str(number): "first" for number in range(200)}
+    table.merge(pairs(*many.items()))
+    before = set(table.read().inputFiles())
+    assert [table.merge(changes, {"step": 2}) for changes in (pairs(("7", "second")), pairs())] == [1, 0]
+    assert values(warehouse) == {"a": "delivered"} | many | {"7": "second"} and table.note() == {"step": 2}
+    assert len(before) == 16 and len(before - set(table.read().inputFiles())) == 1
+    assert "Join" not in physical_plan(table.read())
+
+
+def test_files_delivered_after_any_number_of_merges_are_read(warehouse, pairs, tmp_path):
+    table = warehouse.table("config")
+    for number in range(14):
+        table.merge(pairs(("a", str(number))))
+    deliver(tmp_path, "config", [{"cle": "b", "valeur": "late"}])
+    assert values(warehouse) == {"a": "13", "b": "late"}
+    table.merge(pairs(("b", "merged")))
+    assert values(warehouse) == {"a": "13", "b": "merged"}
+
+
+def test_files_delivered_during_or_after_a_rewrite_are_read_once(spark, warehouse, pairs, tmp_path, tmp_path_factory):
+    def slow_change(rows):
+        deliver(tmp_path, "config", [{"cle": "b", "valeur": "meanwhile"}])
+        return rows.withColumn("valeur", F.lit("changed"))
+
+    table = warehouse.table("config")
+    table.rewrite(slow_change)
+    table.compact()
+    assert values(warehouse) == {"a": "changed", "b": "meanwhile"}
+    table.replace(pairs(("c", "reloaded")))
+    deliver(tmp_path, "config", [{"cle": "d", "valeur": "late"}])
+    copy = shutil.copytree(tmp_path, tmp_path_factory.mktemp("elsewhere") / "copy")
+    assert values(warehouse) == values(Warehouse(spark, str(copy))) == {"c": "reloaded", "d": "late"}
+
+
+def test_a_delivered_file_that_is_altered_after_a_rewrite_is_an_error(warehouse, tmp_path):
+    warehouse.table("config").compact()
+    (path,) = (tmp_path / "config.parquet").iterdir()
+    pq.write_table(arrow_table("config", [{"cle": "a", "valeur": "altered in place"}]), path)
+    with pytest.raises(InputError, match="was altered"):
+        warehouse.read("config")
+
+
+def test_a_dry_run_shows_up_to_ten_rows(spark, warehouse, pairs, caplog):
+    caplog.set_level("INFO", "stridebook")
+    Warehouse(spark, warehouse.folder, dry_run=True).table("config").append(pairs(*[("k", "sample")] * 12))
+    assert "12 rows of cle, valeur" in caplog.text and caplog.text.count("k | sample") == 10
 
 
 def test_a_working_copy_leaves_its_parent_untouched(spark, warehouse, pairs, tmp_path):

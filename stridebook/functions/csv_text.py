@@ -31,6 +31,11 @@ def cells(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
 
 
+def has_open_quote(record: Column) -> Column:
+    """Whether the last cell of a record begins with a quote that is never closed."""
+    return record.rlike(rf'\A(?:{_CELL},)*+"{_QUOTED_CONTENT}\z')
+
+
 def _unquoted(cell: Column) -> Column:
     unwrapped = F.regexp_replace(cell, rf'\A"({_QUOTED_CONTENT})"?+', "$1")
     return F.when(cell.startswith('"'), F.replace(unwrapped, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -14,9 +14,9 @@ from stridebook.sources.warehouse import Warehouse
 
 
 def export_dashboards(warehouse: Warehouse, folder: str, run_date: date) -> Run:
-    """Write each dashboard dataset to `<folder>/<name>`, where it supersedes the earlier export.
+    """Write each dashboard dataset to `<folder>/<name>`, in place of the earlier export.
 
-    The run's details give the path of each new export; in a dry run, the rows that it would hold.
+    The run's details give the folder of each dataset; in a dry run, the rows that it would hold.
     """
     with logged_run(warehouse, "export_bi", "csv") as run:
         employees, activities = warehouse.read("employees").drop("adresse_domicile"), warehouse.read("activities")

@@ -25,7 +25,7 @@ BRONZE_MODES = {"overwrite": REPLACE, "append": APPEND}
 
 
 def collect_sheets(warehouse: Warehouse, folder: str) -> Run:
-    """Replace `sheet_files` with the CSV and XLSX files that lie in `<folder>/rh` and `<folder>/sport`."""
+    """Replace `sheet_files` with the CSV files that lie in `<folder>/rh` and `<folder>/sport`."""
     with logged_run(warehouse, "ingest_sheets", "collect files") as run:
         run.rows = warehouse.table("sheet_files").replace(csv_files.read_sheet_files(warehouse.spark, folder))
         run.details["folder"] = folder

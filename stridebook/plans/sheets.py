@@ -13,6 +13,7 @@ from stridebook.functions.numbers import whole_quotient
 from stridebook.functions.text import recode, strip
 from stridebook.functions.times import instant
 from stridebook.operators.ordering import number_rows
+from stridebook.session import materialize
 from stridebook.sources.schemas import HR_HEADERS, SPORT_HEADERS
 
 SHEET_HEADERS = HR_HEADERS | SPORT_HEADERS
@@ -56,16 +57,9 @@ def sheet_records(sheet_files: DataFrame) -> DataFrame:
 
 
 def with_load_order(sheet_files: DataFrame) -> DataFrame:
-    """Add `first_id`, such that `first_id + row_no` orders all records by file, then by row.
-
-    File ids that lie close enough together are used as they are, which needs no shuffle; others are ranked first.
-    """
-    lowest, highest = sheet_files.agg(F.min("file_id"), F.max("file_id")).first()
-    if lowest is None or highest - lowest < 2 ** (63 - _ROW_NO_BITS):
-        placed = sheet_files.withColumn("first_id", F.col("file_id") - (lowest or 0))
-    else:
-        placed = sheet_files.join(number_rows(sheet_files.select("file_id"), ["file_id"], "first_id"), "file_id")
-    return placed.withColumn("first_id", F.shiftleft("first_id", _ROW_NO_BITS))
+    """Add `first_id`, such that `first_id + row_no` orders all records by file, then by row."""
+    ranks = materialize(number_rows(sheet_files.select("file_id"), ["file_id"], "first_id"))
+    return sheet_files.join(ranks, "file_id").withColumn("first_id", F.shiftleft("first_id", _ROW_NO_BITS))
 
 
 def raw_rows(ordered_files: DataFrame) -> DataFrame:

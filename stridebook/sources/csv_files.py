@@ -1,68 +1,84 @@
 """CSV folders: deliveries read as text without losing a character, and exports for spreadsheet and BI tools."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridebook.errors import InputError
-from stridebook.functions.text import BYTE_ORDER_MARK, WHITE_SPACE
-from stridebook.functions.workbooks import first_sheet_as_csv
+from stridebook.functions import csv_text
+from stridebook.functions.text import BYTE_ORDER_MARK, strip
 from stridebook.operators.ordering import number_rows
 from stridebook.sources import files
-from stridebook.sources.commits import REPLACE, marking_writer, newest_first, next_path
 
 # RFC 4180: quotes are doubled, cells may span lines, and padding is part of the cell.
 CSV_OPTIONS = {
-    "header": True,
+    "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "multiLine": True,
+    "multiLine": "true",
     "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_EXPORT_PARTS = "part-" + "[0-9]" * 6 + ".csv"
 
 
 def read_text_columns(spark: SparkSession, folder: str, headers: Mapping[str, str]) -> DataFrame:
     """Read a folder of CSV files of one layout, with every cell as text and the file's name as `source_file`.
 
     `headers` maps each wanted column to the header it is delivered under; its own name is accepted too, and
-    padding around a header is ignored. A column that the files lack is null. A file whose header differs from the
-    others fails the read instead of shifting columns; `read_sheet_files` takes folders of mixed layouts.
+    padding around a header is ignored. A column that the files lack is null, and so is an empty cell. Every record
+    may end in LF or CRLF; Spark's own reader cannot allow both without altering the line breaks inside cells.
+
+    The read fails, rather than shift or lose cells, on a file whose header differs from the others, a quote that is
+    never closed, or more cells than headers. `read_sheet_files` takes folders of mixed layouts.
     """
     _require_folder(spark, folder)
-    first_line = spark.read.text(folder, lineSep="\n").first()
-    if first_line is None:
+    texts = spark.read.text(folder, wholetext=True).select("value", F.col("_metadata.file_name").alias("source_file"))
+    header = F.transform(csv_text.cells(csv_text.first_record(F.col("value"))), strip)
+    first = texts.select(header.alias("names")).dropna().first()
+    if first is None:
         raise InputError(f"folder '{folder}' holds no CSV file with a header")
-    # With the line end left to detection, Spark would also rewrite the line breaks inside quoted cells.
-    line_end = "\r\n" if first_line.value.endswith("\r") else "\n"
-    delivered = spark.read.options(**CSV_OPTIONS | {"lineSep": line_end, "enforceSchema": False}).csv(folder)
 
-    trimmed = [header.strip(WHITE_SPACE) for header in delivered.columns]
-    by_place = delivered.select("*", "_metadata.file_name").toDF(*[f"_{n}" for n in range(len(trimmed))], "source_file")
-    columns = []
-    for name, header in headers.items():
-        places = [place for place, found in enumerate(trimmed) if found in (name, header)]
-        columns.append((F.col(f"_{places[0]}") if places else F.lit(None).cast("string")).alias(name))
-    return by_place.select(*columns, "source_file")
+    def refusal(problem: str) -> Column:
+        return F.raise_error(F.format_string(f"record %d of '%s' {problem}", "row_no", "source_file"))
+
+    def cell(names: tuple[str, str]) -> Column:
+        places = [place for place, found in enumerate(first.names) if found in names]
+        return F.nullif(F.get("cells", places[0]), F.lit("")) if places else F.lit(None).cast("string")
+
+    is_header = F.col("row_no") == 0
+    is_data = (
+        F.when(csv_text.has_open_quote(F.col("record")), refusal("has a quote that is never closed"))
+        .when(is_header & (F.transform("cells", strip) != F.lit(first.names)), refusal("is a different header"))
+        .when(F.size("cells") > len(first.names), refusal("has more cells than the header"))
+        .otherwise(~is_header)
+    )
+    records = texts.select("source_file", F.posexplode(csv_text.records(F.col("value"))).alias("row_no", "record"))
+    checked = records.withColumn("cells", F.explode(F.array(csv_text.cells(F.col("record"))))).where(is_data)
+    return checked.select(*[cell(names).alias(names[0]) for names in headers.items()], "source_file")
 
 
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the CSV and XLSX files in `<folder>/<sheet kind>/` as rows of `sheet_files`, numbered by arrival."""
+    """Read the CSV files in `<folder>/<sheet kind>/` as rows of `sheet_files`, numbered by arrival."""
     _require_folder(spark, folder)
 
-    def found(extensions: str) -> DataFrame:
-        matching = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{{{extensions}}}"}
-        return spark.read.load(folder, format="binaryFile", **matching)
+    def found(pattern: str) -> DataFrame:
+        return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
 
-    plain = found("csv").select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"))
-    converted = found("xlsx").select("path", first_sheet_as_csv(F.col("path"), F.col("content")))
-    listing = found("csv,xlsx").select("modificationTime", "path")
+    if workbook := found("*.{xls,xlsx}").select("path").first():
+        raise InputError(f"'{workbook.path}' is a workbook; have each of its sheets saved as CSV")
+    texts = found("*.csv").select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"))
+    listing = found("*.csv").select("modificationTime", "path")
     arrivals = number_rows(listing, listing.columns, "file_id")
-    return arrivals.join(plain.union(converted), "path").select(
+    return arrivals.join(texts, "path").select(
         "file_id",
         F.split_part("path", F.lit("/"), F.lit(-1)).alias("file_name"),
         F.split_part("path", F.lit("/"), F.lit(-2)).alias("sheet_kind"),
@@ -72,28 +88,41 @@ def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_export(rows: DataFrame, folder: str) -> str:
-    """Publish `rows` as the new export in `folder`, and return its path.
+    """Publish `rows` as `<folder>/part-000000.csv` and so on, in place of the earlier export. Returns the folder.
 
     Every file starts with a byte-order mark, by which spreadsheet programs recognise UTF-8, and a header. Files
-    are written in parallel; taken in name order, they keep the order of sorted `rows`.
+    are written in parallel; taken in name order, they keep the order of sorted `rows`. A rerun writes the same names
+    again and removes nothing: parts that it does not need keep just their header, and other files are left alone.
     """
-    path = next_path(rows.sparkSession, folder, REPLACE)
-    first, *others = rows.columns
-    marking_writer(rows.toDF(BYTE_ORDER_MARK + first, *others)).options(**CSV_OPTIONS).csv(path)
-    return path
-
-
-def current_export(spark: SparkSession, folder: str) -> str:
-    """The path of the newest finished export in `folder`."""
-    latest = next(newest_first(spark, folder), None)
-    if latest is None:
-        raise InputError(f"folder '{folder}' holds no finished export")
-    return latest.path
+    spark = rows.sparkSession
+    folder = files.qualified(spark, folder)
+    header = (BYTE_ORDER_MARK + ",".join(rows.columns) + "\n").encode()
+
+    # Spark's own writer names its files anew in every run. As local functions, these reach executors by value.
+    def begin_part(path: str) -> pa.NativeFile:
+        system, location = FileSystem.from_uri(quote(path, safe="/:@"))
+        part = system.open_output_stream(location)
+        part.write(header)
+        return part
+
+    def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId()
+        with begin_part(f"{folder}/part-{number:06d}.csv") as part:
+            for batch in batches:
+                part.write(b"".join(batch["line"].to_numpy(zero_copy_only=False)))
+        yield pa.record_batch({"number": [number]})
+
+    files.make_folder(spark, folder)
+    lines = rows.select(F.concat(F.to_csv(F.struct("*"), CSV_OPTIONS), F.lit("\n")).cast("binary").alias("line"))
+    parts = len(lines.mapInArrow(write_part, "number long").collect())
+    for unneeded in (files.matching(spark, f"{folder}/{_EXPORT_PARTS}") or [f"{folder}/part-000000.csv"])[parts:]:
+        begin_part(unneeded).close()
+    return folder
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read the current export in `folder` back."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(current_export(spark, folder))
+    """Read the export in `folder` back."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, pathGlobFilter=_EXPORT_PARTS).csv(folder)
 
 
 def _require_folder(spark: SparkSession, folder: str) -> None:

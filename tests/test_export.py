@@ -5,14 +5,14 @@ import csv
 from pathlib import Path
 
 from stridebook.jobs.export import export_dashboards
-from stridebook.sources.csv_files import current_export
+from stridebook.sources.csv_files import write_export
 from tests.odd_rows import ODD_TABLES, QUALITY_RESULTS
 from tests.support import NOW, deliver, employee
 
 
-def read_back(spark, folder: Path) -> list[dict]:
+def read_back(folder: Path) -> list[dict]:
     records = []
-    parts = sorted(Path(current_export(spark, str(folder)).removeprefix("file:")).glob("*.csv"))
+    parts = sorted(folder.glob("*.csv"))
     assert parts
     for part in parts:
         assert part.read_bytes().startswith(codecs.BOM_UTF8)
@@ -28,23 +28,31 @@ def test_text_and_order_survive_across_files(spark, as_on_a_cluster, warehouse_o
     deliver(tmp_path, "employees", [employee(f"x{number}", nom=name) for number, name in enumerate(names)])
     export_dashboards(warehouse_of(**ODD_TABLES), str(tmp_path / "out"), NOW.date())
 
-    bonuses = read_back(spark, tmp_path / "out" / "primes_sportives")
+    bonuses = read_back(tmp_path / "out" / "primes_sportives")
     amounts = [float(record["montant_prime_euros"]) for record in bonuses]
     assert amounts == sorted(amounts, reverse=True)
     assert {record["nom"] for record in bonuses} == {"Vermont", " Éluard\t", "zola", "", *names}
     assert "Sûreté, Sites" in {record["bu"] for record in bonuses}
-    outcomes = read_back(spark, tmp_path / "out" / "anomalies_qualite")
+    outcomes = read_back(tmp_path / "out" / "anomalies_qualite")
     assert [record["detail"] for record in outcomes] == [row["detail"] for row in QUALITY_RESULTS]
-    parameters = read_back(spark, tmp_path / "out" / "config_params")
+    parameters = read_back(tmp_path / "out" / "config_params")
     assert list(parameters[0]) == ["parametre", "valeur", "description", "mis_a_jour"]
     assert [record["parametre"] for record in parameters] == sorted(row["cle"] for row in ODD_TABLES["config"])
 
 
+def test_a_shorter_rerun_leaves_each_row_once_and_other_files_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    write_export(spark.range(100, numPartitions=5), str(tmp_path))
+    write_export(spark.range(3, numPartitions=2), str(tmp_path))
+    assert read_back(tmp_path) == [{"id": "0"}, {"id": "1"}, {"id": "2"}]
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
 def test_an_empty_dataset_has_a_header_and_a_rerun_supersedes_it(spark, warehouse_of, tmp_path):
     warehouse, folder = warehouse_of(), tmp_path / "out"
     run = export_dashboards(warehouse, str(folder), NOW.date())
-    assert [read_back(spark, folder / name) for name in run.details["datasets"]] == [[]] * 7
+    assert [read_back(folder / name) for name in run.details["datasets"]] == [[]] * 7
 
     deliver(tmp_path, "employees", [employee("1")])
     export_dashboards(warehouse, str(folder), NOW.date())
-    assert [record["id_salarie"] for record in read_back(spark, folder / "journees_bienetre")] == ["1"]
+    assert [record["id_salarie"] for record in read_back(folder / "journees_bienetre")] == ["1"]

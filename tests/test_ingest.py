@@ -5,7 +5,6 @@ import io
 import json
 import random
 import unicodedata
-import zipfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -135,39 +134,29 @@ def test_dropped_files_of_mixed_layouts_are_collected(warehouse_of, tmp_path):
     assert loaded == [("x", "Élie", "a.csv"), ("y", "Zoé", "b.csv")]
 
 
-def test_the_first_sheet_of_a_workbook_is_collected_like_a_csv_file(warehouse_of, tmp_path):
-    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    parts = {
-        "workbook.xml": f"""<workbook {main} xmlns:r="{links}">
-            <sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>""",
-        "_rels/workbook.xml.rels": f"""<Relationships>
-            <Relationship Id="a" Type="{links}/worksheet" Target="worksheets/notes.xml"/>
-            <Relationship Id="b" Type="{links}/worksheet" Target="/xl/worksheets/staff.xml"/>
-            <Relationship Id="c" Type="{links}/sharedStrings" Target="sharedStrings.xml"/></Relationships>""",
-        "sharedStrings.xml": f"""<sst {main}><si><t>Nom</t></si><si><t>Date de naissance</t></si><si><t>BU</t></si>
-            <si><r><t>Élie, </t></r><r><t>"dit"&#10;Zoé</t></r></si></sst>""",
-        "worksheets/staff.xml": f"""<worksheet {main}><sheetData>
-            <row><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>2</v></c><c r="AB1" t="s"><v>1</v></c></row>
-            <row><c r="A2" t="s"><v>3</v></c><c r="AB2"><v>33060</v></c></row>
-            <row><c r="A3"/></row>
-            <row><c/><c t="inlineStr"><is><t>Achats</t></is></c></row></sheetData></worksheet>""",
-    }
-    warehouse, folder = warehouse_of(), tmp_path / "drop"
-    (folder / "rh").mkdir(parents=True)
-    with zipfile.ZipFile(folder / "rh" / "Données RH.xlsx", "w") as workbook:
-        for name, content in parts.items():
-            workbook.writestr(f"xl/{name}", content)
-    ingest.collect_sheets(warehouse, str(folder))
-    ingest.load_sheets(warehouse)
-    assert rows_of(warehouse.read("raw_rh"), "nom", "bu", "date_naissance", "source_file") == [
-        ('Élie, "dit"\nZoé', None, "33060", "Données RH.xlsx"),
-        (None, "Achats", None, "Données RH.xlsx"),
-    ]
+def test_a_workbook_is_refused_rather_than_passed_over(warehouse_of, tmp_path):
+    (tmp_path / "drop" / "rh").mkdir(parents=True)
+    (tmp_path / "drop" / "rh" / "staff.xlsx").write_text("made up")
+    with pytest.raises(InputError, match="staff.xlsx' is a workbook"):
+        ingest.collect_sheets(warehouse_of(), str(tmp_path / "drop"))
+
 
-    (folder / "rh" / "broken.xlsx").write_text("no archive")
-    with pytest.raises((PySparkException, Py4JJavaError), match="broken.xlsx is not a readable workbook"):
-        ingest.collect_sheets(warehouse, str(folder))
+def test_line_ends_may_differ_within_a_file_and_between_files(warehouse_of, tmp_path):
+    warehouse, folder = warehouse_of(), tmp_path / "delivery"
+    folder.mkdir()
+    (folder / "mixed.csv").write_bytes(b'Ligne,Nom\r\n1,A\n2,"B\r"\r\n3,C\r\n\n4,"D\r\nE"')
+    (folder / "unix.csv").write_bytes(b"Ligne,Nom\n5,F\n6\n")
+    (folder / "empty.csv").write_bytes(b"")
+    ingest.reload_raw(warehouse, str(folder), NOW)
+    assert by_key(warehouse.read("raw_rh"), "id", "nom") == {1: "A", 2: "B\r", 3: "C", 4: "D\r\nE", 5: "F", 6: None}
+
+
+@pytest.mark.parametrize("text, problem", [('Nom,BU\na,"b\nc,d\n', "never closed"), ("Nom\na,b\n", "more cells")])
+def test_a_record_that_cannot_be_split_stops_the_reload(warehouse_of, tmp_path, text, problem):
+    (tmp_path / "delivery").mkdir()
+    (tmp_path / "delivery" / "a.csv").write_text(text)
+    with pytest.raises((PySparkException, Py4JJavaError), match=f"record 1 of 'a.csv'.*{problem}"):
+        ingest.reload_raw(warehouse_of(), str(tmp_path / "delivery"), NOW)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

@@ -21,8 +21,6 @@ MOTORISED_TRANSPORTS = tuple(TRANSPORTS[commute] for commute in MOTORISED_COMMUT
 DISTANCE_BANDS = {
     "walking": ((0, 2, 0.4), (2, 8, 0.3), (8, 20, 0.2), (20, 60, 0.1)),
     "bicycling": ((0, 10, 0.3), (10, 25, 0.3), (25, 50, 0.25), (50, 100, 0.15)),
-    "transit": ((0, 15, 0.25), (15, 40, 0.35), (40, 80, 0.3), (80, 120, 0.1)),
-    "driving": ((0, 20, 0.2), (20, 50, 0.35), (50, 100, 0.3), (100, 200, 0.15)),
 }
 _LOTS = 100
 

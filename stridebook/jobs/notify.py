@@ -4,15 +4,16 @@ Preparing and posting are separate jobs. The outbox holds each announcement once
 overlapping polls found the activity; posting can then fail and be retried without anything being worded again.
 """
 
-from datetime import datetime
+from collections import Counter
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridebook.functions.times import instant
+from stridebook.functions.times import instant, month_name, utc_now
 from stridebook.jobs.run_log import Run, logged_run
 from stridebook.operators.keyed import within_range_of
-from stridebook.operators.remote import CallPolicy, call_per_row
+from stridebook.operators.remote import CallPolicy, call_per_row, in_chunks
 from stridebook.plans import messages
 from stridebook.sources.services import ChatService
 from stridebook.sources.tables import Table
@@ -31,12 +32,20 @@ def poll(
     lookback_minutes: int = POLL_LOOKBACK_MINUTES,
     run_id: str | None = None,
 ) -> Run:
-    """Announce the manual activities recorded within the lookback before `poll_time` (None: the newest record)."""
+    """Announce the manual activities recorded within the lookback before `poll_time` (None: the newest record).
+
+    `last_poll` gets the messages of that whole window, which the run counts; the outbox gets those that it lacks.
+    Of what jobs have written to the log, only the partitions of the window's months are opened.
+    """
     with logged_run(warehouse, "notify_poll", "poll", run_id) as run:
-        entries = messages.polled_entries(warehouse.read("activities"), poll_time, lookback_minutes)
-        oldest_first = unannounced(warehouse, entries).orderBy("created_at", "activity_id")
-        run.rows = warehouse.table("outbox").append(oldest_first)
-        run.details = {"since_minutes": lookback_minutes, "dry_run": warehouse.dry_run}
+        log, window, outbox = map(warehouse.table, ("activities", "last_poll", "outbox"))
+        poll_time = poll_time or log.read_months().agg(F.max("created_at")).first()[0] or utc_now()
+        earliest = poll_time - min(timedelta(minutes=lookback_minutes), poll_time - datetime.min)
+        entries = messages.polled_entries(log.read_months(month_name(earliest)), poll_time, lookback_minutes)
+        worded = messages.congratulations(entries, warehouse.read("employees"))
+        run.rows = window.replace(worded.withColumn("occasion", F.lit(messages.FIRST_ANNOUNCEMENT)))
+        queued = outbox.append(outbox.absent(window.read()).orderBy("created_at", "activity_id"))
+        run.details = {"since_minutes": lookback_minutes, "nb_queued": queued, "dry_run": warehouse.dry_run}
     return run
 
 
@@ -74,7 +83,8 @@ def deliver(
     """Post the payloads of `outbox` or `alerts` that were not accepted yet, and note each result in `deliveries`.
 
     What the service refuses after all retries stays pending for the next run. Delivery is at least once: a lost
-    task posts its messages again, under the same keys. A dry run only counts what is pending.
+    task posts its messages again, under the same keys. Receipts are stored chunk by chunk, oldest messages first, so a
+    stopped job repeats one chunk at most. A dry run only counts what is pending.
     """
     with logged_run(warehouse, "notify_delivery", mailbox) as run:
         receipts = warehouse.table("deliveries")
@@ -83,11 +93,17 @@ def deliver(
             run.rows, run.details = 0, {"nb_pending": pending.count()}
             return run
 
-        posted = call_per_row(pending, service, ["message_key", "payload"], {}, policy, order=["queued_at"])
-        stamps = {"attempted_at": instant(run_time), "accepted": F.col("error").isNull()}
-        attempted = receipts.append(posted.withColumns(stamps))
-        run.rows = receipts.read_last_write().where("accepted").count()
-        run.details = {"nb_accepted": run.rows, "nb_pending": attempted - run.rows}
+        outcomes: Counter[bool] = Counter()
+
+        def post(chunk: DataFrame) -> None:
+            posted = call_per_row(chunk, service, ["message_key", "payload"], {}, policy, order=["queued_at"])
+            stamps = {"attempted_at": instant(run_time), "accepted": F.col("error").isNull()}
+            with warehouse.staged(posted.drop("payload").withColumns(stamps)) as results:
+                receipts.append(results)
+                outcomes.update(dict(results.groupBy("accepted").count().collect()))
+
+        in_chunks(pending, ["queued_at", "message_key"], policy.rows_per_commit, post)
+        run.rows, run.details = outcomes[True], {"nb_accepted": outcomes[True], "nb_pending": outcomes[False]}
     return run
 
 

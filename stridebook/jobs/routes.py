@@ -1,14 +1,17 @@
 """Keeping the route cache complete and lean."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from stridebook.jobs.run_log import Run, logged_run
-from stridebook.operators.remote import CallPolicy, call_per_row
+from stridebook.operators.remote import CallPolicy, call_per_row, in_chunks
 from stridebook.plans import routes
-from stridebook.session import materialize
 from stridebook.sources.services import RouteService
 from stridebook.sources.warehouse import Warehouse
 
@@ -18,27 +21,52 @@ def fill_route_cache(
 ) -> Run:
     """Add the routes that the HR delivery needs and the cache lacks. Cached routes are never touched.
 
-    `service` is asked once per missing route. Without one, in a dry run, and where it keeps failing, the route
-    gets a repeatable estimate.
+    `service` is asked once per missing route, and answers are stored chunk by chunk, so a stopped job pays for one
+    chunk again at most. Without a service, in a dry run, and where it keeps failing, the route gets a repeatable
+    estimate, which `provenance` marks as such.
     """
-    with logged_run(warehouse, "route_cache", "fill") as run:
-        cache = warehouse.table("route_cache")
-        people = routes.raw_commutes(warehouse.read("raw_rh"))
-        missing = routes.missing_routes(people, cache.read_or_empty(), warehouse.parameters().office)
-        answered = 0
+    with _filling(warehouse, run_time) as (run, missing, store):
         if service and not warehouse.dry_run:
             question = ("adresse_origine", "adresse_dest", "mode_transport")
             answer = dict.fromkeys(routes.DISTANCE_COLUMNS, DoubleType())
-            missing = materialize(call_per_row(missing, service, question, answer, policy))
-            answered = missing.where(F.col("distance_km").isNotNull()).count()
-        run.rows = cache.append(routes.cache_entries(missing, run_time))
-        run.details = {"nb_answered": answered, "nb_estimated": run.rows - answered}
+            ask = partial(call_per_row, service=service, arguments=question, answer=answer, policy=policy)
+            in_chunks(missing, ["adresse_hash"], policy.rows_per_commit, lambda chunk: store(ask(chunk)))
+        else:
+            store(missing)
     return run
 
 
-def purge_route_cache(warehouse: Warehouse) -> Run:
-    """Drop the driving and transit routes from the cache."""
+def replay_route_responses(warehouse: Warehouse, run_time: datetime) -> Run:
+    """`fill_route_cache` with the service's recorded `route_responses` in place of calls."""
+    with _filling(warehouse, run_time) as (run, missing, store):
+        store(missing.join(routes.recorded_answers(warehouse.read("route_responses")), "adresse_hash", "left"))
+    return run
+
+
+def purge_route_cache(warehouse: Warehouse, estimates_too: bool = False) -> Run:
+    """Drop the driving and transit routes from the cache. With `estimates_too`, the next fill asks for those again."""
+
+    def purged(cache: DataFrame) -> DataFrame:
+        kept = routes.without_motorised_routes(cache)
+        return kept.where(~F.col("provenance").eqNullSafe(routes.ESTIMATE)) if estimates_too else kept
+
     with logged_run(warehouse, "route_cache", "purge") as run:
-        cache = warehouse.table("route_cache")
-        run.rows = cache.replace(routes.without_motorised_routes(cache.read()))
+        run.rows = warehouse.table("route_cache").rewrite(purged)
     return run
+
+
+@contextmanager
+def _filling(warehouse: Warehouse, run_time: datetime) -> Iterator[tuple[Run, DataFrame, Callable[[DataFrame], None]]]:
+    """The logged run, the missing routes, and a function that stores and counts some of them with their answers."""
+    cache = warehouse.table("route_cache")
+
+    def store(answered: DataFrame) -> None:
+        with warehouse.staged(routes.cache_entries(answered, run_time)) as entries:
+            run.rows += cache.append(entries)
+            run.details["nb_estimated"] += entries.where(F.col("provenance") == routes.ESTIMATE).count()
+        run.details["nb_answered"] = run.rows - run.details["nb_estimated"]
+
+    with logged_run(warehouse, "route_cache", "fill") as run:
+        run.rows, run.details = 0, {"nb_answered": 0, "nb_estimated": 0}
+        people = routes.raw_commutes(warehouse.read("raw_rh"))
+        yield run, routes.missing_routes(people, cache.read_or_empty(), warehouse.parameters().office), store

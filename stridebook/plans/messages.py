@@ -27,15 +27,12 @@ def manual_entries(activities: DataFrame) -> DataFrame:
     return activities.where(F.col("source") == MANUAL_SOURCE)
 
 
-def polled_entries(activities: DataFrame, poll_time: datetime | None, lookback_minutes: int) -> DataFrame:
-    """Manual activities recorded since `lookback_minutes` before the poll, or before the newest record if None.
+def polled_entries(activities: DataFrame, poll_time: datetime, lookback_minutes: int) -> DataFrame:
+    """Manual activities recorded since `lookback_minutes` before the poll.
 
     Spark cannot skip Parquet row groups by a timestamp without zone. The entries' ids are therefore located first,
     from narrow columns, and everything that follows reads only that stretch of the log.
     """
-    poll_time = poll_time or activities.agg(F.max("created_at")).first()[0]
-    if poll_time is None:
-        return activities.limit(0)
     since = instant(poll_time) - minutes(F.lit(lookback_minutes))
     entries = manual_entries(activities).where(F.col("created_at") >= since)
     return entries.where(within_range_of(entries, "id"))
@@ -89,6 +86,27 @@ def poll_listing(queued: DataFrame) -> DataFrame:
     )
 
 
+def announced_entries(outbox: DataFrame, form_activities: DataFrame) -> DataFrame:
+    """The first announcement of each activity that has a `request_id`."""
+    requests = form_activities.select("request_id", F.col("id").alias("activity_id"))
+    first = outbox.where(F.col("occasion") == FIRST_ANNOUNCEMENT).drop("occasion", "prenom", "nom", "bu")
+    return requests.join(first, "activity_id").select("request_id", *first.columns)
+
+
+def entry_log(entries: DataFrame, run_id: str, logged_at: datetime) -> DataFrame:
+    """A run-log record for each entry that was stored and announced, under the id of its activity."""
+    details = F.struct(
+        F.col("id").alias("activity_id"), F.col("sport_type").alias("sport"), F.lit(True).alias("announced")
+    )
+    same = {"run_id": run_id, "flow_name": "manual_entry", "etape": "announce", "statut": "SUCCESS", "nb_lignes": 1}
+    return entries.select(
+        "id",
+        *[F.lit(value).alias(name) for name, value in (same | {"duree_ms": None, "erreur": None}).items()],
+        *[instant(logged_at).alias(name) for name in ("debut", "fin")],
+        F.to_json(details).alias("metadata"),
+    )
+
+
 def failed_announcements(flow_runs: DataFrame) -> DataFrame:
     """The activities whose chat message the entry form logged as not sent, and how often it did so.
 

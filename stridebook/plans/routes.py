@@ -10,11 +10,15 @@ from stridebook.functions.cleaning import clean_commute
 from stridebook.functions.numbers import nan_as_null
 from stridebook.functions.text import is_filled, strip
 from stridebook.functions.times import instant
-from stridebook.operators.keyed import earliest_per_key
+from stridebook.operators.keyed import earliest_per_key, latest_per_key
 from stridebook.operators.lookup import lookup
 
 DISTANCE_COLUMNS = {"distance_km": "distance_bureau_km", "lat_origine": "coords_lat", "lng_origine": "coords_lng"}
 
+# Where the distance of a route that a job has added comes from. Delivered routes have no provenance.
+FROM_SERVICE = "service"
+ESTIMATE = "estimate"
+
 
 def raw_commutes(raw_rh: DataFrame) -> DataFrame:
     """The `id`, home and cleaned way of commuting of every raw HR row."""
@@ -40,6 +44,14 @@ def with_cached_distance(people: DataFrame, route_cache: DataFrame, office: str)
     return lookup(keyed, routes, "adresse_hash", spread_by="id").withColumn("cache_status", status).drop("route_id")
 
 
+def with_provenance(people: DataFrame, route_cache: DataFrame, office: str) -> DataFrame:
+    """Add where each person's distance comes from: 'cache', 'service' or 'estimate', or 'none' without a route."""
+    origins = route_cache.select("id", "adresse_hash", F.coalesce("provenance", F.lit("cache")).alias("provenance"))
+    keyed = people.withColumn("adresse_hash", F.when(_needs_route(), _route_key(office)))
+    traced = lookup(keyed, earliest_per_key(origins, ["adresse_hash"], "id").drop("id"), "adresse_hash", spread_by="id")
+    return traced.fillna({"provenance": "none"})
+
+
 def missing_routes(people: DataFrame, route_cache: DataFrame, office: str) -> DataFrame:
     """Each route that someone needs and the cache lacks, once, however many people share the address."""
     wanted = (
@@ -51,6 +63,23 @@ def missing_routes(people: DataFrame, route_cache: DataFrame, office: str) -> Da
     return wanted.join(route_cache, "adresse_hash", "left_anti")
 
 
+def recorded_answers(route_responses: DataFrame) -> DataFrame:
+    """Per `adresse_hash`, the distance and place in the route service's latest recorded response.
+
+    The first route offered counts, if the call did not fail and its status is 'OK'; so does the first place.
+    """
+    route, place = F.get("elements", 0), F.get("places", 0)
+    kilometres = F.round(route["meters"].cast("decimal(22,0)") / 1000, 2).cast("double")
+    answers = route_responses.dropna(subset=["origin", "destination", "mode"]).select(
+        "response_id",
+        commutes.route_key(F.col("origin"), F.col("destination"), F.col("mode")).alias("adresse_hash"),
+        F.when(F.col("error").isNull() & (route["status"] == "OK"), kilometres).alias("distance_km"),
+        place["lat"].alias("lat_origine"),
+        place["lng"].alias("lng_origine"),
+    )
+    return latest_per_key(answers, ["adresse_hash"], "response_id").drop("response_id")
+
+
 def cache_entries(routes: DataFrame, cached_at: datetime) -> DataFrame:
     """Routes as rows of the cache, with an estimate wherever the distance or position is not given."""
     home = F.col("adresse_origine")
@@ -63,12 +92,14 @@ def cache_entries(routes: DataFrame, cached_at: datetime) -> DataFrame:
     figures = estimates | {name: F.coalesce(nan_as_null(F.col(name)), estimates[name]) for name in given}
     # The hash is the key; the id is derived from it so that no counter has to be shared between tasks or runs.
     stamps = {"id": F.shiftrightunsigned(F.xxhash64("adresse_hash"), 1), "cached_at": instant(cached_at)}
-    return routes.withColumns(figures | stamps)
+    measured = nan_as_null(F.col("distance_km")).isNotNull() if "distance_km" in given else F.lit(False)
+    return routes.withColumns(figures | stamps | {"provenance": F.when(measured, FROM_SERVICE).otherwise(ESTIMATE)})
 
 
-def cache_after_fill(known: DataFrame, added: DataFrame) -> DataFrame:
+def cache_after_fill(known: DataFrame, filled: DataFrame) -> DataFrame:
     """One row per cached route with its figures, and whether a fill has just `added` it."""
     shown = ["adresse_hash", "mode_transport", *DISTANCE_COLUMNS]
+    added = filled.join(known, "adresse_hash", "left_anti")
     earlier = earliest_per_key(known.select("id", *shown), ["adresse_hash"], "id")
     return earlier.select(*shown, F.lit(False).alias("added")).union(added.select(*shown, F.lit(True)))
 

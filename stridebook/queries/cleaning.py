@@ -85,7 +85,7 @@ def route_cache_fill(spark: SparkSession, folder: str, run_time: datetime = CAMP
     trial = Warehouse(spark, folder).sandbox()
     before = trial.read("route_cache")
     fill_route_cache(trial, run_time)
-    return routes.cache_after_fill(before, trial.table("route_cache").read_last_write())
+    return routes.cache_after_fill(before, trial.read("route_cache"))
 
 
 def route_cache_purge(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,10 +29,10 @@ def notify_poll(
     poll_time: datetime | None = None,
     lookback_minutes: int = notify.POLL_LOOKBACK_MINUTES,
 ) -> DataFrame:
-    """Poll once, by default at the time of the newest record, and list the messages queued, oldest first."""
+    """Poll once, by default at the time of the newest record, and list the window's messages, oldest first."""
     trial = Warehouse(spark, folder).sandbox()
     notify.poll(trial, poll_time, lookback_minutes)
-    return messages.poll_listing(trial.table("outbox").read_last_write())
+    return messages.poll_listing(trial.read("last_poll"))
 
 
 def notify_resend(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,12 +11,32 @@ import pyarrow.parquet as pq
 import pytest
 
 from stridebook import Warehouse
-from stridebook.functions.chat import SPORT_EMOJIS
-from stridebook.jobs import notify
+from stridebook.jobs import ingest, notify
 from stridebook.operators.remote import CallPolicy
 from stridebook.queries import messages, streams
 from stridebook.sources.services import Webhook
-from tests.support import NOW, activity, by_key, employee, files_in, rows_of
+from tests.support import NOW, activity, by_key, employee, files_in, opened_paths, rows_of, stopped_at
+
+# The emoji that the company's chat expects for each sport.
+SPORT_EMOJIS = {
+    "Badminton": "🏸",
+    "Basketball": "🏀",
+    "Boxe": "🥊",
+    "Équitation": "🐎",
+    "Escalade": "🧗",
+    "Football": "⚽",
+    "Judo": "🥋",
+    "Natation": "🏊",
+    "Randonnée": "🏔",
+    "Rugby": "🏉",
+    "Runing": "🏃",
+    "Running": "🏃",
+    "Tennis": "🎾",
+    "Tennis de table": "🏓",
+    "Triathlon": "🏅",
+    "Vélo": "🚴",
+    "Voile": "⛵",
+}
 
 
 @dataclass
@@ -168,10 +188,31 @@ def test_overlapping_polls_announce_each_activity_once(warehouse):
     assert notify.poll(warehouse, NOW).rows == 3
     assert [row.activity_id for row in warehouse.read("outbox").collect()] == [2, 1, 0]
     wider = notify.poll(warehouse, NOW, lookback_minutes=15)
-    assert (wider.rows, wider.details["since_minutes"]) == (1, 15)
+    assert (wider.rows, wider.details["nb_queued"], wider.details["since_minutes"]) == (4, 1, 15)
+    assert len(by_key(warehouse.read("outbox"), "activity_id")) == 4
     assert notify.poll(warehouse, NOW + timedelta(days=1)).rows == 0
 
 
+def test_a_poll_opens_only_the_partitions_of_its_window(warehouse_of):
+    times = [None, *[NOW - timedelta(days=40 * number) for number in range(6)]]
+    warehouse = warehouse_of(activities=[activity(number, created_at=time) for number, time in enumerate(times)])
+    ingest.snapshot_bronze(warehouse)
+    assert len(warehouse.read("bronze_activities").inputFiles()) == 7
+    with opened_paths("bronze_activities") as frames:
+        assert notify.poll(warehouse.substituting(activities="bronze_activities")).rows == 1
+    assert {path.split("/")[-2] for paths in frames for path in paths} == {"part=2026-01"}
+
+
+def test_a_stopped_delivery_keeps_the_receipts_of_its_finished_chunks(spark, warehouse):
+    posts, policy = spark.sparkContext.accumulator(0), CallPolicy(connections=1, rows_per_commit=2)
+    notify.poll(warehouse, NOW)
+    with stopped_at("deliveries", after_writing=True), pytest.raises(RuntimeError):
+        notify.deliver(warehouse, lambda key, payload: posts.add(1), NOW, policy=policy)
+    assert rows_of(warehouse.read("deliveries"), "message_key") == [("outbox/1/new",), ("outbox/2/new",)]
+    notify.deliver(warehouse, lambda key, payload: posts.add(1), NOW, policy=policy)
+    assert posts.value == warehouse.read("deliveries").count() == 3
+
+
 def test_a_logged_failure_is_answered_once_and_a_single_id_every_time(warehouse):
     notify.poll(warehouse, NOW)
     assert [notify.resend(warehouse).rows for _ in range(2)] == [1, 0]

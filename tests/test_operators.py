@@ -1,7 +1,11 @@
 """The general operators against brute force, on input where one key holds much of the data."""
 
+import os
 import random
+import threading
+import time
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +57,11 @@ def test_ids_from_distant_stretches_do_not_span_what_lies_between(spark):
     assert rows_of(stored.where(within_range_of(ids(5, 7, 2**62 + 1), "id"))) == [(2**62 + 1,), (6,)]
     assert rows_of(stored.where(within_range_of(ids(), "id"))) == []
 
+    one_old_among_new = within_range_of(ids(17, *range(900_000, 905_000)), "id")
+    assert spark.range(1_000_000).where(one_old_among_new).count() == 5001
+    scattered = ids(*range(-(2**63), 2**63, 2**55))
+    assert scattered.where(within_range_of(scattered, "id")).count() == 512
+
 
 def test_lookup_in_a_large_table_spreads_hot_and_null_keys(spark, as_on_a_cluster, skewed):
     table = spark.createDataFrame(pa.table({"key": ["hot", "k1", "unused", None], "label": list("abcd")}))
@@ -139,6 +148,20 @@ def test_calls_are_retried_and_errors_recorded(spark):
     assert rows_of(answered) == [(0, 0, 1, None), (1, 10, 2, None), (2, 20, 3, None), gave_up]
 
 
+def test_calls_overlap_within_a_task_and_keep_to_the_rate_limit(spark):
+    def service(number: int) -> dict:
+        return {"at": time.time_ns(), "connection": hash((os.getpid(), threading.get_ident()))}
+
+    connections = 4 * spark.sparkContext.defaultParallelism
+    policy = CallPolicy(connections, calls_per_second=connections * 10)
+    answers = call_per_row(
+        spark.range(connections * 5), service, ["id"], dict.fromkeys(["at", "connection"], LongType()), policy
+    )
+    calls = sorted((row.connection, row.at) for row in answers.collect())
+    assert len(dict(calls)) > spark.sparkContext.defaultParallelism
+    assert min(later - at for (one, at), (other, later) in pairwise(calls) if one == other) > 0.08e9
+
+
 def test_checks_declared_as_data(spark):
     tables = {
         "items": spark.createDataFrame(pa.table({"code": ["a", "a", "b.", "b.", None], "size": [0, 1, 5, 6, None]})),

@@ -1,16 +1,19 @@
 """Publishing the gold table `benefits`, in full or by merging in what has changed."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime, timedelta
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stridebook.errors import StridebookError
-from stridebook.functions.times import instant
+from stridebook.functions.times import days, instant, month_name
 from stridebook.jobs.run_log import Run, logged_run
 from stridebook.parameters import Parameters
 from stridebook.plans import gold, staff_reports
+from stridebook.sources import files
 from stridebook.sources.warehouse import Warehouse
 
 
@@ -42,75 +45,110 @@ def publish_benefits(
 def publish_closing(warehouse: Warehouse, closing: datetime | None, run_date: date) -> Run:
     """Replace `benefits` with the state at a closing, from the activities recorded before it (None: all of them).
 
-    The table remembers what it was computed from, so that `refresh_benefits` can carry on from there.
+    The table remembers which files of the log it has counted, and `counted_activities` keeps the starts within the
+    period, by month, so that `refresh_benefits` can carry on from there.
     """
     with logged_run(warehouse, "etl_gold", "closing") as run:
         params, activities = warehouse.parameters(), warehouse.read("activities")
-        known = activities.where(gold.recorded_before(closing)) if closing else activities
-        coverage = Coverage.of(known, _basis(warehouse, params, run_date))
-        rows = gold.benefits(warehouse.read("employees"), known, params, run_date)
-        run.rows = warehouse.table("benefits").replace(rows, coverage.as_note())
-        run.details = {"closing": closing, "nb_activities": coverage.rows, "params_version": params.params_version}
+        known = gold.recorded_before(closing) if closing else F.lit(True)
+        rows, newest, unfinished = activities.agg(
+            F.count_if(known),
+            F.max(F.when(known, F.col("date_debut"))),
+            F.collect_set(F.when(~known, F.col("_metadata.file_path"))),
+        ).first()
+        coverage = Coverage(
+            basis=_basis(warehouse, params),
+            newest=newest and newest.isoformat(),
+            files=_paths(warehouse, activities.inputFiles()),
+            unfinished=_paths(warehouse, unfinished),
+            closing=closing and closing.isoformat(),
+        )
+        counted = warehouse.table("counted_activities")
+        counted.replace(activities.where(known & _in_period(newest, params)), asdict(coverage))
+        nobody_active = gold.without_activities(warehouse.read("employees"), params)
+        published = gold.recounted(nobody_active, counted.read(), counted.read_paths([]), params, run_date)
+        run.rows = warehouse.table("benefits").replace(published, asdict(coverage))
+        run.details = {"closing": closing, "nb_activities": rows, "params_version": params.params_version}
     return run
 
 
 def refresh_benefits(warehouse: Warehouse, run_date: date) -> Run:
-    """Bring `benefits` up to date by merging in only the people whose activity count has moved since the closing.
+    """Bring `benefits` up to date from the log's new files and the months that the period is leaving.
 
-    As long as logged activities are not edited, the result equals a full computation. Where merging cannot promise
-    that, because the staff, the parameters or the run date have changed or rows were back-dated to before the
-    closing, all is computed anew.
+    The result equals a full computation, however late or back-dated the new rows are. Where that cannot be promised,
+    because the staff or the parameters have changed or a file of the log was altered, all is computed anew.
     """
-    table, params, activities = warehouse.table("benefits"), warehouse.parameters(), warehouse.read("activities")
-    published = Coverage.from_note(table.note())
-    if published is None or published.basis != _basis(warehouse, params, run_date):
-        return publish_closing(warehouse, None, run_date)
-    arrived = Coverage.of(activities.where(F.col("created_at") >= instant(published.closing)), published.basis)
-    if published.rows + arrived.rows != activities.count():
+    table, counted, log = map(warehouse.table, ("benefits", "counted_activities", "activities"))
+    params, note, present = warehouse.parameters(), table.note(), _paths(warehouse, log.read().inputFiles())
+    before = Coverage(**note) if note and note == counted.note() else None
+    if not (before and before.newest and before.basis == _basis(warehouse, params) and before.is_part_of(present)):
         return publish_closing(warehouse, None, run_date)
 
-    with logged_run(warehouse, "etl_gold", "refresh") as run:
-        run.rows, run.details = 0, {"nb_new_activities": arrived.rows, "params_version": params.params_version}
-        if arrived.rows:
-            now = replace(arrived, rows=published.rows + arrived.rows, newest=max(published.newest, arrived.newest))
-            changes = gold.count_changes(
-                activities, published.closing, published.newest, now.newest, params.fenetre_activites_j
-            )
-            run.rows = table.merge(gold.changed_benefits(table.read(), changes, params), now.as_note())
+    arrived = log.read_paths(present.keys() - before.files.keys())
+    if before.unfinished:
+        later = ~gold.recorded_before(datetime.fromisoformat(before.closing))
+        arrived = arrived.union(log.read_paths(before.unfinished).where(later))
+
+    with logged_run(warehouse, "etl_gold", "refresh") as run, warehouse.staged(
+        arrived.select(*counted.layout.columns)
+    ) as new:
+        old_end = datetime.fromisoformat(before.newest)
+        run.rows, newest = new.agg(F.count("*"), F.max("date_debut")).first()
+        new_end = max(old_end, newest or old_end)
+        leaving = counted.read_months(*[month_name(_period_start(end, params)) for end in (old_end, new_end)])
+        lost = leaving.where(_in_period(old_end, params) & ~_in_period(new_end, params))
+        gained = new.where(_in_period(new_end, params))
+
+        # After a stop between the two writes their notes differ, and the next refresh computes everything anew.
+        now = asdict(Coverage(before.basis, new_end.isoformat(), present, {}, None))
+        counted.append(gained, now)
+        table.rewrite(lambda published: gold.recounted(published, gained, lost, params, run_date), now)
+        run.details = {"nb_new_activities": run.rows, "params_version": params.params_version}
     return run
 
 
 @dataclass(frozen=True)
 class Coverage:
-    """What a gold table was computed from: its activities, their newest start, and everything else (`basis`).
+    """What a gold table was computed from. Files are given by path and size, and times as ISO text.
 
-    All of those activities were recorded before `closing`.
+    Attributes:
+        basis: stands for the staff and the parameters.
+        newest: the newest start counted, at which the period ends.
+        files: the files of the log.
+        unfinished: those of them of which only the rows recorded before `closing` are counted.
     """
 
-    rows: int
-    newest: datetime | None
-    closing: datetime | None
     basis: str
+    newest: str | None
+    files: dict[str, int]
+    unfinished: dict[str, int]
+    closing: str | None
+
+    def is_part_of(self, present: dict[str, int]) -> bool:
+        """Whether every file that was counted is still there as it was."""
+        return self.files.items() <= present.items()
+
+
+def _basis(warehouse: Warehouse, params: Parameters) -> str:
+    return f"{warehouse.table('employees').version()} {params}"
+
 
-    @classmethod
-    def of(cls, activities: DataFrame, basis: str) -> "Coverage":
-        """Measure a set of activities."""
-        rows, newest, recorded = activities.agg(F.count("*"), F.max("date_debut"), F.max("created_at")).first()
-        return cls(rows, newest, recorded and recorded + timedelta(microseconds=1), basis)
+def _paths(warehouse: Warehouse, uris: Iterable[str]) -> dict[str, int]:
+    """The path and size of the files that Spark names by `uris`, with one listing for each folder."""
+    wanted: dict[str, set[str]] = {}
+    for folder, _, name in (unquote(uri).rpartition("/") for uri in uris):
+        wanted.setdefault(folder, set()).add(name)
+    return {
+        path: size
+        for folder, names in wanted.items()
+        for path, size in files.sizes(warehouse.spark, folder).items()
+        if files.name_of(path) in names
+    }
 
-    @classmethod
-    def from_note(cls, note: dict) -> "Coverage | None":
-        """The inverse of `as_note`; None for a table that cannot be carried on from."""
-        if "closing" not in note:
-            return None
-        return cls(**note | {name: datetime.fromisoformat(note[name]) for name in ("newest", "closing")})
 
-    def as_note(self) -> dict:
-        """The note to write with the table."""
-        if self.closing is None:
-            return {}
-        return vars(self) | {"newest": self.newest.isoformat(), "closing": self.closing.isoformat()}
+def _period_start(end: datetime, params: Parameters) -> datetime:
+    return end - timedelta(days=max(0, min(params.fenetre_activites_j, (end - datetime.min).days)))
 
 
-def _basis(warehouse: Warehouse, params: Parameters, run_date: date) -> str:
-    return f"{warehouse.table('employees').version()} {params} {run_date}"
+def _in_period(end: datetime | None, params: Parameters) -> Column:
+    return F.col("date_debut") >= instant(end) - days(params.fenetre_activites_j) if end else F.lit(False)

@@ -13,6 +13,7 @@ from stridebook.functions.benefits import bonus, earns_days, is_true, wellbeing_
 from stridebook.functions.numbers import AMOUNT
 from stridebook.functions.times import days, instant
 from stridebook.parameters import Parameters
+from stridebook.plans.routes import ESTIMATE
 from stridebook.sources.schemas import layout_of
 
 
@@ -77,30 +78,43 @@ def recorded_before(closing: datetime) -> Column:
     return F.col("created_at").isNull() | (F.col("created_at") < instant(closing))
 
 
-def count_changes(
-    activities: DataFrame, closing: datetime, newest_before: datetime, newest_now: datetime, period_days: int
+def without_activities(employees: DataFrame, params: Parameters) -> DataFrame:
+    """Everyone's bonus and a count of zero, for `recounted` to start from."""
+    return with_bonus(employees, params).withColumns({"employee_id": F.col("id"), "nb_activites_12m": F.lit(0)})
+
+
+def recounted(
+    published: DataFrame, gained: DataFrame, lost: DataFrame, params: Parameters, run_date: date
 ) -> DataFrame:
-    """By how much each person's activity count has moved since a closing, as `change`.
+    """The gold table after some activities have entered the counting period and others have left it."""
+    moves = gained.select("employee_id", F.lit(1).alias("by")).union(lost.select("employee_id", F.lit(-1)))
+    moved = published.join(moves.groupBy("employee_id").agg(F.sum("by").alias("by")), "employee_id", "left")
+    count = F.col("nb_activites_12m") + F.coalesce("by", F.lit(0))
+    return _with_days(moved, count, params).withColumn("date_calcul", F.lit(run_date))
 
-    Only two ranges of the log get past the scan: what was recorded since the closing, and what the period has left
-    behind as its end moved from `newest_before` to `newest_now`.
-    """
-    start = F.col("date_debut")
-    old_start, new_start = instant(newest_before) - days(period_days), instant(newest_now) - days(period_days)
-    arrived = (F.col("created_at") >= instant(closing)) & (start >= new_start)
-    expired = recorded_before(closing) & (start >= old_start) & (start < new_start)
-    return (
-        activities.where(arrived | expired)
-        .groupBy("employee_id")
-        .agg(F.sum(F.when(arrived, 1).otherwise(-1)).alias("change"))
-        .where(F.col("change") != 0)
-    )
 
+def benefits_by_provenance(employees: DataFrame, published: DataFrame, origins: DataFrame) -> DataFrame:
+    """Everyone's benefits beside the `provenance` of their distance, which is 'stored' for those not in `origins`.
 
-def changed_benefits(published: DataFrame, changes: DataFrame, params: Parameters) -> DataFrame:
-    """The new gold rows of the people in `count_changes`."""
-    moved = published.join(changes, "employee_id")
-    return _with_days(moved, F.col("nb_activites_12m") + F.col("change"), params).select(*published.columns)
+    `measured_km` and `prime_confirmee` repeat the distance and the bonus, unless these rest on an estimate.
+    """
+    people = employees.withColumnRenamed("id", "employee_id").drop("eligible_prime")
+    traced = people.join(published, "employee_id").join(origins, "employee_id", "left").fillna({"provenance": "stored"})
+    measured = F.col("provenance") != ESTIMATE
+    return traced.select(
+        "employee_id",
+        "provenance",
+        "mode_deplacement",
+        "sport_declare",
+        "salaire_brut",
+        "distance_bureau_km",
+        F.when(measured, F.col("distance_bureau_km")).alias("measured_km"),
+        "eligible_prime",
+        "montant_prime",
+        F.when(measured, F.col("montant_prime")).alias("prime_confirmee"),
+        "nb_activites_12m",
+        "nb_jours_bienetre",
+    )
 
 
 def bonus_differences(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from stridebook.jobs.diagnosis import diagnose_bonuses
 from stridebook.jobs.settings import apply_config_changes, set_parameters
 from stridebook.plans import gold
 from stridebook.queries.benefits import typed_parameters
-from tests.support import NOW, activity, at, by_key, config, deliver, employee, rows_of
+from tests.support import NOW, activity, at, by_key, config, deliver, employee, opened_paths, rows_of, stopped_at
 
 TODAY = NOW.date()
 WALKER = {"eligible": True, "mode_deplacement": "marche_running", "distance_bureau_km": 1.0}
@@ -102,10 +102,37 @@ def test_refreshes_equal_a_full_computation_and_repeat_harmlessly(warehouse_of,
     assert benefits.refresh_benefits(warehouse, TODAY).rows == 0
 
 
+def test_a_refresh_on_a_later_day_reads_only_new_files_and_the_expiring_month(warehouse_of, tmp_path):
+    log = [activity(day, "1", at("2025-01-01") + timedelta(day)) for day in range(380)]
+    warehouse = warehouse_of(employees=[employee("1"), employee("2")], activities=log)
+    benefits.refresh_benefits(warehouse, TODAY - timedelta(1))
+    (old_file,) = (tmp_path / "activities.parquet").iterdir()
+    deliver(tmp_path, "activities", [activity(400, "2", "2026-01-18"), activity(401, "2", created_at=None)])
+
+    # While the old file holds only zeros, any attempt to read it fails.
+    content = old_file.read_bytes()
+    old_file.write_bytes(bytes(len(content)))
+    with opened_paths("counted_activities") as frames:
+        assert benefits.refresh_benefits(warehouse, TODAY).step == "refresh"
+    old_file.write_bytes(content)
+
+    assert {path.split("/")[-2] for paths in frames for path in paths} == {"part=2025-01"}
+    assert by_key(warehouse.read("benefits"), "employee_id", "nb_activites_12m") == {"1": 363, "2": 2}
+    assert_equals_full_computation(warehouse)
+
+
+def test_a_refresh_that_was_stopped_between_its_writes_is_made_good(warehouse, tmp_path):
+    benefits.refresh_benefits(warehouse, TODAY)
+    deliver(tmp_path, "activities", [activity(3, "2")])
+    with stopped_at("benefits"), pytest.raises(RuntimeError):
+        benefits.refresh_benefits(warehouse, TODAY)
+    assert benefits.refresh_benefits(warehouse, TODAY).step == "closing"
+    assert_equals_full_computation(warehouse)
+
+
 @pytest.mark.parametrize(
     "table, row",
     [
-        ("activities", activity(3, "2", created_at=None)),
         ("employees", employee("3")),
         ("config", {"cle": "nb_jours_bienetre", "valeur": "7"}),
     ],

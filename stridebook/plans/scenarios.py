@@ -1,29 +1,30 @@
 """What the benefits would cost under other rates, rules, budgets, dates or staff records."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
 from decimal import Decimal
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridebook.functions.benefits import bonus, earns_bonus, earns_days, is_true, share_of_pay
-from stridebook.functions.numbers import AMOUNT, TOTAL_AMOUNT, total_amount
+from stridebook.functions.benefits import bonus, earns_days, is_true, share_of_pay
+from stridebook.functions.commutes import ACTIVE_COMMUTES, ON_FOOT
+from stridebook.functions.numbers import AMOUNT, TOTAL_AMOUNT, total_amount, whole_quotient
 from stridebook.functions.text import matches, strip
 from stridebook.functions.times import days, month_of
 from stridebook.operators.keyed import union_all
 from stridebook.parameters import PARAMETER_TYPES, Parameters
-from stridebook.plans.gold import period_start, with_bonus
+from stridebook.plans.gold import with_bonus
 
 WHAT_IF_PERCENTAGES = range(1, 21)
 
-# Scenarios priced by one pass over the tables; more would outgrow what Spark compiles into a single stage.
-SCENARIOS_PER_PASS = 16
-
-# How a proposed value must be written to be taken into account.
-_READABLE = {int: r"\d+", float: r"\d+(?:\.\d+)?", Decimal: r"\d+(?:\.\d+)?"}
-_LARGEST_COUNT = 2**63 - 1
+# How a proposed value must be written to be taken into account, its type, and what stands for one too large for that.
+_READABLE = {
+    int: (r"\d+", "bigint", 2**63 - 1),
+    float: (r"\d+(?:\.\d+)?", "double", float("inf")),
+    Decimal: (r"\d+(?:\.\d+)?", "decimal(25,18)", 10**7 - 1),
+}
+_BONUS_TERMS = ["taux_prime", "seuil_marche_km", "seuil_velo_km"]
+_DAY_US = 86_400_000_000
 
 
 def price_rates(
@@ -51,33 +52,35 @@ def price_rates(
     )
 
 
-def proposed_scenarios(config_changes: DataFrame, current: Parameters) -> Iterator[Parameters]:
-    """Each proposed version as a full parameter set: its latest readable change per key, over `current`.
-
-    Spark reduces the changes to six values per version; only those are fetched, like the parameters in force.
-    """
-    numeric = {key: kind for key, kind in PARAMETER_TYPES.items() if kind in _READABLE}
+def proposed_scenarios(config_changes: DataFrame, current: Parameters) -> DataFrame:
+    """One row per proposed version with its six figures: the latest readable change of each, or else `current`'s."""
     text = strip(F.col("valeur"))
 
-    def latest_readable(key: str) -> Column:
-        usable = (F.col("cle") == key) & matches(text, _READABLE[numeric[key]])
-        return F.max_by(text, F.when(usable, F.col("change_id"))).alias(key)
+    def figure(key: str) -> Column:
+        pattern, kind, largest = _READABLE[PARAMETER_TYPES[key]]
+        latest = F.max_by(text, F.when((F.col("cle") == key) & matches(text, pattern), F.col("change_id")))
+        proposed = F.when(latest.isNotNull(), F.coalesce(latest.try_cast(kind), F.lit(largest).cast(kind)))
+        return F.coalesce(proposed, F.lit(getattr(current, key)).cast(kind)).alias(key)
 
-    for row in config_changes.groupBy("params_version").agg(*map(latest_readable, numeric)).toLocalIterator():
-        changed = {key: min(kind(row[key]), _LARGEST_COUNT) for key, kind in numeric.items() if row[key] is not None}
-        yield replace(current, params_version=row.params_version, **changed)
+    numeric = [key for key, kind in PARAMETER_TYPES.items() if kind in _READABLE]
+    return config_changes.groupBy("params_version").agg(*map(figure, numeric))
 
 
-def price_scenarios(employees: DataFrame, activities: DataFrame, scenarios: Iterable[Parameters]) -> DataFrame:
-    """Reach and cost of each parameter set, with eligibility decided afresh from commute and distance.
+def price_scenarios(employees: DataFrame, activities: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Reach and cost of each row of `proposed_scenarios`, with eligibility decided afresh from commute and distance.
 
-    Scenarios become extra aggregates over the same rows, so neither table is multiplied by their number.
+    The plan, and so the number of scans, is the same for any number of scenarios.
     """
-    scenarios = iter(scenarios)
-    passes = []
-    while batch := list(islice(scenarios, SCENARIOS_PER_PASS)):
-        passes.append(_price_together(employees, activities, batch))
-    return union_all(passes) if passes else _price_together(employees, activities, [Parameters()]).limit(0)
+    priced = _with_day_earners(scenarios, employees, activities).join(
+        _bonus_totals(employees, scenarios), _BONUS_TERMS, "left"
+    )
+    return priced.select(
+        "params_version",
+        F.coalesce("nb_eligible_prime", F.lit(0)).alias("nb_eligible_prime"),
+        F.coalesce("cout_primes", F.lit(0)).cast(TOTAL_AMOUNT).alias("cout_primes"),
+        "nb_eligible_be",
+        (F.col("nb_eligible_be") * F.col("nb_jours_bienetre")).alias("total_jours"),
+    )
 
 
 def replay_months(employees: DataFrame, activities: DataFrame, params: Parameters) -> DataFrame:
@@ -161,26 +164,38 @@ def _status_changes(employees: DataFrame, activities: DataFrame, params: Paramet
     )
 
 
-def _price_together(employees: DataFrame, activities: DataFrame, scenarios: Sequence[Parameters]) -> DataFrame:
-    periods = sorted({scenario.fenetre_activites_j for scenario in scenarios})
-    within = {period: F.col("date_debut") >= period_start(activities, period) for period in periods}
-    counts = (
-        activities.where(within[max(periods)])
-        .groupBy(F.col("employee_id").alias("id"))
-        .agg(*[F.count_if(within[period]).alias(f"within_{period}") for period in periods])
+def _bonus_totals(employees: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Per distinct rate and pair of limits. Every bonus is rounded by itself, so each is priced under all of them."""
+    limit_km = F.when(F.col("mode_deplacement") == ON_FOOT, F.col("seuil_marche_km")).otherwise(F.col("seuil_velo_km"))
+    amount = share_of_pay(F.col("salaire_brut"), F.col("taux_prime"))
+    return (
+        employees.where(F.col("mode_deplacement").isin(*ACTIVE_COMMUTES))
+        .select("*", F.inline(scenarios.agg(F.collect_set(F.struct(*_BONUS_TERMS))).scalar()))
+        .where(F.col("distance_bureau_km") <= limit_km)
+        .groupBy(*_BONUS_TERMS)
+        .agg(F.count("*").alias("nb_eligible_prime"), total_amount(amount).alias("cout_primes"))
     )
 
-    def priced(scenario: Parameters) -> Column:
-        eligible = earns_bonus(F.col("mode_deplacement"), F.col("distance_bureau_km"), scenario)
-        amount = F.when(eligible, share_of_pay(F.col("salaire_brut"), scenario.taux_prime))
-        day_earners = F.count_if(earns_days(F.coalesce(f"within_{scenario.fenetre_activites_j}", F.lit(0)), scenario))
-        return F.struct(
-            F.lit(scenario.params_version).alias("params_version"),
-            F.count_if(eligible).alias("nb_eligible_prime"),
-            total_amount(amount).alias("cout_primes"),
-            day_earners.alias("nb_eligible_be"),
-            (day_earners * scenario.nb_jours_bienetre).alias("total_jours"),
-        )
 
-    totals = employees.join(counts, "id", "left").agg(F.array(*map(priced, scenarios)).alias("scenarios"))
-    return totals.select(F.inline("scenarios"))
+def _with_day_earners(scenarios: DataFrame, employees: DataFrame, activities: DataFrame) -> DataFrame:
+    """Add `nb_eligible_be`. Each person has, per goal, a shortest period in which they meet it; longer ones add up."""
+    goal, period = "min_activites_be", "fenetre_activites_j"
+    age = F.timestamp_diff("MICROSECOND", F.col("date_debut"), activities.agg(F.max("date_debut")).scalar())
+    dated = activities.select(
+        F.col("employee_id").alias("id"), whole_quotient(age + _DAY_US - 1, _DAY_US).alias(period)
+    )
+    reached = F.sum("count").over(Window.partitionBy("id").orderBy(period))
+    meeting = (
+        dated.groupBy("id", period)
+        .count()
+        .join(employees.select("id"), "id")
+        .withColumn("reached", reached)
+        .withColumn(goal, F.explode(scenarios.agg(F.collect_set(goal)).scalar()))
+        .where((F.col("reached") - F.col("count") < F.col(goal)) & (F.col(goal) <= F.col("reached")))
+        .groupBy(goal, period)
+        .agg(F.count("*").alias("people"))
+    )
+    so_far = F.coalesce(F.sum("people").over(Window.partitionBy(goal).orderBy(period)), F.lit(0))
+    earners = F.when(F.col(goal) > 0, F.col("so_far")).otherwise(employees.agg(F.count("*")).scalar())
+    counted = union_all([scenarios, meeting]).withColumn("so_far", so_far)
+    return counted.where(F.col("people").isNull()).withColumn("nb_eligible_be", earners)

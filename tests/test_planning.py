@@ -4,7 +4,6 @@ import bisect
 import math
 import random
 import statistics
-from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -12,11 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stridebook import Parameters, Warehouse
-from stridebook.plans import activity_reports, budgets, forecasts, scenarios
+from stridebook import Warehouse
+from stridebook.plans import activity_reports, budgets, forecasts
 from stridebook.queries import activity as activity_queries
 from stridebook.queries import catalog, planning, sql
-from tests.support import activity, arrow_table, by_key, config, database, employee, hr_row, in_any_order, rows_of
+from tests.support import (
+    activity, arrow_table, by_key, config, database, deliver, employee, hr_row, in_any_order, physical_plan, rows_of
+)
 
 
 @pytest.fixture(scope="module")
@@ -60,13 +61,30 @@ def test_affordable_rates_where_rounding_dominates(spark, per_head):
     assert rows_of(found) == affordable_by_bisection(staff, Decimal(per_head))
 
 
-def test_more_scenarios_than_one_pass_holds(warehouse_of):
-    walker = employee("1", "100.00", mode_deplacement="marche_running", distance_bureau_km=1.0)
-    warehouse = warehouse_of(employees=[walker], activities=[activity(1)])
-    percentages = range(scenarios.SCENARIOS_PER_PASS + 2)
-    proposed = [replace(Parameters(), params_version=str(n), taux_prime=Decimal(n) / 100) for n in percentages]
-    priced = scenarios.price_scenarios(warehouse.read("employees"), warehouse.read("activities"), proposed)
-    assert by_key(priced, "params_version", "cout_primes") == {str(n): n for n in percentages}
+def test_a_thousand_scenarios_scan_the_log_no_more_often_than_none(spark, warehouse_of, tmp_path):
+    chance = random.Random(3)
+    commute = {"mode_deplacement": "marche_running"}
+    warehouse = warehouse_of(
+        employees=[employee(str(n), f"{1000 + n}.55", distance_bureau_km=float(n), **commute) for n in range(20)],
+        activities=[
+            activity(n, str(chance.randrange(22)), datetime(2025, 1, 1) + timedelta(hours=6 * n)) for n in range(200)
+        ],
+    )
+    scans = physical_plan(planning.scenario_costs(spark, warehouse.folder)).count("date_debut:timestamp_ntz")
+    keys = ["taux_prime", "seuil_marche_km", "min_activites_be", "fenetre_activites_j"]
+    changes = [
+        {
+            "change_id": n,
+            "params_version": f"v{n // 4}",
+            "cle": keys[n % 4],
+            "valeur": "0." * (n % 4 == 0) + str(chance.randrange(25)),
+        }
+        for n in range(4000)
+    ]
+    deliver(tmp_path, "config_changes", changes)
+    priced = planning.scenario_costs(spark, warehouse.folder)
+    assert physical_plan(priced).count("date_debut:timestamp_ntz") == scans > 0
+    assert rows_of(priced) == in_any_order(database(tmp_path).sql(sql.statement("scenario_costs")).fetchall())
 
 
 @pytest.mark.parametrize("name", ["benefit_history_replay", "stream_wellbeing_progress", "gold_incremental_refresh"])

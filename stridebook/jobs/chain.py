@@ -21,11 +21,18 @@ from stridebook.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def refresh_silver_and_gold(warehouse: Warehouse, run_time: datetime, skip_distances: bool = False) -> Run:
-    """Clean the delivery, merge it into the staff table and publish the benefits. A failing stage raises."""
+def refresh_silver_and_gold(
+    warehouse: Warehouse, run_time: datetime, skip_distances: bool = False, fill_routes: Callable[[], Run] | None = None
+) -> Run:
+    """Clean the delivery, merge it into the staff table and publish the benefits. A failing stage raises.
+
+    `fill_routes` is a job that completes the route cache first, so that a new walker or cyclist can earn the bonus.
+    """
     with logged_run(warehouse, "etl_silver_gold", "chain") as run:
         for name in ("raw_rh", "activities"):
             warehouse.read_filled(name)
+        if fill_routes and not skip_distances:
+            fill_routes()
         staff.publish_silver(warehouse, skip_distances, run.run_id)
         staff.merge_staff(warehouse, run_time, run.run_id)
         published = benefits.publish_benefits(warehouse, run_time.date(), run_id=run.run_id)
@@ -50,9 +57,14 @@ def run_everything(
     as `fill_routes`; it runs between loading the sheets and cleaning them.
     """
     run_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{warehouse.folder}#{run_time.isoformat()}"))
+    outcomes: dict[str, Run] = {}
+
+    def on_snapshot() -> Warehouse:
+        """Later steps read this run's snapshot, so they all see the same activities while new ones keep arriving."""
+        return warehouse.substituting(activities="bronze_activities") if outcomes["bronze"].rows else warehouse
 
     def clean_and_merge() -> Run:
-        if fill_routes:
+        if fill_routes and not skip_distances:
             fill_routes()
         cleaned = staff.publish_silver(warehouse, skip_distances, run_id)
         staff.merge_staff(warehouse, run_time, run_id)
@@ -62,9 +74,9 @@ def run_everything(
         "ingest": lambda: ingest.load_sheets(warehouse, run_id=run_id),
         "bronze": lambda: ingest.snapshot_bronze(warehouse, run_id=run_id),
         "silver": clean_and_merge,
-        "gold": lambda: benefits.publish_benefits(_on_snapshot(warehouse), run_time.date(), run_id=run_id),
-        "quality": lambda: quality.run_checks(_on_snapshot(warehouse), run_time, run_id=run_id),
-        "notify": lambda: notify.poll(_on_snapshot(warehouse), poll_time, run_id=run_id),
+        "gold": lambda: benefits.publish_benefits(on_snapshot(), run_time.date(), run_id=run_id),
+        "quality": lambda: quality.run_checks(on_snapshot(), run_time, run_id=run_id, published=True),
+        "notify": lambda: notify.poll(on_snapshot(), poll_time, run_id=run_id),
     }
     tolerated = {"notify"} if fail_fast else {"quality", "notify"}
     inputs = ["sheet_files", "activities", "config", *([] if skip_distances or fill_routes else ["route_cache"])]
@@ -74,6 +86,7 @@ def run_everything(
         report = []
         for number, (name, step) in enumerate(steps.items(), start=1):
             outcome = _skip(warehouse, name, run_id) if run.status == FAILED else _attempt(name, step)
+            outcomes[name] = outcome
             if outcome.status == FAILED and name not in tolerated:
                 run.fail(f"interrupted at step '{name}': {outcome.error}")
             report.append(_report_line(number, name, outcome))
@@ -86,12 +99,6 @@ def run_everything(
     return run
 
 
-def _on_snapshot(warehouse: Warehouse) -> Warehouse:
-    """Later steps read the bronze snapshot, so they all see the same activities while new ones keep arriving."""
-    has_snapshot = warehouse.table("bronze_activities").exists()
-    return warehouse.substituting(activities="bronze_activities") if has_snapshot else warehouse
-
-
 def _attempt(name: str, step: Callable[[], Run]) -> Run:
     try:
         return step()

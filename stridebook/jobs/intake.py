@@ -6,6 +6,7 @@ from stridebook.jobs.run_log import Run, logged_run
 from stridebook.plans import intake
 from stridebook.session import concurrently
 from stridebook.sources.commits import APPEND
+from stridebook.sources.schemas import LONG
 from stridebook.sources.warehouse import Warehouse
 
 
@@ -33,3 +34,8 @@ def store_requests(warehouse: Warehouse, reviewed: DataFrame) -> list[int]:
         return table.copy_from(table.absent(outputs[name]), APPEND)
 
     return concurrently(warehouse.spark, store, outputs)
+
+
+def form_activities(warehouse: Warehouse) -> DataFrame:
+    """The stored activities that came through the entry form, each with its `request_id`."""
+    return warehouse.table("activities").read(request_id=LONG).dropna(subset=["request_id"])

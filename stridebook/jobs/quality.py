@@ -40,15 +40,18 @@ def run_checks(
     suite: str = "all",
     checks: Sequence[Check] | None = None,
     run_id: str | None = None,
+    published: bool = False,
 ) -> Run:
     """Judge the tables by the eleven publication checks, or by other declared `checks`.
 
     Every outcome is appended to the history `quality_results`, and `quality_outcomes` is replaced with this run's
     counts. The run is FAILED exactly when a blocking check fails; that raises no error.
+
+    The benefits are checked as the current staff and activities give them, or with `published` as they are stored.
     """
     with logged_run(warehouse, "quality_check", f"suite={suite}", run_id) as run:
         checks = rules.publication_checks(warehouse.parameters()) if checks is None else checks
-        outcomes = _measure(warehouse, rules.in_suite(checks, suite), run_time).values()
+        outcomes = _measure(warehouse, rules.in_suite(checks, suite), run_time, published).values()
         if run_id is None or not _is_recorded(warehouse, run_id, run_time):
             _record(warehouse, outcomes, PUBLICATION_CHECKS, run.run_id, run_time)
         _conclude(warehouse, outcomes, run)
@@ -132,16 +135,17 @@ def _judge_suite(
     return [line | {"gate_open": gate_open} for line in lines]
 
 
-def _measure(warehouse: Warehouse, checks: Sequence[Check], run_time: datetime) -> Mapping[str, Row]:
+def _measure(
+    warehouse: Warehouse, checks: Sequence[Check], run_time: datetime, published: bool = False
+) -> Mapping[str, Row]:
     """The outcome of each check, in the checks' order. Only that one row per check leaves the executors."""
-    tables = {name: _checked_table(warehouse, name, run_time) for name in tables_needed(checks)}
+    tables = {name: _checked_table(warehouse, name, run_time, published) for name in tables_needed(checks)}
     outcomes = {outcome.regle: outcome for outcome in rules.with_detail(evaluate(checks, tables)).collect()}
     return {check.name: outcomes[check.name] for check in checks}
 
 
-def _checked_table(warehouse: Warehouse, name: str, run_time: datetime) -> DataFrame:
-    """A table to check. Benefits that were never published are checked as they would be."""
-    if name == "benefits" and not warehouse.table(name).exists():
+def _checked_table(warehouse: Warehouse, name: str, run_time: datetime, published: bool) -> DataFrame:
+    if name == "benefits" and not published:
         staff, activities = warehouse.read("employees"), warehouse.read("activities")
         return gold.benefits(staff, activities, warehouse.parameters(), run_time.date())
     return warehouse.read(name)

@@ -10,7 +10,6 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from stridebook.functions.numbers import INT_RANGE
 from stridebook.functions.times import utc_now
 from stridebook.sources.warehouse import Warehouse
 
@@ -60,9 +59,8 @@ def logged_run(warehouse: Warehouse, flow: str, step: str, run_id: str | None =
 
 
 def log_run(warehouse: Warehouse, run: Run) -> None:
-    """Append a finished run to the log. A row count beyond the log's 32-bit column goes into the details."""
+    """Append a finished run to the log."""
     ended = utc_now()
-    rows_fit = run.rows is None or run.rows in INT_RANGE
     record = {
         "id": run.log_id,
         "run_id": run.run_id,
@@ -72,9 +70,9 @@ def log_run(warehouse: Warehouse, run: Run) -> None:
         "debut": run.started,
         "fin": ended,
         "duree_ms": (ended - run.started) // timedelta(milliseconds=1),
-        "nb_lignes": run.rows if rows_fit else None,
+        "nb_lignes": run.rows,
         "erreur": run.error,
-        "metadata": json.dumps(run.details | ({} if rows_fit else {"nb_lignes": run.rows}), default=_as_json),
+        "metadata": json.dumps(run.details, default=_as_json),
     }
     warehouse.table("flow_runs").write_records([record])
     logger.info("%s / %s: %s, %s rows %s", run.flow, run.step, run.status, run.rows, record["metadata"])

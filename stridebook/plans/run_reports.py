@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridebook.functions.json_fields import json_fields, token_double, token_string, token_whole
@@ -33,19 +33,20 @@ def latest_runs(flow_runs: DataFrame, count: int = 200) -> DataFrame:
         "debut",
         "fin",
         "duree_ms",
-        "nb_lignes",
+        _short_row_count(),
         "erreur",
     )
 
 
 def last_successes(flow_runs: DataFrame) -> DataFrame:
     """Each flow's last successful run with the figures from its details; null where absent or of another type."""
-    shown = ("flow_name", "id", "debut", "nb_lignes")
-    successes = flow_runs.where(F.col("statut") == "SUCCESS").select(*shown, "metadata")
+    shown = ("flow_name", "id", "debut")
+    successes = flow_runs.where(F.col("statut") == "SUCCESS").select(*shown, "nb_lignes", "metadata")
     last = latest_per_key(successes, ["flow_name"], "id")
     details = F.col("details")
     return last.withColumn("details", json_fields(F.col("metadata"), list(_DETAIL_READERS))).select(
         *shown,
+        _short_row_count(),
         F.when(details.isNotNull(), F.size(F.json_object_keys("metadata"))).otherwise(0).alias("nb_keys"),
         *[read(details[name]).alias(name) for name, read in _DETAIL_READERS.items()],
     )
@@ -76,3 +77,8 @@ def closing_record(
         everyone.agg(*log_totals(), *benefit_totals()),
         recent_outcomes.agg(F.count("*").alias("nb_regles"), F.count_if("resultat").alias("nb_regles_ok")),
     )
+
+
+def _short_row_count() -> Column:
+    """Listings of single runs have a 32-bit row count, which is null for a larger run."""
+    return F.col("nb_lignes").try_cast("int").alias("nb_lignes")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebook.jobs import ingest
-from stridebook.jobs.intake import take_in_submissions
+from stridebook.jobs.intake import form_activities, take_in_submissions
 from stridebook.operators.keyed import union_all
 from stridebook.plans import intake, profiles, sheets, silver
-from stridebook.sources.schemas import HR_HEADERS, LONG, SPORT_HEADERS, layout_of
+from stridebook.sources.schemas import HR_HEADERS, SPORT_HEADERS, layout_of
 from stridebook.sources.warehouse import Warehouse
 
 
@@ -57,8 +57,8 @@ def bronze_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def submission_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """Take in the entry form's new requests, and show each with its activity or the reason for rejecting it."""
+    """Take in the entry form's new requests, and show every request with its activity or reason for rejection."""
     trial = Warehouse(spark, folder).sandbox()
     take_in_submissions(trial)
-    accepted = trial.table("activities").read_last_write(request_id=LONG)
-    return intake.stored_requests(accepted, trial.table("rejected_submissions").read_last_write())
+    stored = intake.stored_requests(form_activities(trial), trial.read("rejected_submissions"))
+    return stored.join(trial.read("submissions").select("request_id").distinct(), "request_id", "left_semi")

@@ -75,7 +75,7 @@ def test_restarts_end_with_the_same_tables_and_no_doubled_message(spark, odd_fol
             run_everything(restarted, NOW)
     assert run_everything(restarted, NOW).status == "SUCCESS"
 
-    assert rows_of(undisturbed.read("chain_report")) == ODD_REPORT
+    assert rows_of(restarted.read("chain_report")) == rows_of(undisturbed.read("chain_report")) == ODD_REPORT
     for table in WRITTEN:
         assert rows_of(restarted.read(table)) == rows_of(undisturbed.read(table)), table
     assert restarted.read("quality_results").count() == len(ODD_TABLES["quality_results"]) + 11

@@ -39,6 +39,7 @@ STREAMS = {
     "announce": copies.announce_entries,
     "alerts": copies.alert_on_failures,
     "submissions": submissions.take_in_submissions,
+    "entries": submissions.take_in_and_announce,
     "declarations": declarations.apply_declarations,
     "progress": progress.track_progress,
     "quality": monitor.monitor_activities,
@@ -96,7 +97,10 @@ OPTIONS = {
         "metavar": "INTERVAL",
         "help": "keep running at this interval (%(const)s if left out) instead of draining and stopping",
     },
-    "--take-over": {"action": "store_true", "help": "compact a delivered table, which then takes no more deliveries"},
+    "--calls-per-second": {"type": float, "help": "the service's rate limit"},
+    "--replay": {"action": "store_true", "help": "take routes from the recorded route_responses"},
+    "--estimates": {"action": "store_true", "help": "drop estimated routes too, so that they are asked for again"},
+    "--published": {"action": "store_true", "help": "check the stored benefits instead of computing them"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
     "--with": {
         "dest": "options",
@@ -121,8 +125,18 @@ class Command:
 
 
 def _fill_routes(warehouse: Warehouse, args: argparse.Namespace) -> Run:
-    service = HttpRouteService(args.url) if args.url else None
-    return routes.fill_route_cache(warehouse, args.at, service, CallPolicy(connections=args.connections))
+    if args.replay:
+        return routes.replay_route_responses(warehouse, args.at)
+    return routes.fill_route_cache(warehouse, args.at, HttpRouteService(args.url) if args.url else None, _policy(args))
+
+
+def _policy(args: argparse.Namespace) -> CallPolicy:
+    return CallPolicy(connections=args.connections, calls_per_second=args.calls_per_second)
+
+
+def _silver_gold(warehouse: Warehouse, args: argparse.Namespace) -> Run:
+    fill_routes = partial(_fill_routes, warehouse, args) if args.fill_routes else None
+    return chain.refresh_silver_and_gold(warehouse, args.at, args.skip_distances, fill_routes)
 
 
 def _run_all(warehouse: Warehouse, args: argparse.Namespace) -> Run:
@@ -135,7 +149,7 @@ def _run_all(warehouse: Warehouse, args: argparse.Namespace) -> Run:
 def _deliver(warehouse: Warehouse, args: argparse.Namespace) -> Run:
     if not (args.url or args.dry_run):
         raise ConfigurationError("deliver needs --url-file, or --dry-run")
-    return notify.deliver(warehouse, Webhook(args.url), args.at, args.mailbox, CallPolicy(connections=args.connections))
+    return notify.deliver(warehouse, Webhook(args.url), args.at, args.mailbox, _policy(args))
 
 
 def _diagnose(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -173,14 +187,15 @@ def _typed_options(query: Query, texts: dict[str, str]) -> dict[str, object]:
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     table = warehouse.table(args.table)
-    if table.takes_deliveries() and not args.take_over:
-        raise ConfigurationError(f"compacting '{args.table}' would hide later deliveries to it; see --take-over")
     print(json.dumps({"rows": table.compact(), "superseded": table.superseded_paths()}))
 
 
+SERVICE_OPTIONS = ("--url-file", "--connections", "--calls-per-second")
+ROUTE_OPTIONS = (*SERVICE_OPTIONS, "--replay")
+
 COMMANDS = {
     "collect-sheets": Command(
-        "read the CSV and XLSX files in FOLDER/rh and FOLDER/sport into sheet_files",
+        "read the CSV files in FOLDER/rh and FOLDER/sport into sheet_files",
         lambda warehouse, args: ingest.collect_sheets(warehouse, args.folder),
         ["folder"],
     ),
@@ -212,12 +227,13 @@ COMMANDS = {
         inputs=["submissions"],
     ),
     "fill-routes": Command(
-        "add missing commutes to the route cache", _fill_routes, ["--url-file", "--connections"], ["raw_rh", "config"]
+        "add missing commutes to the route cache", _fill_routes, ROUTE_OPTIONS, ["raw_rh", "config"]
     ),
     "purge-routes": Command(
         "drop driving and transit routes from the cache",
-        lambda warehouse, args: routes.purge_route_cache(warehouse),
-        inputs=["route_cache"],
+        lambda warehouse, args: routes.purge_route_cache(warehouse, args.estimates),
+        ["--estimates"],
+        ["route_cache"],
     ),
     "silver": Command(
         "clean the HR delivery",
@@ -249,8 +265,8 @@ COMMANDS = {
     ),
     "silver-gold": Command(
         "clean, merge and publish in one go",
-        lambda warehouse, args: chain.refresh_silver_and_gold(warehouse, args.at, args.skip_distances),
-        ["--skip-distances"],
+        _silver_gold,
+        ["--skip-distances", "--fill-routes", *ROUTE_OPTIONS],
         ["raw_rh", "raw_sport", "activities"],
     ),
     "diagnose": Command("explain missing bonuses", _diagnose, ["--rows"], ["employees"]),
@@ -261,8 +277,10 @@ COMMANDS = {
     ),
     "checks": Command(
         "run the publication checks, or checks declared in a file",
-        lambda warehouse, args: quality.run_checks(warehouse, args.at, args.suite, args.checks),
-        ["--suite", "--checks"],
+        lambda warehouse, args: quality.run_checks(
+            warehouse, args.at, args.suite, args.checks, published=args.published
+        ),
+        ["--suite", "--checks", "--published"],
     ),
     "gate": Command(
         "publish the benefits only if the input rules allow it",
@@ -290,9 +308,7 @@ COMMANDS = {
         ["--activity-id"],
         ["employees", "activities"],
     ),
-    "deliver": Command(
-        "post queued messages to the chat webhook", _deliver, ["--url-file", "--mailbox", "--connections"]
-    ),
+    "deliver": Command("post queued messages to the chat webhook", _deliver, ["--mailbox", *SERVICE_OPTIONS]),
     "set": Command(
         "set parameters",
         lambda warehouse, args: settings.set_parameters(warehouse, dict(args.values), args.at),
@@ -306,15 +322,13 @@ COMMANDS = {
     "run-all": Command(
         "run everything from spreadsheets to messages",
         _run_all,
-        ["--skip-distances", "--fail-fast", "--fill-routes", "--url-file", "--connections"],
+        ["--skip-distances", "--fail-fast", "--fill-routes", *ROUTE_OPTIONS],
     ),
     "stream": Command("run a streaming job", _stream, ["stream", "--every"]),
     "show": Command(
         "print or export a named query; the warehouse is not changed", _show, ["query", "--with", "--rows", "--csv"]
     ),
-    "compact": Command(
-        "rewrite a table as one write, and list the writes that can expire", _compact, ["table", "--take-over"]
-    ),
+    "compact": Command("rewrite a table as one write, and list the writes that can expire", _compact, ["table"]),
 }
 
 

@@ -11,7 +11,7 @@ from stridebook.functions.text import is_filled, or_empty
 from stridebook.functions.times import instant
 from stridebook.operators.keyed import change_kind, latest_per_key, upsert, with_presence
 from stridebook.parameters import Parameters
-from stridebook.plans.routes import DISTANCE_COLUMNS, with_cached_distance
+from stridebook.plans.routes import DISTANCE_COLUMNS, with_cached_distance, with_provenance
 from stridebook.sources.schemas import layout_of
 
 # The raw HR columns that get a type or a fixed set of values; the others are kept as they are.
@@ -72,6 +72,13 @@ def delivered_people(raw_rh: DataFrame, route_cache: DataFrame | None, params: P
     return people.withColumns({**typed, "eligible_prime": eligible})
 
 
+def distance_provenance(raw_rh: DataFrame, route_cache: DataFrame, office: str) -> DataFrame:
+    """Per delivered `employee_id`, the `provenance` of the route of their last raw row."""
+    last = latest_hr_records(raw_rh.select("id", "id_salarie", "adresse_domicile", "mode_deplacement"))
+    commuters = last.withColumn("mode_deplacement", cleaning.clean_commute(F.col("mode_deplacement")))
+    return with_provenance(commuters, route_cache, office).select("employee_id", "provenance")
+
+
 def delivered_units(raw_rh: DataFrame) -> DataFrame:
     """Only the `id` and `bu` of `delivered_people`, without reading any other column."""
     return latest_hr_records(raw_rh.select("id", "id_salarie", "bu")).select(F.col("employee_id").alias("id"), "bu")

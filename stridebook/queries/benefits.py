@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stridebook.jobs.benefits import publish_benefits, publish_closing, refresh_benefits
 from stridebook.jobs.chain import refresh_silver_and_gold
 from stridebook.jobs.diagnosis import diagnose_bonuses
+from stridebook.jobs.routes import replay_route_responses
 from stridebook.jobs.settings import apply_config_changes, set_parameters
-from stridebook.plans import gold, settings
+from stridebook.plans import gold, settings, silver
 from stridebook.queries.clock import CAMPAIGN_CLOSE
 from stridebook.sources.warehouse import Warehouse
 
@@ -27,6 +28,14 @@ def silver_gold_refresh(spark: SparkSession, folder: str, run_time: datetime = C
     return trial.read("benefits")
 
 
+def silver_gold_with_routes(spark: SparkSession, folder: str, run_time: datetime = CAMPAIGN_CLOSE) -> DataFrame:
+    """Obtain the uncached commutes, refresh staff and benefits, and show what each person's distance rests on."""
+    trial = Warehouse(spark, folder).sandbox()
+    refresh_silver_and_gold(trial, run_time, fill_routes=lambda: replay_route_responses(trial, run_time))
+    origins = silver.distance_provenance(trial.read("raw_rh"), trial.read("route_cache"), trial.parameters().office)
+    return gold.benefits_by_provenance(trial.read("employees"), trial.read("benefits"), origins)
+
+
 def gold_recompute_new_rate(
     spark: SparkSession,
     folder: str,

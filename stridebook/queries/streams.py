@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stridebook.jobs.intake import form_activities
 from stridebook.plans.activity_reports import monthly_volume
+from stridebook.plans.messages import announced_entries
 from stridebook.sources.warehouse import Warehouse
 from stridebook.streaming import copies, declarations, monitor, progress, submissions
 
@@ -32,6 +34,12 @@ def stream_submission_intake(spark: SparkSession, folder: str) -> DataFrame:
     return _drained(spark, folder, submissions.take_in_submissions).table("submission_counts").read_or_empty()
 
 
+def stream_entry_announcement(spark: SparkSession, folder: str) -> DataFrame:
+    """The congratulation queued for each accepted entry-form request, in the batch that stored its activity."""
+    trial = _drained(spark, folder, submissions.take_in_and_announce)
+    return announced_entries(trial.table("outbox").read_or_empty(), form_activities(trial))
+
+
 def stream_wellbeing_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Each employee's yearly progress toward well-being days, and when the goal was reached."""
     return _drained(spark, folder, progress.track_progress).table("wellbeing_progress").read_or_empty().drop("earliest")

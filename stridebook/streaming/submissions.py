@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from stridebook.functions.times import utc_now
 from stridebook.jobs.intake import store_requests
+from stridebook.jobs.notify import unannounced
+from stridebook.jobs.run_log import new_run_id
 from stridebook.operators.keyed import within_range_of
-from stridebook.plans import intake
+from stridebook.plans import intake, messages
 from stridebook.sources.warehouse import Warehouse
 from stridebook.streaming.runner import DRAIN, Schedule, follow, start
 
@@ -14,7 +17,7 @@ def take_in_submissions(warehouse: Warehouse, schedule: Schedule = DRAIN) -> Str
     """Store each request once, as an activity or in the quarantine, and keep `submission_counts` per day.
 
     Distinct people cannot be added up batch by batch. Stored requests are therefore noted in the narrow table
-    `request_outcomes`, from which the days that a batch spans are counted again; a replayed batch is then harmless.
+    `request_outcomes`, from which the days that a batch touches are counted again; a replayed batch is then harmless.
     """
     ledger = warehouse.table("request_outcomes")
 
@@ -23,7 +26,25 @@ def take_in_submissions(warehouse: Warehouse, schedule: Schedule = DRAIN) -> Str
             store_requests(warehouse, reviewed)
             outcomes = intake.request_outcomes(reviewed)
             ledger.append(ledger.absent(outcomes))
-            spanned_days = ledger.read().where(within_range_of(outcomes, "jour"))
-        warehouse.table("submission_counts").merge(intake.daily_counts(spanned_days))
+            touched_days = ledger.read().where(within_range_of(outcomes, "jour"))
+        warehouse.table("submission_counts").merge(intake.daily_counts(touched_days))
 
     return start(warehouse, "submission_intake", follow(warehouse, "submissions", schedule), store, schedule)
+
+
+def take_in_and_announce(warehouse: Warehouse, schedule: Schedule = DRAIN) -> StreamingQuery:
+    """Store each request once and, in the same batch, queue the congratulation of each accepted one and log it.
+
+    The activity is written first, then the message, then the log record, and each write adds only what its table
+    lacks. So nothing is announced that is not stored, and a batch that stopped half-way is completed when replayed.
+    """
+    run_id = new_run_id()
+
+    def store(batch: DataFrame, _: int) -> None:
+        with warehouse.staged(intake.review_requests(batch)) as reviewed:
+            store_requests(warehouse, reviewed)
+            entries = intake.accepted_activities(reviewed)
+            warehouse.table("outbox").append(unannounced(warehouse, entries))
+            warehouse.table("flow_runs").insert_absent(messages.entry_log(entries, run_id, utc_now()))
+
+    return start(warehouse, "entry_announcement", follow(warehouse, "submissions", schedule), store, schedule)

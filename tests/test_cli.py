@@ -29,6 +29,7 @@ def test_every_command_runs(run, tmp_path):
     arguments = {
         "collect-sheets": [str(tmp_path / "drop")],
         "reload-raw": [str(tmp_path / "drop" / "rh")],
+        "silver-gold": ["--fill-routes", "--replay"],
         "close": ["--closing", "2025-12-01"],
         "export": [str(tmp_path / "exports")],
         "deliver": ["--dry-run"],
@@ -36,7 +37,7 @@ def test_every_command_runs(run, tmp_path):
         "apply-changes": ["--dry-run"],
         "stream": ["alerts"],
         "show": ["top_bonuses"],
-        "compact": ["flow_runs", "--take-over"],
+        "compact": ["flow_runs"],
     }
     # The sample staff break blocking rules.
     blocked = {"rules", "checks", "gate"}
@@ -84,11 +85,6 @@ def test_a_first_run_needs_only_sheets_activities_and_an_office(spark, tmp_path)
     assert warehouse.read("outbox").count() == 1
 
 
-def test_a_table_that_still_takes_deliveries_is_not_compacted_unasked(run):
-    status, printed = run("compact", "activities")
-    assert status == 2 and "would hide later deliveries" in printed
-
-
 def test_a_missing_file_is_refused_without_a_stack_trace(run):
     assert run("checks", "--checks", "absent") == (2, "stridebook: cannot read 'absent': No such file or directory\n")
 

@@ -11,13 +11,21 @@ from pyspark.sql import functions as F
 
 from stridebook.errors import ConfigurationError
 from stridebook.functions import commutes
-from stridebook.jobs.routes import fill_route_cache, purge_route_cache
+from stridebook.jobs.chain import refresh_silver_and_gold
+from stridebook.jobs.routes import fill_route_cache, purge_route_cache, replay_route_responses
 from stridebook.jobs.staff import merge_staff, publish_silver
 from stridebook.operators.remote import CallPolicy
 from stridebook.queries import cleaning, sql
+from stridebook.queries.benefits import silver_gold_with_routes
 from stridebook.sources.schemas import layout_of
 from stridebook.sources.services import HttpRouteService
-from tests.support import NOW, OFFICE, by_key, config, database, employee, hr_row, route, rows_of
+from tests.support import NOW, OFFICE, activity, by_key, config, database, employee, hr_row, route, rows_of
+
+# How far walkers and cyclists are taken to live: (from km, to km, chance).
+DISTANCE_BANDS = {
+    "walking": [(0, 2, 0.4), (2, 8, 0.3), (8, 20, 0.2), (20, 60, 0.1)],
+    "bicycling": [(0, 10, 0.3), (10, 25, 0.3), (25, 50, 0.25), (50, 100, 0.15)],
+}
 
 
 @pytest.fixture
@@ -93,7 +101,7 @@ def test_a_shared_address_is_added_once_and_a_second_fill_adds_nothing(warehouse
     assert (cache["9 RUE BASSE"].adresse_dest, cache["9 RUE BASSE"].cached_at) == (OFFICE, NOW)
 
 
-@pytest.mark.parametrize("transport", commutes.DISTANCE_BANDS)
+@pytest.mark.parametrize("transport", DISTANCE_BANDS)
 def test_estimates_follow_the_bands_and_depend_only_on_the_address(spark, transport):
     def estimates(spelling: str) -> list:
         home = F.format_string(spelling, "id")
@@ -103,7 +111,7 @@ def test_estimates_follow_the_bands_and_depend_only_on_the_address(spark, transp
 
     drawn = estimates("%d rue Élevée")
     assert drawn == estimates(" %d RUE ÉLEVÉE\t")
-    for near, far, chance in commutes.DISTANCE_BANDS[transport]:
+    for near, far, chance in DISTANCE_BANDS[transport]:
         within = [distance for distance, _, _ in drawn if near <= distance < far]
         assert len(within) / len(drawn) == pytest.approx(chance, abs=0.02)
         assert math.fsum(within) / len(within) == pytest.approx((near + far) / 2, abs=0.04 * (far - near))
@@ -126,6 +134,47 @@ def test_the_service_is_asked_once_per_missing_route_and_errors_fall_back(spark,
     assert calls.value == 2 and run.details == {"nb_answered": 1, "nb_estimated": 1}
     assert (cache["known"].distance_km, cache["known"].lat_origine) == (123.45, 1.0)
     assert cache["lost"].distance_km <= 60 and cache["lost"].lat_origine >= 43.3
+    assert [cache[home].provenance for home in homes[1:]] == ["service", "estimate", None]
+
+    purge_route_cache(warehouse, estimates_too=True)
+    assert fill_route_cache(warehouse, NOW, lambda *question: {"distance_km": 2.0}).details["nb_answered"] == 1
+
+
+def test_a_refresh_obtains_missing_routes_first_and_says_what_each_bonus_rests_on(spark, warehouse_of):
+    def response(number: int, home: str, metres: int, status: str = "OK", **columns) -> dict:
+        asked = {"response_id": number, "origin": home, "destination": OFFICE, "mode": "walking"}
+        return asked | {"elements": [{"status": status, "meters": metres}, {"status": "OK", "meters": 1}]} | columns
+
+    homes = ["2 rue Haute", "near", "far", "failed", "unknown", "never asked", "nan"]
+    warehouse = warehouse_of(
+        raw_rh=[hr_row(number, str(number), adresse_domicile=home) for number, home in enumerate(homes)],
+        route_cache=[route(1, "2 rue Haute", "walking", None)],
+        route_responses=[
+            response(1, "2 rue Haute", 1000),
+            response(2, "near", 99_000),
+            response(3, " NEAR ", 15_004),
+            response(4, "near", 99_000, mode="driving"),
+            response(5, "far", 15_005),
+            response(6, "failed", 1000, error="timeout"),
+            response(7, "unknown", 1000, "NOT_FOUND"),
+        ],
+        employees=[employee("9", eligible=True, distance_bureau_km=3.0)],
+        activities=[activity(1)],
+        config=config(),
+    )
+    result = silver_gold_with_routes(spark, warehouse.folder)
+    assert rows_of(result, "employee_id", "provenance", "measured_km", "prime_confirmee") == [
+        ("0", "cache", None, 0),
+        ("1", "service", 15.0, 1500),
+        ("2", "service", 15.01, 0),
+        *[(number, "estimate", None, None) for number in "345"],
+        ("6", "none", None, 0),
+        ("9", "stored", 3.0, 1500),
+    ]
+    estimated = result.where("provenance = 'estimate'").collect()
+    assert all(row.montant_prime == (1500 if row.distance_bureau_km <= 15 else 0) for row in estimated)
+    refresh_silver_and_gold(warehouse, NOW, fill_routes=lambda: replay_route_responses(warehouse, NOW))
+    assert rows_of(silver_gold_with_routes(spark, warehouse.folder)) == rows_of(result)
 
 
 def test_the_http_client_asks_for_a_route_and_reads_the_answer():

@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is ordered, cut, repeated or interrupted."""
 
+import json
 import os
 import random
 from datetime import timedelta
@@ -9,12 +10,30 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stridebook.jobs import notify
-from stridebook.jobs.intake import take_in_submissions
+from stridebook.jobs.ingest import load_sheets
+from stridebook.jobs.intake import form_activities, take_in_submissions
 from stridebook.jobs.run_log import logged_run
+from stridebook.plans.messages import announced_entries
 from stridebook.queries import sql
+from stridebook.sources import files
+from stridebook.sources.commits import REPLACE
 from stridebook.streaming import copies, declarations, monitor, progress, submissions
 from stridebook.streaming.runner import Schedule
-from tests.support import NOW, activity, by_key, config, database, deliver, in_any_order, request, rows_of, stopped_at
+from tests.support import (
+    NOW,
+    activity,
+    arrow_table,
+    by_key,
+    config,
+    database,
+    deliver,
+    employee,
+    in_any_order,
+    request,
+    rows_of,
+    sheet,
+    stopped_at,
+)
 
 
 @pytest.fixture
@@ -117,6 +136,46 @@ def test_the_daily_tally_and_the_quarantine_count_each_row_once(run_roughly, sta
     )
 
 
+def test_each_accepted_request_is_stored_announced_and_logged_once(run_roughly, stated):
+    warehouse = run_roughly(submissions.take_in_and_announce, "submissions", "activities")
+    announced = announced_entries(warehouse.read("outbox"), form_activities(warehouse))
+    assert rows_of(announced, "request_id", "employee_id", "sport_type", "created_at", "known") == stated(
+        f"""SELECT request_id, employee_id, sport_type, date_debut, employee_id IN (SELECT id FROM employees)
+            FROM ({sql.statement("submission_intake")}) WHERE reject_reason IS NULL"""
+    )
+    sports = by_key(warehouse.read("activities"), "id", "sport_type")
+    assert by_key(warehouse.read("outbox"), "activity_id", "sport_type") == sports
+    logged = [tuple(json.loads(row.metadata).values()) for row in warehouse.read("flow_runs").collect()]
+    assert sorted(logged) == sorted((number, sport, True) for number, sport in sports.items())
+
+
+def test_declarations_that_a_job_reloads_are_applied_and_those_it_replaced_are_not(warehouse_of):
+    outdated = [{"id": 2**60 + n, "id_salarie": str(n), "pratique_sport": "Voile"} for n in (1, 2)]
+    warehouse = warehouse_of(employees=[employee("1"), employee("2")], raw_sport=outdated)
+    for records, sport in (("3,Boxe\n1,Judo", "Judo"), ("1,Tennis", "Tennis")):
+        warehouse.table("sheet_files").write_records(
+            [sheet(1, "sport", f"id_salarie,pratique_sport\n{records}")], REPLACE
+        )
+        load_sheets(warehouse, "sport")
+        declarations.apply_declarations(warehouse, Schedule(max_files_per_batch=1)).awaitTermination()
+        assert by_key(warehouse.read("employees"), "id", "sport_declare") == {"1": sport, "2": None}
+
+
+def test_unfinished_replaced_and_compacted_rows_are_not_counted(warehouse_of, spark, monkeypatch):
+    warehouse = warehouse_of(activities=[activity(9)])
+    log = warehouse.table("activities")
+    first, second = (spark.createDataFrame(arrow_table("activities", [activity(n)]), log.layout.schema) for n in (1, 2))
+    log.append(second)
+    log.replace(first)
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "rename", lambda *arguments: None)
+        log.append(second)
+    log.append(second)
+    log.compact()
+    monitor.monitor_activities(warehouse).awaitTermination()
+    assert warehouse.read("daily_quality").first().nb_lignes == log.read().count() == 2
+
+
 def test_a_changed_goal_stops_the_progress_stream(warehouse_of, tmp_path):
     warehouse = warehouse_of(activities=[activity(1)])
     progress.track_progress(warehouse).awaitTermination()

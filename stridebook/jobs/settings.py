@@ -38,5 +38,4 @@ def set_parameters(warehouse: Warehouse, values: Mapping[str, str], run_time: da
 
 
 def _apply(warehouse: Warehouse, changes: DataFrame) -> int:
-    config = warehouse.table("config")
-    return config.replace(with_changes(config.read_or_empty(), changes))
+    return warehouse.table("config").rewrite(lambda config: with_changes(config, changes))

@@ -252,8 +252,9 @@ class Table:
 
     def _written_paths(self, current: Sequence[Commit]) -> list[str]:
         partitions: dict[str, list[str]] = {}
+        partitioned = "*" if self.layout.by_month_of else f"*.{{{REWRITE},{PATCH}}}.*"
         for folder in {commit.path.rpartition("/")[0] for commit in current}:
-            for path in files.matching(self.spark, f"{folder}/*{DONE}/{PARTITION}=*"):
+            for path in files.matching(self.spark, f"{folder}/{partitioned}{DONE}/{PARTITION}=*"):
                 partitions.setdefault(path.rpartition("/")[0], []).append(path)
         written: list[str] = []
         for commit in current:

@@ -4,10 +4,13 @@ A text is cut into chunks at places that its own words select. Each distinct chu
 verified against its bytes, and a document becomes its *recipe*, the ordered list of its chunks' identifiers. Two
 texts are equal exactly if their recipes are; no hash is taken on trust.
 
-Text is shuffled once, for the verification, in chunks of bounded size of which each task has already dropped the
-repeats. From then on only recipes move, at about a hundredth of the size of the texts.
+Text is cut and shuffled once, for the verification, in chunks of bounded size of which each task has already dropped
+the repeats. From then on only recipes move, at about a hundredth of the size of the texts.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +34,8 @@ def exact_groups(
     whole, and bytes that are not UTF-8 are read as U+FFFD. For null and repeated ids see `documents`. No rows give
     no rows.
     """
-    chunks = content_defined_chunks(docs, chunk_words, max_chunk_bytes)
-    rows = stage(_recipes(_with_identifiers(chunks, identifier_bits)))
+    cut = partial(content_defined_chunks, chunk_words=chunk_words, max_chunk_bytes=max_chunk_bytes)
+    rows = _verified_recipes(docs, cut, identifier_bits).withColumn("recipe_hash", F.xxhash64("recipe"))
     groups = rows.groupBy("recipe_hash", "recipe").agg(F.min("doc").alias("leader"), F.count("*").alias("group_size"))
     shared = stage(groups.where(F.col("group_size") > 1))
     leader = F.coalesce("leader", "doc")
@@ -52,7 +55,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def content_defined_chunks(docs: DataFrame, chunk_words: int, max_chunk_bytes: int) -> DataFrame:
-    """`doc`, `position` and binary `chunk`, with the `sha256` of the whole normalised text beside the first chunk.
+    """Per row `doc`, the `sha256` of its normalised text, and that text as an array of binary `chunks`.
 
     A chunk ends where the hash of the last two words is divisible by `chunk_words`, unless another such place lies
     just before; an edit therefore moves only the cuts next to it. A chunk beyond `max_chunk_bytes` is cut further.
@@ -77,30 +80,44 @@ def content_defined_chunks(docs: DataFrame, chunk_words: int, max_chunk_bytes: i
         starts = F.sequence(F.lit(1), F.length(whole), F.lit(max_chunk_bytes))
         return F.transform(starts, lambda start: F.substring(whole, start, max_chunk_bytes))
 
-    # Each array has a step of its own so that it is computed once per text. The outer explode keeps Spark from
-    # adding a filter that would compute them all again; no text is without a chunk.
+    # Each array has a step of its own, so that it is computed once per text.
     return (
         docs.select(document_key(), F.regexp_replace(text_or_empty(), _IRREGULAR_GAP, " ").alias("text"))
         .select("doc", F.unhex(F.sha2("text", 256)).alias("sha256"), F.split("text", " ").alias("words"))
         .withColumn("marks", F.filter(F.sequence(F.lit(1), F.size(words)), is_mark))
         .withColumn("cuts", F.concat(F.filter(marks, is_cut), F.array(F.size(words))))
         .select("doc", "sha256", F.flatten(F.transform(F.transform(cuts, chunk), bounded)).alias("chunks"))
-        .select("doc", "sha256", F.posexplode_outer("chunks").alias("position", "chunk"))
-        .withColumn("sha256", F.when(F.col("position") == 0, F.col("sha256")))
     )
 
 
-def _with_identifiers(chunks: DataFrame, bits: int) -> DataFrame:
-    """Add each chunk's `identifier`: its hash, and its very bytes if some other chunk has the same hash."""
-    hashed = chunks.withColumn("hash", F.shiftrightunsigned(F.xxhash64("chunk"), 64 - bits))
-    variants = hashed.select("hash", "chunk").distinct().groupBy("hash").agg(F.count("*").alias("variants"))
-    ambiguous = stage(variants.where(F.col("variants") > 1))
-    spelled_out = F.when(F.col("variants").isNotNull(), F.col("chunk")).alias("bytes")
-    return lookup(hashed, ambiguous, "hash", spread_by="doc").withColumn("identifier", F.struct("hash", spelled_out))
+def _verified_recipes(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], bits: int) -> DataFrame:
+    """Per document `doc`, `sha256` and its `recipe`.
+
+    A chunk's identifier is its hash, once it is known that no other chunk of the corpus has the same. The few chunks
+    that do share a hash are spelled out beside it, for which only their documents are cut again.
+    """
 
+    def hashed(chunk: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(chunk), 64 - bits)
 
-def _recipes(chunks: DataFrame) -> DataFrame:
-    steps = F.sort_array(F.collect_list(F.struct("position", "identifier")))
-    once = chunks.select("doc", "position", "identifier", "sha256").distinct()
-    recipes = once.groupBy("doc").agg(steps["identifier"].alias("recipe"), F.max("sha256").alias("sha256"))
-    return recipes.withColumn("recipe_hash", F.xxhash64("recipe"))
+    # Each text's chunks are followed by a null that carries its recipe, so that one pass serves both.
+    document = F.struct("doc", "sha256", F.transform("chunks", hashed).alias("hashes")).alias("document")
+    parts = cut(docs).select(document, "chunks").select(
+        "document", F.explode_outer(F.array_append("chunks", None)).alias("chunk")
+    )
+    chunk = F.col("chunk")
+    distinct = parts.select(chunk, F.when(chunk.isNull(), F.col("document")).alias("document")).distinct()
+    entries = stage(distinct.select(F.when(chunk.isNotNull(), hashed(chunk)).alias("hash"), "document"))
+    recipes = entries.where(F.col("hash").isNull()).select("document.*")
+    ambiguous = stage(entries.select("hash").dropna().groupBy("hash").count().where(F.col("count") > 1))
+    if ambiguous.isEmpty():
+        return recipes.withColumnRenamed("hashes", "recipe")
+
+    in_doubt = recipes.select("doc", F.explode("hashes").alias("hash")).join(ambiguous, "hash", "left_semi")
+    texts = docs.select(document_key(), "doc_id", "text").join(stage(in_doubt.select("doc").distinct()), "doc")
+    chunks = cut(texts).select("doc", F.posexplode_outer("chunks").alias("position", "chunk"))
+    unclear = chunks.withColumn("hash", hashed(chunk)).join(ambiguous, "hash", "left_semi").distinct()
+    spelled = unclear.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("position", "chunk"))).alias("spelled"))
+    return stage(
+        recipes.join(spelled, "doc", "left").select("doc", "sha256", F.struct("hashes", "spelled").alias("recipe"))
+    )

@@ -26,10 +26,7 @@ def brute_force(rows):
 
 
 def chunks_by_document(spark, rows):
-    chunks = {}
-    for row in exact.content_defined_chunks(frame(spark, rows), 32, 1000).orderBy("position").collect():
-        chunks.setdefault(row.doc.doc_id, []).append(bytes(row.chunk))
-    return chunks
+    return {row.doc.doc_id: row.chunks for row in exact.content_defined_chunks(frame(spark, rows), 32, 1000).collect()}
 
 
 def test_the_sample_corpus_is_grouped_as_by_sql(spark, sample_data):
@@ -39,7 +36,7 @@ def test_the_sample_corpus_is_grouped_as_by_sql(spark, sample_data):
     assert rows_of(exact_dedup(spark, str(folder))) == in_any_order(database.sql(EQUAL_TEXT_GROUPS_SQL).fetchall())
 
 
-@pytest.mark.parametrize("identifier_bits", [64, 1])
+@pytest.mark.parametrize("identifier_bits", [64, 10, 1])
 def test_groups_are_exact_even_if_chunk_hashes_collide(spark, as_on_a_cluster, identifier_bits):
     text = prose(1, 700)
     variants = [text, text.replace(" ", "\r\n"), text.replace(" ", "\t"), f" {text}", f"{text} ", text.upper()]

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from stridebook.llm.staging import stage
 from stridebook.operators.keyed import union_all
 from stridebook.operators.lookup import lookup
+from stridebook.session import shuffle_partitions
 
 ALLOW = "allow"
 BLOCK = "block"
 
 # The host in an anchor's absolute or scheme-relative address. Relative addresses stay on the page's own host.
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
+_LINKS_PER_LIST = 10_000
 
 
 @dataclass(frozen=True)
@@ -87,18 +89,30 @@ def personalised_pagerank(edges: DataFrame, seeds: DataFrame, propagation: Propa
     """Each `host`'s `score`: its seed plus the damped scores of the hosts linking to it, each split over its links.
 
     That is personalised PageRank up to one common factor. A step passes on only what arrived in the step before, and
-    is written to shared storage. A hub's links are spread over many tasks, and what arrives is summed before it moves.
+    is written to shared storage. The links are shuffled once, into lists of bounded length, so a hub is spread over
+    many tasks. After that only scores move, summed before they do.
     """
-    degrees = stage(edges.groupBy("host").agg(F.count("*").alias("degree")))
+    degree = F.count("*")
+    degrees = stage(edges.groupBy("host").agg(degree.alias("degree"), F.ceil(degree / _LINKS_PER_LIST).alias("lists")))
+    dealt = lookup(edges, degrees, "host", spread_by="to").withColumn("list", F.pmod(F.xxhash64("to"), F.col("lists")))
+    lists = stage(dealt.groupBy("host", "list").agg(F.collect_list("to").alias("targets")))
+
     arrivals = [seeds.where(F.col("score") > 0)]
-    negligible = propagation.tolerance * _total(arrivals[0], F.col("score"))
-    while True:
-        per_link = (propagation.damping * F.col("score") / F.col("degree")).alias("per_link")
-        outgoing = stage(arrivals[-1].join(degrees, "host").select("host", "degree", per_link))
-        if _total(outgoing, F.col("per_link") * F.col("degree")) <= negligible:
-            return union_all(arrivals).groupBy("host").agg(F.sum("score").alias("score"))
-        passed = lookup(edges, outgoing, "host", spread_by="to").where(F.col("per_link").isNotNull())
-        arrivals.append(stage(passed.groupBy(F.col("to").alias("host")).agg(F.sum("per_link").alias("score"))))
+    on_its_way = _total(arrivals[0])
+    negligible = propagation.tolerance * on_its_way
+    every_list = F.explode(F.sequence(F.lit(0), F.col("lists") - 1)).alias("list")
+    per_link = (propagation.damping * F.col("score") / F.col("degree")).alias("score")
+    # Cached partitions that are lost with an executor are rebuilt from the staged lists.
+    lists = lists.repartition(shuffle_partitions(edges.sparkSession), "host", "list").persist()
+    try:
+        while on_its_way > negligible:
+            outgoing = arrivals[-1].join(degrees, "host").select("host", every_list, per_link)
+            passed = outgoing.join(lists, ["host", "list"]).select(F.explode("targets").alias("host"), "score")
+            arrivals.append(stage(_summed(passed)))
+            on_its_way = _total(arrivals[-1])
+    finally:
+        lists.unpersist()
+    return _summed(union_all(arrivals))
 
 
 def _located(pages: DataFrame) -> DataFrame:
@@ -139,5 +153,9 @@ def _share(verdict: str) -> Column:
     return F.count_if(F.col("verdict") == verdict) / F.count("*")
 
 
-def _total(rows: DataFrame, value: Column) -> float:
-    return rows.agg(F.sum(value)).first()[0] or 0.0
+def _summed(scores: DataFrame) -> DataFrame:
+    return scores.groupBy("host").agg(F.sum("score").alias("score"))
+
+
+def _total(scores: DataFrame) -> float:
+    return scores.agg(F.sum("score")).first()[0] or 0.0

@@ -130,3 +130,5 @@ def _pieces(
         remaining = rows(docs)
         while some := list(islice(remaining, _PIECES_AT_ONCE)):
             yield record_batch(some, _PIECE)
+    # Arrow would otherwise keep its working memory for as long as the worker waits for other tasks.
+    pa.default_memory_pool().release_unused()

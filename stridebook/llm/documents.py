@@ -8,8 +8,6 @@ tell documents apart by id *and* text, which settles the odd cases alike for all
 - A null id is allowed, and ranks after every other id when a document is chosen to stay.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +25,6 @@ def document_key() -> Column:
     return key.cast(KEY_TYPE).alias("doc")
 
 
-def document_ranks(keys: pa.StructArray) -> np.ndarray:
-    """Inside a task, numbers that are equal and ordered as the given values of `doc` are."""
-    fields = np.column_stack([field.cast(pa.int64()).fill_null(0).to_numpy() for field in keys.flatten()])
-    return np.unique(fields, axis=0, return_inverse=True)[1].ravel()
-
-
 def text_or_empty() -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

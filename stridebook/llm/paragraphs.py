@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridebook.llm.batches import each, spark_type, text_slices
-from stridebook.llm.documents import distinct_texts, document_key, document_ranks, text_bytes
+from stridebook.llm.documents import distinct_texts, document_key, text_bytes
 from stridebook.llm.graph import with_leaders
 from stridebook.llm.hashing import digest, gram_hashes, minimisers
 from stridebook.llm.minhash import Banding, collisions, similar_components
-from stridebook.llm.spans import OPEN_MARKS, cut_marked, merged, settle, word_bounds
+from stridebook.llm.spans import OPEN_MARKS, cut_marked, document_ranks, merged, settle, word_bounds
 from stridebook.llm.staging import stage, stage_briefly
 from stridebook.operators.keyed import union_all
 

@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridebook.llm.batches import each, record_batch, slices, spark_type, text_slices
-from stridebook.llm.documents import distinct_texts, document_key, document_ranks, text_bytes
+from stridebook.llm.documents import distinct_texts, document_key, text_bytes
 from stridebook.llm.hashing import digest, gram_hashes, minimisers
-from stridebook.llm.spans import OPEN_MARKS, cut_marked, settle
+from stridebook.llm.spans import OPEN_MARKS, cut_marked, document_ranks, settle
 from stridebook.llm.staging import stage
 from stridebook.operators.lookup import lookup
 

@@ -14,6 +14,12 @@ RouteService = Callable[[str, str, str], Mapping[str, float | None]]
 # Called with a message's key and its JSON payload. Raises unless the service accepted the message.
 ChatService = Callable[[str, str], None]
 
+# The one answer by which the chat service says that it has taken a message.
+ACCEPTED_STATUS = 200
+ACCEPTED_BODY = "ok"
+# How much of any other answer a receipt quotes.
+QUOTED_CHARACTERS = 200
+
 
 @dataclass(frozen=True)
 class HttpRouteService:
@@ -42,7 +48,11 @@ class Webhook:
 
     def __call__(self, key: str, payload: str) -> None:
         headers = {"Content-Type": "application/json; charset=utf-8", "Idempotency-Key": key}
-        self.open_url(urllib.request.Request(self.url, payload.encode(), headers), timeout=self.timeout_s).close()
+        request = urllib.request.Request(self.url, payload.encode(), headers)
+        with self.open_url(request, timeout=self.timeout_s) as response:
+            status, body = response.status, response.read().decode(errors="replace")
+        if (status, body) != (ACCEPTED_STATUS, ACCEPTED_BODY):
+            raise ConnectionError(f"HTTP {status}: {body[:QUOTED_CHARACTERS]}")
 
 
 # The clients travel with their tasks, so executors need not have this package installed.

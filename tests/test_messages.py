@@ -6,6 +6,7 @@ from collections import Counter
 from dataclasses import dataclass
 from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from urllib.response import addinfourl
 
 import pyarrow.parquet as pq
 import pytest
@@ -245,12 +246,23 @@ def test_accepted_messages_are_posted_once_and_refused_ones_stay_pending(spark,
     assert (later, posts.value) == ([1, 0], 5)
 
 
+def http_answer(status: int, body: bytes) -> addinfourl:
+    return addinfourl(io.BytesIO(body), {}, "", status)
+
+
+@pytest.mark.parametrize("status, body", [(200, b"OK"), (200, b"ok\n"), (200, b""), (200, b"\xff"), (202, b"ok")])
+def test_the_webhook_takes_no_other_answer_for_an_acceptance(status, body):
+    webhook = Webhook("https://chat.example/", open_url=lambda request, timeout: http_answer(status, body))
+    with pytest.raises(ConnectionError, match=f"HTTP {status}"):
+        webhook("outbox/1/new", "{}")
+
+
 def test_the_webhook_posts_the_payload_under_its_key():
     requests = []
 
-    def record(request, timeout: float) -> io.BytesIO:
+    def record(request, timeout: float) -> addinfourl:
         requests.append((request.get_method(), request.data.decode(), request.get_header("Idempotency-key")))
-        return io.BytesIO(b"ok")
+        return http_answer(200, b"ok")
 
     # The address and the token in it are made up.
     webhook = Webhook("https://chat.example/hooks/token", open_url=record)

@@ -98,7 +98,7 @@ OPTIONS = {
         "help": "keep running at this interval (%(const)s if left out) instead of draining and stopping",
     },
     "--calls-per-second": {"type": float, "help": "the service's rate limit"},
-    "--replay": {"action": "store_true", "help": "take routes from the recorded route_responses"},
+    "--replay": {"action": "store_true", "help": "take the service's recorded responses instead of calling it"},
     "--estimates": {"action": "store_true", "help": "drop estimated routes too, so that they are asked for again"},
     "--published": {"action": "store_true", "help": "check the stored benefits instead of computing them"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
@@ -147,8 +147,12 @@ def _run_all(warehouse: Warehouse, args: argparse.Namespace) -> Run:
 
 
 def _deliver(warehouse: Warehouse, args: argparse.Namespace) -> Run:
+    if args.replay:
+        if args.mailbox != "outbox":
+            raise ConfigurationError("responses are recorded for the outbox only")
+        return notify.replay_chat_responses(warehouse, args.at)
     if not (args.url or args.dry_run):
-        raise ConfigurationError("deliver needs --url-file, or --dry-run")
+        raise ConfigurationError("deliver needs --url-file, --replay or --dry-run")
     return notify.deliver(warehouse, Webhook(args.url), args.at, args.mailbox, _policy(args))
 
 
@@ -190,8 +194,7 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     print(json.dumps({"rows": table.compact(), "superseded": table.superseded_paths()}))
 
 
-SERVICE_OPTIONS = ("--url-file", "--connections", "--calls-per-second")
-ROUTE_OPTIONS = (*SERVICE_OPTIONS, "--replay")
+SERVICE_OPTIONS = ("--url-file", "--connections", "--calls-per-second", "--replay")
 
 COMMANDS = {
     "collect-sheets": Command(
@@ -227,7 +230,7 @@ COMMANDS = {
         inputs=["submissions"],
     ),
     "fill-routes": Command(
-        "add missing commutes to the route cache", _fill_routes, ROUTE_OPTIONS, ["raw_rh", "config"]
+        "add missing commutes to the route cache", _fill_routes, SERVICE_OPTIONS, ["raw_rh", "config"]
     ),
     "purge-routes": Command(
         "drop driving and transit routes from the cache",
@@ -266,7 +269,7 @@ COMMANDS = {
     "silver-gold": Command(
         "clean, merge and publish in one go",
         _silver_gold,
-        ["--skip-distances", "--fill-routes", *ROUTE_OPTIONS],
+        ["--skip-distances", "--fill-routes", *SERVICE_OPTIONS],
         ["raw_rh", "raw_sport", "activities"],
     ),
     "diagnose": Command("explain missing bonuses", _diagnose, ["--rows"], ["employees"]),
@@ -322,7 +325,7 @@ COMMANDS = {
     "run-all": Command(
         "run everything from spreadsheets to messages",
         _run_all,
-        ["--skip-distances", "--fail-fast", "--fill-routes", *ROUTE_OPTIONS],
+        ["--skip-distances", "--fail-fast", "--fill-routes", *SERVICE_OPTIONS],
     ),
     "stream": Command("run a streaming job", _stream, ["stream", "--every"]),
     "show": Command(

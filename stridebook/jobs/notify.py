@@ -4,12 +4,14 @@ Preparing and posting are separate jobs. The outbox holds each announcement once
 overlapping polls found the activity; posting can then fail and be retried without anything being worded again.
 """
 
-from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridebook.errors import ConfigurationError
 from stridebook.functions.times import instant, month_name, utc_now
 from stridebook.jobs.run_log import Run, logged_run
 from stridebook.operators.keyed import within_range_of
@@ -22,6 +24,9 @@ from stridebook.sources.warehouse import Warehouse
 # One minute more than the five between polls, so that a late poll misses nothing.
 POLL_LOOKBACK_MINUTES = 6
 
+# The posts in `chat_responses` were tried up to this often.
+RECORDED_ATTEMPTS = 4
+
 # The tables that hold payloads to post, and the column that orders each.
 MAILBOXES = {"outbox": "created_at", "alerts": "debut"}
 
@@ -86,27 +91,47 @@ def deliver(
     task posts its messages again, under the same keys. Receipts are stored chunk by chunk, oldest messages first, so a
     stopped job repeats one chunk at most. A dry run only counts what is pending.
     """
-    with logged_run(warehouse, "notify_delivery", mailbox) as run:
-        receipts = warehouse.table("deliveries")
-        pending = _pending(warehouse.table(mailbox), receipts)
-        if warehouse.dry_run:
-            run.rows, run.details = 0, {"nb_pending": pending.count()}
-            return run
-
-        outcomes: Counter[bool] = Counter()
+    with _delivering(warehouse, mailbox, run_time) as (run, pending, store):
 
         def post(chunk: DataFrame) -> None:
             posted = call_per_row(chunk, service, ["message_key", "payload"], {}, policy, order=["queued_at"])
-            stamps = {"attempted_at": instant(run_time), "accepted": F.col("error").isNull()}
-            with warehouse.staged(posted.drop("payload").withColumns(stamps)) as results:
-                receipts.append(results)
-                outcomes.update(dict(results.groupBy("accepted").count().collect()))
+            store(posted.withColumn("accepted", F.col("error").isNull()))
+
+        if warehouse.dry_run:
+            run.details = {"nb_pending": pending.count()}
+        else:
+            in_chunks(pending, ["queued_at", "message_key"], policy.rows_per_commit, post)
+    return run
+
 
-        in_chunks(pending, ["queued_at", "message_key"], policy.rows_per_commit, post)
-        run.rows, run.details = outcomes[True], {"nb_accepted": outcomes[True], "nb_pending": outcomes[False]}
+def replay_chat_responses(warehouse: Warehouse, run_time: datetime, attempts: int = RECORDED_ATTEMPTS) -> Run:
+    """`deliver` for the outbox, with the service's recorded `chat_responses` in place of posts."""
+    if attempts < 1:
+        raise ConfigurationError("a message needs one attempt at least")
+    with _delivering(warehouse, "outbox", run_time) as (run, pending, store):
+        store(messages.recorded_receipts(pending, warehouse.read("chat_responses"), attempts))
     return run
 
 
+@contextmanager
+def _delivering(
+    warehouse: Warehouse, mailbox: str, run_time: datetime
+) -> Iterator[tuple[Run, DataFrame, Callable[[DataFrame], None]]]:
+    """The logged run, the pending messages, and a function that stores and counts the receipts of some of them."""
+    receipts = warehouse.table("deliveries")
+
+    def store(answered: DataFrame) -> None:
+        with warehouse.staged(answered.drop("payload").withColumn("attempted_at", instant(run_time))) as results:
+            receipts.append(results)
+            for accepted, count in results.groupBy("accepted").count().collect():
+                run.details["nb_accepted" if accepted else "nb_pending"] += count
+        run.rows = run.details["nb_accepted"]
+
+    with logged_run(warehouse, "notify_delivery", mailbox) as run:
+        run.rows, run.details = 0, {"nb_accepted": 0, "nb_pending": 0}
+        yield run, _pending(warehouse.table(mailbox), receipts), store
+
+
 def _pending(mailbox: Table, receipts: Table) -> DataFrame:
     """The messages without an accepting receipt. They are located by key first, to leave old payloads unread."""
     key = mailbox.layout.key
@@ -114,4 +139,4 @@ def _pending(mailbox: Table, receipts: Table) -> DataFrame:
     if receipts.exists():
         unsent = queued.join(receipts.read().where("accepted"), "message_key", "left_anti")
         queued = unsent.where(within_range_of(unsent, key[0]))
-    return queued.select("message_key", F.col(MAILBOXES[mailbox.name]).alias("queued_at"), "payload")
+    return queued.select(key[0], "message_key", F.col(MAILBOXES[mailbox.name]).alias("queued_at"), "payload")

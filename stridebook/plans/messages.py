@@ -10,14 +10,18 @@ from stridebook.functions.display import chat_distance, chat_duration
 from stridebook.functions.json_fields import json_fields, token_is, token_whole
 from stridebook.functions.text import fill, or_empty, strip
 from stridebook.functions.times import instant, minutes
-from stridebook.operators.keyed import within_range_of
+from stridebook.operators.keyed import latest_per_key, within_range_of
 from stridebook.operators.lookup import lookup
 from stridebook.operators.ordering import number_rows
 from stridebook.plans.intake import MANUAL_SOURCE
+from stridebook.sources.services import ACCEPTED_BODY, ACCEPTED_STATUS, QUOTED_CHARACTERS
 
 # The outbox holds one message per activity and occasion; this is the occasion of the regular announcement.
 FIRST_ANNOUNCEMENT = "new"
 
+# The error of a post that the network lost, or of which nothing was recorded.
+NO_ANSWER = "no answer"
+
 # Flows without which no benefit can be computed or trusted.
 CRITICAL_FLOWS = ("ingest_sheets", "etl_silver", "etl_gold", "quality_check")
 
@@ -136,6 +140,37 @@ def resend_report(requests: DataFrame, outbox: DataFrame) -> DataFrame:
     return answered.select("activity_id", "nb_requests", found, "employee_id", "greeting", "message")
 
 
+def recorded_receipts(queued: DataFrame, chat_responses: DataFrame, attempts: int) -> DataFrame:
+    """Add `accepted`, the `attempts` made and the last `error`, as the chat service answered each `activity_id`.
+
+    A message is tried until it is accepted, `attempts` times at most; what was recorded after that is ignored. An
+    attempt that was not recorded has failed, and of one recorded twice the later record counts. The responses are
+    reduced to a row per activity before the shuffle, however often one was tried.
+    """
+    status, body = F.col("http_status"), F.col("body")
+    refusal = F.concat_ws(": ", F.format_string("HTTP %d", status), F.substring(body, 1, QUOTED_CHARACTERS))
+    is_accepted = (status == ACCEPTED_STATUS) & (body == ACCEPTED_BODY)
+    error = F.when(is_accepted, None).when(status.isNull(), NO_ANSWER).otherwise(refusal)
+    outcome = F.struct("response_id", is_accepted.alias("accepted"), error.alias("error"))
+    in_turn = [F.max(F.when(F.col("attempt") == attempt, outcome)) for attempt in range(1, attempts + 1)]
+    answers = chat_responses.groupBy("activity_id").agg(F.array(*in_turn).alias("outcomes"))
+
+    accepted_at = F.nullif(F.array_position("outcomes.accepted", True), F.lit(0))
+    last_error = F.coalesce(F.get("outcomes.error", attempts - 1), F.lit(NO_ANSWER))
+    return queued.join(answers, "activity_id", "left").select(
+        *queued.columns,
+        accepted_at.isNotNull().alias("accepted"),
+        F.coalesce(accepted_at, F.lit(attempts)).cast("int").alias("attempts"),
+        F.when(accepted_at.isNull(), last_error).alias("error"),
+    )
+
+
+def deciding_receipts(deliveries: DataFrame) -> DataFrame:
+    """Per message, the receipt of the run that got it accepted, or else that of the last run that tried."""
+    ranked = deliveries.withColumn("rank", F.struct("accepted", "attempted_at", "attempts", "error"))
+    return latest_per_key(ranked, ["message_key"], "rank").drop("rank")
+
+
 def failure_alerts(flow_runs: DataFrame) -> DataFrame:
     """One alert per failed run, with the first line of its error as `cause` and a chat `payload`."""
     failed = flow_runs.where(F.col("statut") == "FAILED").select(

@@ -44,12 +44,17 @@ def with_cached_distance(people: DataFrame, route_cache: DataFrame, office: str)
     return lookup(keyed, routes, "adresse_hash", spread_by="id").withColumn("cache_status", status).drop("route_id")
 
 
+def traced_routes(route_cache: DataFrame) -> DataFrame:
+    """One row per cached route with its figures, and where they come from: 'cache', 'service' or 'estimate'."""
+    known = route_cache.select("id", "adresse_hash", "mode_transport", *DISTANCE_COLUMNS, "provenance")
+    return earliest_per_key(known, ["adresse_hash"], "id").drop("id").fillna({"provenance": "cache"})
+
+
 def with_provenance(people: DataFrame, route_cache: DataFrame, office: str) -> DataFrame:
-    """Add where each person's distance comes from: 'cache', 'service' or 'estimate', or 'none' without a route."""
-    origins = route_cache.select("id", "adresse_hash", F.coalesce("provenance", F.lit("cache")).alias("provenance"))
+    """Add the `provenance` that `traced_routes` gives each person's route, or 'none' without one."""
+    origins = traced_routes(route_cache).select("adresse_hash", "provenance")
     keyed = people.withColumn("adresse_hash", F.when(_needs_route(), _route_key(office)))
-    traced = lookup(keyed, earliest_per_key(origins, ["adresse_hash"], "id").drop("id"), "adresse_hash", spread_by="id")
-    return traced.fillna({"provenance": "none"})
+    return lookup(keyed, origins, "adresse_hash", spread_by="id").fillna({"provenance": "none"})
 
 
 def missing_routes(people: DataFrame, route_cache: DataFrame, office: str) -> DataFrame:

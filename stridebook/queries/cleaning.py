@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stridebook.functions import cleaning
 from stridebook.functions.commutes import transport_of
 from stridebook.functions.text import is_filled
-from stridebook.jobs.routes import fill_route_cache, purge_route_cache
+from stridebook.jobs.routes import fill_route_cache, purge_route_cache, replay_route_responses
 from stridebook.jobs.staff import merge_staff, publish_silver
 from stridebook.operators.keyed import union_all
 from stridebook.plans import routes, silver
@@ -88,6 +88,13 @@ def route_cache_fill(spark: SparkSession, folder: str, run_time: datetime = CAMP
     return routes.cache_after_fill(before, trial.read("route_cache"))
 
 
+def route_service_enrichment(spark: SparkSession, folder: str, run_time: datetime = CAMPAIGN_CLOSE) -> DataFrame:
+    """Complete the cache from the service's recorded responses, or else by estimate, and trace every route."""
+    trial = Warehouse(spark, folder).sandbox()
+    replay_route_responses(trial, run_time)
+    return routes.traced_routes(trial.read("route_cache"))
+
+
 def route_cache_purge(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the driving and transit routes, and show the cache's make-up before and after."""
     trial = Warehouse(spark, folder).sandbox()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridebook.jobs import notify
 from stridebook.plans import messages
+from stridebook.queries.clock import CAMPAIGN_CLOSE
 from stridebook.sources.warehouse import Warehouse
 
 
@@ -41,3 +42,13 @@ def notify_resend(spark: SparkSession, folder: str) -> DataFrame:
     requests = messages.failed_announcements(trial.read("flow_runs"))
     notify.resend(trial)
     return messages.resend_report(requests, trial.read("outbox"))
+
+
+def notify_delivery(
+    spark: SparkSession, folder: str, run_time: datetime = CAMPAIGN_CLOSE, attempts: int = notify.RECORDED_ATTEMPTS
+) -> DataFrame:
+    """Queue every manual activity, post the outbox against the recorded responses, and show how each message fared."""
+    trial = Warehouse(spark, folder).sandbox()
+    trial.table("outbox").append(notify.unannounced(trial, messages.manual_entries(trial.read("activities"))))
+    notify.replay_chat_responses(trial, run_time, attempts)
+    return messages.deciding_receipts(trial.read("deliveries"))

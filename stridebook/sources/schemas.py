@@ -280,6 +280,17 @@ LAYOUTS = {
             "payload": TEXT,
         },
     ),
+    "chat_responses": Layout(
+        ("response_id",),
+        {
+            "response_id": LONG,
+            "activity_id": LONG,
+            "attempt": INT,
+            "http_status": INT,
+            "body": TEXT,
+            "answered_at": TIME,
+        },
+    ),
     "deliveries": Layout(
         ("message_key", "attempted_at"),
         {"message_key": TEXT, "attempted_at": TIME, "accepted": FLAG, "attempts": INT, "error": TEXT},

@@ -175,6 +175,7 @@ ODD_TABLES = {
     "submissions": SUBMISSIONS,
     "flow_runs": FLOW_RUNS,
     "route_responses": [{"response_id": 1}],
+    "chat_responses": [{"response_id": 1}, {"response_id": 2, "activity_id": 1, "attempt": 4, "http_status": 200}],
     "quality_results": QUALITY_RESULTS,
     "config": CONFIG,
     "config_changes": CONFIG_CHANGES,

@@ -26,6 +26,7 @@ INPUT_TABLES = (
     "employees",
     "route_cache",
     "route_responses",
+    "chat_responses",
     "activities",
     "submissions",
     "flow_runs",

@@ -20,9 +20,15 @@ FROM_SERVICE = "service"
 ESTIMATE = "estimate"
 
 
-def raw_commutes(raw_rh: DataFrame) -> DataFrame:
-    """The `id`, home and cleaned way of commuting of every raw HR row."""
-    return raw_rh.select("id", "adresse_domicile", clean_commute(F.col("mode_deplacement")).alias("mode_deplacement"))
+def raw_commutes(raw_rh: DataFrame, *carried: str) -> DataFrame:
+    """The `id`, home and cleaned way of commuting of every raw HR row, and any `carried` columns."""
+    commute = clean_commute(F.col("mode_deplacement")).alias("mode_deplacement")
+    return raw_rh.select("id", "adresse_domicile", commute, *carried)
+
+
+def active_commuters(people: DataFrame) -> DataFrame:
+    """The walkers and cyclists with an address: the only people who need a route."""
+    return people.where(_needs_route())
 
 
 def with_cached_distance(people: DataFrame, route_cache: DataFrame, office: str) -> DataFrame:
@@ -60,7 +66,7 @@ def with_provenance(people: DataFrame, route_cache: DataFrame, office: str) -> D
 def missing_routes(people: DataFrame, route_cache: DataFrame, office: str) -> DataFrame:
     """Each route that someone needs and the cache lacks, once, however many people share the address."""
     wanted = (
-        people.where(_needs_route())
+        active_commuters(people)
         .groupBy(_route_key(office).alias("adresse_hash"), _transport().alias("mode_transport"))
         .agg(F.min(strip(F.col("adresse_domicile"))).alias("adresse_origine"))
         .withColumn("adresse_dest", F.lit(office))

@@ -11,7 +11,13 @@ from stridebook.functions.text import is_filled, or_empty
 from stridebook.functions.times import instant
 from stridebook.operators.keyed import change_kind, latest_per_key, upsert, with_presence
 from stridebook.parameters import Parameters
-from stridebook.plans.routes import DISTANCE_COLUMNS, with_cached_distance, with_provenance
+from stridebook.plans.routes import (
+    DISTANCE_COLUMNS,
+    active_commuters,
+    raw_commutes,
+    with_cached_distance,
+    with_provenance,
+)
 from stridebook.sources.schemas import layout_of
 
 # The raw HR columns that get a type or a fixed set of values; the others are kept as they are.
@@ -58,18 +64,19 @@ def without_staff_number(raw_rh: DataFrame) -> DataFrame:
 def delivered_people(raw_rh: DataFrame, route_cache: DataFrame | None, params: Parameters) -> DataFrame:
     """One typed row per person of an HR delivery, with distance and eligibility. No cache means no distances.
 
-    Routes are looked up before each person's last row is chosen. The result is then partitioned by person, which
-    is how everything that follows joins it.
+    The wide HR rows are shuffled once, by person, which is how everything that follows joins them. Only the narrow
+    keys of walkers and cyclists travel to the cache and back.
     """
-    typed = {name: clean(F.col(name)) for name, clean in HR_CLEANERS.items()}
-    commuters = raw_rh.withColumn("mode_deplacement", typed.pop("mode_deplacement"))
+    people = latest_hr_records(raw_rh).withColumns({name: clean(F.col(name)) for name, clean in HR_CLEANERS.items()})
     if route_cache is None:
-        located = commuters.withColumns(dict.fromkeys(DISTANCE_COLUMNS.values(), F.lit(None).cast("double")))
+        located = people.withColumns(dict.fromkeys(DISTANCE_COLUMNS.values(), F.lit(None).cast("double")))
     else:
-        located = with_cached_distance(commuters, route_cache, params.office).drop("adresse_hash", "cache_status")
-    people = latest_hr_records(located).drop("id").withColumnRenamed("employee_id", "id")
+        # A route that was found for an earlier row says nothing about the commute of today.
+        is_current = F.col("routed_id") == F.col("id")
+        located = people.join(_latest_routes(raw_rh, route_cache, params.office), "employee_id", "left")
+        located = located.withColumns({name: F.when(is_current, F.col(name)) for name in DISTANCE_COLUMNS.values()})
     eligible = earns_bonus(F.col("mode_deplacement"), F.col("distance_bureau_km"), params)
-    return people.withColumns({**typed, "eligible_prime": eligible})
+    return located.drop("id", "routed_id").withColumnRenamed("employee_id", "id").withColumn("eligible_prime", eligible)
 
 
 def distance_provenance(raw_rh: DataFrame, route_cache: DataFrame, office: str) -> DataFrame:
@@ -111,3 +118,11 @@ def declared_athletes(raw_sport: DataFrame, raw_rh: DataFrame, activities: DataF
     named = latest_declarations(raw_sport).join(names, "employee_id", "left")
     athletes = named.select("employee_id", "sport_declare", F.col("id").isNotNull().alias("in_hr"), "nom", "prenom")
     return with_presence(athletes, activities, "employee_id", "has_activity")
+
+
+def _latest_routes(raw_rh: DataFrame, route_cache: DataFrame, office: str) -> DataFrame:
+    """Per `employee_id`, the cached distance and position for `routed_id`, their last raw row that needs a route."""
+    commuters = active_commuters(raw_commutes(identified(raw_rh), "employee_id"))
+    routed = with_cached_distance(commuters, route_cache, office)
+    figures = routed.select("employee_id", F.col("id").alias("routed_id"), *DISTANCE_COLUMNS.values())
+    return latest_per_key(figures, ["employee_id"], "routed_id")

@@ -93,7 +93,14 @@ def test_json_is_parsed_once_per_row(tables):
         assert physical_plan(frame).count("from_json") == 1
 
 
-def test_silver_joins_the_sports_without_shuffling_the_people_again(tables):
+def test_silver_shuffles_the_wide_rows_once_and_joins_without_shuffling_the_people_again(tables):
+    def shuffled_rows(node) -> list[str]:
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        own = [node.schema().catalogString()] if node.nodeName() == "Exchange" else []
+        return own + [found for child in children for found in shuffled_rows(child)]
+
     raw = [tables.read(name) for name in ("raw_rh", "raw_sport", "route_cache")]
-    plan = physical_plan(silver.silver_employees(*raw, tables.parameters()))
-    assert len(re.findall(r"Exchange hashpartitioning\((?:employee_)?id#", plan)) == 2
+    people = silver.silver_employees(*raw, tables.parameters())
+    shuffled = shuffled_rows(people._jdf.queryExecution().executedPlan().initialPlan())
+    assert sum("prenom" in row or "adresse_domicile" in row for row in shuffled) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\((?:employee_)?id#", physical_plan(people))) == len(raw)

@@ -186,3 +186,14 @@ def test_the_http_client_asks_for_a_route_and_reads_the_answer():
     # The address and its key are made up.
     client = HttpRouteService("https://routes.example/v1?key=k", open_url=answer)
     assert client("1 rue É & F", OFFICE, "walking") == {"distance_km": 6.36, "lat_origine": 43.0, "lng_origine": None}
+
+
+def test_only_the_last_row_of_a_person_decides_their_distance(warehouse_of):
+    earlier = [hr_row(number, str(number)) for number in (1, 2, 3)] + [hr_row(4, "4", mode_deplacement=None)]
+    changes = {"1": {"mode_deplacement": None}, "2": {"adresse_domicile": " "}, "3": {"adresse_domicile": "9 rue Bas"}}
+    later = [hr_row(10 + int(person), f"{person}.0", **changes.get(person, {})) for person in "1234"]
+    cache = [route(1, "2 rue Haute", "walking", 3.0)]
+    warehouse = warehouse_of(raw_rh=earlier + later, route_cache=cache, config=config())
+    publish_silver(warehouse)
+    distances = by_key(warehouse.read("silver_employees"), "id", "distance_bureau_km")
+    assert distances == {"1": None, "2": None, "3": None, "4": 3.0}

@@ -14,18 +14,24 @@ HOT_KEY_SHARE = 0.01
 SALTS_PER_PARTITION = 8
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, and_on: Sequence[str] = ()) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, and_on: Sequence[str] = (), counts: str | None = None
+) -> DataFrame:
     """Left-join `rows` to a `table` that has at most one row per `key` and further columns `and_on`.
 
     A table within the session's broadcast limit is broadcast, and `rows` stay where they are. Beyond the limit,
     rows with a frequent or null key are spread over the shuffle partitions, and only the few frequent keys'
     table rows are copied to them. `spread_by` names a column that varies within a key, such as the row id; the
     salt is its hash, so a retried task sends every row to the same place again.
+
+    Finding the frequent keys takes two more passes over the key of `rows`. Where that is costly, name as `counts` a
+    column of `table` that tells how many rows have each key; keys that the table lacks are then taken to be rare.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), [key, *and_on], "left")
 
-    salts = _salts_per_key(rows, key)
+    shares = _counted_shares(table, key, counts) if counts else _measured_shares(rows, key)
+    salts = _salts_per_key(key, shares, SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     salted_table = table.where(F.col(key).isNotNull()).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_table, [key, *and_on, "_salt"], "left").drop("_salt")
@@ -38,15 +44,26 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(estimate)) <= limit
 
 
-def _salts_per_key(rows: DataFrame, key: str) -> Column:
-    """Over how many salts a key is spread: in proportion to its share if it is frequent, and else just one."""
-    most = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+def _measured_shares(rows: DataFrame, key: str) -> list[tuple[object, float]]:
+    """The frequent keys of `rows`, each with its share of them."""
     # The sketch names at most 1 / HOT_KEY_SHARE keys, rare ones among them; counting tells which are frequent.
     suspects = [value for value in rows.freqItems([key], HOT_KEY_SHARE).first()[0] if value is not None]
     counts = rows.groupBy(F.when(F.col(key).isin(suspects), F.col(key))).count().collect()
     total = sum(count for _, count in counts)
+    return [(value, count / total) for value, count in counts if count >= HOT_KEY_SHARE * total]
+
+
+def _counted_shares(table: DataFrame, key: str, counts: str) -> list[tuple[object, float]]:
+    """The frequent keys, at most 1 / HOT_KEY_SHARE, each with its share of the rows that `table` counts."""
+    counted = table.select(key, counts).where(F.col(counts) > 0)
+    total = counted.agg(F.sum(counts)).first()[0] or 0
+    return [(value, count / total) for value, count in counted.where(F.col(counts) >= HOT_KEY_SHARE * total).collect()]
+
+
+def _salts_per_key(key: str, shares: Sequence[tuple[object, float]], most: int) -> Column:
+    """Over how many salts a key is spread: in proportion to its share if it is frequent, and else just one."""
     salts = F.when(F.col(key).isNull(), most)
-    for value, count in counts:
-        if value is not None and count >= HOT_KEY_SHARE * total:
-            salts = salts.when(F.col(key) == F.lit(value), math.ceil(most * count / total))
+    for value, share in shares:
+        if value is not None:
+            salts = salts.when(F.col(key) == F.lit(value), math.ceil(most * share))
     return salts.otherwise(1)

@@ -72,6 +72,16 @@ def test_lookup_in_a_large_table_spreads_hot_and_null_keys(spark, as_on_a_cluste
     assert largest_task_share(joined) < 0.25
 
 
+def test_lookup_with_known_counts_spreads_hot_keys_without_reading_the_rows(spark, as_on_a_cluster, skewed):
+    table = skewed.groupBy("key").count()
+    joined = lookup(skewed, table, "key", spread_by="id", counts="count")
+    assert rows_of(joined) == rows_of(skewed.join(table, "key", "left"))
+    assert largest_task_share(joined) < 0.25
+
+    unreadable = spark.range(1).withColumn("key", F.raise_error("read too early").cast("string"))
+    assert lookup(unreadable, table, "key", spread_by="id", counts="count").columns == ["key", "id", "count"]
+
+
 def test_lookup_in_a_small_table_does_not_shuffle(spark, skewed):
     table = spark.createDataFrame(pa.table({"key": ["hot"], "label": ["a"]}))
     assert "hashpartitioning" not in physical_plan(lookup(skewed, table, "key", spread_by="id"))

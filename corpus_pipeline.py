@@ -8,6 +8,7 @@ null or repeated, texts of any length are read whole, further columns may have a
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from stridebook.llm.mixing import cyclic_weights, mixed_documents
 from stridebook.llm.packing import assemble_sequences, pack_pieces
 from stridebook.llm.quality import keep_good_documents, train
 from stridebook.llm.simhash import drop_near_duplicates
-from stridebook.llm.staging import stage
+from stridebook.llm.staging import stage, stage_briefly
 
 
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +59,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's result is written as Parquet and read back."""
+    """Apply the stages to the folder's documents. Each one's result is written as Parquet and read back.
+
+    A result is let go once the next is written, so the shared folder holds two copies of the corpus at most.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    *earlier, last = [apply for _, apply in STAGES]
+    with ExitStack() as latest_result:
+        for apply in earlier:
+            with latest_result.pop_all():
+                docs = latest_result.enter_context(stage_briefly(apply(spark, docs, sf_dir)))
+        return stage(last(spark, docs, sf_dir))
 
 
 def main() -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from stridebook import session
 from stridebook.llm.staging import stage
+from stridebook.sources import files
 from tests.llm.corpus import DOCUMENT, LABEL, ODD_ROWS, frame, sample_rows, store
 from tests.llm.test_exact import brute_force as exact_groups
 from tests.llm.test_simhash import brute_force as simhash_groups
@@ -79,6 +80,20 @@ def test_text_that_is_not_utf8_passes_every_stage(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "offset") == [(0, 0)]
 
 
+def test_a_result_is_stored_only_until_the_next_is_written(spark, tmp_path, monkeypatch):
+    inputs, present = [], []
+
+    def note(docs):
+        inputs.append(docs.inputFiles()[0])
+        present.append([place for place, path in enumerate(inputs) if files.exists(spark, path)])
+        return docs
+
+    store(tmp_path, "documents", [(1, "text")], DOCUMENT)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", lambda spark, docs, folder: note(docs))] * 4)
+    assert rows_of(note(corpus_pipeline.run(spark, str(tmp_path)))) == [(1, "text", None)]
+    assert present == [[0], [0, 1], [0, 2], [0, 3], [0, 4]]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     store(tmp_path, "documents", [], DOCUMENT)
     store(tmp_path, "labels", [], LABEL)

@@ -6,6 +6,7 @@ ones (Gyöngyi et al., "Combating Web Spam with TrustRank", VLDB 2004). Distrust
 answers for where it links and not for who links to it (Krishnan and Raj, "Anti-Trust Rank", AIRWeb 2006).
 """
 
+import math
 import string
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ BLOCK = "block"
 # The host in an anchor's absolute or scheme-relative address. Relative addresses stay on the page's own host.
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
 _LINKS_PER_LIST = 10_000
+# From which end of a link each kind of standing flows, and to which.
+_FLOWS = {"trust": ("host", "to"), "distrust": ("to", "host")}
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,7 @@ class Propagation:
 
     Attributes:
         damping: the part of its standing that a host passes on.
-        tolerance: spreading ends when no more than this part of the seeds' standing is still on its way.
+        tolerance: spreading ends when of each seed's standing no more than this part can still be on its way.
         min_distrust: a host is blocked only with at least this much distrust,
         distrust_ratio: and only if that is more than this multiple of its trust.
     """
@@ -45,6 +48,11 @@ class Propagation:
         if not (0 < self.damping < 1 and 0 < self.tolerance < 1):
             raise ValueError("damping and tolerance must lie between 0 and 1")
 
+    @property
+    def steps(self) -> int:
+        """Over how many links standing travels. It is the same for every graph, so unrelated hosts change no score."""
+        return math.ceil(math.log(self.tolerance, self.damping))
+
 
 def judge_pages(pages: DataFrame, rules: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
     """Allow or block each row of `pages` (`page_id`, `url`, `html`), given `rules` (`host`, `path`, `verdict`).
@@ -74,42 +82,45 @@ def judge_pages(pages: DataFrame, rules: DataFrame, propagation: Propagation = P
 
 def host_standing(seeds: DataFrame, links: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
     """`trust` and `distrust` of each `host` that has any, from `seeds` of those columns and `links` (`host`, `to`)."""
-    seeds = stage(seeds)
-    forwards = stage(links.select("host", "to").where(F.col("host") != F.col("to")).distinct())
-    backwards = forwards.select(F.col("to").alias("host"), F.col("host").alias("to"))
-    directions = {"trust": forwards, "distrust": backwards}
-    scores = union_all(
-        personalised_pagerank(edges, seeds.select("host", F.col(name).alias("score")), propagation).toDF("host", name)
-        for name, edges in directions.items()
+
+    # A host is one node for each kind of standing, so that both kinds spread in the same steps.
+    def node(kind: Column, host: str) -> Column:
+        return F.concat(kind, F.lit(":"), host)
+
+    distinct = stage(links.select("host", "to").where(F.col("host") != F.col("to")).distinct())
+    edges = union_all(
+        distinct.select(*[node(F.lit(name), end) for end in ends]).toDF("node", "to") for name, ends in _FLOWS.items()
     )
-    return stage(scores.groupBy("host").agg(*[F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in directions]))
+    starts = seeds.unpivot("host", list(_FLOWS), "kind", "score").where(F.col("score") > 0)
+    starts = stage(starts.select(node(F.col("kind"), "host").alias("node"), "score"))
+
+    parts = F.split("node", ":", 2)
+    standing = [F.sum(F.when(parts[0] == name, F.col("score")).otherwise(0.0)).alias(name) for name in _FLOWS]
+    return stage(personalised_pagerank(edges, starts, propagation).groupBy(parts[1].alias("host")).agg(*standing))
 
 
 def personalised_pagerank(edges: DataFrame, seeds: DataFrame, propagation: Propagation) -> DataFrame:
-    """Each `host`'s `score`: its seed plus the damped scores of the hosts linking to it, each split over its links.
+    """Each `node`'s `score`: its seed plus the damped scores of the nodes linking `to` it, each split over its links.
 
     That is personalised PageRank up to one common factor. A step passes on only what arrived in the step before, and
     is written to shared storage. The links are shuffled once, into lists of bounded length, so a hub is spread over
     many tasks. After that only scores move, summed before they do.
     """
     degree = F.count("*")
-    degrees = stage(edges.groupBy("host").agg(degree.alias("degree"), F.ceil(degree / _LINKS_PER_LIST).alias("lists")))
-    dealt = lookup(edges, degrees, "host", spread_by="to").withColumn("list", F.pmod(F.xxhash64("to"), F.col("lists")))
-    lists = stage(dealt.groupBy("host", "list").agg(F.collect_list("to").alias("targets")))
+    degrees = stage(edges.groupBy("node").agg(degree.alias("degree"), F.ceil(degree / _LINKS_PER_LIST).alias("lists")))
+    dealt = lookup(edges, degrees, "node", spread_by="to").withColumn("list", F.pmod(F.xxhash64("to"), F.col("lists")))
+    lists = stage(dealt.groupBy("node", "list").agg(F.collect_list("to").alias("targets")))
 
-    arrivals = [seeds.where(F.col("score") > 0)]
-    on_its_way = _total(arrivals[0])
-    negligible = propagation.tolerance * on_its_way
+    arrivals = [seeds]
     every_list = F.explode(F.sequence(F.lit(0), F.col("lists") - 1)).alias("list")
     per_link = (propagation.damping * F.col("score") / F.col("degree")).alias("score")
     # Cached partitions that are lost with an executor are rebuilt from the staged lists.
-    lists = lists.repartition(shuffle_partitions(edges.sparkSession), "host", "list").persist()
+    lists = lists.repartition(shuffle_partitions(edges.sparkSession), "node", "list").persist()
     try:
-        while on_its_way > negligible:
-            outgoing = arrivals[-1].join(degrees, "host").select("host", every_list, per_link)
-            passed = outgoing.join(lists, ["host", "list"]).select(F.explode("targets").alias("host"), "score")
+        while len(arrivals) <= propagation.steps and not arrivals[-1].isEmpty():
+            outgoing = arrivals[-1].join(degrees, "node").select("node", every_list, per_link)
+            passed = outgoing.join(lists, ["node", "list"]).select(F.explode("targets").alias("node"), "score")
             arrivals.append(stage(_summed(passed)))
-            on_its_way = _total(arrivals[-1])
     finally:
         lists.unpersist()
     return _summed(union_all(arrivals))
@@ -154,8 +165,4 @@ def _share(verdict: str) -> Column:
 
 
 def _summed(scores: DataFrame) -> DataFrame:
-    return scores.groupBy("host").agg(F.sum("score").alias("score"))
-
-
-def _total(scores: DataFrame) -> float:
-    return scores.agg(F.sum("score")).first()[0] or 0.0
+    return scores.groupBy("node").agg(F.sum("score").alias("score"))

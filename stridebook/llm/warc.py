@@ -68,11 +68,13 @@ def write_archives(
     rows = pages.select(F.col("page_id").cast("long"), url.alias("url"), html.cast("binary").alias("payload"))
     rows = rows.withColumn("content", F.sha2("payload", 256)).withColumn("record_id", _record_id())
 
-    copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
-    originals = copies.agg(
-        F.max(F.struct("page_id", "record_id", "url")).alias("original"), F.count("*").alias("copies")
-    )
-    planned = lookup(rows, stage(originals.where(F.col("copies") > 1).drop("copies")), "content", spread_by="record_id")
+    is_long = F.length("payload") >= min_revisit_bytes
+    original = F.max(F.struct("page_id", "record_id", "url")).alias("original")
+    originals = rows.where(is_long).groupBy("content").agg(original, F.count("*").alias("copies"))
+    repeated = stage(originals.where(F.col("copies") > 1))
+    # Short payloads were not counted and may be frequent too. Without a key they are spread over all tasks.
+    keyed = rows.withColumn("content", F.when(is_long, F.col("content")))
+    planned = lookup(keyed, repeated, "content", spread_by="record_id", counts="copies").drop("content", "copies")
 
     moment = captured_at.astimezone(UTC) if captured_at.tzinfo else captured_at
     options = {"folder": _new_folder(pages.sparkSession, folder), "date": f"{moment:%Y-%m-%dT%H:%M:%SZ}"}

@@ -67,6 +67,21 @@ def test_one_stream_becomes_one_member_per_record_with_the_same_bytes(spark, tmp
     )
 
 
+def test_pages_are_read_twice_and_frequent_payloads_are_spread_over_the_files(spark, as_on_a_cluster, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    pages = frame(spark, [(n, "u", ["x" * 1000, "short", prose(n, 300)][n % 3]) for n in range(900)], PAGE)
+    written = warc.write_archives(pages.mapInArrow(counted, pages.schema), str(tmp_path), datetime(2026, 1, 1))
+    sizes = by_key(written, "archive", "pages").values()
+    assert sum(sizes) == 900 and max(sizes) < 900 / 4
+    assert read.value == 2 * 900
+
+
 def test_foreign_files_are_normalised_and_damaged_ones_are_reported(spark, tmp_path):
     plain = foreign_record("resource", b"one\r\n\r\ntwo") + foreign_record("metadata", b"")
     # The last four are deliberately corrupted.

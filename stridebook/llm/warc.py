@@ -13,6 +13,7 @@ import hashlib
 import io
 import json
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -111,6 +112,11 @@ def read_records(index: DataFrame) -> DataFrame:
     return fetched.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
+def arrow_uri(path: str) -> str:
+    """A qualified Hadoop path as pyarrow spells it: percent-encoded, and with `s3` for the schemes `s3a` and `s3n`."""
+    return quote(re.sub("^s3[an]:", "s3:", path), safe="/:@")
+
+
 def _record_id() -> Column:
     """A name-based UUID, so that a page gets the same id in every attempt."""
     name = F.md5(F.to_json(F.struct("page_id", "url", "content")))
@@ -267,7 +273,7 @@ def _published(path: str) -> Iterator[BinaryIO]:
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(path, safe="/:@"))
+    return FileSystem.from_uri(arrow_uri(path))
 
 
 def _new_folder(spark: SparkSession, folder: str) -> str:

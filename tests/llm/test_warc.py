@@ -114,3 +114,13 @@ def test_a_folder_that_holds_anything_is_not_written_to(spark, tmp_path):
     (tmp_path / "precious").write_text("x")
     with pytest.raises(InputError, match="not empty"):
         warc.write_archives(frame(spark, ODD_PAGES[:1], PAGE), str(tmp_path), datetime(2026, 1, 1))
+
+
+def test_hadoop_paths_are_spelled_as_pyarrow_needs_them():
+    # The bucket and the host are made up.
+    expected = {
+        "s3a://crawl/a b/s3a:100%": "s3://crawl/a%20b/s3a:100%25",
+        "s3n://crawl/a": "s3://crawl/a",
+        "hdfs://names.test:8020/a#1": "hdfs://names.test:8020/a%231",
+    }
+    assert {path: warc.arrow_uri(path) for path in expected} == expected

@@ -137,11 +137,8 @@ def _meetings_of_outsiders(texts: DataFrame, known: DataFrame) -> DataFrame:
     members = stage(with_component(members, known, spread_by="bucket"))
     sizes = members.groupBy("bucket", "tiles", "component").count()
     outside = 1 - F.max("count") / F.sum("count")
-    buckets = sizes.groupBy("bucket", "tiles").agg(
-        F.max(
-            F.struct("count", "component")
-        )["component"].alias("largest"), F.ceil(F.col("tiles") * outside).alias("parties")
-    )
+    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+    buckets = sizes.groupBy("bucket", "tiles").agg(largest, F.ceil(F.col("tiles") * outside).alias("parties"))
     unsettled = stage(buckets.where(F.col("parties") > 0).drop("tiles"))
 
     parties, tiles, seat = F.col("parties"), F.col("tiles"), F.xxhash64("node")

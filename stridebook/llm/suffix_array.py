@@ -56,11 +56,9 @@ def remove_repeated_passages(
     suffixes = wanted.withColumn("text", text_bytes()).mapInArrow(
         partial(_suffixes, **lengths), spark_type(_SUFFIX).add(texts.schema["doc"])
     )
-    buckets = suffixes.groupBy("anchor", F.pmod(F.xxhash64("doc", "start"), F.col("shards"))).agg(
-        F.collect_list(
-            F.struct("doc", "start", "lead", "words", (F.col("shards") > 1).alias("split"))
-        ).alias("suffixes")
-    )
+    shard = F.pmod(F.xxhash64("doc", "start"), F.col("shards"))
+    suffix = F.struct("doc", "start", "lead", "words", (F.col("shards") > 1).alias("split"))
+    buckets = suffixes.groupBy("anchor", shard).agg(F.collect_list(suffix).alias("suffixes"))
     marks = buckets.select("suffixes").mapInArrow(partial(_mark_buckets, **lengths), OPEN_MARKS)
     # This is all one plan, so both uses of `texts` read the same shuffle.
     return cut_marked(texts, settle(marks))

@@ -15,6 +15,7 @@ from stridebook.functions import csv_text
 from stridebook.functions.text import BYTE_ORDER_MARK, strip
 from stridebook.operators.ordering import number_rows
 from stridebook.sources import files
+from stridebook.sources.csv_records import read_records
 
 # RFC 4180: quotes are doubled, cells may span lines, and padding is part of the cell.
 CSV_OPTIONS = {
@@ -41,9 +42,9 @@ def read_text_columns(spark: SparkSession, folder: str, headers: Mapping[str, st
     never closed, or more cells than headers. `read_sheet_files` takes folders of mixed layouts.
     """
     _require_folder(spark, folder)
-    texts = spark.read.text(folder, wholetext=True).select("value", F.col("_metadata.file_name").alias("source_file"))
-    header = F.transform(csv_text.cells(csv_text.first_record(F.col("value"))), strip)
-    first = texts.select(header.alias("names")).dropna().first()
+    records = read_records(spark, folder).withColumn("cells", F.explode(F.array(csv_text.cells(F.col("record")))))
+    is_header = F.col("row_no") == 0
+    first = records.where(is_header).select(F.transform("cells", strip).alias("names")).first()
     if first is None:
         raise InputError(f"folder '{folder}' holds no CSV file with a header")
 
@@ -54,16 +55,13 @@ def read_text_columns(spark: SparkSession, folder: str, headers: Mapping[str, st
         places = [place for place, found in enumerate(first.names) if found in names]
         return F.nullif(F.get("cells", places[0]), F.lit("")) if places else F.lit(None).cast("string")
 
-    is_header = F.col("row_no") == 0
     is_data = (
         F.when(csv_text.has_open_quote(F.col("record")), refusal("has a quote that is never closed"))
         .when(is_header & (F.transform("cells", strip) != F.lit(first.names)), refusal("is a different header"))
         .when(F.size("cells") > len(first.names), refusal("has more cells than the header"))
         .otherwise(~is_header)
     )
-    records = texts.select("source_file", F.posexplode(csv_text.records(F.col("value"))).alias("row_no", "record"))
-    checked = records.withColumn("cells", F.explode(F.array(csv_text.cells(F.col("record"))))).where(is_data)
-    return checked.select(*[cell(names).alias(names[0]) for names in headers.items()], "source_file")
+    return records.where(is_data).select(*[cell(names).alias(names[0]) for names in headers.items()], "source_file")
 
 
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:

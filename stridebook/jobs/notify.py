@@ -49,7 +49,10 @@ def poll(
         entries = messages.polled_entries(log.read_months(month_name(earliest)), poll_time, lookback_minutes)
         worded = messages.congratulations(entries, warehouse.read("employees"))
         run.rows = window.replace(worded.withColumn("occasion", F.lit(messages.FIRST_ANNOUNCEMENT)))
-        queued = outbox.append(outbox.absent(window.read()).orderBy("created_at", "activity_id"))
+        queued = 0
+        # Empty windows are frequent, and each write to the outbox is one more folder for every later read.
+        if run.rows or not outbox.exists():
+            queued = outbox.append(outbox.absent(window.read()).orderBy("created_at", "activity_id"))
         run.details = {"since_minutes": lookback_minutes, "nb_queued": queued, "dry_run": warehouse.dry_run}
     return run
 

@@ -194,6 +194,13 @@ def test_overlapping_polls_announce_each_activity_once(warehouse):
     assert notify.poll(warehouse, NOW + timedelta(days=1)).rows == 0
 
 
+def test_a_poll_that_finds_nothing_leaves_the_outbox_untouched(warehouse):
+    notify.poll(warehouse, NOW)
+    version = warehouse.table("outbox").version()
+    assert notify.poll(warehouse, NOW + timedelta(days=1)).details["nb_queued"] == 0
+    assert warehouse.table("outbox").version() == version and warehouse.read("last_poll").isEmpty()
+
+
 def test_a_poll_opens_only_the_partitions_of_its_window(warehouse_of):
     times = [None, *[NOW - timedelta(days=40 * number) for number in range(6)]]
     warehouse = warehouse_of(activities=[activity(number, created_at=time) for number, time in enumerate(times)])

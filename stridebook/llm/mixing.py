@@ -11,7 +11,7 @@ per document would scatter. The plan is one row per source: applying it needs no
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridebook.llm.documents import WORD, text_or_empty
@@ -19,6 +19,9 @@ from stridebook.llm.staging import stage
 from stridebook.operators.lookup import lookup
 from stridebook.operators.ordering import number_rows, sum_before
 
+# A source's shuffle is cut into 2^10 stretches.
+_STRETCH_BITS = 10
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -93,14 +96,31 @@ def _plan(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
 
     targets = water_filling(sources.withColumn("cap", F.col("source_size") * float(mix.max_epochs)), budget)
     targets = targets.withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
-    rest = targets.select("source_key", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("rest"))
+    rests = targets.select("source_key", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("rest"))
+    return stage(targets.drop("weight", "cap").join(_last_draws(sized, rests), "source_key", "left"))
+
 
-    tickets = lookup(sized, rest, "source_key", spread_by="draw").where(F.col("rest") > 0)
-    tickets = tickets.groupBy("source_key", "rest", "draw").agg(F.sum("size").alias("size"))
+def _last_draws(sized: DataFrame, rests: DataFrame) -> DataFrame:
+    """Per source, the `last_draw` up to which its documents come closest to `rest` words.
+
+    Draws are spread evenly. A histogram over their leading bits therefore tells in which stretch that draw lies, and
+    only the documents of that one stretch are put in order.
+    """
+    stretch, size, ahead = F.shiftright("draw", 64 - _STRETCH_BITS), F.col("size"), F.col("ahead")
+    histogram = sized.groupBy("source_key", stretch.alias("stretch")).agg(F.sum(size).alias("size"))
+    last_stretches = stage(
+        histogram.withColumn("ahead", F.sum(size).over(Window.partitionBy("source_key").orderBy("stretch")) - size)
+        .join(rests, "source_key")
+        .where(ahead < F.col("rest"))
+        .groupBy("source_key")
+        .agg(F.max("stretch").alias("stretch"), F.min(F.col("rest") - ahead).alias("rest"))
+    )
+    tickets = lookup(sized, last_stretches, "source_key", spread_by="draw").where(stretch == F.col("stretch"))
+    tickets = tickets.groupBy("source_key", "rest", "draw").agg(F.sum(size).alias("size"))
     queued = sum_before(tickets, ["source_key"], ["draw"], "size", "ahead")
-    winners = queued.where(F.col("ahead") + F.col("size") / 2 < F.col("rest"))
-    last_draws = winners.groupBy("source_key").agg(F.max("draw").alias("last_draw"))
-    return stage(targets.drop("weight", "cap").join(last_draws, "source_key", "left"))
+    last_winner = F.max(F.when(ahead + size / 2 < F.col("rest"), F.col("draw")))
+    before_the_first = F.try_subtract(F.min("draw"), F.lit(1))
+    return queued.groupBy("source_key").agg(F.coalesce(last_winner, before_the_first).alias("last_draw"))
 
 
 def _source_key() -> Column:

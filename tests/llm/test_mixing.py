@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
+from stridebook.llm import mixing
 from stridebook.llm.mixing import Mix, cyclic_weights, mix_sources, mixed_documents
 from stridebook.llm.queries import source_mix
 from tests.llm.corpus import ODD_ROWS, frame, prose, sample_rows, words_of
@@ -77,6 +78,17 @@ def test_the_mix_holds_the_planned_copies_however_rows_are_partitioned_and_the_s
     assert Counter(row.doc_id for row in mixed_documents(docs, weights, Mix(seed=1)).collect()) != planned
 
 
+def test_ordering_one_stretch_of_the_shuffle_takes_the_same_documents_as_ordering_half(spark, uneven_rows, monkeypatch):
+    ordered, sum_before = [], mixing.sum_before
+    monkeypatch.setattr(mixing, "sum_before", lambda rows, *by: ordered.append(rows.count()) or sum_before(rows, *by))
+    docs = frame(spark, uneven_rows)
+    weights = cyclic_weights(docs, (1, 2, 3))
+    by_stretches = rows_of(mix_sources(docs, weights))
+    monkeypatch.setattr(mixing, "_STRETCH_BITS", 1)
+    assert rows_of(mix_sources(docs, weights)) == by_stretches
+    assert 0 < ordered[0] < ordered[1] / 20
+
+
 def test_a_budget_beyond_the_caps_takes_every_weighted_source_in_full(spark):
     rows = [(1, "x y", "a"), (1, "x y", "a"), (None, "z", "a"), (2, "x", "zero"), (3, "x", "unlisted")]
     weights = frame(spark, [("a", 1.0), ("zero", 0.0), ("absent", 5.0), ("a", None)], WEIGHT)

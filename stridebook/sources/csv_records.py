@@ -21,34 +21,38 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
     A file that does not end in LF is read as if it did.
     """
-    name, is_small = F.col("_metadata.file_name").alias("source_file"), F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    file = F.struct("_metadata.file_path", "_metadata.file_name").alias("file")
+    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
     texts = spark.read.text(folder, wholetext=True).where(is_small)
     text = F.concat("value", F.when(F.col("value").endswith("\n"), "").otherwise("\n"))
-    records = texts.select(name, F.posexplode(csv_text.records(text)).alias("row_no", "record"))
-    lines = spark.read.text(folder, lineSep="\n").where(~is_small).select(name, "_metadata.file_block_start", "value")
-    return records if lines.isEmpty() else records.union(_records_of(materialize(_chunks(lines))))
+    records = texts.select(file, F.posexplode(csv_text.records(text)).alias("row_no", "record"))
+
+    lines = spark.read.text(folder, lineSep="\n").where(~is_small).select(file, "_metadata.file_block_start", "value")
+    if not lines.isEmpty():
+        records = records.union(_records_of(materialize(_chunks(lines))))
+    return records.select(F.col("file.file_name").alias("source_file"), "row_no", "record")
 
 
 def _chunks(lines: DataFrame) -> DataFrame:
     """The `text` of consecutive lines, under a `chunk` that sorts as they lie in their file."""
     placed = lines.withColumn("place", F.monotonically_increasing_id())
     chunk = F.struct("file_block_start", F.floor(F.col("place") / LINES_PER_CHUNK)).alias("chunk")
-    return placed.groupBy("source_file", chunk).agg(_joined(F.concat("value", F.lit("\n")), "place").alias("text"))
+    return placed.groupBy("file", chunk).agg(_joined(F.concat("value", F.lit("\n")), "place").alias("text"))
 
 
 def _records_of(chunks: DataFrame) -> DataFrame:
     """Cut each chunk as its start demands, and put the parts of a record that spans chunks together again."""
     quoted, place, part = F.col("quoted"), F.col("place"), F.col("part")
-    parts = chunks.join(materialize(_starts(chunks)), ["source_file", "chunk"]).select(
-        "source_file", "chunk", "quoted", "records_before", F.posexplode(_cut(quoted)).alias("place", "part")
+    parts = chunks.join(materialize(_starts(chunks)), ["file", "chunk"]).select(
+        "file", "chunk", "quoted", "records_before", F.posexplode(_cut(quoted)).alias("place", "part")
     )
     numbered = parts.select(
-        "source_file",
+        "file",
         (F.col("records_before") + place - quoted).alias("row_no"),
         "chunk",
         F.when(place < quoted, F.substr(part, F.lit(2))).otherwise(part).alias("part"),
     )
-    order = ["source_file", "row_no"]
+    order = ["file", "row_no"]
     records = numbered.repartitionByRange(*order).groupBy(*order).agg(_joined(part, "chunk").alias("record"))
     return records.sortWithinPartitions(*order)
 
@@ -61,17 +65,17 @@ def _starts(chunks: DataFrame) -> DataFrame:
         return F.struct(left_open.cast("int").alias("open"), (F.size(records) - quoted).alias("begun"))
 
     both_ways = F.transform(F.array(_cut(F.lit(0)), _cut(F.lit(1))), outcome)
-    in_file = Window.partitionBy("source_file").orderBy("chunk")
+    in_file = Window.partitionBy("file").orderBy("chunk")
     # A chunk passes the state on, turns it over, or ends alike either way and so makes all before it irrelevant.
     from_outside, from_inside = (F.col("outcomes")[quoted]["open"] for quoted in (0, 1))
     settled = F.last(F.when(from_outside == from_inside, from_outside + F.col("turns")), ignorenulls=True)
     begun = F.col("outcomes")[F.col("quoted")]["begun"]
     return (
-        chunks.select("source_file", "chunk", both_ways.alias("outcomes"))
+        chunks.select("file", "chunk", both_ways.alias("outcomes"))
         .withColumn("turns", F.count_if(from_outside > from_inside).over(in_file))
         .withColumn("open", ((F.coalesce(settled.over(in_file), F.lit(0)) + F.col("turns")) % 2).cast("int"))
         .withColumn("quoted", F.lag("open", default=0).over(in_file))
-        .select("source_file", "chunk", "quoted", (F.sum(begun).over(in_file) - begun).alias("records_before"))
+        .select("file", "chunk", "quoted", (F.sum(begun).over(in_file) - begun).alias("records_before"))
     )
 
 

@@ -25,7 +25,9 @@ def test_chunks_give_the_records_of_the_whole_file_wherever_quotes_fall(spark, f
     marks = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "é", BYTE_ORDER_MARK]
     for number in range(20):
         text = BYTE_ORDER_MARK * (number % 2) + "".join(chance.choices(marks, k=30 * number))
-        (folder / f"{number}.csv").write_bytes(text.encode())
+        site = folder / f"site={number % 2}"
+        site.mkdir(exist_ok=True)
+        (site / f"{number // 2}.csv").write_bytes(text.encode())
     whole = csv_records.read_records(spark, str(folder))
     assert "Exchange" not in physical_plan(whole)
 

@@ -2,7 +2,8 @@
 
 A paragraph is a line of text. Identical paragraphs are reduced to one. The distinct ones are banded by MinHash, and
 those that collide are verified by exact Jaccard similarity (see `minhash`); only they have their text fetched. Of each
-connected component the first occurrence stays, and all others go.
+connected component the first occurrence stays, and all others go. Similarity is defined on shingles, so every paragraph
+that has one takes part.
 
 A passage pasted into the middle of a longer paragraph, or across two, leaves no two paragraphs similar. So beside its
 paragraphs each text offers *excerpts*, overlapping runs of words that begin at places their content selects, such
@@ -35,27 +36,26 @@ _TEXT_BYTES_AT_ONCE = 8_000_000
 
 
 def remove_repeated_paragraphs(
-    docs: DataFrame, banding: Banding = Banding(), min_words: int = 40, passage_words: int | None = 50
+    docs: DataFrame, banding: Banding = Banding(), excerpt_words: int = 40, passage_words: int | None = 50
 ) -> DataFrame:
     """Cut out all but the first of similar paragraphs, and the later copies of passages inside paragraphs.
 
-    First means in the document with the smallest id, and there in the earliest place. Nothing shorter than
-    `min_words` is ever cut. Of a repeated passage of at least `passage_words`, no more than the difference of the two
-    is left at either end; None cuts whole paragraphs only. Returns the columns of `spans.cut_marked`, one row per
-    document.
+    First means in the document with the smallest id, and there in the earliest place. Of a repeated passage of at least
+    `passage_words`, no more than the difference to `excerpt_words` is left at either end; None cuts whole paragraphs
+    only. Neither length applies to paragraphs. Returns the columns of `spans.cut_marked`, one row per document.
 
-    Null, empty and short texts come back unchanged. Texts and paragraphs of any length are read whole. For null and
-    repeated ids see `documents`. No rows give no rows.
+    Null texts and those shorter than a shingle come back unchanged. Texts and paragraphs of any length are read whole.
+    For null and repeated ids see `documents`. No rows give no rows.
     """
-    if not banding.shingle_words <= min_words <= (passage_words or min_words):
-        raise ValueError("min_words must lie between the length of a shingle and passage_words")
-    marks = [_repeated_excerpts(docs, min_words, passage_words)] if passage_words else []
-    return cut_marked(distinct_texts(docs), union_all([*marks, similar_paragraphs(docs, banding, min_words)]))
+    if not banding.shingle_words <= excerpt_words <= (passage_words or excerpt_words):
+        raise ValueError("excerpt_words must lie between the length of a shingle and passage_words")
+    marks = [_repeated_excerpts(docs, excerpt_words, passage_words)] if passage_words else []
+    return cut_marked(distinct_texts(docs), union_all([*marks, similar_paragraphs(docs, banding)]))
 
 
-def similar_paragraphs(docs: DataFrame, banding: Banding, min_words: int) -> DataFrame:
-    """One mark (see `spans`) for each paragraph of at least `min_words` that has an equal or similar one."""
-    with stage_briefly(_paragraphs(docs, banding, min_words)) as paragraphs:
+def similar_paragraphs(docs: DataFrame, banding: Banding) -> DataFrame:
+    """One mark (see `spans`) for each paragraph that has an equal or similar one."""
+    with stage_briefly(_paragraphs(docs, banding)) as paragraphs:
         occurrences = stage(paragraphs.select("node", "place").distinct())
         identical = paragraphs.groupBy("node", (F.col("place.end") - F.col("place.start")).alias("words"))
         with stage_briefly(identical.agg(F.min("place").alias("place"), F.first("buckets").alias("buckets"))) as firsts:
@@ -80,13 +80,13 @@ def _with_text(paragraphs: DataFrame, docs: DataFrame) -> DataFrame:
     return split.select(F.inline(F.transform("wanted", with_text))).drop("line")
 
 
-def _paragraphs(docs: DataFrame, banding: Banding, min_words: int) -> DataFrame:
-    """Each long enough paragraph's `place`, its digest as `node`, and its MinHash `buckets`."""
+def _paragraphs(docs: DataFrame, banding: Banding) -> DataFrame:
+    """Of each paragraph that has a shingle: its `place`, its digest as `node`, and its MinHash `buckets`."""
 
     def describe(text: bytes) -> list[tuple]:
         found, start = [], 0
         for line, words in enumerate(map(bytes.split, text.split(b"\n"))):
-            if len(words) >= min_words:
+            if len(words) >= banding.shingle_words:
                 found.append((line, start, start + len(words), digest(words), banding.buckets(words)))
             start += len(words)
         return found

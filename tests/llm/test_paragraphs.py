@@ -19,7 +19,7 @@ def shingles(text):
 def brute_force(rows):
     """Per document the words left, from the exact similarity of every two paragraphs."""
     lines = {(doc_id, place): line for doc_id, text in rows for place, line in enumerate((text or "").split("\n"))}
-    sets = {place: shingles(line) for place, line in lines.items() if len(words_of(line)) >= 40}
+    sets = {place: shingles(line) for place, line in lines.items() if shingles(line)}
 
     def similar(one, other):
         common = len(sets[one] & sets[other])
@@ -57,6 +57,15 @@ def test_paragraphs_are_clustered_as_by_brute_force(spark, as_on_a_cluster, seat
     assert {doc_id: words_of(text) for doc_id, text in by_key(result, "doc_id", "text").items()} == brute_force(rows)
 
 
+def test_short_paragraphs_are_cut_down_to_the_length_of_one_shingle(spark):
+    four, five, longer = prose(1, 4), prose(2, 5), prose(3, 34)
+    first = f"{four}\n{five}\n{longer}"
+    rows = [(1, first), (2, f"{five}\n{four}"), (3, edited(longer, 33)), (4, longer)]
+    expected = [(1, first, 39, 0), (2, four, 5, 5), (3, "", 34, 34), (4, "", 34, 34)]
+    result = remove_repeated_paragraphs(frame(spark, rows))
+    assert rows_of(result, "doc_id", "text", "repeated_words", "removed_words") == in_any_order(expected)
+
+
 def test_a_pair_in_a_crowded_bucket_is_found_though_it_is_dealt_far_apart(spark):
     # One band of one hash puts most texts that hold the common part into one bucket; only twins are similar enough.
     banding = Banding(recall=0.5, max_hashes=1, seats=2)
@@ -92,7 +101,7 @@ def test_every_sample_document_with_a_repeated_passage_is_caught_and_none_withou
     long_repeat, short_repeat = (
         {doc_id for doc_id, (_, repeated, _) in exact_repeats(rows, length).items() if repeated} for length in (50, 40)
     )
-    similar = {mark.doc.doc_id for mark in similar_paragraphs(frame(spark, rows), Banding(), 40).collect()}
+    similar = {mark.doc.doc_id for mark in similar_paragraphs(frame(spark, rows), Banding()).collect()}
     caught = {row.doc_id for row in substring_dedup(spark, str(folder)).where("repeated_words > 0").collect()}
     assert long_repeat | similar <= caught <= short_repeat | similar
 

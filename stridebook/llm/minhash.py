@@ -25,6 +25,7 @@ from stridebook.llm.staging import stage
 from stridebook.operators.lookup import lookup
 
 _SHINGLES_AT_ONCE = 4_096
+_HASHES_AT_ONCE = 65_536
 _LINKS_AT_ONCE = 4_096
 # A text takes one seat in a meeting for every so many words, which bounds a meeting's size in bytes too.
 _WORDS_PER_SEAT = 256
@@ -65,15 +66,21 @@ class Banding:
 
     def buckets(self, words: Sequence[bytes]) -> np.ndarray:
         """One 64-bit bucket per band, for a text of at least `shingle_words` words."""
-        shingles = gram_hashes(words, self.shingle_words)
-        permutations, mixers = self._multipliers
-        signature = np.minimum.reduce(
+        return self.span_buckets(words, [(0, len(words))])[0]
+
+    def span_buckets(self, words: Sequence[bytes], spans: Sequence[tuple[int, int]]) -> np.ndarray:
+        """The `buckets` of one or more spans of `words`, given in order. Short spans cost less when taken together."""
+        *edges, last = [edge for start, end in spans for edge in (start, end - self.shingle_words + 1)]
+        shingles = gram_hashes(words, self.shingle_words)[:last]
+        permutations, mixers = self._multipliers[:, :, None]
+        step = math.ceil(_HASHES_AT_ONCE / len(shingles))
+        signatures = np.concatenate(
             [
-                (shingles[start : start + _SHINGLES_AT_ONCE, None] * permutations).min(axis=0)
-                for start in range(0, len(shingles), _SHINGLES_AT_ONCE)
+                np.minimum.reduceat(permutations[start : start + step] * shingles, edges, axis=1)[:, ::2]
+                for start in range(0, len(permutations), step)
             ]
         )
-        return (signature * mixers).reshape(self.shape).sum(axis=1).view(np.int64)
+        return (signatures * mixers).reshape(*self.shape, -1).sum(axis=1).T.copy().view(np.int64)
 
     @cached_property
     def _multipliers(self) -> np.ndarray:
@@ -88,7 +95,8 @@ def collisions(signatures: DataFrame, banding: Banding) -> DataFrame:
     seats = F.ceil(F.col("words") / _WORDS_PER_SEAT).alias("seats")
     banded = signatures.select("node", seats, F.explode("buckets").alias("bucket"))
     sizes = stage(banded.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1))
-    members = stage(lookup(banded, sizes, "bucket", spread_by="node").where(F.col("members").isNotNull()))
+    sized = lookup(banded, sizes, "bucket", spread_by="node", counts="members")
+    members = stage(sized.where(F.col("members").isNotNull()))
 
     rosters = members.groupBy("bucket", "members").agg(
         F.sum("seats").alias("seats"), F.bit_xor(F.xxhash64("node")).alias("roster")

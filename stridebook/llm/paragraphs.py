@@ -5,61 +5,61 @@ those that collide are verified by exact Jaccard similarity (see `minhash`); onl
 connected component the first occurrence stays, and all others go. Similarity is defined on shingles, so every paragraph
 that has one takes part.
 
-A passage pasted into the middle of a longer paragraph, or across two, leaves no two paragraphs similar. So beside its
-paragraphs each text offers *excerpts*, overlapping runs of words that begin at places their content selects, such
-that every long passage holds one. Excerpts are too short for near matches, and go only where they repeat exactly.
+A passage pasted into the middle of a longer paragraph, or across two, leaves no two paragraphs similar. So passages
+that repeat exactly are cut as well. They are matched at places that their content selects, and each match is extended
+to both ends of the repeat (see `suffix_array`).
 """
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import chain
+from contextlib import ExitStack
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridebook.llm.batches import each, spark_type, text_slices
+from stridebook.llm.batches import each, spark_type
 from stridebook.llm.documents import distinct_texts, document_key, text_bytes
 from stridebook.llm.graph import with_leaders
-from stridebook.llm.hashing import digest, gram_hashes, minimisers
+from stridebook.llm.hashing import digest
 from stridebook.llm.minhash import Banding, collisions, similar_components
-from stridebook.llm.spans import OPEN_MARKS, cut_marked, document_ranks, merged, settle, word_bounds
+from stridebook.llm.spans import cut_marked
 from stridebook.llm.staging import stage, stage_briefly
+from stridebook.llm.suffix_array import ANCHOR_WORDS, repeated_passages
 from stridebook.operators.keyed import union_all
 
 _PLACE = {"line": pa.int32(), "start": pa.int32(), "end": pa.int32()}
 _PARAGRAPHS = pa.list_(pa.struct(_PLACE | {"node": pa.binary(), "buckets": pa.list_(pa.int64())}))
-_TEXT_BYTES_AT_ONCE = 8_000_000
 
 
 def remove_repeated_paragraphs(
-    docs: DataFrame, banding: Banding = Banding(), excerpt_words: int = 40, passage_words: int | None = 50
+    docs: DataFrame, banding: Banding = Banding(), *, passage_words: int | None = 40
 ) -> DataFrame:
     """Cut out all but the first of similar paragraphs, and the later copies of passages inside paragraphs.
 
-    First means in the document with the smallest id, and there in the earliest place. Of a repeated passage of at least
-    `passage_words`, no more than the difference to `excerpt_words` is left at either end; None cuts whole paragraphs
-    only. Neither length applies to paragraphs. Returns the columns of `spans.cut_marked`, one row per document.
+    First means in the document with the smallest id, and there in the earliest place. Every repeated passage of at
+    least `passage_words` is cut from end to end; None cuts whole paragraphs only. That length does not apply to
+    paragraphs. Returns the columns of `spans.cut_marked`, one row per document.
 
     Null texts and those shorter than a shingle come back unchanged. Texts and paragraphs of any length are read whole.
     For null and repeated ids see `documents`. No rows give no rows.
     """
-    if not banding.shingle_words <= excerpt_words <= (passage_words or excerpt_words):
-        raise ValueError("excerpt_words must lie between the length of a shingle and passage_words")
-    marks = [_repeated_excerpts(docs, excerpt_words, passage_words)] if passage_words else []
+    marks = []
+    if passage_words:
+        if passage_words < banding.shingle_words:
+            raise ValueError("passage_words must be at least the length of a shingle")
+        marks.append(stage(repeated_passages(docs, passage_words, min(ANCHOR_WORDS, passage_words))))
     return cut_marked(distinct_texts(docs), union_all([*marks, similar_paragraphs(docs, banding)]))
 
 
 def similar_paragraphs(docs: DataFrame, banding: Banding) -> DataFrame:
     """One mark (see `spans`) for each paragraph that has an equal or similar one."""
-    with stage_briefly(_paragraphs(docs, banding)) as paragraphs:
-        occurrences = stage(paragraphs.select("node", "place").distinct())
-        identical = paragraphs.groupBy("node", (F.col("place.end") - F.col("place.start")).alias("words"))
-        with stage_briefly(identical.agg(F.min("place").alias("place"), F.first("buckets").alias("buckets"))) as firsts:
-            colliding = stage(collisions(firsts, banding).join(firsts.select("node", "place"), "node"))
+    with ExitStack() as until_banded:
+        # The signatures of all occurrences are let go before banding, the step that needs the most disk.
+        with stage_briefly(_paragraphs(docs, banding)) as paragraphs:
+            occurrences = stage(paragraphs.select("node", "place").distinct())
+            identical = paragraphs.groupBy("node", (F.col("place.end") - F.col("place.start")).alias("words"))
+            distinct = identical.agg(F.min("place").alias("place"), F.first("buckets").alias("buckets"))
+            firsts = until_banded.enter_context(stage_briefly(distinct))
+        colliding = stage(collisions(firsts, banding).join(firsts.select("node", "place"), "node"))
 
     known = similar_components(stage(_with_text(colliding, docs)), banding)
     grouped = with_leaders(occurrences, known, "place")
@@ -84,12 +84,13 @@ def _paragraphs(docs: DataFrame, banding: Banding) -> DataFrame:
     """Of each paragraph that has a shingle: its `place`, its digest as `node`, and its MinHash `buckets`."""
 
     def describe(text: bytes) -> list[tuple]:
-        found, start = [], 0
-        for line, words in enumerate(map(bytes.split, text.split(b"\n"))):
-            if len(words) >= banding.shingle_words:
-                found.append((line, start, start + len(words), digest(words), banding.buckets(words)))
-            start += len(words)
-        return found
+        found, words = [], []
+        for line, own in enumerate(map(bytes.split, text.split(b"\n"))):
+            if len(own) >= banding.shingle_words:
+                found.append((line, len(words), len(words) + len(own), digest(own)))
+            words += own
+        buckets = banding.span_buckets(words, [(start, end) for _, start, end, _ in found]) if found else []
+        return [(*paragraph, own) for paragraph, own in zip(found, buckets)]
 
     @F.arrow_udf(spark_type(_PARAGRAPHS))
     def paragraphs_of(texts: pa.Array) -> pa.Array:
@@ -97,44 +98,3 @@ def _paragraphs(docs: DataFrame, banding: Banding) -> DataFrame:
 
     found = docs.select(document_key(), "text").select("doc", F.inline(paragraphs_of(text_bytes())))
     return found.select(F.struct("doc", "line", "start", "end").alias("place"), "node", "buckets")
-
-
-def _repeated_excerpts(docs: DataFrame, min_words: int, passage_words: int) -> DataFrame:
-    texts = docs.select(document_key(), text_bytes().alias("text"))
-    mark = partial(_mark_excerpts, min_words=min_words, passage_words=passage_words)
-    return stage(settle(texts.mapInArrow(mark, OPEN_MARKS)))
-
-
-def _mark_excerpts(batches: Iterator[pa.RecordBatch], min_words: int, passage_words: int) -> Iterator[pa.RecordBatch]:
-    """Mark the excerpts that repeat within a batch, and leave the batch's first of every excerpt to `settle`."""
-    for docs in text_slices(batches, _TEXT_BYTES_AT_ONCE):
-        in_order = docs.take(np.unique(document_ranks(docs.field("doc")), return_index=True)[1])
-        found = [_excerpts(text, min_words, passage_words) for text in each(in_order.field("text"))]
-        places = np.concatenate([(owner << 32) + starts for owner, (starts, _) in enumerate(found)])
-        digests = pa.array(list(chain.from_iterable(own for _, own in found)), pa.binary())
-        first = pc.index_in(digests, digests).to_numpy()
-        later, repeated = first != np.arange(len(first)), np.bincount(first)[first] > 1
-
-        marks = partial(_marks, in_order.field("doc"))
-        yield marks(places[~later], places[~later] + min_words, False, digests.filter(~later))
-        for chosen, removed in ((places[later], True), (places[repeated & ~later], False)):
-            yield marks(*merged(chosen, chosen + min_words), removed)
-
-
-def _excerpts(text: bytes, min_words: int, passage_words: int) -> tuple[np.ndarray, list[bytes]]:
-    """The first word and the digest of each excerpt."""
-    words = text.split()
-    starts = np.unique(minimisers(gram_hashes(words, min_words), passage_words - min_words + 1))
-    spaced = b" ".join(words)
-    bounds = word_bounds(spaced)
-    extents = zip(bounds[starts, 0].tolist(), bounds[starts + min_words - 1, 1].tolist())
-    return starts, [xxhash.xxh3_128_digest(spaced[first:last]) for first, last in extents]
-
-
-def _marks(
-    docs: pa.Array, starts: np.ndarray, ends: np.ndarray, removed: bool, digests: pa.Array | None = None
-) -> pa.RecordBatch:
-    """Marks from places that hold the index into `docs` in their upper 32 bits, and the word in their lower."""
-    place = {"doc": docs.take(starts >> 32), "start": starts.astype(np.int32), "end": ends.astype(np.int32)}
-    digests = pa.nulls(len(starts), pa.binary()) if digests is None else digests
-    return pa.record_batch(place | {"removed": np.full(len(starts), removed), "digest": digests})

@@ -30,6 +30,8 @@ from stridebook.llm.spans import OPEN_MARKS, cut_marked, document_ranks, settle
 from stridebook.llm.staging import stage
 from stridebook.operators.lookup import lookup
 
+ANCHOR_WORDS = 16
+BUCKET_ROWS = 2_048
 _SUFFIX = pa.struct(
     {"anchor": pa.int64(), "shards": pa.int64(), "start": pa.int32(), "lead": pa.int32(), "words": pa.binary()}
 )
@@ -38,7 +40,7 @@ _SUFFIXES_AT_ONCE = 8_192
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 50, anchor_words: int = 16, bucket_rows: int = 2_048
+    docs: DataFrame, min_words: int = 50, anchor_words: int = ANCHOR_WORDS, bucket_rows: int = BUCKET_ROWS
 ) -> DataFrame:
     """Cut out every run of `min_words` words that also occurs earlier, in the same document or one with a smaller id.
 
@@ -48,6 +50,14 @@ def remove_repeated_passages(
     Null, empty and short texts come back unchanged, and a whole copy comes back empty. Texts of any length are read
     whole. For null and repeated ids see `documents`. No rows give no rows.
     """
+    # This is all one plan, so both uses of the distinct texts read the same shuffle.
+    return cut_marked(distinct_texts(docs), repeated_passages(docs, min_words, anchor_words, bucket_rows))
+
+
+def repeated_passages(
+    docs: DataFrame, min_words: int, anchor_words: int = ANCHOR_WORDS, bucket_rows: int = BUCKET_ROWS
+) -> DataFrame:
+    """Marks (see `spans`) that cover every occurrence of every run of `min_words` words that occurs more than once."""
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must be between 1 and min_words")
     texts = distinct_texts(docs)
@@ -60,8 +70,7 @@ def remove_repeated_passages(
     suffix = F.struct("doc", "start", "lead", "words", (F.col("shards") > 1).alias("split"))
     buckets = suffixes.groupBy("anchor", shard).agg(F.collect_list(suffix).alias("suffixes"))
     marks = buckets.select("suffixes").mapInArrow(partial(_mark_buckets, **lengths), OPEN_MARKS)
-    # This is all one plan, so both uses of `texts` read the same shuffle.
-    return cut_marked(texts, settle(marks))
+    return settle(marks)
 
 
 def _selection(words: list[bytes], min_words: int, anchor_words: int) -> tuple[np.ndarray, ...]:

@@ -42,6 +42,13 @@ def test_bands_are_tuned_to_the_recall_at_the_threshold():
         Banding(min_jaccard=0.01)
 
 
+def test_a_span_has_the_same_buckets_as_its_words_alone():
+    banding, words = Banding(), prose(1, 9000).encode().split()
+    spans = [(2, 7), (7, 60), (63, 8995), (8995, 9000)]
+    alone = [banding.buckets(words[start:end]) for start, end in spans]
+    assert np.array_equal(banding.span_buckets(words, spans), alone)
+
+
 @pytest.mark.parametrize("seats", [512, 3])
 def test_paragraphs_are_clustered_as_by_brute_force(spark, as_on_a_cluster, seats):
     chance = random.Random(1)
@@ -90,20 +97,29 @@ def test_a_passage_inside_or_across_paragraphs_is_cut_and_a_shorter_one_is_not(s
     for number, text in rows:
         if 10 <= number < 40:
             ((start, end),) = result[number].removed_spans
-            assert 70 <= start <= 80 and 110 <= end <= 120
+            assert (start, end) == (70, 120)
         else:
             assert (result[number].text, result[number].repeated_words > 0) == (text, number < 10)
 
 
+def test_passages_of_forty_words_or_more_are_cut_to_their_ends_in_short_texts_too(spark):
+    rows, expected = [], []
+    for length in range(40, 60):
+        # Eight words of their own keep the two texts from being similar paragraphs.
+        first, later = (f"{own} {prose(length, length)} {own}" for own in ("a b c d", "e f g h"))
+        rows += [(length, first), (100 + length, later)]
+        expected += [(length, first, length, 0), (100 + length, "e f g h e f g h", length, length)]
+    result = remove_repeated_paragraphs(frame(spark, rows))
+    assert rows_of(result, "doc_id", "text", "repeated_words", "removed_words") == in_any_order(expected)
+
+
 def test_every_sample_document_with_a_repeated_passage_is_caught_and_none_without_cause(spark, sample_data):
     folder = sample_data / "sf0.01"
     rows = sample_rows(folder, "documents", "doc_id", "text")
-    long_repeat, short_repeat = (
-        {doc_id for doc_id, (_, repeated, _) in exact_repeats(rows, length).items() if repeated} for length in (50, 40)
-    )
+    with_repeat = {doc_id for doc_id, (_, repeated, _) in exact_repeats(rows, 40).items() if repeated}
     similar = {mark.doc.doc_id for mark in similar_paragraphs(frame(spark, rows), Banding()).collect()}
     caught = {row.doc_id for row in substring_dedup(spark, str(folder)).where("repeated_words > 0").collect()}
-    assert long_repeat | similar <= caught <= short_repeat | similar
+    assert caught == with_repeat | similar
 
 
 def test_a_repeated_row_is_no_repeat_and_a_null_id_comes_last(spark):

@@ -17,9 +17,8 @@ from stridebook.sources import files
 # New rows, beside or in place of all earlier ones. Streams follow these.
 APPEND = "append"
 REPLACE = "replace"
-# The earlier rows in a new state: all of them, or those of some partitions. Streams have seen them before.
+# All earlier rows in a new state. Streams have seen them before.
 REWRITE = "rewrite"
-PATCH = "patch"
 DONE = ".done"
 
 

@@ -12,21 +12,20 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StringType
 
 from stridebook.errors import InputError
 from stridebook.operators.keyed import union_all, upsert, within_range_of
 from stridebook.session import staged
 from stridebook.sources import files
-from stridebook.sources.commits import APPEND, DONE, PATCH, REPLACE, REWRITE, Commit, committed, finished
+from stridebook.sources.commits import APPEND, DONE, REPLACE, REWRITE, Commit, committed, finished
 from stridebook.sources.schemas import Layout, layout_of
 
 Note = Mapping[str, object]
 Record = Mapping[str, object]
 
-# The partition column. It holds a month where the layout names a time, and a hash of the key in merged tables.
+# The partition column of tables whose layout names a time. It holds the month.
 PARTITION = "part"
-KEY_BUCKETS = 16
 DRY_RUN_SAMPLE_ROWS = 10
 _NOTE_FILE = "_note.json"
 _ABSORBED_FILE = "_absorbed.json"
@@ -92,8 +91,15 @@ class Table:
         Delivered files have no partitions and are always read.
         """
         paths = self._contents().paths
-        first = first or max(filter(None, map(_partition_of, paths)), default="")
-        return self.read_paths([path for path in paths if first <= (_partition_of(path) or first) <= last])
+        unpartitioned = self.read_paths([path for path in paths if not _partition_of(path)])
+        if not (months := list(filter(_partition_of, paths))):
+            return unpartitioned
+        schema = Layout(self.layout.key, self.layout.columns | {PARTITION: StringType()}).schema
+        # Without this option Spark refuses partitions that lie under several roots, as those of several writes do.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        written = reader.parquet(*sorted({path.rpartition("/")[0] for path in months}))
+        wanted = F.col(PARTITION).between(first or max(map(_partition_of, months)), last)
+        return unpartitioned.unionByName(written.where(wanted).drop(PARTITION))
 
     def read_as_stored(self) -> DataFrame:
         """The current rows with the columns that the files really have."""
@@ -135,8 +141,7 @@ class Table:
 
     def superseded_paths(self) -> list[str]:
         """This warehouse's earlier writes that the current rows no longer need, for a retention policy to expire."""
-        needed = {path.rpartition(DONE)[0] + DONE for path in self._contents().written}
-        needed |= {commit.path for commit in self._current()[:1] + self._current()[-1:]}
+        needed = {commit.path for commit in self._current()}
         return [commit.path for commit in finished(self.spark, self._folders[-1]) if commit.path not in needed]
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> int:
@@ -169,20 +174,13 @@ class Table:
         return self.append(rows) if clashes.isEmpty() else self.insert_absent(rows)
 
     def merge(self, changes: DataFrame, note: Note | None = None) -> int:
-        """Upsert `changes`, which hold each key at most once, by rewriting the buckets of keys that they touch.
-
-        Rows that are not in buckets yet are all put there first. Returns the number of changes.
-        """
-        bucket = F.pmod(F.xxhash64(*self.layout.key), F.lit(KEY_BUCKETS)).cast("string")
-        seen = self._delivered_files()
-        paths, kind = self._contents(seen).paths, REWRITE
+        """Upsert `changes`, which hold each key at most once, by rewriting the table. Returns their number."""
         with staged(self._conform(changes)) as changed:
-            touched = dict(changed.groupBy(bucket).count().collect())
-            if paths and all(map(_partition_of, paths)) and not self.layout.by_month_of:
-                paths, kind = [path for path in paths if _partition_of(path) in touched], PATCH
-            rows = upsert(self.read_paths(paths), changed, self.layout.key).withColumn(PARTITION, bucket)
-            self._write(rows.hint("rebalance", PARTITION), kind, note, seen)
-        return sum(touched.values())
+            if not (count := changed.count()):
+                # An empty write carries the note without copying the stored rows.
+                return self.append(changed, note)
+            self.rewrite(lambda stored: upsert(stored, changed, self.layout.key), note)
+        return count
 
     def compact(self) -> int:
         """Rewrite the current rows as a single write, for tables that have gathered many small appends."""
@@ -252,23 +250,20 @@ class Table:
 
     def _written_paths(self, current: Sequence[Commit]) -> list[str]:
         partitions: dict[str, list[str]] = {}
-        partitioned = "*" if self.layout.by_month_of else f"*.{{{REWRITE},{PATCH}}}.*"
+        partitioned = "*" if self.layout.by_month_of else f"*.{REWRITE}.*"
         for folder in {commit.path.rpartition("/")[0] for commit in current}:
             for path in files.matching(self.spark, f"{folder}/{partitioned}{DONE}/{PARTITION}=*"):
                 partitions.setdefault(path.rpartition("/")[0], []).append(path)
-        written: list[str] = []
-        for commit in current:
-            if commit.kind == PATCH:
-                patched = set(map(_partition_of, partitions.setdefault(commit.path, [])))
-                written = [path for path in written if _partition_of(path) not in patched]
-            written += partitions.get(commit.path, [commit.path])
-        return written
+        return [path for commit in current for path in partitions.get(commit.path, [commit.path])]
 
     def _commits(self) -> list[Commit]:
         return [commit for folder in self._folders for commit in finished(self.spark, folder)]
 
     def _current(self) -> list[Commit]:
-        return _since_last(self._commits(), REPLACE, REWRITE)
+        current = _since_last(self._commits(), REPLACE, REWRITE)
+        if unknown := [commit.path for commit in current if commit.kind not in (APPEND, REPLACE, REWRITE)]:
+            raise InputError(f"'{unknown[0]}' is of an unknown kind; compact the table with the version that wrote it")
+        return current
 
     def _delivery_paths(self) -> list[str]:
         return [f"{folder}.parquet" for folder in self._folders if files.exists(self.spark, f"{folder}.parquet")]

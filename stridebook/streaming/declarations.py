@@ -10,7 +10,7 @@ from stridebook.streaming.runner import DRAIN, Schedule, follow, start
 
 
 def apply_declarations(warehouse: Warehouse, schedule: Schedule = DRAIN) -> StreamingQuery:
-    """Merge arriving `raw_sport` rows into `employees`, rewriting only the buckets of the people concerned.
+    """Merge arriving `raw_sport` rows into `employees`.
 
     `applied_declarations` remembers each person's newest declaration, so an older one that arrives later is
     ignored. It is written second: after a stop in between, the batch is simply applied again. A reload of

@@ -15,7 +15,7 @@ def track_progress(warehouse: Warehouse, schedule: Schedule = DRAIN) -> Streamin
     """Keep `wellbeing_progress` current: per employee and year, the count and the activity that met the goal.
 
     A late activity can move that moment earlier, so each row keeps the year's earliest activities, but never more
-    of them than the goal. A batch rewrites only the buckets of people that it changes.
+    of them than the goal.
     """
     goal, progress = warehouse.parameters().min_activites_be, warehouse.table("wellbeing_progress")
 

@@ -3,10 +3,11 @@
 import hashlib
 import itertools
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import partialmethod
 from pathlib import Path
 
 import duckdb
@@ -140,19 +141,28 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_files(frame: DataFrame) -> list[str]:
+    """The files that are left to read once Spark has pruned partitions."""
+    leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    splits = [split for scan in scans for task in scan.inputRDD().partitions() for split in task.files()]
+    return sorted({split.urlEncodedPath() for split in splits})
+
+
 @contextmanager
 def opened_paths(table_name: str) -> Iterator[list[list[str]]]:
-    """The files of every frame that is made of a table within the block."""
-    read, frames = Table.read_paths, []
+    """The files that Spark would scan for every frame that is made of a table within the block."""
+    frames = []
 
-    def recorded(table: Table, *arguments, **options) -> DataFrame:
+    def recorded(table: Table, read: Callable[..., DataFrame], *arguments, **options) -> DataFrame:
         rows = read(table, *arguments, **options)
         if table.name == table_name:
-            frames.append(rows.inputFiles())
+            frames.append(scanned_files(rows))
         return rows
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "read_paths", recorded)
+        for name in ("read_paths", "read_months"):
+            patch.setattr(Table, name, partialmethod(recorded, getattr(Table, name)))
         yield frames
 
 

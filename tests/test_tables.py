@@ -14,7 +14,7 @@ from stridebook.errors import ConfigurationError, InputError
 from stridebook.operators.ordering import number_rows
 from stridebook.session import materialize, scratch_folder
 from stridebook.sources import files
-from tests.support import arrow_table, by_key, deliver, files_in, physical_plan, settings
+from tests.support import activity, arrow_table, at, by_key, deliver, files_in, physical_plan, scanned_files, settings
 
 
 @pytest.fixture
@@ -78,16 +78,35 @@ def test_looking_for_stored_keys_reads_only_their_range(spark, warehouse, pairs)
     assert "GreaterThanOrEqual(cle,b), LessThanOrEqual(cle,d)" in plan
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(warehouse, pairs):
+def test_a_merge_is_a_plain_rewrite_that_needs_no_earlier_write(warehouse, pairs):
     table, many = warehouse.table("config"), {str(number): "first" for number in range(200)}
     table.merge(pairs(*many.items()))
     before = set(table.read().inputFiles())
     assert [table.merge(changes, {"step": 2}) for changes in (pairs(("7", "second")), pairs())] == [1, 0]
     assert values(warehouse) == {"a": "delivered"} | many | {"7": "second"} and table.note() == {"step": 2}
-    assert len(before) == 16 and len(before - set(table.read().inputFiles())) == 1
+    assert before.isdisjoint(table.read().inputFiles()) and len(table.superseded_paths()) == 1
     assert "Join" not in physical_plan(table.read())
 
 
+def test_spark_prunes_the_months_of_several_writes_and_reads_all_delivered_rows(spark, warehouse_of):
+    table = warehouse_of(activities=[activity(0, created_at=at("2020-01-01"))]).table("activities")
+    for months in ((1, 2), (), (2, 3, 4)):
+        rows = [activity(10 * len(months) + month, created_at=at(f"2025-0{month}-15")) for month in months]
+        table.append(spark.createDataFrame(arrow_table("activities", rows)))
+    wanted = table.read_months("2025-02", "2025-03")
+    assert sorted(row.id for row in wanted.collect()) == [0, 22, 32, 33]
+    assert sorted(row.id for row in table.read_months().collect()) == [0, 34]
+    folders = {path.split("/")[-2] for path in scanned_files(wanted)}
+    assert folders == {"activities.parquet", "part=2025-02", "part=2025-03"}
+    assert "PartitionFilters: [isnotnull(part" in physical_plan(wanted)
+
+
+def test_a_write_of_an_unknown_kind_is_refused_rather_than_read_as_an_append(warehouse, pairs):
+    warehouse.table("config").copy_from(pairs(("a", "patched")), "patch")
+    with pytest.raises(InputError, match="unknown kind"):
+        warehouse.read("config")
+
+
 def test_files_delivered_after_any_number_of_merges_are_read(warehouse, pairs, tmp_path):
     table = warehouse.table("config")
     for number in range(14):

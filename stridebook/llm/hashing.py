@@ -20,12 +20,21 @@ def gram_hashes(words: Sequence[bytes], length: int) -> np.ndarray:
     count = len(words) - length + 1
     if count < 1:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), ">u8")
     sums = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(hashes * _powers(_BASE, len(words)), out=sums[1:])
     return (sums[length:] - sums[:count]) * _powers(_INVERSE, count)
 
 
+def slice_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit rolling hash of the bytes `codes[start:end]` for each start and end, at the same cost for any length."""
+    powers = _powers(_BASE, len(codes))
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.multiply(codes, powers, out=sums[1:])
+    np.cumsum(sums, out=sums)
+    return (sums[ends] - sums[starts]) * powers[::-1][starts] * np.uint64(pow(_INVERSE, len(codes), 2**64))
+
+
 def minimisers(hashes: np.ndarray, window: int) -> np.ndarray:
     """For every `window` consecutive hashes, the position of the one with the least upper half; the leftmost on ties.
 

@@ -12,21 +12,23 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridebook.llm.batches import each, gathered
+from stridebook.llm.batches import each, slices
 from stridebook.llm.graph import Forest, components, with_component
 from stridebook.llm.hashing import gram_hashes
+from stridebook.llm.repeats import explode_repeated
 from stridebook.llm.staging import stage
 from stridebook.operators.lookup import lookup
 
 _SHINGLES_AT_ONCE = 4_096
 _HASHES_AT_ONCE = 65_536
-_LINKS_AT_ONCE = 4_096
+_MEMBERS_AT_ONCE = 512
 # A text takes one seat in a meeting for every so many words, which bounds a meeting's size in bytes too.
 _WORDS_PER_SEAT = 256
 
@@ -90,16 +92,14 @@ class Banding:
 def collisions(signatures: DataFrame, banding: Banding) -> DataFrame:
     """For each distinct text (`node`, `words`, `buckets`) that shares a bucket, its `shared` buckets and their sizes.
 
-    Close texts agree in many bands. Of buckets with the very same members only one is listed.
+    The `signatures` must be staged. Close texts agree in many bands. Of buckets with the very same members only one is
+    listed.
     """
     seats = F.ceil(F.col("words") / _WORDS_PER_SEAT).alias("seats")
-    banded = signatures.select("node", seats, F.explode("buckets").alias("bucket"))
-    sizes = stage(banded.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1))
-    sized = lookup(banded, sizes, "bucket", spread_by="node", counts="members")
-    members = stage(sized.where(F.col("members").isNotNull()))
+    members = stage(explode_repeated(signatures.select("node", seats, "buckets"), "buckets", "bucket"))
 
-    rosters = members.groupBy("bucket", "members").agg(
-        F.sum("seats").alias("seats"), F.bit_xor(F.xxhash64("node")).alias("roster")
+    rosters = members.groupBy("bucket").agg(
+        F.count("*").alias("members"), F.sum("seats").alias("seats"), F.bit_xor(F.xxhash64("node")).alias("roster")
     )
     distinct = rosters.groupBy("members", "seats", "roster").agg(F.min("bucket").alias("bucket"))
     tiles = F.least(F.ceil(F.col("seats") / banding.seats), F.ceil(F.col("members") / 2)).alias("tiles")
@@ -167,25 +167,31 @@ def _verified_links(members: DataFrame, banding: Banding) -> DataFrame:
 
 
 def _verify(batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator[pa.RecordBatch]:
-    def links(present: pa.StructArray) -> pa.RecordBatch:
-        forest = Forest(len(present))
-        forest.link(
-            *np.nonzero(jaccard(present.field("text").to_pylist(), banding.shingle_words) >= banding.min_jaccard)
-        )
-        return forest.links(present.field("node"))
-
-    found = (links(meeting.values) for batch in batches for meeting in batch["present"])
-    for table in gathered(filter(len, found), _LINKS_AT_ONCE):
-        yield from table.combine_chunks().to_batches()
+    for batch in batches:
+        meetings = batch["present"]
+        for some in slices(meetings, meetings.value_lengths().to_numpy(), _MEMBERS_AT_ONCE):
+            present, ends = some.flatten(), some.value_lengths().to_numpy().cumsum().tolist()
+            texts = present.field("text").to_pylist()
+            links = [
+                np.add(np.nonzero(jaccard(texts[start:end], banding.shingle_words) >= banding.min_jaccard), start)
+                for start, end in pairwise([0, *ends])
+            ]
+            forest = Forest(len(present))
+            forest.link(*np.concatenate(links, axis=1))
+            yield forest.links(present.field("node"))
 
 
 def jaccard(texts: Sequence[bytes], shingle_words: int) -> np.ndarray:
     """The exact similarity of every two texts' sets of shingles, compared by their words and not by hashes."""
+    shingled = (set(zip(*[words[shift:] for shift in range(shingle_words)])) for words in map(bytes.split, texts))
+    if len(texts) == 2:
+        one, other = shingled
+        both = len(one & other)
+        similarity = both / (len(one) + len(other) - both)
+        return np.array([[1, similarity], [similarity, 1]])
+
     numbers: dict[tuple[bytes, ...], int] = {}
-    sets = []
-    for words in map(bytes.split, texts):
-        shingles = set(zip(*[words[shift:] for shift in range(shingle_words)]))
-        sets.append([numbers.setdefault(shingle, len(numbers)) for shingle in shingles])
+    sets = [[numbers.setdefault(shingle, len(numbers)) for shingle in shingles] for shingles in shingled]
     sizes, held = np.array([len(own) for own in sets]), np.concatenate(sets)
 
     # Only shingles that two texts have can add to an intersection.

@@ -12,11 +12,13 @@ to both ends of the repeat (see `suffix_array`).
 
 from contextlib import ExitStack
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridebook.llm.batches import each, spark_type
+from stridebook.llm.batches import each, slices, spark_type
 from stridebook.llm.documents import distinct_texts, document_key, text_bytes
 from stridebook.llm.graph import with_leaders
 from stridebook.llm.hashing import digest
@@ -25,9 +27,12 @@ from stridebook.llm.spans import cut_marked
 from stridebook.llm.staging import stage, stage_briefly
 from stridebook.llm.suffix_array import ANCHOR_WORDS, repeated_passages
 from stridebook.operators.keyed import union_all
+from stridebook.operators.lookup import lookup
 
 _PLACE = {"line": pa.int32(), "start": pa.int32(), "end": pa.int32()}
 _PARAGRAPHS = pa.list_(pa.struct(_PLACE | {"node": pa.binary(), "buckets": pa.list_(pa.int64())}))
+# So little that its shingles stay in the processor's cache while every hash function passes over them.
+_TEXT_BYTES_AT_ONCE = 100_000
 
 
 def remove_repeated_paragraphs(
@@ -55,13 +60,19 @@ def similar_paragraphs(docs: DataFrame, banding: Banding) -> DataFrame:
     with ExitStack() as until_banded:
         # The signatures of all occurrences are let go before banding, the step that needs the most disk.
         with stage_briefly(_paragraphs(docs, banding)) as paragraphs:
-            occurrences = stage(paragraphs.select("node", "place").distinct())
             identical = paragraphs.groupBy("node", (F.col("place.end") - F.col("place.start")).alias("words"))
-            distinct = identical.agg(F.min("place").alias("place"), F.first("buckets").alias("buckets"))
+            distinct = identical.agg(
+                F.min("place").alias("place"), F.first("buckets").alias("buckets"), F.count("*").alias("copies")
+            )
             firsts = until_banded.enter_context(stage_briefly(distinct))
+            repeated = stage(firsts.where(F.col("copies") > 1).select("node", "copies"))
+            counted = lookup(paragraphs.select("node", "place"), repeated, "node", spread_by="place", counts="copies")
+            copied = stage(counted.where(F.col("copies").isNotNull()).select("node", "place"))
         colliding = stage(collisions(firsts, banding).join(firsts.select("node", "place"), "node"))
 
     known = similar_components(stage(_with_text(colliding, docs)), banding)
+    # A paragraph without a copy or a collision is in no group.
+    occurrences = stage(copied.union(colliding.select("node", "place")).distinct())
     grouped = with_leaders(occurrences, known, "place")
     removed = (F.col("place") != F.col("leader")).alias("removed")
     return grouped.where(F.col("group_size") > 1).select("place.doc", "place.start", "place.end", removed)
@@ -83,18 +94,31 @@ def _with_text(paragraphs: DataFrame, docs: DataFrame) -> DataFrame:
 def _paragraphs(docs: DataFrame, banding: Banding) -> DataFrame:
     """Of each paragraph that has a shingle: its `place`, its digest as `node`, and its MinHash `buckets`."""
 
-    def describe(text: bytes) -> list[tuple]:
-        found, words = [], []
-        for line, own in enumerate(map(bytes.split, text.split(b"\n"))):
-            if len(own) >= banding.shingle_words:
-                found.append((line, len(words), len(words) + len(own), digest(own)))
-            words += own
-        buckets = banding.span_buckets(words, [(start, end) for _, start, end, _ in found]) if found else []
-        return [(*paragraph, own) for paragraph, own in zip(found, buckets)]
-
     @F.arrow_udf(spark_type(_PARAGRAPHS))
     def paragraphs_of(texts: pa.Array) -> pa.Array:
-        return pa.array([describe(text) for text in each(texts)], _PARAGRAPHS)
+        parts = slices(texts, pc.binary_length(texts).to_numpy(), _TEXT_BYTES_AT_ONCE)
+        return pa.chunked_array([_describe(part, banding) for part in parts], _PARAGRAPHS).combine_chunks()
 
     found = docs.select(document_key(), "text").select("doc", F.inline(paragraphs_of(text_bytes())))
     return found.select(F.struct("doc", "line", "start", "end").alias("place"), "node", "buckets")
+
+
+def _describe(texts: pa.Array, banding: Banding) -> pa.ListArray:
+    """The paragraphs of each text. All are signed together, which costs less than text by text."""
+    places, nodes, words, offsets = [], [], [], [0]
+    for text in each(texts):
+        before = len(words)
+        for line, own in enumerate(map(bytes.split, text.split(b"\n"))):
+            if len(own) >= banding.shingle_words:
+                places.append((line, len(words), len(words) + len(own), before))
+                nodes.append(digest(own))
+            words += own
+        offsets.append(len(places))
+    if not places:
+        return pa.array([[]] * len(texts), _PARAGRAPHS)
+
+    lines, starts, ends, before = np.array(places, np.int32).T
+    signed = banding.span_buckets(words, [(start, end) for _, start, end, _ in places])
+    buckets = pa.ListArray.from_arrays(np.arange(len(signed) + 1) * signed.shape[1], signed.ravel())
+    columns = [lines, starts - before, ends - before, pa.array(nodes, pa.binary()), buckets]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=list(_PARAGRAPHS.value_type)))

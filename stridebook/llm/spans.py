@@ -4,12 +4,14 @@ The operators that find repeats describe them as *marks*, rows of `doc`, `start`
 included) and `removed`, which is false for the occurrence that stays. Marks may overlap.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridebook.llm.batches import each, spark_type
+from stridebook.llm.batches import spark_type
 from stridebook.llm.documents import KEY_TYPE, text_bytes
 
 # The columns that `settle` takes.
@@ -48,7 +50,7 @@ def cut_marked(texts: DataFrame, marks: DataFrame) -> DataFrame:
 
     @F.arrow_udf(spark_type(_CUT))
     def cut(marked_texts: pa.Array, marks_per_text: pa.Array) -> pa.Array:
-        return pa.array([_cut(text, own.values) for text, own in zip(each(marked_texts), marks_per_text)], _CUT)
+        return _cut(marked_texts, marks_per_text)
 
     per_document = marks.groupBy("doc").agg(F.collect_set(F.struct("start", "end", "removed")).alias("marks"))
     only_if_marked = F.when(F.col("marks").isNotNull(), text_bytes())
@@ -85,13 +87,25 @@ def word_bounds(text: bytes) -> np.ndarray:
     return np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2)
 
 
-def _cut(text: bytes | None, marks: pa.StructArray | None) -> tuple:
-    if marks is None:
-        return None, 0, 0, []
-    starts, ends, goes = (column.to_numpy(zero_copy_only=False) for column in marks.flatten())
-    repeated, removed = np.column_stack(merged(starts, ends)), np.column_stack(merged(starts[goes], ends[goes]))
-    spans = list(map(tuple, removed.tolist()))
-    return _without(text, spans) if spans else None, np.diff(repeated).sum(), np.diff(removed).sum(), spans
+def _cut(texts: pa.Array, marks: pa.ListArray) -> pa.StructArray:
+    # With its text's number in the upper half of each position, the marks of all texts are merged at once.
+    origins = np.arange(len(texts) + 1) << 32
+    starts, ends, goes = (column.to_numpy(zero_copy_only=False) for column in marks.flatten().flatten())
+    starts, ends = np.array([starts, ends]) + np.repeat(origins[:-1], marks.value_lengths().fill_null(0).to_numpy())
+    repeated, removed = np.array(merged(starts, ends)), np.array(merged(starts[goes], ends[goes]))
+
+    def words_under(spans: np.ndarray) -> np.ndarray:
+        return np.bincount(spans[0] >> 32, spans[1] - spans[0], len(texts)).astype(np.int64)
+
+    offsets, bounds = np.searchsorted(removed[0], origins), (removed & 0xFFFFFFFF).astype(np.int32)
+    pairs = list(zip(*bounds.tolist()))
+    left = [
+        _without(texts[row].as_py(), pairs[first:last]) if first < last else None
+        for row, (first, last) in enumerate(pairwise(offsets.tolist()))
+    ]
+    spans = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(bounds), fields=list(_SPANS.value_type)))
+    columns = [pa.array(left, pa.binary()), words_under(repeated), words_under(removed), spans]
+    return pa.StructArray.from_arrays(columns, fields=list(_CUT))
 
 
 def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:

@@ -23,11 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridebook.llm.batches import each, record_batch, slices, spark_type, text_slices
+from stridebook.llm.batches import slices, spark_type, text_slices
 from stridebook.llm.documents import distinct_texts, document_key, text_bytes
-from stridebook.llm.hashing import digest, gram_hashes, minimisers
+from stridebook.llm.hashing import digest, minimisers
+from stridebook.llm.repeats import explode_repeated
 from stridebook.llm.spans import OPEN_MARKS, cut_marked, document_ranks, settle
-from stridebook.llm.staging import stage
+from stridebook.llm.staging import stage, stage_briefly
+from stridebook.llm.words import Words
 from stridebook.operators.lookup import lookup
 
 ANCHOR_WORDS = 16
@@ -73,46 +75,54 @@ def repeated_passages(
     return settle(marks)
 
 
-def _selection(words: list[bytes], min_words: int, anchor_words: int) -> tuple[np.ndarray, ...]:
+def _selection(words: Words, min_words: int, anchor_words: int) -> tuple[np.ndarray, ...]:
     """Per selected place: the anchor's hash, the place, the first run that selects it and how many runs do."""
-    hashes = gram_hashes(words, anchor_words)
+    hashes = words.run_hashes(anchor_words)
     chosen = minimisers(hashes, min_words - anchor_words + 1)
-    first_runs = np.flatnonzero(np.diff(chosen, prepend=-1))
-    places = chosen[first_runs]
-    return hashes[places].view(np.int64), places, first_runs, np.diff(first_runs, append=len(chosen))
+    # A run begins and ends in the same text.
+    runs = np.flatnonzero(words.owners[: len(chosen)] == words.owners[min_words - 1 :])
+    changes = np.flatnonzero(np.diff(chosen[runs], prepend=-1))
+    places = chosen[runs[changes]]
+    return hashes[places].view(np.int64), places, runs[changes], np.diff(changes, append=len(runs))
 
 
 def _shared_anchors(docs: DataFrame, min_words: int, anchor_words: int, bucket_rows: int) -> DataFrame:
     """Per `doc` that has any, its `shared` anchors, each with the number of shards of its bucket."""
 
+    def anchors_in(words: Words) -> pa.ListArray:
+        anchors, places, _, _ = _selection(words, min_words, anchor_words)
+        return pa.ListArray.from_arrays(np.append(np.searchsorted(places, words.firsts), len(places)), anchors)
+
     @F.arrow_udf("array<long>")
     def anchors_of(texts: pa.Array) -> pa.Array:
-        anchors = [_selection(text.split(), min_words, anchor_words)[0] for text in each(texts)]
-        return pa.array(anchors, pa.list_(pa.int64()))
+        parts = slices(texts, pc.binary_length(texts).to_numpy(), _TEXT_BYTES_AT_ONCE)
+        return pa.chunked_array([anchors_in(Words(part)) for part in parts], pa.list_(pa.int64())).combine_chunks()
 
-    selected = stage(docs.select(document_key(), anchors_of(text_bytes()).alias("anchors")))
-    counts = selected.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
-    shared = stage(
-        counts.where(F.col("count") > 1).select("anchor", F.ceil(F.col("count") / bucket_rows).alias("shards"))
-    )
-    held = selected.select("doc", F.explode(F.array_distinct("anchors")).alias("anchor"))
-    found = lookup(held, shared, "anchor", spread_by="doc").where(F.col("shards").isNotNull())
+    with stage_briefly(docs.select(document_key(), anchors_of(text_bytes()).alias("anchors"))) as selected:
+        held = stage(explode_repeated(selected, "anchors", "anchor"))
+    buckets = held.groupBy("anchor").agg(F.ceil(F.count("*") / bucket_rows).alias("shards"))
+    found = lookup(held, stage(buckets.where(F.col("shards") > 1)), "anchor", spread_by="doc").fillna({"shards": 1})
     return stage(found.groupBy("doc").agg(F.collect_set(F.struct("anchor", "shards")).alias("shared")))
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
     """The suffixes at shared anchors: `words` begin at word `start`, `lead` words before the anchor."""
     for docs in text_slices(batches, _TEXT_BYTES_AT_ONCE):
-        owners, rows = [], []
-        for owner, (text, shared) in enumerate(zip(each(docs.field("text")), docs.field("shared"))):
-            words = text.split()
-            shards = dict(zip(*[column.to_numpy().tolist() for column in shared.values.flatten()]))
-            for anchor, place, start, runs in np.column_stack(_selection(words, min_words, anchor_words)).tolist():
-                if anchor in shards:
-                    context = b" ".join(words[start : start + runs - 1 + min_words])
-                    rows.append((anchor, shards[anchor], start, place - start, context))
-                    owners.append(owner)
-        yield record_batch(rows, _SUFFIX).append_column("doc", docs.field("doc").take(pa.array(owners, pa.int64())))
+        words, shared = Words(docs.field("text")), docs.field("shared").flatten()
+        selection = _selection(words, min_words, anchor_words)
+        found = pc.index_in(selection[0], shared.field("anchor"))
+        anchors, places, starts, runs = np.array(selection)[:, found.is_valid().to_numpy(zero_copy_only=False)]
+        owners = words.owners[starts]
+        yield pa.record_batch(
+            {
+                "anchor": anchors,
+                "shards": shared.field("shards").take(found.drop_null()),
+                "start": pa.array(starts - words.firsts[owners], pa.int32()),
+                "lead": pa.array(places - starts, pa.int32()),
+                "words": words.joined(starts, starts + runs - 1 + min_words),
+                "doc": docs.field("doc").take(owners),
+            }
+        )
 
 
 def _mark_buckets(batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
@@ -127,7 +137,7 @@ def _mark_buckets(batches: Iterator[pa.RecordBatch], min_words: int, anchor_word
 def _mark(suffixes: pa.StructArray, min_words: int, reach: int) -> Iterator[pa.RecordBatch]:
     """The marks for suffixes that are listed earliest first, and whose runs begin at most `reach` before the anchor."""
     start, lead = suffixes.field("start").to_numpy(), suffixes.field("lead").to_numpy()
-    words = pc.split_pattern(suffixes.field("words"), b" ")
+    words = _numbered(suffixes.field("words"))
     repeated, later, first = _compare_runs(_aligned(words, reach - lead, reach + min_words), min_words, reach)
     origin = start + lead - reach
 
@@ -158,11 +168,18 @@ def _mark(suffixes: pa.StructArray, min_words: int, reach: int) -> Iterator[pa.R
     yield marks(rows, columns, columns, False, digests)
 
 
+def _numbered(contexts: pa.Array) -> pa.ListArray:
+    """The words of each context as numbers, equal for equal words. Of equal contexts only one is cut into words."""
+    distinct = contexts.dictionary_encode()
+    words = pc.split_pattern(distinct.dictionary, b" ")
+    return pa.ListArray.from_arrays(words.offsets, words.flatten().dictionary_encode().indices).take(distinct.indices)
+
+
 def _aligned(words: pa.ListArray, indents: np.ndarray, width: int) -> np.ndarray:
     """One row of word numbers per suffix, indented so that the anchors line up; 0 where there is no word."""
     columns = np.arange(width) - indents[:, None]
     matrix = np.zeros((len(words), width), np.int32)
-    numbers = words.flatten().dictionary_encode().indices.to_numpy() + 1
+    numbers = words.flatten().to_numpy() + 1
     matrix[(columns >= 0) & (columns < words.value_lengths().to_numpy()[:, None])] = numbers
     return matrix
 

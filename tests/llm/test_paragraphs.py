@@ -2,13 +2,15 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from stridebook.llm.minhash import Banding
+from stridebook.llm.minhash import Banding, collisions
 from stridebook.llm.paragraphs import remove_repeated_paragraphs, similar_paragraphs
 from stridebook.llm.queries import substring_dedup
+from stridebook.session import materialize
 from tests.llm.corpus import ODD_ROWS, classes, edited, frame, prose, sample_rows, words_of
 from tests.llm.test_suffix_array import brute_force as exact_repeats
-from tests.support import by_key, in_any_order, rows_of
+from tests.support import by_key, in_any_order, rows_of, settings
 
 
 def shingles(text):
@@ -49,6 +51,28 @@ def test_a_span_has_the_same_buckets_as_its_words_alone():
     assert np.array_equal(banding.span_buckets(words, spans), alone)
 
 
+def test_buckets_that_nobody_shares_are_not_shuffled_row_by_row(spark, as_on_a_cluster, monkeypatch):
+    def shuffled_by(node):
+        written = node.metrics().get("shuffleRecordsWritten")
+        below = sum(shuffled_by(node.children().apply(place)) for place in range(node.children().size()))
+        return below + (written.get().value() if written.isDefined() else 0)
+
+    def counted(rows):
+        rows.collect()
+        shuffled.append(shuffled_by(rows._jdf.queryExecution().executedPlan()))
+        return materialize(rows)
+
+    # Of 20,001 signatures with 18 buckets each, only the first and the last agree.
+    buckets = F.array(*[F.xxhash64(F.col("id") % 20_000, F.lit(band)) for band in range(18)])
+    columns = {"node": F.col("id").cast("string").cast("binary"), "words": F.lit(9), "buckets": buckets}
+    signatures, shuffled = materialize(spark.range(20_001, numPartitions=3).withColumns(columns)), []
+    monkeypatch.setattr("stridebook.llm.staging.materialize", counted)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        colliding = counted(collisions(signatures, Banding()))
+    assert sorted(row.node for row in colliding.collect()) == [b"0", b"20000"]
+    assert 0 < sum(shuffled) < 1_000
+
+
 @pytest.mark.parametrize("seats", [512, 3])
 def test_paragraphs_are_clustered_as_by_brute_force(spark, as_on_a_cluster, seats):
     chance = random.Random(1)

@@ -61,6 +61,12 @@ def test_a_common_passage_and_odd_texts_are_cut_as_by_brute_force(spark, as_on_a
     assert text_shuffles(result) == 1 and "ReusedExchange" in physical_plan(result)
 
 
+def test_a_run_does_not_continue_into_the_next_text_of_a_batch(spark):
+    rows = list(enumerate(["x a b", "c y", "a b c", "a", None, "b", " ", "c", "d e f", "z d e f"]))
+    result = remove_repeated_passages(frame(spark, rows).coalesce(1).sortWithinPartitions("doc_id"), 3, 2)
+    assert outcome(result) == brute_force(rows, 3)
+
+
 def test_what_is_not_cut_keeps_its_layout(spark):
     texts = ["a b c", " x\ta  b\nc  y\n", "x a b c\ny", "x\n\na b c y", "x a b c\n", "a b c", None]
     result = by_key(remove_repeated_passages(frame(spark, list(enumerate(texts))), 3, 2), "doc_id")
